@@ -1,4 +1,7 @@
-"""Dates and hours in UTC. They are derived from epoch seconds, so the session's zone is moot."""
+"""Dates and hours in UTC, each from the name of a column.
+
+They are derived from epoch seconds, so the session's time zone doesn't matter.
+"""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -12,48 +15,47 @@ DAY_NAMES = ("Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday",
 _INSTANT = r"^\d{4}-\d\d-\d\d \d\d:\d\d:\d\d[+-]\d\d:\d\d\z"
 
 
-def parse_instant(text: Column) -> Column:
+def parse_instant(text: str) -> Column:
     """The instant that a scraped time names; null for any other form or an impossible time."""
-    return F.when(text.rlike(_INSTANT), text.try_cast("timestamp"))
+    return F.expr(f"CASE WHEN {text} RLIKE r'{_INSTANT}' THEN try_cast({text} AS timestamp_ltz) END")
 
 
-def utc_date(instant: Column | str) -> Column:
-    return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / SECONDS_PER_DAY).cast("int"))
+def utc_date(instant: str) -> Column:
+    return F.expr(f"date_from_unix_date(int(floor(unix_seconds({instant}) / {SECONDS_PER_DAY})))")
 
 
-def epoch_hour(instant: Column | str) -> Column:
+def epoch_hour(instant: str) -> Column:
     """Whole hours since 1970."""
-    return F.floor(F.unix_seconds(instant) / SECONDS_PER_HOUR)
+    return F.expr(f"floor(unix_seconds({instant}) / {SECONDS_PER_HOUR})")
 
 
-def utc_hour(instant: Column | str) -> Column:
-    return F.pmod(epoch_hour(instant), 24).cast("int")
+def utc_hour(instant: str) -> Column:
+    return F.expr(f"int(pmod(unix_seconds({instant}), {SECONDS_PER_DAY}) div {SECONDS_PER_HOUR})")
 
 
-def day_name(day: Column | str) -> Column:
-    return F.get(F.lit(list(DAY_NAMES)), F.weekday(day))
+def day_name(day: str) -> Column:
+    return F.expr(f"get(array{DAY_NAMES}, weekday({day}))")
 
 
-def is_weekend(day: Column | str) -> Column:
-    return F.weekday(day) >= SATURDAY
+def is_weekend(day: str) -> Column:
+    return F.expr(f"weekday({day}) >= {SATURDAY}")
 
 
-def day_label(day: Column) -> Column:
-    return day.cast("string")
+def day_label(day: str) -> Column:
+    return F.expr(f"string({day})")
 
 
-def week_label(day: Column) -> Column:
+def week_label(day: str) -> Column:
     """The day's Monday and Sunday, as ``2024-02-12/2024-02-18``."""
-    monday = F.date_sub(day, F.weekday(day))
-    return F.concat(day_label(monday), F.lit("/"), day_label(F.date_add(monday, 6)))
+    return F.expr(f"string({day} - weekday({day})) || '/' || string({day} + (6 - weekday({day})))")
 
 
-def month_label(day: Column) -> Column:
+def month_label(day: str) -> Column:
     """The day's month, as ``2024-02``."""
-    return F.substring(day_label(day), 1, 7)
+    return F.expr(f"left(string({day}), 7)")
 
 
-def hour_label(instant: Column | str) -> Column:
+def hour_label(instant: str) -> Column:
     """The instant's UTC hour, as ``2024-02-12 09``."""
     hour = F.lpad(utc_hour(instant).cast("string"), 2, "0")
-    return F.concat(day_label(utc_date(instant)), F.lit(" "), hour)
+    return F.concat(utc_date(instant).cast("string"), F.lit(" "), hour)

@@ -11,29 +11,29 @@ from gigatlas.settings import UNKNOWN_COUNTRY
 
 def reliable() -> Column:
     """Postings of fully scraped days, the only ones that may be counted over time."""
-    return F.col("ts_reliable")
+    return F.expr("ts_reliable")
 
 
 def analysable() -> Column:
     """Postings with disclosed and plausible pay, on either track."""
-    return F.col("pay_analysable")
+    return F.expr("pay_analysable")
 
 
 def hourly() -> Column:
     """Hourly postings with a disclosed and plausible rate."""
-    return F.col("is_hourly") & analysable()
+    return F.expr("is_hourly AND pay_analysable")
 
 
 def fixed() -> Column:
     """Fixed-price postings with a disclosed and plausible budget."""
-    return ~F.col("is_hourly") & analysable()
+    return F.expr("NOT is_hourly AND pay_analysable")
 
 
 def known_country() -> Column:
     """Postings whose client named a country."""
-    return F.col("country") != UNKNOWN_COUNTRY
+    return F.expr(f"country <> '{UNKNOWN_COUNTRY}'")
 
 
 def confidently_classified() -> Column:
     """Postings whose category comes from a specific rule."""
-    return F.col("category_tier") == "specific"
+    return F.expr("category_tier = 'specific'")

@@ -61,9 +61,10 @@ def clean_text(text: Column | str, lower: bool = False) -> Column:
     return (_clean_lower_text if lower else _clean_text)(F.make_valid_utf8(text))
 
 
-def word_count(cleaned: Column) -> Column:
-    """The number of words in a text whose words are separated by single spaces."""
-    return F.when(cleaned == "", 0).otherwise(F.size(F.split(cleaned, " ")))
+def word_count(cleaned: str) -> Column:
+    """The number of words in a column whose words are separated by single spaces."""
+    spaces = f"octet_length({cleaned}) - octet_length(replace({cleaned}, ' '))"
+    return F.expr(f"if({cleaned} = '', 0, {spaces} + 1)")
 
 
 def keyword_tokens(lower: Column | str) -> Column:

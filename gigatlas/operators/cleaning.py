@@ -14,7 +14,7 @@ from gigatlas import schemas
 from gigatlas.functions import dates
 from gigatlas.functions.numbers import nan_to_null
 from gigatlas.functions.text import clean_text, word_count
-from gigatlas.operators.frames import lookup_table
+from gigatlas.operators.frames import lookup_table, with_sql
 from gigatlas.operators.ranks import top_per_group
 from gigatlas.operators.taxonomy import Taxonomy, classify_titles
 from gigatlas.settings import RARE_COUNTRY, UNKNOWN_COUNTRY, Settings
@@ -37,12 +37,12 @@ def dedupe_postings(raw: DataFrame) -> DataFrame:
 
 def by_link() -> list[Column]:
     """Grouping keys for links. URLs begin alike and so sort slowly; their hash decides at once."""
-    return [F.xxhash64("link").alias("link_hash"), F.col("link")]
+    return [F.expr("xxhash64(link) AS link_hash"), F.expr("link")]
 
 
 def parse_timestamps(raw: DataFrame) -> DataFrame:
     """Add ``published_at``, and ``usable`` for the rows that have both a title and a time."""
-    parsed = raw.withColumn("published_at", dates.parse_instant(F.col("published_date")))
+    parsed = raw.withColumn("published_at", dates.parse_instant("published_date"))
     return parsed.withColumn("usable", F.expr("title IS NOT NULL AND published_at IS NOT NULL"))
 
 
@@ -62,8 +62,8 @@ def sound_sightings(raw: DataFrame) -> DataFrame:
 
 def calendar_columns(postings: DataFrame) -> DataFrame:
     """Add the UTC date, week, month, weekday and hour of ``published_at``."""
-    day = F.col("post_date")
-    return postings.withColumn("post_date", dates.utc_date("published_at")).withColumns(
+    day = "post_date"
+    return postings.withColumn(day, dates.utc_date("published_at")).withColumns(
         {
             "post_week": dates.week_label(day),
             "post_month": dates.month_label(day),
@@ -75,77 +75,67 @@ def calendar_columns(postings: DataFrame) -> DataFrame:
     )
 
 
-def _posted_on(days: Iterable[date | None]) -> Column:
-    return F.col("post_date").isin([day for day in days if day])
+def _posted_on(days: Iterable[date | None]) -> str:
+    return " OR ".join(f"post_date = DATE '{day}'" for day in days if day) or "false"
 
 
 def reliability_flags(postings: DataFrame, settings: Settings) -> DataFrame:
     """Flag backfill, outage days and the cut-off day, whose counts would fake a trend."""
     start = settings.collection_start
-    in_window = F.col("post_date") >= start if start else F.lit(True)
-    partial = _posted_on([settings.partial_day])
-    outage = _posted_on(settings.outage_days)
-    return postings.withColumns(
-        {
-            "in_collection_window": in_window,
-            "is_partial_day": partial,
-            "is_outage_day": outage,
-            "ts_reliable": in_window & ~partial & ~outage,
-        }
+    in_window = f"post_date >= DATE '{start}'" if start else "true"
+    partial, outage = _posted_on([settings.partial_day]), _posted_on(settings.outage_days)
+    return with_sql(
+        postings,
+        in_collection_window=in_window,
+        is_partial_day=partial,
+        is_outage_day=outage,
+        ts_reliable=f"{in_window} AND NOT ({partial} OR {outage})",
     )
 
 
 def pay_columns(postings: DataFrame) -> DataFrame:
     """Add each posting's track and its pay on that track. An unstated track counts as hourly."""
-    hourly, low, high = F.col("is_hourly"), F.col("hourly_low"), F.col("hourly_high")
-    mid = nan_to_null(F.coalesce((low + high) / 2, low, high))
-    stated = {name: nan_to_null(name) for name in schemas.PAY_FIELDS}
-    return postings.withColumns(
-        {"is_hourly": F.coalesce(hourly, F.lit(True)), **stated}
-    ).withColumns(
-        {
-            "pay_type": F.when(hourly, "hourly").otherwise("fixed"),
-            "hourly_mid": mid,
-            "hourly_band_width": nan_to_null(high - low),
-            "pay_value": F.when(hourly, mid).otherwise(F.col("budget")),
-        }
+    amounts = {name: f"nanvl({name}, NULL)" for name in schemas.PAY_FIELDS}
+    mid = "nanvl(coalesce((hourly_low + hourly_high) / 2, hourly_low, hourly_high), NULL)"
+    return with_sql(
+        with_sql(postings, is_hourly="coalesce(is_hourly, true)", **amounts),
+        pay_type="if(is_hourly, 'hourly', 'fixed')",
+        hourly_mid=mid,
+        hourly_band_width="nanvl(hourly_high - hourly_low, NULL)",
+        pay_value=f"if(is_hourly, {mid}, budget)",
     )
 
 
-def _outside(amount: str, bounds: tuple[float, float]) -> Column:
-    return F.coalesce(~F.col(amount).between(*bounds), F.lit(False))
+def _outside(amount: str, low: float, high: float) -> str:
+    return f"coalesce({amount} < {low}D OR {amount} > {high}D, false)"
 
 
 def pay_flags(postings: DataFrame, settings: Settings) -> DataFrame:
     """Flag undisclosed and implausible pay. Only a posting's own track makes it unanalysable."""
-    odd_rate = _outside("hourly_mid", settings.hourly_range)
-    odd_budget = _outside("budget", settings.budget_range)
-    disclosed = F.col("pay_value").isNotNull()
-    odd_pay = F.when(F.col("is_hourly"), odd_rate).otherwise(odd_budget)
-    return postings.withColumns(
-        {
-            "pay_disclosed": disclosed,
-            "pay_analysable": disclosed & ~odd_pay,
-            "hourly_implausible": odd_rate,
-            "budget_extreme": odd_budget,
-        }
+    odd_rate = _outside("hourly_mid", *settings.hourly_range)
+    odd_budget = _outside("budget", *settings.budget_range)
+    return with_sql(
+        postings,
+        pay_disclosed="pay_value IS NOT NULL",
+        pay_analysable=f"pay_value IS NOT NULL AND NOT if(is_hourly, {odd_rate}, {odd_budget})",
+        hourly_implausible=odd_rate,
+        budget_extreme=odd_budget,
     )
 
 
 def normalise_titles(postings: DataFrame) -> DataFrame:
     """Add the cleaned title, its lower case and its number of words."""
     cleaned = {"title_clean": clean_text("title"), "title_lower": clean_text("title", lower=True)}
-    return postings.withColumns(cleaned).withColumn(
-        "title_word_count", word_count(F.col("title_clean"))
-    )
+    return postings.withColumns(cleaned).withColumn("title_word_count", word_count("title_clean"))
 
 
 def normalise_countries(postings: DataFrame) -> DataFrame:
     """Clean ``country`` like a title; where nothing is left it is unknown and marked missing."""
-    cleaned = F.coalesce(clean_text("country"), F.lit(""))
-    missing = cleaned == ""
-    country = F.when(missing, UNKNOWN_COUNTRY).otherwise(cleaned)
-    return postings.withColumns({"country": country, "country_missing": missing})
+    return with_sql(
+        postings.withColumn("country", clean_text("country")),
+        country=f"coalesce(if(country = '', NULL, country), '{UNKNOWN_COUNTRY}')",
+        country_missing="coalesce(country, '') = ''",
+    )
 
 
 def derive_columns(sightings: DataFrame, settings: Settings) -> DataFrame:

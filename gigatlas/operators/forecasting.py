@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from gigatlas.functions import dates
 from gigatlas.functions.numbers import percent, percent_change, ranking_key
+from gigatlas.operators.frames import with_sql
 from gigatlas.operators.series import SERIES_KEYS, WEEK, latest_week
 
 BASELINE = "seasonal_naive"
@@ -18,21 +19,21 @@ MODELS = (BASELINE, "naive", "ridge", "random_forest")
 Z_95 = 1.96
 
 
-def as_predictions(test_rows: DataFrame, model: Column, prediction: Column) -> DataFrame:
-    return test_rows.select(
+def as_predictions(test_rows: DataFrame, model: str, prediction: str) -> DataFrame:
+    """Test rows as predictions, given SQL for the model's name and its value."""
+    return test_rows.selectExpr(
         *SERIES_KEYS,
         "post_date",
-        model.alias("model"),
-        F.col("postings").alias("actual"),
-        prediction.cast("double").alias("prediction"),
+        f"{model} AS model",
+        "postings AS actual",
+        f"double({prediction}) AS prediction",
     )
 
 
 def naive_predictions(features: DataFrame) -> DataFrame:
     """The two baselines for every test day: the same as last week, and the same as yesterday."""
-    guesses = F.create_map(F.lit(BASELINE), "lag_7", F.lit("naive"), "lag_1")
-    test_rows = features.where("split = 'test'").select("*", F.explode(guesses))
-    return as_predictions(test_rows, F.col("key"), F.col("value"))
+    guesses = f"stack(2, '{BASELINE}', lag_7, 'naive', lag_1) AS (name, guess)"
+    return as_predictions(features.where("split = 'test'").selectExpr("*", guesses), "name", "guess")
 
 
 def naive_paths(features: DataFrame, horizon: int) -> DataFrame:
@@ -93,29 +94,24 @@ def forecast_with_bands(paths: DataFrame, predictions: DataFrame) -> DataFrame:
     sigmas = predictions.groupBy(*SERIES_KEYS).agg(
         F.stddev_pop(F.col("actual") - F.col("prediction")).alias("sigma")
     )
-    ahead = F.posexplode(F.slice("history", WEEK + 1, F.size("history"))).alias("step", "prediction")
-    horizon, prediction = F.col("step") + 1, F.col("prediction")
-    day = F.date_add("last_date", horizon)
-    width = Z_95 * F.col("sigma") * F.sqrt(horizon)
-
-    def whole(value: Column) -> Column:
-        return F.rint(value).try_cast("bigint")
-
-    return (
-        paths.join(sigmas, SERIES_KEYS)
-        .select(*SERIES_KEYS, "last_date", "sigma", ahead)
-        .select(
-            *SERIES_KEYS,
-            horizon.alias("horizon_days"),
-            day.alias("forecast_date"),
-            dates.day_name(day).alias("day_name"),
-            "prediction",
-            "sigma",
-            whole(prediction).alias("forecast"),
-            whole(F.greatest(prediction - width, F.lit(0.0))).alias("lower_95"),
-            whole(prediction + width).alias("upper_95"),
-            F.when(horizon <= WEEK, "moderate").otherwise("low").alias("confidence"),
-        )
+    ahead = f"posexplode(slice(history, {WEEK + 1}, size(history))) AS (step, prediction)"
+    days = with_sql(
+        paths.join(sigmas, SERIES_KEYS).selectExpr("*", ahead),
+        horizon_days="step + 1",
+        forecast_date="last_date + (step + 1)",
+        width=f"{Z_95}D * sigma * sqrt(step + 1)",
+    )
+    return days.withColumn("day_name", dates.day_name("forecast_date")).selectExpr(
+        *SERIES_KEYS,
+        "horizon_days",
+        "forecast_date",
+        "day_name",
+        "prediction",
+        "sigma",
+        "try_cast(rint(prediction) AS bigint) AS forecast",
+        "try_cast(rint(greatest(prediction - width, 0)) AS bigint) AS lower_95",
+        "try_cast(rint(prediction + width) AS bigint) AS upper_95",
+        f"if(horizon_days <= {WEEK}, 'moderate', 'low') AS confidence",
     )
 
 

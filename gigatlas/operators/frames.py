@@ -1,4 +1,4 @@
-"""Size-checked lookups and ways of reshaping small results."""
+"""Size-checked lookups, and ways of combining and reshaping frames."""
 
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
@@ -47,6 +47,11 @@ def collect_word_list(entries: DataFrame, name: str) -> pa.Table:
     return fetched
 
 
+def with_sql(rows: DataFrame, **columns: str) -> DataFrame:
+    """Add or replace columns, each given as a SQL expression."""
+    return rows.withColumns({name: F.expr(expression) for name, expression in columns.items()})
+
+
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, matched by column name, with nulls for absent columns."""
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), frames)
@@ -55,7 +60,7 @@ def stack(frames: Iterable[DataFrame]) -> DataFrame:
 def side_by_side(*figures: DataFrame) -> DataFrame:
     """Exactly one row with the columns of several frames that have at most one row each."""
     stacked = stack(figures)
-    return stacked.agg(*(F.max(name).alias(name) for name in stacked.columns))
+    return stacked.selectExpr(*(f"max(`{name}`) AS `{name}`" for name in stacked.columns))
 
 
 def one_row_each(

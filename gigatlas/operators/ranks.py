@@ -10,22 +10,24 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from gigatlas.operators.frames import with_sql
+
 _BANDS_PER_DOUBLING = 16
 _BLOCK_BITS = 14
 _BAND_BITS = 24
 
 
-def magnitude_band(value: Column | str) -> Column:
-    """A band number that never falls as the value grows; a band is about 4% wide."""
-    return F.floor(F.signum(value) * F.log2(F.abs(value) + 1) * _BANDS_PER_DOUBLING)
+def magnitude_band(value: str) -> str:
+    """SQL for a band number that never falls as the value grows; a band is about 4% wide."""
+    return f"floor(sign({value}) * log2(abs({value}) + 1) * {_BANDS_PER_DOUBLING})"
 
 
 def histogram(
     rows: DataFrame, keys: Sequence[str], value: str, weight: str | None = None
 ) -> DataFrame:
     """How often (``n``) each value occurs in each group; ``weight`` counts pre-aggregated rows."""
-    count = F.sum(weight) if weight else F.count("*")
-    return rows.where(F.col(value).isNotNull()).groupBy(*keys, value).agg(count.alias("n"))
+    count = f"sum({weight})" if weight else "count(*)"
+    return rows.where(f"{value} IS NOT NULL").groupBy(*keys, value).agg(F.expr(f"{count} AS n"))
 
 
 def running_totals(
@@ -33,57 +35,50 @@ def running_totals(
     keys: Sequence[str],
     order: str,
     counts: Sequence[str] = ("n",),
-    band: Column | None = None,
+    band: str | None = None,
 ) -> DataFrame:
     """Add ``<count>_below`` and ``<count>_total`` for each of the ``counts``.
 
     They sum the count over the group's rows that come earlier by ``order``, and over all its
-    rows. ``order`` is unique within a group, and ``band`` never falls as it grows.
+    rows. ``order`` is unique within a group, and ``band`` is SQL that never falls as it grows.
     """
     # Structs are never null and equal each other even with null fields, so the join below keeps
     # null keys and adds no filter that would stop its two sides from sharing one shuffle.
-    cell = F.struct(*keys, (magnitude_band(order) if band is None else band).alias("_band"))
+    cell = F.struct(*keys, F.expr(f"{band or magnitude_band(order)} AS _band"))
     banded = rows.withColumn("_cell", cell)
 
-    group = Window.partitionBy(*(f"_cell.{key}" for key in keys)).orderBy("_cell._band")
-    whole_group = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    bands = banded.groupBy("_cell").agg(*(F.sum(n).alias(n) for n in counts))
-    offsets = bands.select(
-        "_cell",
-        *((F.sum(n).over(group) - F.col(n)).alias(f"{n}_below") for n in counts),
-        *(F.sum(n).over(whole_group).alias(f"{n}_total") for n in counts),
-    )
-
-    own_band = Window.partitionBy("_cell").orderBy(order)
-    within_band = {f"_{n}_within": F.sum(n).over(own_band) - F.col(n) for n in counts}
-    return (
-        banded.withColumns(within_band)
-        .join(offsets, "_cell")
-        .withColumns({f"{n}_below": F.col(f"{n}_below") + F.col(f"_{n}_within") for n in counts})
-        .drop("_cell", *within_band)
+    group = f"PARTITION BY {', '.join(f'_cell.{key}' for key in keys)}" if keys else ""
+    offsets = (
+        banded.groupBy("_cell")
+        .agg(*(F.expr(f"sum({n}) AS {n}") for n in counts))
+        .selectExpr(
+            "_cell",
+            *(f"sum({n}) OVER ({group} ORDER BY _cell._band) - {n} AS {n}_below" for n in counts),
+            *(f"sum({n}) OVER ({group}) AS {n}_total" for n in counts),
+        )
     )
+    within = {f"_{n}": f"sum({n}) OVER (PARTITION BY _cell ORDER BY {order}) - {n}" for n in counts}
+    joined = with_sql(banded, **within).join(offsets, "_cell")
+    return with_sql(joined, **{f"{n}_below": f"{n}_below + _{n}" for n in counts}).drop("_cell", *within)
 
 
-def quantile(value: str, q: float, count: str = "n") -> Column:
+def quantile(value: str, q: float) -> Column:
     """Aggregate over :func:`running_totals`: the value interpolated at position ``q * (n - 1)``."""
-    position = (F.col(f"{count}_total") - 1) * q
-    reached = F.col(f"{count}_below") + F.col(count)
-    lower = F.min(F.when(reached > F.floor(position), F.col(value)))
-    upper = F.min(F.when(reached > F.ceil(position), F.col(value)))
-    return lower + (upper - lower) * F.max(position - F.floor(position))
+    position = f"((n_total - 1) * {q}D)"
+    lower = f"min(if(n_below + n > floor({position}), {value}, NULL))"
+    upper = f"min(if(n_below + n > ceil({position}), {value}, NULL))"
+    return F.expr(f"{lower} + ({upper} - {lower}) * max({position} - floor({position}))")
 
 
-def weighted_mean(value: str, count: str = "n") -> Column:
+def weighted_mean(value: str) -> Column:
     """Aggregate over a histogram: the mean of the values it counts."""
-    return F.try_divide(F.sum(F.col(value) * F.col(count)), F.sum(count))
+    return F.expr(f"try_divide(sum({value} * n), sum(n))")
 
 
-def weighted_std(value: str, count: str = "n") -> Column:
+def weighted_std(value: str) -> Column:
     """Aggregate over a histogram: the sample standard deviation, exactly 0 for a single value."""
-    n = F.sum(count)
-    squares = F.sum(F.col(value) ** 2 * F.col(count)) - n * weighted_mean(value, count) ** 2
-    spread = F.when(F.min(value) < F.max(value), F.greatest(squares, F.lit(0.0))).otherwise(0.0)
-    return F.sqrt(F.try_divide(spread, n - 1))
+    squares = f"greatest(sum({value} * {value} * n) - pow(sum({value} * n), 2) / sum(n), 0)"
+    return F.expr(f"sqrt(try_divide(if(min({value}) < max({value}), {squares}, 0), sum(n) - 1))")
 
 
 def medians(
@@ -102,7 +97,7 @@ def number_rows(stored: DataFrame, order: str, name: str) -> DataFrame:
     """
     blocked = stored.withColumn("_block", F.shiftright(order, _BLOCK_BITS))
     sizes = histogram(blocked, [], "_block")
-    starts = running_totals(sizes, [], "_block", band=F.shiftright("_block", _BAND_BITS))
+    starts = running_totals(sizes, [], "_block", band=f"shiftright(_block, {_BAND_BITS})")
     return (
         blocked.withColumn(name, F.row_number().over(Window.partitionBy("_block").orderBy(order)))
         .join(starts.select("_block", F.col("n_below").alias("_start")), "_block")
@@ -120,4 +115,4 @@ def top_per_group(
     ``n`` rows from each task, however large it is.
     """
     rank = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
-    return rows.withColumn("rank", rank).where(F.col("rank") <= n)
+    return rows.withColumn("rank", rank).where(f"rank <= {n}")

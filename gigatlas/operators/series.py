@@ -4,13 +4,13 @@ All series are handled in one job. A series has one row per observed day, so the
 here are bounded by the calendar and not by the number of postings.
 """
 
-import math
+from itertools import product
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gigatlas.functions import dates, populations
-from gigatlas.operators.frames import MARKET_LEVELS, Levels, aggregate_levels, overall
+from gigatlas.operators.frames import MARKET_LEVELS, Levels, aggregate_levels, overall, with_sql
 from gigatlas.settings import EVERYTHING
 from gigatlas.sources.scratch import materialise
 
@@ -68,12 +68,9 @@ def daily_series(postings: DataFrame, levels: Levels = MARKET_LEVELS) -> DataFra
     return _with_calendar(series, F.col("first_day"))
 
 
-def _harmonics(dow: Column) -> dict[str, Column]:
-    return {
-        f"{name}{k}": wave(2 * math.pi * k * dow / WEEK)
-        for k in (1, 2)
-        for name, wave in (("sin", F.sin), ("cos", F.cos))
-    }
+def _harmonics(dow: str) -> dict[str, str]:
+    waves = product((1, 2), ("sin", "cos"))
+    return {f"{wave}{k}": f"{wave}(2 * pi() * {k} * {dow} / {WEEK})" for k, wave in waves}
 
 
 def lag_features(series: DataFrame, test_days: int = 8) -> DataFrame:
@@ -82,49 +79,53 @@ def lag_features(series: DataFrame, test_days: int = 8) -> DataFrame:
     Lags count observed days. The first week is ``warmup``; the last quarter of the rest, between
     four days and ``test_days``, is ``test``; what lies between is ``train``.
     """
-    in_order = Window.partitionBy(*SERIES_KEYS).orderBy("post_date")
-    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    position, length = F.row_number().over(in_order), F.count("*").over(whole)
-
-    def trailing(statistic: Column, days: int, needed: int) -> Column:
-        return F.when(position > needed, statistic.over(in_order.rowsBetween(-days, -1)))
-
-    held_out = F.least(F.lit(test_days), F.greatest(F.lit(4), F.floor((length - WEEK) / 4)))
-    added = {
-        **{f"lag_{lag}": F.lag("postings", lag).over(in_order) for lag in LAGS},
-        "roll7_mean": trailing(F.avg("postings"), WEEK, 3),
-        "roll7_std": trailing(F.stddev_samp("postings"), WEEK, 3),
-        "roll3_mean": trailing(F.avg("postings"), 3, 2),
-        **_harmonics(F.col("dow")),
-        "split": F.when(position <= WEEK, "warmup")
-        .when(position > length - held_out, "test")
-        .otherwise("train"),
-    }
-    return series.select(*SERIES_KEYS, "post_date", "postings", "dow").withColumns(added)
+    whole = f"PARTITION BY {', '.join(SERIES_KEYS)}"
+    in_order = f"{whole} ORDER BY post_date"
+    position, length = f"row_number() OVER ({in_order})", f"count(*) OVER ({whole})"
+
+    def trailing(statistic: str, days: int, needed: int) -> str:
+        frame = f"{in_order} ROWS BETWEEN {days} PRECEDING AND 1 PRECEDING"
+        return f"if({position} > {needed}, {statistic}(postings) OVER ({frame}), NULL)"
+
+    held_out = f"least({test_days}, greatest(4, ({length} - {WEEK}) div 4))"
+    return with_sql(
+        series.select(*SERIES_KEYS, "post_date", "postings", "dow"),
+        **{f"lag_{lag}": f"lag(postings, {lag}) OVER ({in_order})" for lag in LAGS},
+        roll7_mean=trailing("avg", WEEK, needed=3),
+        roll7_std=trailing("stddev_samp", WEEK, needed=3),
+        roll3_mean=trailing("avg", 3, needed=2),
+        **_harmonics("dow"),
+        split=f"""
+            CASE WHEN {position} <= {WEEK} THEN 'warmup'
+                 WHEN {position} > {length} - {held_out} THEN 'test'
+                 ELSE 'train' END
+        """,
+    )
 
 
 def latest_week(series: DataFrame) -> DataFrame:
     """One row per series with its ``last_date`` and its last seven values, oldest first."""
-    history = F.sort_array(F.collect_list(F.struct("post_date", "postings")))["postings"]
+    values = "sort_array(collect_list(struct(post_date, double(postings) AS value))).value"
     return series.groupBy(*SERIES_KEYS).agg(
-        F.max("post_date").alias("last_date"),
-        F.slice(history, -WEEK, WEEK).cast("array<double>").alias("history"),
+        F.expr("max(post_date) AS last_date"),
+        F.expr(f"slice({values}, -{WEEK}, {WEEK}) AS history"),
     )
 
 
-def next_features(history: Column, day: Column) -> dict[str, Column]:
-    """The features of ``day`` from the values before it, for feeding a forecast back into itself.
+def next_features(history: str) -> dict[str, str]:
+    """SQL for the features of the day after ``history``, a :func:`latest_week` and its forecasts.
 
     Here the deviation is the week's own (population) one, not the sample deviation.
     """
-    week = [F.element_at(history, -lag) for lag in range(1, WEEK + 1)]
-    mean = sum(week[1:], week[0]) / WEEK
-    squares = [(value - mean) ** 2 for value in week]
+    week = [f"element_at({history}, -{lag})" for lag in range(1, WEEK + 1)]
+    mean = f"({' + '.join(week)}) / {WEEK}"
+    squares = " + ".join(f"pow({value} - {mean}, 2)" for value in week)
+    dow = f"weekday(last_date + (size({history}) - {WEEK} + 1))"
     return {
         **{f"lag_{lag}": week[lag - 1] for lag in LAGS},
         "roll7_mean": mean,
-        "roll7_std": F.sqrt(sum(squares[1:], squares[0]) / WEEK),
-        "roll3_mean": (week[0] + week[1] + week[2]) / 3,
-        "dow": F.weekday(day).cast("double"),
-        **_harmonics(F.weekday(day)),
+        "roll7_std": f"sqrt(({squares}) / {WEEK})",
+        "roll3_mean": f"({' + '.join(week[:3])}) / 3",
+        "dow": dow,
+        **_harmonics(dow),
     }

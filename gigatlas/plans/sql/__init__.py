@@ -18,13 +18,16 @@ def body(name: str) -> str:
     return (_FOLDER / f"{name}.sql").read_text(encoding="utf-8")
 
 
-def reads(name: str) -> list[str]:
-    """The other files that a file reads, directly or not, each after those it reads itself."""
-    direct = [other for other in re.findall(r"(?:FROM|JOIN) (\w+)", body(name)) if other in names()]
-    return list(dict.fromkeys(each for other in direct for each in (*reads(other), other)))
+def needed_by(query: str) -> list[str]:
+    """The files that a query reads, directly or not, each after those that it reads itself."""
+    known = names()
+    direct = [name for name in re.findall(r"(?:FROM|JOIN) (\w+)", query) if name in known]
+    chains = ((*needed_by(body(name)), name) for name in dict.fromkeys(direct))
+    return list(dict.fromkeys(name for chain in chains for name in chain))
 
 
 def statement(name: str) -> str:
     """A file as one self-contained query over the input tables."""
-    views = [f"{view} AS MATERIALIZED (\n{body(view)})" for view in (*reads(name), name)]
-    return "WITH " + ",\n".join(views) + f"\nSELECT * FROM {name}"
+    query = f"SELECT * FROM {name}"
+    views = ",\n".join(f"{view} AS MATERIALIZED (\n{body(view)})" for view in needed_by(query))
+    return f"WITH {views}\n{query}"

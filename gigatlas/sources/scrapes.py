@@ -13,17 +13,19 @@ from gigatlas.operators.ranks import running_totals
 
 FIELDS = tuple(schemas.POSTING_FIELDS)
 
-_DECIMAL = r"^-?[0-9]+(\.[0-9]+)?\z"
+# The only spellings that count as a number or a truth value.
+_FORMS = {"double": r"^-?[0-9]+(\.[0-9]+)?\z", "boolean": r"(?i)^(true|false)\z"}
 _QUOTED_FIELD = r'(?<![^,])"(?:[^"]++|"")*+"'
 
 
-def _typed(name: str, text: Column) -> Column:
-    """A field with its declared type; junk such as ``$25`` or ``yes`` becomes null."""
-    if name in schemas.PAY_FIELDS:
-        return F.when(text.rlike(_DECIMAL), text.try_cast("double"))
-    if name == "is_hourly":
-        return F.when(text.rlike(r"(?i)^(true|false)\z"), text.try_cast("boolean"))
-    return text
+def _typed_field(name: str, position: int) -> str:
+    """SQL for a field with its declared type; junk such as ``$25`` or ``yes`` becomes null."""
+    trailing_cr = f"n_fields = {position} AND endswith({name}, '\\r')"
+    text = f"if({trailing_cr}, nullif(left({name}, length({name}) - 1), ''), {name})"
+    kind = schemas.POSTING_FIELDS[name]
+    if kind == "string":
+        return f"{text} AS {name}"
+    return f"CASE WHEN {text} RLIKE r'{_FORMS[kind]}' THEN {kind}({text}) END AS {name}"
 
 
 def _read_records(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
@@ -40,14 +42,8 @@ def _read_records(spark: SparkSession, path: str, multi_line: bool = True) -> Da
         columnNameOfCorruptRecord="raw_record",
     )
     commas = F.regexp_count(F.regexp_replace("raw_record", _QUOTED_FIELD, ""), F.lit(","))
-
-    def field(name: str, position: int) -> Column:
-        is_last = F.col("n_fields") == position
-        text = F.when(is_last, F.regexp_replace(name, r"\r\z", "")).otherwise(F.col(name))
-        return _typed(name, F.nullif(text, F.lit(""))).alias(name)
-
     # The fields travel as one struct, because a reader asked for fewer columns counts no fields.
-    fields = F.struct(*(field(name, position) for position, name in enumerate(FIELDS, start=1)))
+    fields = F.struct(*(F.expr(_typed_field(name, at)) for at, name in enumerate(FIELDS, start=1)))
     place = F.struct(
         "_metadata.file_path",
         "_metadata.file_block_start",
@@ -103,7 +99,7 @@ def quarantined(records: DataFrame) -> DataFrame:
 def as_postings(stored_records: DataFrame) -> DataFrame:
     """:func:`accepted` records as raw postings, whose ``seq`` follows file and record order."""
     sizes = stored_records.groupBy("file_id").agg(F.max("record_no").alias("n"))
-    starts = running_totals(sizes, [], "file_id", band=F.shiftright("file_id", 20))
+    starts = running_totals(sizes, [], "file_id", band="shiftright(file_id, 20)")
     return stored_records.join(
         lookup_table(starts.select("file_id", "n_below"), "file-starts"), "file_id"
     ).selectExpr("n_below + record_no AS seq", *FIELDS)

@@ -1,6 +1,8 @@
 """Raw postings as a stream of arriving files, and what all streaming jobs have in common."""
 
-from collections.abc import Callable
+import threading
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -21,6 +23,7 @@ _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+_starting = threading.Lock()
 
 
 def read_arrivals(spark: SparkSession, folder: str, files_per_batch: int = 1_000) -> DataFrame:
@@ -42,6 +45,20 @@ def replay(raw: DataFrame, folder: str, batches: int = 3) -> DataFrame:
     return read_arrivals(spark, folder, files_per_batch)
 
 
+@contextmanager
+def _state_defaults(spark: SparkSession) -> Iterator[None]:
+    """A query copies the session's settings as it starts, so they are needed only that long."""
+    with _starting:
+        unset = [key for key in _STATE_DEFAULTS if spark.conf.get(key, None) is None]
+        try:
+            for key in unset:
+                spark.conf.set(key, _STATE_DEFAULTS[key])
+            yield
+        finally:
+            for key in unset:
+                spark.conf.unset(key)
+
+
 def start(
     updates: DataFrame,
     folder: str,
@@ -53,21 +70,14 @@ def start(
     The query runs at intervals of ``every`` (such as ``"1 minute"``); without that it works
     through what has arrived and stops.
     """
-    conf = updates.sparkSession.conf
     writer = (
         updates.writeStream.outputMode("update")
         .option("checkpointLocation", f"{folder}/checkpoint")
         .foreachBatch(lambda batch, number: apply_batch(batch, f"batch-{number}"))
     )
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    unset = {key: value for key, value in _STATE_DEFAULTS.items() if conf.get(key, None) is None}
-    try:
-        for key, value in unset.items():
-            conf.set(key, value)
+    with _state_defaults(updates.sparkSession):
         return writer.start()
-    finally:
-        for key in unset:
-            conf.unset(key)
 
 
 def upsert_batch(table: VersionedTable, rows: DataFrame, label: str) -> None:

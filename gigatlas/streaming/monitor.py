@@ -7,6 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from gigatlas import schemas
 from gigatlas.functions import dates
 from gigatlas.functions.numbers import nan_to_null
+from gigatlas.operators.cleaning import parse_timestamps
 from gigatlas.sources.versioned import VersionedTable
 from gigatlas.streaming import arrivals
 
@@ -24,10 +25,8 @@ def _running_tallies(raw: DataFrame) -> DataFrame:
     Streams have no exact distinct count, and ``dropDuplicates`` would send all rows of a hot link
     to one task. One aggregation at both levels combines rows before the shuffle instead.
     """
-    hour = dates.hour_label(dates.parse_instant(F.col("published_date")))
-    rows = raw.withColumns(
-        {"period": F.coalesce(hour, F.lit(UNDATED)), "batch_time": F.current_timestamp()}
-    )
+    period = F.coalesce(dates.hour_label("published_at"), F.lit(UNDATED))
+    rows = parse_timestamps(raw).withColumns({"period": period, "batch_time": F.current_timestamp()})
     return rows.groupingSets([["period"], ["period", "link"]], "period", "link").agg(
         (F.grouping("link") == 1).alias("is_hour"),
         (F.min("batch_time") == F.max("batch_time")).alias("is_new"),
