@@ -14,7 +14,8 @@ from gigatlas import schemas
 from gigatlas.functions import dates
 from gigatlas.functions.numbers import nan_to_null
 from gigatlas.functions.text import clean_text, word_count
-from gigatlas.operators.frames import lookup_table, with_sql
+from gigatlas.operators.frames import with_sql
+from gigatlas.operators.lookups import join_lookup
 from gigatlas.operators.ranks import top_per_group
 from gigatlas.operators.taxonomy import Taxonomy, classify_titles
 from gigatlas.settings import RARE_COUNTRY, UNKNOWN_COUNTRY, Settings
@@ -157,9 +158,8 @@ def rare_countries(postings: DataFrame, min_rows: int) -> DataFrame:
 
 def bucket_countries(postings: DataFrame, rare: DataFrame) -> DataFrame:
     """Set ``country_grouped``, in which the ``rare`` countries share one label."""
-    buckets = lookup_table(rare.withColumn("bucket", F.lit(RARE_COUNTRY)), "rare-countries")
     return (
-        postings.join(buckets, "country", "left")
+        join_lookup(postings, rare.withColumn("bucket", F.lit(RARE_COUNTRY)), ["country"], "left")
         .withColumn("country_grouped", F.coalesce("bucket", "country"))
         .drop("bucket")
     )

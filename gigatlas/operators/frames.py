@@ -1,17 +1,12 @@
-"""Size-checked lookups, and ways of combining and reshaping frames."""
+"""Ways of combining, reshaping and aggregating frames that many operators share."""
 
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gigatlas.settings import EVERYTHING
-from gigatlas.sources.scratch import materialise
-
-MAX_BROADCAST_ROWS = 500_000
-MAX_WORD_LIST = 200_000
 
 Levels = Mapping[str, Sequence[str]]
 
@@ -24,29 +19,6 @@ MARKET_LEVELS: Levels = {
 }
 
 
-def broadcast_if_small(stored: DataFrame) -> DataFrame:
-    """Mark a stored table for broadcast if it has few rows; a larger one is joined by shuffle."""
-    return F.broadcast(stored) if stored.count() <= MAX_BROADCAST_ROWS else stored
-
-
-def key_set(stored: DataFrame) -> DataFrame:
-    """The right side of a semi join: broadcast if small, else without repeats of a hot key."""
-    return F.broadcast(stored) if stored.count() <= MAX_BROADCAST_ROWS else stored.distinct()
-
-
-def lookup_table(rows: DataFrame, label: str) -> DataFrame:
-    """Compute the smaller side of a join first, so that the larger is shuffled only if need be."""
-    return broadcast_if_small(materialise(rows, label))
-
-
-def collect_word_list(entries: DataFrame, name: str) -> pa.Table:
-    """Fetch a hand-kept list, such as rule phrases, to build an expression from it."""
-    fetched = entries.limit(MAX_WORD_LIST + 1).toArrow()
-    if fetched.num_rows > MAX_WORD_LIST:
-        raise ValueError(f"{name} has more than {MAX_WORD_LIST:,} entries")
-    return fetched
-
-
 def with_sql(rows: DataFrame, **columns: str) -> DataFrame:
     """Add or replace columns, each given as a SQL expression."""
     return rows.withColumns({name: F.expr(expression) for name, expression in columns.items()})

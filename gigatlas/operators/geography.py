@@ -18,10 +18,10 @@ from gigatlas.operators.frames import (
 )
 from gigatlas.operators.inference import kruskal_wallis
 from gigatlas.operators.ranks import (
+    distribution,
     histogram,
     medians,
     quantile,
-    running_totals,
     weighted_mean,
     weighted_std,
 )
@@ -34,9 +34,8 @@ def _rates_beside_global_median(hourly: DataFrame, min_rows: int) -> DataFrame:
     with_world = histogram(hourly, ["country"], "hourly_mid").withColumn(
         "country", F.explode(F.array("country", F.lit(None)))
     )
-    counts = histogram(with_world, ["country"], "hourly_mid", weight="n")
     rates = (
-        running_totals(counts, ["country"], "hourly_mid")
+        distribution(with_world, ["country"], "hourly_mid", weight="n")
         .groupBy("country")
         .agg(
             F.sum("n").alias("n_postings"),

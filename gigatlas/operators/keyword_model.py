@@ -5,32 +5,31 @@ from functools import partial
 import pyarrow as pa
 from pyspark.ml.feature import CountVectorizer
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from gigatlas.functions import populations
-from gigatlas.functions.text import keyword_tokens
-from gigatlas.operators.frames import collect_word_list, stack
+from gigatlas.operators.frames import stack
+from gigatlas.operators.keywords import KEYS, paid_tokens, without_stop_words
 from gigatlas.session import run_concurrently
 from gigatlas.sources.scratch import materialise
 
-_COEFFICIENTS = "pay_type string, keyword string, coefficient double, intercept double"
-# MLlib keeps one coefficient per keyword in memory on every node.
+# MLlib holds all of a model's coefficients in memory on every node.
 MAX_KEYWORDS = 10_000_000
 
 
-def _fit_track(titles: DataFrame, pay_type: str, min_rows: int, strength: float, solver: str):
-    """One track's coefficients. ``strength`` is the penalty on MLlib's own scale."""
-    track = titles.where(F.col("pay_type") == pay_type)
+def _fit_track(titles: DataFrame, frequent: DataFrame, track: Row, solver: str) -> DataFrame:
+    if track.n_keywords > MAX_KEYWORDS:
+        raise ValueError(f"more than {MAX_KEYWORDS:,} frequent keywords: raise min_rows")
+    on_track = F.col("pay_type") == track.pay_type
     encoder = CountVectorizer(
-        inputCol="keywords", outputCol="features", minDF=min_rows, vocabSize=MAX_KEYWORDS
-    ).fit(track)
+        inputCol="tokens", outputCol="features", vocabSize=track.n_keywords
+    ).fit(frequent.where(on_track).selectExpr("array(keyword) AS tokens"))
     model = LinearRegression(
-        regParam=strength, standardization=False, solver=solver, tol=1e-14, maxIter=5_000
-    ).fit(encoder.transform(track))
+        regParam=track.strength, standardization=False, solver=solver, tol=1e-14, maxIter=5_000
+    ).fit(encoder.transform(titles.where(on_track)))
     fitted = pa.table({"keyword": encoder.vocabulary, "coefficient": model.coefficients.toArray()})
     return titles.sparkSession.createDataFrame(fitted).withColumns(
-        {"pay_type": F.lit(pay_type), "intercept": F.lit(model.intercept)}
+        {"pay_type": F.lit(track.pay_type), "intercept": F.lit(model.intercept)}
     )
 
 
@@ -46,21 +45,15 @@ def keyword_pay_model(
     It minimises the squared errors plus ``penalty`` times the squared coefficients. MLlib solves
     that in one pass for up to 4,096 keywords, and by distributed L-BFGS for more.
     """
-    ignored = collect_word_list(stop_words, "stop_words")["word"].to_pylist()
-    keywords = F.array_except(keyword_tokens("title_lower"), F.lit(ignored).cast("array<string>"))
-    titles = materialise(
-        postings.where(populations.analysable()).select(
-            "pay_type", F.log("pay_value").alias("label"), keywords.alias("keywords")
-        ),
-        "log-pay",
-    )
-    frequent = materialise(
-        titles.select("pay_type", F.explode("keywords").alias("keyword"))
-        .groupBy("pay_type", "keyword")
+    log_pay = paid_tokens(postings).selectExpr("pay_type", "ln(pay_value) AS label", "tokens")
+    titles = materialise(log_pay, "log-pay")
+    counts = (
+        titles.select("pay_type", F.explode("tokens").alias("keyword"))
+        .groupBy(*KEYS)
         .agg(F.count("*").alias("n_postings"))
-        .where(F.col("n_postings") >= min_rows),
-        "frequent-keywords",
+        .where(F.col("n_postings") >= min_rows)
     )
+    frequent = materialise(without_stop_words(counts, stop_words), "frequent-keywords")
     # MLlib divides the squared errors by the number of rows, and the penalty by the label's spread.
     two_tracks = (
         titles.groupBy("pay_type")
@@ -68,15 +61,10 @@ def keyword_pay_model(
         .join(frequent.groupBy("pay_type").agg(F.count("*").alias("n_keywords")), "pay_type")
         .collect()
     )
-    if any(track.n_keywords > MAX_KEYWORDS for track in two_tracks):
-        raise ValueError(f"more than {MAX_KEYWORDS:,} frequent keywords: raise min_rows")
-
-    spark = postings.sparkSession
-    fits = {
-        track.pay_type: partial(_fit_track, titles, track.pay_type, min_rows, track.strength, solver)
-        for track in two_tracks
-    }
-    models = stack([spark.createDataFrame([], _COEFFICIENTS), *run_concurrently(spark, fits).values()])
-    return frequent.join(models, ["pay_type", "keyword"]).withColumn(
+    fit = partial(_fit_track, titles, frequent, solver=solver)
+    fits = {track.pay_type: partial(fit, track) for track in two_tracks}
+    models = run_concurrently(postings.sparkSession, fits).values()
+    no_model = frequent.limit(0).selectExpr(*KEYS, "0D AS coefficient", "0D AS intercept")
+    return frequent.join(stack([no_model, *models]), KEYS).withColumn(
         "premium_pct", 100 * F.expm1("coefficient")
     )

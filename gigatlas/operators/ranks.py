@@ -1,25 +1,22 @@
-"""Exact ranks and quantiles that never gather a group in one task.
+"""Exact ranks and quantiles that never give one task more than a bounded number of rows.
 
 Spark's ``percentile`` keeps all distinct values of a group in one buffer, and a window sorts the
-whole group in one task. Here a group is first reduced to a histogram, the histogram is cut into
-narrow bands of neighbouring values, and only the bands' totals meet in one place.
+whole group in one task. Here groups are first reduced to histograms. If those are still large, they
+are cut into ranges of neighbouring values, and only the ranges' totals meet in one place.
 """
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gigatlas.operators.frames import with_sql
+from gigatlas.operators.lookups import join_lookup
+from gigatlas.sources.scratch import materialise
 
-_BANDS_PER_DOUBLING = 16
+MAX_WINDOW_ROWS = 1_000_000
 _BLOCK_BITS = 14
-_BAND_BITS = 24
-
-
-def magnitude_band(value: str) -> str:
-    """SQL for a band number that never falls as the value grows; a band is about 4% wide."""
-    return f"floor(sign({value}) * log2(abs({value}) + 1) * {_BANDS_PER_DOUBLING})"
 
 
 def histogram(
@@ -30,36 +27,52 @@ def histogram(
     return rows.where(f"{value} IS NOT NULL").groupBy(*keys, value).agg(F.expr(f"{count} AS n"))
 
 
+def _windowed_totals(
+    rows: DataFrame, keys: Sequence[str], order: str, counts: Sequence[str]
+) -> DataFrame:
+    group = f"PARTITION BY {', '.join(keys)}" if keys else ""
+    so_far = f"{group} ORDER BY {order} ROWS UNBOUNDED PRECEDING"
+    whole = f"{group} ORDER BY {order} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
+    return rows.selectExpr(
+        "*",
+        *(f"sum({n}) OVER ({so_far}) - {n} AS {n}_below" for n in counts),
+        *(f"sum({n}) OVER ({whole}) AS {n}_total" for n in counts),
+    )
+
+
 def running_totals(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: str,
-    counts: Sequence[str] = ("n",),
-    band: str | None = None,
+    stored: DataFrame, keys: Sequence[str], order: str, counts: Sequence[str] = ("n",)
 ) -> DataFrame:
     """Add ``<count>_below`` and ``<count>_total`` for each of the ``counts``.
 
-    They sum the count over the group's rows that come earlier by ``order``, and over all its
-    rows. ``order`` is unique within a group, and ``band`` is SQL that never falls as it grows.
+    They sum the count over the group's rows that come earlier by the column ``order`` (ties in
+    any order), and over all its rows.
     """
-    # Structs are never null and equal each other even with null fields, so the join below keeps
-    # null keys and adds no filter that would stop its two sides from sharing one shuffle.
-    cell = F.struct(*keys, F.expr(f"{band or magnitude_band(order)} AS _band"))
-    banded = rows.withColumn("_cell", cell)
-
-    group = f"PARTITION BY {', '.join(f'_cell.{key}' for key in keys)}" if keys else ""
-    offsets = (
-        banded.groupBy("_cell")
-        .agg(*(F.expr(f"sum({n}) AS {n}") for n in counts))
-        .selectExpr(
-            "_cell",
-            *(f"sum({n}) OVER ({group} ORDER BY _cell._band) - {n} AS {n}_below" for n in counts),
-            *(f"sum({n}) OVER ({group}) AS {n}_total" for n in counts),
-        )
-    )
-    within = {f"_{n}": f"sum({n}) OVER (PARTITION BY _cell ORDER BY {order}) - {n}" for n in counts}
-    joined = with_sql(banded, **within).join(offsets, "_cell")
-    return with_sql(joined, **{f"{n}_below": f"{n}_below + _{n}" for n in counts}).drop("_cell", *within)
+    n_ranges = math.ceil(stored.count() / MAX_WINDOW_ROWS)
+    if n_ranges <= 1:
+        return _windowed_totals(stored, keys, order, counts)
+
+    # Range bounds come from a sample, so the ranges are stored before both sides read them. They
+    # are joined on a struct, in which null keys are equal.
+    cell = F.struct(*keys, F.spark_partition_id().alias("_range"))
+    ranged = stored.repartitionByRange(n_ranges, *keys, order).withColumn("_cell", cell)
+    ranged = materialise(ranged, "ranges")
+    sums = ranged.groupBy("_cell").agg(*(F.sum(n).alias(f"_{n}") for n in counts))
+    cell_keys = [f"_cell.{key}" for key in keys]
+    outer = _windowed_totals(sums, cell_keys, "_cell._range", [f"_{n}" for n in counts])
+    return with_sql(
+        _windowed_totals(ranged, ["_cell"], order, counts).join(outer, "_cell"),
+        **{f"{n}_below": f"{n}_below + _{n}_below" for n in counts},
+        **{f"{n}_total": f"_{n}_total" for n in counts},
+    ).drop(*outer.columns)
+
+
+def distribution(
+    rows: DataFrame, keys: Sequence[str], value: str, weight: str | None = None
+) -> DataFrame:
+    """Each group's :func:`histogram` with its :func:`running_totals`."""
+    counts = materialise(histogram(rows, keys, value, weight), "histogram")
+    return running_totals(counts, keys, value)
 
 
 def quantile(value: str, q: float) -> Column:
@@ -85,23 +98,22 @@ def medians(
     rows: DataFrame, keys: Sequence[str], value: str, weight: str | None = None
 ) -> DataFrame:
     """Each group's number of values (``n``) and their exact ``median``."""
-    totals = running_totals(histogram(rows, keys, value, weight), keys, value)
+    totals = distribution(rows, keys, value, weight)
     return totals.groupBy(*keys).agg(F.sum("n").alias("n"), quantile(value, 0.5).alias("median"))
 
 
 def number_rows(stored: DataFrame, order: str, name: str) -> DataFrame:
-    """Number rows from 1 without gaps by a unique integer column.
+    """Number rows from 1 without gaps by a unique integer column, shuffling them only once.
 
-    Rows are ranked inside blocks that share the column's high bits, and blocks inside bands
-    likewise, so every task's share is bounded however the integers are spread.
+    Rows are ranked inside blocks that share the column's high bits, which bounds a block's size
+    however the integers are spread.
     """
     blocked = stored.withColumn("_block", F.shiftright(order, _BLOCK_BITS))
-    sizes = histogram(blocked, [], "_block")
-    starts = running_totals(sizes, [], "_block", band=f"shiftright(_block, {_BAND_BITS})")
+    starts = distribution(blocked, [], "_block").selectExpr("_block", "n_below AS _start")
+    in_block = F.row_number().over(Window.partitionBy("_block").orderBy(order))
     return (
-        blocked.withColumn(name, F.row_number().over(Window.partitionBy("_block").orderBy(order)))
-        .join(starts.select("_block", F.col("n_below").alias("_start")), "_block")
-        .withColumn(name, F.col("_start") + F.col(name))
+        join_lookup(blocked, starts, ["_block"], spread_by=order)
+        .withColumn(name, F.col("_start") + in_block)
         .drop("_block", "_start")
     )
 

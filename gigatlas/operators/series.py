@@ -56,6 +56,8 @@ def daily_series(postings: DataFrame, levels: Levels = MARKET_LEVELS) -> DataFra
     )
     series = (
         counts.withColumns(unsplit)
+        # The counts are small but grow with their zeros, so they must not be merged into one task.
+        .repartition(postings.sparkSession.sparkContext.defaultParallelism, *SERIES_KEYS)
         .groupBy(*SERIES_KEYS)
         .agg(F.collect_list(F.struct("post_date", "postings")).alias("busy"))
         .withColumn("days", cells.agg(F.collect_set("post_date")).scalar())

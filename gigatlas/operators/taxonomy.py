@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from gigatlas.functions.numbers import sum_where
 from gigatlas.functions.phrases import all_matches, first_match
-from gigatlas.operators.frames import broadcast_if_small, collect_word_list, one_row_each
+from gigatlas.operators.frames import one_row_each
+from gigatlas.operators.lookups import collect_word_list, join_lookup
 from gigatlas.operators.sampling import sample_per_group
 from gigatlas.settings import OTHER_CATEGORY, RULE_TIERS, UNMATCHED_TIER
 
@@ -81,7 +82,7 @@ def check_anchors(postings: DataFrame, anchors: DataFrame) -> DataFrame:
     """Add ``agrees``: whether the title holds an anchor term of its category; null without any."""
     terms = anchors.selectExpr("category", "filter(anchors, anchor -> anchor <> '') AS anchors")
     return (
-        postings.join(broadcast_if_small(terms.where("size(anchors) > 0")), "category", "left")
+        join_lookup(postings, terms.where("size(anchors) > 0"), ["category"], "left")
         .withColumn("agrees", F.expr("exists(anchors, anchor -> contains(title_lower, anchor))"))
         .drop("anchors")
     )

@@ -4,17 +4,18 @@ MLlib's ``IDF`` uses another formula and has no sublinear term counts, so the vo
 aggregation. Its size is capped, so every task can hold it and weigh its titles without a shuffle.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gigatlas.functions.text import search_words, words_and_pairs
+from gigatlas.sources.scratch import materialise
 
 # A vector is four parallel arrays, rarest term first. ``tails`` is the length of the vector from
 # each term on: no two texts whose first shared term is that one are more similar than the product
@@ -27,29 +28,31 @@ VECTOR_COLUMNS = {
 }
 
 
-def _with_terms(texts: DataFrame, stop_words: Sequence[str]) -> DataFrame:
-    words = texts.withColumn("terms", search_words("title_lower", stop_words))
-    return words.withColumn("terms", words_and_pairs("terms"))
+def with_terms(texts: DataFrame, stop_words: Sequence[str]) -> DataFrame:
+    """Replace ``title_lower`` by its ``terms``, sorted and with repeats."""
+    words = texts.withColumn("terms", search_words("title_lower", stop_words)).drop("title_lower")
+    return words.withColumn("terms", F.sort_array(words_and_pairs("terms")))
 
 
-def choose_terms(stored: DataFrame, stop_words: Sequence[str], max_terms: int) -> DataFrame:
+def choose_terms(titles: DataFrame, max_terms: int) -> DataFrame:
     """The most used terms among those in at least two and at most half of the titles.
 
-    ``term_id`` numbers them from 0, rarest first.
+    The titles come from :func:`with_terms`. ``term_id`` numbers the terms from 0, rarest first.
     """
-    n_titles = stored.count()
-    occurrences = (
-        _with_terms(stored, stop_words)
-        .select(F.sort_array("terms").alias("terms"))
-        .select("terms", F.posexplode_outer("terms").alias("at", "term"))
-    )
-    return (
-        occurrences.groupBy("term")
+    # Every title also gets a null term, whose count is thus the number of titles.
+    usage = materialise(
+        titles.selectExpr("terms", "posexplode(array_append(terms, string(NULL))) AS (at, term)")
+        .groupBy("term")
         .agg(
-            F.expr("count_if(term IS DISTINCT FROM get(terms, at - 1)) AS doc_freq"),
+            F.expr("count_if(at = 0 OR term IS DISTINCT FROM get(terms, at - 1)) AS doc_freq"),
             F.count("*").alias("total_count"),
         )
-        .where(F.col("doc_freq").between(2, n_titles // 2))
+        .where("doc_freq >= 2"),
+        "term-usage",
+    )
+    n_titles = usage.where("term IS NULL").select("doc_freq").scalar()
+    return (
+        usage.where(2 * F.col("doc_freq") <= n_titles)
         .orderBy(F.desc("total_count"), "term")
         .limit(max_terms)
         .withColumn("idf", 1 + F.log((1.0 + n_titles) / (1 + F.col("doc_freq"))))
@@ -87,7 +90,7 @@ class Vocabulary:
         return self.terms.select("term_id", "term", "doc_freq", "idf").toArrow().sort_by("term_id")
 
     @cached_property
-    def _weigh(self):
+    def _weigh_terms(self) -> Callable[[str], Column]:
         entries = self.terms.sparkSession.sparkContext.broadcast(
             (self._entries["term"].combine_chunks(), self._entries["idf"].to_numpy())
         )
@@ -102,11 +105,14 @@ class Vocabulary:
         """The lowest ``term_id`` of a term found in at least that many titles."""
         return int(np.searchsorted(self._entries["doc_freq"].to_numpy(), n_titles))
 
-    def vectorise(self, texts: DataFrame) -> DataFrame:
-        """Replace ``title_lower`` by its vector: ``(1 + ln count) * idf``, scaled to length 1.
+    def weigh(self, titles: DataFrame) -> DataFrame:
+        """Replace ``terms`` by their vector: ``(1 + ln count) * idf``, scaled to length 1.
 
         Terms outside the vocabulary are ignored, so a vector may be empty.
         """
-        kept = [name for name in texts.columns if name != "title_lower"]
-        weighed = _with_terms(texts, self.stop_words).withColumn("vector", self._weigh("terms"))
-        return weighed.selectExpr(*kept, "vector.*")
+        weighed = titles.withColumn("terms", self._weigh_terms("terms"))
+        return weighed.select("*", "terms.*").drop("terms")
+
+    def vectorise(self, texts: DataFrame) -> DataFrame:
+        """Replace ``title_lower`` by its vector."""
+        return self.weigh(with_terms(texts, self.stop_words))

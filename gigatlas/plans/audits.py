@@ -2,10 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gigatlas.operators import categories, dynamics, keywords, quality, sketches, taxonomy
+from gigatlas.operators import categories, cleaning, dynamics, keywords, quality, sketches, taxonomy
 from gigatlas.plans import inputs
 from gigatlas.plans.preparation import clean_postings
 from gigatlas.settings import SPRING_2024, Settings
+from gigatlas.sources.scratch import materialise
 from gigatlas.sources.tables import read_table
 
 
@@ -13,8 +14,11 @@ def cleaning_audit(
     spark: SparkSession, data_dir: str, settings: Settings = SPRING_2024, out_dir: str | None = None
 ) -> DataFrame:
     """Export how many rows each cleaning step read, dropped or flagged."""
-    raw, sightings = read_table(spark, data_dir, "postings"), inputs.sightings(spark, data_dir)
-    audit = quality.cleaning_audit(raw, sightings, inputs.taxonomy(spark, data_dir), settings)
+    raw = read_table(spark, data_dir, "postings")
+    sightings = materialise(cleaning.first_sightings(raw).drop("link"), "sightings")
+    usable = cleaning.derive_columns(sightings.where("usable"), settings)
+    postings = taxonomy.classify_titles(usable, inputs.taxonomy(spark, data_dir))
+    audit = quality.cleaning_audit(raw, sightings, postings, settings.min_country_rows)
     return inputs.as_csv(audit, out_dir, "cleaning_audit")
 
 

@@ -18,7 +18,7 @@ def ingest_scrape_files(
     """Land the scraper's CSV files and store their records, setting over-long ones aside."""
     folder = inputs.output_folder(spark, out_dir)
     scrapes.land_files(read_table(spark, data_dir, "scrape_files"), f"{folder}/landing")
-    records = materialise(scrapes.read_landed_files(spark, f"{folder}/landing"), "records")
+    records = scrapes.read_landed_files(spark, f"{folder}/landing")
     export_parquet(scrapes.quarantined(records), f"{folder}/quarantine")
     return export_parquet(scrapes.accepted(records), f"{folder}/raw_postings")
 

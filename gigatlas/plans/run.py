@@ -2,7 +2,7 @@
 
 import threading
 from collections.abc import Callable, Iterable
-from functools import partial
+from functools import cache, partial
 from typing import Any
 
 import pyarrow as pa
@@ -74,7 +74,7 @@ class Run:
 
     def __init__(self, spark: SparkSession, data_dir: str, settings: Settings, folder: str) -> None:
         self.spark = spark
-        self.table = partial(read_table, spark, data_dir)
+        self.table = cache(partial(read_table, spark, data_dir))
         self.settings = settings
         self.folder = folder
         self.taxonomy = inputs.taxonomy(spark, data_dir)
@@ -133,7 +133,7 @@ RECIPES: dict[str, Callable[[Run], Any]] = {
         run["sightings"], run.taxonomy, run.settings
     ),
     "cleaning_audit": lambda run: quality.cleaning_audit(
-        run.table("postings"), run["sightings"], run.taxonomy, run.settings
+        run.table("postings"), run["sightings"], run.clean, run.settings.min_country_rows
     ),
     "row_counts": _row_counts,
     "taxonomy_validation": lambda run: taxonomy.taxonomy_validation(
@@ -226,9 +226,9 @@ def full_analysis_run(
     The list is also the folder's manifest. It is emptied first and filled last, so a manifest
     with rows means that every output is whole and from the same run.
     """
-    for name in INPUT_TABLES:
-        read_table(spark, data_dir, name)
     run = Run(spark, data_dir, settings, inputs.output_folder(spark, out_dir))
+    for name in INPUT_TABLES:
+        run.table(name)
     _write_manifest(run, {})
 
     def rows_read_back(name: str) -> int:

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from gigatlas.plans import inputs
 from gigatlas.settings import SPRING_2024, Settings
 from gigatlas.sources import search_index
-from gigatlas.sources.scratch import materialise
 from gigatlas.sources.tables import read_table
 from gigatlas.streaming import arrivals, clean, deliveries, matches, monitor
 
@@ -147,10 +146,8 @@ def stream_search_matches(
     if search_index.has_vocabulary(spark, folder):
         vocabulary = search_index.load_vocabulary(spark, folder)
     else:
-        titles = inputs.postings(spark, data_dir, settings).select("title_lower")
+        postings = inputs.postings(spark, data_dir, settings)
         stop_words = read_table(spark, data_dir, "stop_words")
-        vocabulary = search_index.store_vocabulary(
-            materialise(titles, "titles"), stop_words, folder, settings.max_terms
-        )
+        vocabulary = search_index.store_vocabulary(postings, stop_words, folder, settings.max_terms)
     matches.keep_matches(raw, folder, requests, vocabulary, taxonomy).awaitTermination()
     return matches.search_matches(spark, folder)

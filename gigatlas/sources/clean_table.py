@@ -25,6 +25,6 @@ def load_clean_postings(
         return read_clean_table(spark, table_path), "parquet"
     if not folders.exists(spark, csv_folder):
         raise FileNotFoundError(f"no clean table at {table_path} and no CSV files at {csv_folder}")
-    records = materialise(scrapes.accepted(scrapes.read_landed_files(spark, csv_folder)), "records")
-    sightings = materialise(cleaning.first_sightings(scrapes.as_postings(records)), "sightings")
+    raw = scrapes.as_postings(scrapes.read_landed_files(spark, csv_folder))
+    sightings = materialise(cleaning.first_sightings(raw), "sightings")
     return cleaning.clean_postings(sightings, taxonomy, settings), "csv"

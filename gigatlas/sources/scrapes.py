@@ -4,12 +4,13 @@ Spark's CSV reader does the parsing. What it doesn't tell, this module works out
 record stood in its file, and whether an ill-fitting record had too few fields or too many.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gigatlas import schemas
-from gigatlas.operators.frames import lookup_table
+from gigatlas.operators.lookups import join_lookup
 from gigatlas.operators.ranks import running_totals
+from gigatlas.sources.scratch import materialise
 
 FIELDS = tuple(schemas.POSTING_FIELDS)
 
@@ -28,11 +29,11 @@ def _typed_field(name: str, position: int) -> str:
     return f"CASE WHEN {text} RLIKE r'{_FORMS[kind]}' THEN {kind}({text}) END AS {name}"
 
 
-def _read_records(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
-    """Typed records with ``n_fields``, the ``raw_record`` of ill-fitting ones, and their place."""
+def _scan(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
+    """The fields as text, with the ``raw_record`` where there are too few or too many."""
     # Splitting on LF alone accepts LF and CRLF in one file and leaves line breaks inside quotes as
     # they are. The CR of a CRLF then trails the record's last field.
-    records = spark.read.csv(
+    return spark.read.csv(
         path,
         schemas.ddl(dict.fromkeys([*FIELDS, "raw_record"], "string")),
         header=True,
@@ -41,28 +42,34 @@ def _read_records(spark: SparkSession, path: str, multi_line: bool = True) -> Da
         lineSep="\n",
         columnNameOfCorruptRecord="raw_record",
     )
+
+
+def _numbered_records(scan: DataFrame, block: str) -> DataFrame:
+    """Typed records with their ``record_no`` within a block and their ``seq`` over all blocks.
+
+    ``block`` is SQL for a stretch of input that one task reads in order. Its rows get consecutive
+    ids, so once those are stored, numbering takes no shuffle of the records.
+    """
     commas = F.regexp_count(F.regexp_replace("raw_record", _QUOTED_FIELD, ""), F.lit(","))
-    # The fields travel as one struct, because a reader asked for fewer columns counts no fields.
-    fields = F.struct(*(F.expr(_typed_field(name, at)) for at, name in enumerate(FIELDS, start=1)))
-    place = F.struct(
-        "_metadata.file_path",
-        "_metadata.file_block_start",
-        F.monotonically_increasing_id().alias("row_in_block"),
+    typed = (
+        scan.where("raw_record IS DISTINCT FROM ''")
+        .withColumns({"block": F.expr(block), "n_fields": F.nvl(commas + 1, F.lit(len(FIELDS)))})
+        .selectExpr(
+            "block",
+            "monotonically_increasing_id() AS row_id",
+            *(_typed_field(name, position) for position, name in enumerate(FIELDS, start=1)),
+            f"n_fields > {len(FIELDS)} AS rejected",
+            "raw_record",
+        )
     )
-    return (
-        records.withColumns({"place": place, "n_fields": F.coalesce(commas + 1, F.lit(len(FIELDS)))})
-        .where("raw_record IS DISTINCT FROM ''")
-        .withColumn("fields", F.array(fields))
-        .drop(*FIELDS)
-        .select("*", F.inline("fields"))
-        .drop("fields")
+    records = materialise(typed, "records")
+    blocks = records.groupBy("block").agg(F.expr("min(row_id) AS first"), F.expr("count(*) AS n"))
+    starts = running_totals(materialise(blocks, "blocks"), [], "block")
+    return join_lookup(records, starts, ["block"], spread_by="row_id").selectExpr(
+        "*", "row_id - first + 1 AS record_no", "n_below + row_id - first + 1 AS seq"
     )
 
 
-def _rejected() -> Column:
-    return F.col("n_fields") > len(FIELDS)
-
-
 def land_files(scrape_files: DataFrame, folder: str) -> None:
     """Write each delivered file's text to ``folder/file_id=<id>``."""
     tasks = scrape_files.sparkSession.sparkContext.defaultParallelism
@@ -71,21 +78,14 @@ def land_files(scrape_files: DataFrame, folder: str) -> None:
 
 
 def read_landed_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Every record of :func:`land_files` with its ``file_id`` and ``record_no``.
+    """Every record of :func:`land_files` with its ``file_id``, ``record_no`` and ``seq``.
 
     A short record is filled with nulls. One with too many fields is marked ``rejected``, since its
     values can't be told apart, and keeps its ``raw_record``.
     """
-    records = _read_records(spark, folder)
-    file_id = F.col("file_id") if "file_id" in records.columns else F.lit(None)
-    in_file = Window.partitionBy("file_id").orderBy("place.row_in_block")
-    return records.withColumn("file_id", file_id.cast("bigint")).select(
-        "file_id",
-        F.row_number().over(in_file).cast("bigint").alias("record_no"),
-        *FIELDS,
-        _rejected().alias("rejected"),
-        "raw_record",
-    )
+    scan = _scan(spark, folder)
+    file_id = "bigint(file_id)" if "file_id" in scan.columns else "bigint(NULL)"
+    return _numbered_records(scan, file_id).withColumnRenamed("block", "file_id")
 
 
 def accepted(records: DataFrame) -> DataFrame:
@@ -96,13 +96,9 @@ def quarantined(records: DataFrame) -> DataFrame:
     return records.where("rejected").select("file_id", "record_no", "raw_record")
 
 
-def as_postings(stored_records: DataFrame) -> DataFrame:
-    """:func:`accepted` records as raw postings, whose ``seq`` follows file and record order."""
-    sizes = stored_records.groupBy("file_id").agg(F.max("record_no").alias("n"))
-    starts = running_totals(sizes, [], "file_id", band="shiftright(file_id, 20)")
-    return stored_records.join(
-        lookup_table(starts.select("file_id", "n_below"), "file-starts"), "file_id"
-    ).selectExpr("n_below + record_no AS seq", *FIELDS)
+def as_postings(records: DataFrame) -> DataFrame:
+    """The accepted records as raw postings."""
+    return records.where("NOT rejected").select("seq", *FIELDS)
 
 
 def read_postings_csv(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
@@ -111,10 +107,5 @@ def read_postings_csv(spark: SparkSession, path: str, multi_line: bool = True) -
     ``seq`` follows the files' names and then their records. Pass ``multi_line=False`` if no field
     holds a line break: only then can several tasks share one large file.
     """
-    records = _read_records(spark, path, multi_line).where(~_rejected()).select("place.*", *FIELDS)
-    block = ["file_path", "file_block_start"]
-    blocks = records.select(*block).distinct()
-    numbered = blocks.withColumn("block_no", F.row_number().over(Window.orderBy(*block)))
-    row_no = F.row_number().over(Window.partitionBy("block_no").orderBy("row_in_block"))
-    seq = F.shiftleft(F.col("block_no").cast("bigint") - 1, 31) + row_no
-    return records.join(lookup_table(numbered, "csv-blocks"), block).select(seq.alias("seq"), *FIELDS)
+    block = "struct(_metadata.file_path, _metadata.file_block_start)"
+    return as_postings(_numbered_records(_scan(spark, path, multi_line), block))

@@ -5,8 +5,8 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gigatlas.operators.frames import collect_word_list
-from gigatlas.operators.tfidf import Vocabulary, choose_terms
+from gigatlas.operators.lookups import stop_word_list
+from gigatlas.operators.tfidf import Vocabulary, choose_terms, with_terms
 from gigatlas.sources import folders
 from gigatlas.sources.exports import export_parquet
 from gigatlas.sources.scratch import materialise
@@ -14,17 +14,20 @@ from gigatlas.sources.scratch import materialise
 FIRST_PART = "postings"
 
 
-def listed_words(stop_words: DataFrame) -> tuple[str, ...]:
-    return tuple(collect_word_list(stop_words.dropna(), "stop_words")["word"].to_pylist())
+def _store_stop_words(stop_words: DataFrame, path: str) -> tuple[str, ...]:
+    return stop_word_list(export_parquet(stop_words, f"{path}/stop_words"))
+
+
+def _store_terms(titles: DataFrame, path: str, max_terms: int) -> DataFrame:
+    return export_parquet(choose_terms(titles, max_terms), f"{path}/vocabulary")
 
 
 def store_vocabulary(
-    stored_postings: DataFrame, stop_words: DataFrame, path: str, max_terms: int
+    postings: DataFrame, stop_words: DataFrame, path: str, max_terms: int
 ) -> Vocabulary:
-    """Choose the terms of these postings' titles and store them, with the stop words used."""
-    ignored = listed_words(export_parquet(stop_words, f"{path}/stop_words"))
-    terms = choose_terms(stored_postings, ignored, max_terms)
-    return Vocabulary(export_parquet(terms, f"{path}/vocabulary"), ignored)
+    """Store only the vocabulary of these postings' titles, with the stop words used."""
+    ignored = _store_stop_words(stop_words, path)
+    return Vocabulary(_store_terms(with_terms(postings, ignored), path, max_terms), ignored)
 
 
 def has_vocabulary(spark: SparkSession, path: str) -> bool:
@@ -32,7 +35,7 @@ def has_vocabulary(spark: SparkSession, path: str) -> bool:
 
 
 def load_vocabulary(spark: SparkSession, path: str) -> Vocabulary:
-    ignored = listed_words(spark.read.parquet(f"{path}/stop_words"))
+    ignored = stop_word_list(spark.read.parquet(f"{path}/stop_words"))
     return Vocabulary(spark.read.parquet(f"{path}/vocabulary"), ignored)
 
 
@@ -58,9 +61,10 @@ class SearchIndex:
         The postings' other columns are stored beside their vectors, so that searches can filter
         and show them without a join.
         """
-        titles = materialise(postings, "titles")
-        vocabulary = store_vocabulary(titles, stop_words, path, max_terms)
-        documents = vocabulary.vectorise(titles).withColumn("part", F.lit(part))
+        ignored = _store_stop_words(stop_words, path)
+        titles = materialise(with_terms(postings, ignored), "titles")
+        vocabulary = Vocabulary(_store_terms(titles, path, max_terms), ignored)
+        documents = vocabulary.weigh(titles).withColumn("part", F.lit(part))
         return cls(path, vocabulary, export_parquet(documents, f"{path}/documents", "part"))
 
     @staticmethod

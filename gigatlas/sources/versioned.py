@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from gigatlas.operators.frames import key_set, stack
+from gigatlas.operators.frames import stack
+from gigatlas.operators.lookups import key_set
 from gigatlas.operators.ranks import top_per_group
 from gigatlas.sources import folders
 from gigatlas.sources.exports import export_parquet

@@ -36,7 +36,7 @@ def keep_matches(
         if lists.has(label):
             return
         sound = cleaning.normalise_titles(cleaning.pay_columns(cleaning.sound_sightings(batch)))
-        titles = classify_titles(sound, taxonomy).select("link", "category", "hourly_mid", "title_lower")
+        titles = classify_titles(sound, taxonomy).select(*search.SEARCHED, "link")
         documents = materialise(vocabulary.vectorise(titles), "arrived")
 
         kept = ["query_id", "top_k", "link"]

@@ -109,7 +109,8 @@ def test_the_audit_counts_each_step_among_the_survivors_of_the_last(spark):
         ],
     )
     sightings = cleaning.first_sightings(raw)
-    audit = quality.cleaning_audit(raw, sightings, small_taxonomy(spark), SPRING_2024)
+    postings = cleaning.clean_postings(sightings, small_taxonomy(spark), SPRING_2024)
+    audit = quality.cleaning_audit(raw, sightings, postings, 200)
     assert column(audit, "rows_affected", "step_no") == [5, 1, 1, 1, 0, 0, 1, 1, 2, 2, 0, 1, 2]
 
 

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from gigatlas.functions import distributions
-from gigatlas.operators import frames, inference, keyword_model, keywords, trends
+from gigatlas.operators import inference, keyword_model, keywords, lookups, trends
 from tests.support import clean_rows, column, frame, input_table, keyed, records
 
 WORDS = ["java", "javascript", "script", "logo", "need", "x" * 300 + "logo"]
@@ -45,7 +45,7 @@ def count_pairs(inside, outside):
 def test_keyword_tests_equal_counting_pairs(
     postings, stop_words, exclude_substrings, broadcast_rows, monkeypatch
 ):
-    monkeypatch.setattr(frames, "MAX_BROADCAST_ROWS", broadcast_rows)
+    monkeypatch.setattr(lookups, "MAX_BROADCAST_ROWS", broadcast_rows)
     tests = keywords.keyword_pay_tests(postings, stop_words, 10, 0.05, 30, exclude_substrings)
     found = keyed(tests, "keyword")
     assert set(found) == set(WORDS) - {"need"}

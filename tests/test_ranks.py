@@ -7,7 +7,9 @@ from gigatlas.operators import ranks, sampling
 from tests.support import column, frame, keyed, records
 
 
-def test_quantiles_equal_numpy_for_any_kind_of_group(spark):
+@pytest.mark.parametrize("window_rows", [1_000_000, 300], ids=["one window", "cut into ranges"])
+def test_quantiles_equal_numpy_for_any_kind_of_group(spark, window_rows, monkeypatch):
+    monkeypatch.setattr(ranks, "MAX_WINDOW_ROWS", window_rows)
     random = np.random.default_rng(0)
     groups = {
         "continuous": random.lognormal(4, 2, 2_000),

@@ -5,7 +5,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
-from gigatlas.operators import frames, neighbours, related, search
+from gigatlas.operators import lookups, neighbours, related, search
 from gigatlas.plans import discovery
 from gigatlas.sources.search_index import SearchIndex
 from tests.support import Statements, assert_same_rows, clean_rows, input_table, keyed, records
@@ -103,7 +103,7 @@ def brute(postings):
 
 @pytest.mark.parametrize("broadcast_rows", [1_000, 0], ids=["broadcast", "shuffle"])
 def test_recommendations_equal_scoring_every_posting(spark, index, brute, broadcast_rows, monkeypatch):
-    monkeypatch.setattr(frames, "MAX_BROADCAST_ROWS", broadcast_rows)
+    monkeypatch.setattr(lookups, "MAX_BROADCAST_ROWS", broadcast_rows)
     texts = {1: "logo design", 2: "senior python data analyst & café", 3: "poster shop", 8: "zebra"}
     wanted = {}
     for number, text in texts.items():
