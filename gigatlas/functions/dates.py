@@ -17,7 +17,9 @@ _INSTANT = r"^\d{4}-\d\d-\d\d \d\d:\d\d:\d\d[+-]\d\d:\d\d\z"
 
 def parse_instant(text: str) -> Column:
     """The instant that a scraped time names; null for any other form or an impossible time."""
-    return F.expr(f"CASE WHEN {text} RLIKE r'{_INSTANT}' THEN try_cast({text} AS timestamp_ltz) END")
+    return F.expr(
+        f"CASE WHEN {text} RLIKE r'{_INSTANT}' THEN try_cast({text} AS timestamp_ltz) END"
+    )
 
 
 def utc_date(instant: str) -> Column:

@@ -1,8 +1,6 @@
 """What the market buys: volume, pay and classification confidence by category."""
 
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gigatlas.functions import populations
@@ -90,35 +88,34 @@ def category_mix(postings: DataFrame, n: int = 10) -> DataFrame:
     )
 
 
-def segment_shares(postings: DataFrame, segments: DataFrame, names: Sequence[str]) -> DataFrame:
-    """One row with ``<name>_pct``, the share of reliable postings in each named set of categories."""
-    memberships = (
-        segments.select("segment", F.explode("categories").alias("category"))
-        .groupBy("category")
-        .agg(F.collect_set("segment").alias("segments"))
+def segment_shares(postings: DataFrame, segments: DataFrame) -> DataFrame:
+    """The reliable postings of each named set of categories, and their share of all of them."""
+    volumes = materialise(_reliable_volumes(postings), "category-volumes")
+    return (
+        segments.selectExpr("segment", "explode_outer(array_distinct(categories)) AS category")
+        .join(volumes, "category", "left")
+        .groupBy("segment")
+        .agg(F.expr("coalesce(sum(postings), 0) AS postings"))
+        .withColumn("pct_share", percent("postings", volumes.agg(F.sum("postings")).scalar()))
     )
 
-    def share(name: str) -> Column:
-        inside = sum_where(F.array_contains("segments", name), "postings")
-        return percent(inside, F.sum("postings")).alias(f"{name}_pct")
-
-    return _reliable_volumes(postings).join(memberships, "category", "left").agg(*map(share, names))
 
-
-def pay_by_category_country(postings: DataFrame, countries: int = 6, min_rows: int = 50) -> DataFrame:
+def pay_by_category_country(
+    postings: DataFrame, countries: int = 6, min_rows: int = 50
+) -> DataFrame:
     """Reliable volume and mean pay by category, in the countries with most postings of any kind."""
     cells = postings.groupBy("category", "country", "ts_reliable").agg(
         F.count("*").alias("postings"),
         half_up(mean_hourly_rate(), 2).alias("avg_hourly"),
         half_up(mean_budget()).alias("avg_budget"),
     )
-    in_country = Window.partitionBy("country")
+    in_country, known = Window.partitionBy("country"), populations.known_country()
+    by_volume = Window.orderBy(known.desc(), F.desc("volume"), "country")
     return (
-        cells.where(populations.known_country())
-        .withColumn("volume", F.sum("postings").over(in_country))
-        .withColumn("place", F.dense_rank().over(Window.orderBy(F.desc("volume"), "country")))
-        .where(F.col("place") <= countries)
-        .where(populations.reliable() & (F.col("postings") >= min_rows))
+        cells.withColumn("volume", F.sum("postings").over(in_country))
+        .withColumn("place", F.dense_rank().over(by_volume))
+        .where(known & populations.reliable())
+        .where(f"place <= {countries} AND postings >= {min_rows}")
         .withColumn("rank_in_country", F.rank().over(in_country.orderBy(F.desc("postings"))))
         .drop("ts_reliable", "volume", "place")
         .orderBy("country", "rank_in_country", "category")
@@ -139,7 +136,9 @@ def category_tier_crosstab(postings: DataFrame) -> DataFrame:
 def category_tier_rollup(postings: DataFrame) -> DataFrame:
     """Postings in total, per category, per tier and per both, with their shares of the total."""
     pairs = postings.groupBy("category", "category_tier").count()
-    groups = aggregate_levels(pairs, TIER_LEVELS, "group_level", [], F.sum("count").alias("postings"))
+    groups = aggregate_levels(
+        pairs, TIER_LEVELS, "group_level", [], F.sum("count").alias("postings")
+    )
     return groups.select(
         "group_level",
         "category",

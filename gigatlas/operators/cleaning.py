@@ -21,18 +21,19 @@ from gigatlas.operators.taxonomy import Taxonomy, classify_titles
 from gigatlas.settings import RARE_COUNTRY, UNKNOWN_COUNTRY, Settings
 
 
-def dedupe_postings(raw: DataFrame) -> DataFrame:
-    """The row with the lowest ``seq`` of each link, and the link's number of ``copies``.
+def dedupe_postings(raw: DataFrame, **per_link: Column) -> DataFrame:
+    """The row with the lowest ``seq`` of each link, its ``copies`` and any further aggregates.
 
     All null links count as one. This is an aggregation, so it also works on a stream.
     """
     rows = raw.withColumns({name: nan_to_null(name) for name in schemas.PAY_FIELDS})
-    fields = F.struct(*(name for name in raw.columns if name != "link"))
+    first = F.min_by(F.struct(*(name for name in raw.columns if name != "link")), "seq")
+    aggregates = {"first": first, "copies": F.count("*"), **per_link}
     return (
         rows.groupBy(*by_link())
-        .agg(F.min_by(fields, "seq").alias("first"), F.count("*").alias("copies"))
-        .select("first.*", "link", "copies")
-        .select(*raw.columns, "copies")
+        .agg(*(aggregate.alias(name) for name, aggregate in aggregates.items()))
+        .select("*", "first.*")
+        .select(*raw.columns, "copies", *per_link)
     )
 
 

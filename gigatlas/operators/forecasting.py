@@ -33,7 +33,9 @@ def as_predictions(test_rows: DataFrame, model: str, prediction: str) -> DataFra
 def naive_predictions(features: DataFrame) -> DataFrame:
     """The two baselines for every test day: the same as last week, and the same as yesterday."""
     guesses = f"stack(2, '{BASELINE}', lag_7, 'naive', lag_1) AS (name, guess)"
-    return as_predictions(features.where("split = 'test'").selectExpr("*", guesses), "name", "guess")
+    return as_predictions(
+        features.where("split = 'test'").selectExpr("*", guesses), "name", "guess"
+    )
 
 
 def naive_paths(features: DataFrame, horizon: int) -> DataFrame:
@@ -81,7 +83,9 @@ def model_leaderboard(features: DataFrame, predictions: DataFrame) -> DataFrame:
         score_models(predictions)
         .withColumn("n_train", n_train)
         .where("n_train > 0")
-        .select("model", "rank", "n_train", "n_test", "mae", "mape_pct", "rmse", "error_reduction_pct")
+        .select(
+            "model", "rank", "n_train", "n_test", "mae", "mape_pct", "rmse", "error_reduction_pct"
+        )
         .orderBy("rank")
     )
 

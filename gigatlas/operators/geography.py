@@ -1,6 +1,8 @@
 """Where demand comes from and what it pays. A posting's country is that of its client.
 
-Rankings and shares run over one row per country, after the postings have been aggregated.
+Rankings and shares run over one row per country, after the postings have been aggregated. The
+unknown country is left out only then: a filter on postings that are cleaned on the fly would make
+Spark clean every country twice.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -15,6 +17,7 @@ from gigatlas.operators.frames import (
     one_row_each,
     overall,
     side_by_side,
+    with_sql,
 )
 from gigatlas.operators.inference import kruskal_wallis
 from gigatlas.operators.ranks import (
@@ -29,10 +32,15 @@ from gigatlas.operators.volume import hourly_activity
 from gigatlas.sources.scratch import materialise
 
 
-def _rates_beside_global_median(hourly: DataFrame, min_rows: int) -> DataFrame:
-    """Rate statistics of the larger known countries, each with the median of all given rows."""
-    with_world = histogram(hourly, ["country"], "hourly_mid").withColumn(
-        "country", F.explode(F.array("country", F.lit(None)))
+def _rate_counts(postings: DataFrame) -> DataFrame:
+    return histogram(postings.where(populations.hourly()), ["country"], "hourly_mid")
+
+
+def _rates_beside_global_median(postings: DataFrame, min_rows: int, in_world: Column) -> DataFrame:
+    """Rate statistics of the larger known countries, with the median of those ``in_world``."""
+    own, own_and_world = F.array("country"), F.array("country", F.lit(None))
+    with_world = _rate_counts(postings).withColumn(
+        "country", F.explode(F.when(in_world, own_and_world).otherwise(own))
     )
     rates = (
         distribution(with_world, ["country"], "hourly_mid", weight="n")
@@ -55,25 +63,22 @@ def _rates_beside_global_median(hourly: DataFrame, min_rows: int) -> DataFrame:
     )
 
 
-def _located_hourly(postings: DataFrame) -> DataFrame:
-    return postings.where(populations.hourly() & populations.known_country())
-
-
 def country_rates(postings: DataFrame, min_rows: int) -> DataFrame:
     """Hourly rates per country, against the median of all postings with a known country."""
-    rates = _rates_beside_global_median(_located_hourly(postings), min_rows)
+    rates = _rates_beside_global_median(postings, min_rows, in_world=populations.known_country())
     return rates.drop("global_median").orderBy(F.desc("median_rate"), "country")
 
 
 def global_median_rate(postings: DataFrame) -> DataFrame:
     """One row with the ``median`` that :func:`country_rates` compares with."""
-    return medians(_located_hourly(postings), [], "hourly_mid")
+    located = postings.where(populations.hourly() & populations.known_country())
+    return medians(located, [], "hourly_mid")
 
 
 def top_countries(postings: DataFrame, min_rows: int) -> DataFrame:
     """Countries ranked by median rate. Here the global median includes unknown countries."""
     return (
-        _rates_beside_global_median(postings.where(populations.hourly()), min_rows)
+        _rates_beside_global_median(postings, min_rows, in_world=F.lit(True))
         .select(
             "country",
             F.col("n_postings").alias("postings"),
@@ -98,8 +103,8 @@ def country_rate_codes(rates: DataFrame, codes: DataFrame) -> DataFrame:
 
 
 def country_kruskal(postings: DataFrame, min_rows: int) -> DataFrame:
-    """Kruskal-Wallis test of whether rates differ between the countries of :func:`country_rates`."""
-    counts = materialise(histogram(_located_hourly(postings), ["country"], "hourly_mid"), "rates")
+    """Kruskal-Wallis test of whether the countries of :func:`country_rates` really differ."""
+    counts = materialise(_rate_counts(postings), "rates").where(populations.known_country())
     large = histogram(counts, [], "country", weight="n").where(F.col("n") >= min_rows)
     test = kruskal_wallis(counts.join(large, "country", "left_semi"), "country", "hourly_mid")
     return test.withColumnsRenamed({"n_groups": "n_countries", "n_values": "n_postings"})
@@ -125,9 +130,10 @@ def rate_dispersion(postings: DataFrame, min_rows: int) -> DataFrame:
 def market_concentration(postings: DataFrame, n: int = 20) -> DataFrame:
     """The ``n`` countries with most reliable postings; tied countries share a running total."""
     volumes = (
-        postings.where(populations.reliable() & populations.known_country())
+        postings.where(populations.reliable())
         .groupBy("country")
-        .agg(F.count("*").alias("postings"))
+        .agg(F.count_if(populations.known_country()).alias("postings"))
+        .where("postings > 0")
     )
     total = overall(F.sum("postings"))
     at_least_as_large = F.sum("postings").over(Window.orderBy(F.desc("postings")))
@@ -147,10 +153,10 @@ def market_concentration(postings: DataFrame, n: int = 20) -> DataFrame:
 def concentration_index(postings: DataFrame) -> DataFrame:
     """Top shares and Herfindahl index of countries, for reliable postings and for hourly work."""
     members = {"reliable": populations.reliable(), "hourly": populations.hourly()}
+    known = populations.known_country()
     volumes = (
-        postings.where(populations.known_country())
-        .groupBy("country")
-        .agg(*(F.count_if(member).alias(name) for name, member in members.items()))
+        postings.groupBy("country")
+        .agg(*(F.count_if(member & known).alias(name) for name, member in members.items()))
         .withColumns(
             {f"{name}_place": F.row_number().over(Window.orderBy(F.desc(name))) for name in members}
         )
@@ -182,9 +188,13 @@ def remote_landscape(stored: DataFrame, segments: DataFrame, min_rows: int) -> D
         "max(post_hour) FILTER (WHERE is_trough) AS trough_hour",
         "max(peak_trough_ratio) AS peak_trough_ratio",
     )
-    return side_by_side(
-        concentration,
-        clock,
-        rate_dispersion(stored, min_rows),
-        segment_shares(stored, segments, ["creative", "technical"]),
+    kinds = ("creative", "technical")
+    shares = segment_shares(stored, segments).selectExpr(
+        *(f"max(pct_share) FILTER (WHERE segment = '{kind}') AS {kind}_pct" for kind in kinds)
+    )
+    # A segment that isn't defined has a share of 0, as long as there are postings to share.
+    none = "if(peak_hour IS NULL, NULL, 0)"
+    return with_sql(
+        side_by_side(concentration, clock, rate_dispersion(stored, min_rows), shares),
+        **{f"{kind}_pct": f"coalesce({kind}_pct, {none})" for kind in kinds},
     )

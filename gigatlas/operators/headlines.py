@@ -59,7 +59,9 @@ def metrics_document(results: Results) -> DataFrame:
         results["country_kruskal"].selectExpr("p_value AS kruskal_p"),
         results["concentration_index"]
         .where("population = 'reliable'")
-        .select(half_even("hhi", 4).alias("hhi"), half_even("top_five_pct", 1).alias("top_five_pct")),
+        .select(
+            half_even("hhi", 4).alias("hhi"), half_even("top_five_pct", 1).alias("top_five_pct")
+        ),
         leaderboard.where("rank = 1").select(
             F.col("model").alias("best_model"), half_even("mape_pct", 2).alias("best_mape")
         ),
@@ -68,11 +70,12 @@ def metrics_document(results: Results) -> DataFrame:
         ),
         results["recommender_evaluation"].select(*RECOMMENDER_FIGURES),
     )
-    return figures.withColumn("recommender", F.struct(*RECOMMENDER_FIGURES)).drop(*RECOMMENDER_FIGURES)
+    nested = figures.withColumn("recommender", F.struct(*RECOMMENDER_FIGURES))
+    return nested.drop(*RECOMMENDER_FIGURES)
 
 
 def _measures(rows: DataFrame, **measures: tuple[Column, Column | None]) -> DataFrame:
-    """One row per measure, from aggregates for its ``value`` and, if it has one, its ``subject``."""
+    """One row per measure, from aggregates for its ``value`` and its ``subject``, if any."""
     nobody = F.lit(None).cast("string")
     aggregates = {
         name: {"subject": nobody if subject is None else subject, "value": value.cast("double")}
@@ -97,10 +100,12 @@ def _extremes(rows: DataFrame, subject: str, value: str) -> DataFrame:
 def findings(results: Results) -> DataFrame:
     """One row per analysis and measure of the :data:`FINDING_SOURCES` that has a figure.
 
-    Figures that rest on a sample or on the forest are an ``estimate``, the others an ``exact_value``.
+    Figures from a sample or the forest are an ``estimate``, the others an ``exact_value``.
     """
     real = results["keyword_pay_tests"].where(is_real_difference())
-    riser = emerging_categories(results["category_momentum"]).where("direction = 'rising' AND rank = 1")
+    riser = emerging_categories(results["category_momentum"]).where(
+        "direction = 'rising' AND rank = 1"
+    )
     exact = {
         "keywords_hourly": _extremes(real.where("pay_type = 'hourly'"), "keyword", "median_pay"),
         "keywords_fixed": _extremes(real.where("pay_type = 'fixed'"), "keyword", "median_pay"),
@@ -119,7 +124,9 @@ def findings(results: Results) -> DataFrame:
     }
     is_exact = F.col("analysis").isin(*exact)
     return (
-        stack(rows.withColumn("analysis", F.lit(name)) for name, rows in (exact | estimated).items())
+        stack(
+            rows.withColumn("analysis", F.lit(name)) for name, rows in (exact | estimated).items()
+        )
         .where("value IS NOT NULL")
         .select(
             "analysis",

@@ -12,6 +12,7 @@ from gigatlas.operators.frames import one_row_each
 from gigatlas.operators.lookups import collect_word_list, join_lookup
 from gigatlas.operators.sampling import sample_per_group
 from gigatlas.settings import OTHER_CATEGORY, RULE_TIERS, UNMATCHED_TIER
+from gigatlas.sources.scratch import materialise
 
 SHOWN_TITLE_LENGTH = 70
 
@@ -39,7 +40,7 @@ class Taxonomy:
         return cls(collect_word_list(ordered, "category_rules"))
 
     def winning_rule(self, title_lower: Column | str) -> Column:
-        """The ``rule_no``, ``tier`` and ``category`` of the first rule with a phrase in the title."""
+        """The ``rule_no``, ``tier`` and ``category`` of the first rule that matches the title."""
         return first_match(title_lower, self.entries)
 
 
@@ -92,7 +93,8 @@ def taxonomy_validation(
     postings: DataFrame, anchors: DataFrame, seed: int, per_tier: int = 120
 ) -> DataFrame:
     """A sample of classified titles from each tier to read through, with their anchor check."""
-    sample = sample_per_group(postings, "category_tier", per_tier, seed)
+    titles = postings.select("seq", "category_tier", "category", "title_clean", "title_lower")
+    sample = materialise(sample_per_group(titles, "category_tier", per_tier, seed), "sample")
     return check_anchors(sample.where(F.col("category_tier") != UNMATCHED_TIER), anchors).select(
         "seq",
         F.col("category_tier").alias("tier"),

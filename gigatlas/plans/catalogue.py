@@ -18,7 +18,9 @@ from gigatlas.plans import (
     warehouse,
 )
 
-_TOPICS = (run, preparation, audits, warehouse, market, rates, countries, forecasts, discovery, updates)
+_TOPICS = (
+    run, preparation, audits, warehouse, market, rates, countries, forecasts, discovery, updates
+)
 
 JOBS: dict[str, Callable[..., DataFrame]] = {
     name: function

@@ -45,6 +45,14 @@ def country_kruskal(
     return geography.country_kruskal(postings, settings.min_country_rows)
 
 
+def rate_dispersion(
+    spark: SparkSession, data_dir: str, settings: Settings = SPRING_2024
+) -> DataFrame:
+    """The best and the worst paying country, and how many times more the best one offers."""
+    postings = inputs.postings(spark, data_dir, settings)
+    return geography.rate_dispersion(postings, settings.min_country_rows)
+
+
 def market_concentration(
     spark: SparkSession, data_dir: str, settings: Settings = SPRING_2024
 ) -> DataFrame:
@@ -64,8 +72,9 @@ def remote_landscape(
 ) -> DataFrame:
     """The structure of remote demand in one row; the posting clock behind it is exported."""
     segments = read_table(spark, data_dir, "category_segments")
+    pay = ("is_hourly", "pay_analysable", "hourly_mid")
     used = inputs.classified(spark, data_dir, settings).select(
-        "country", "category", "post_hour", "ts_reliable", "is_hourly", "pay_analysable", "hourly_mid"
+        "country", "category", "post_hour", "ts_reliable", *pay
     )
     stored = materialise(used, "landscape")
     inputs.as_csv(volume.hourly_activity(stored), out_dir, "hourly_activity")

@@ -154,5 +154,6 @@ def volume_forecast(
     spark: SparkSession, data_dir: str, settings: Settings = SPRING_2024, out_dir: str | None = None
 ) -> DataFrame:
     """Export the market's daily volume projected by its forest, inside widening 95% bands."""
-    forecast = market_forest(_market(spark, data_dir, settings), settings).forecast(settings.horizon)
-    return inputs.as_csv(forecast.drop(*series.SERIES_KEYS), out_dir, "volume_forecast")
+    forest = market_forest(_market(spark, data_dir, settings), settings)
+    forecast = forest.forecast(settings.horizon).drop(*series.SERIES_KEYS)
+    return inputs.as_csv(forecast, out_dir, "volume_forecast")

@@ -7,6 +7,7 @@ from gigatlas.operators import categories, dynamics, sketches, trends, volume
 from gigatlas.plans import inputs
 from gigatlas.settings import SPRING_2024, Settings
 from gigatlas.sources.exports import export_parquet
+from gigatlas.sources.tables import read_table
 
 
 def market_dynamics(
@@ -14,7 +15,9 @@ def market_dynamics(
 ) -> DataFrame:
     """Export the dashboard feed: volume, pay and composition by day, week and month."""
     feed = dynamics.market_dynamics(inputs.classified(spark, data_dir, settings))
-    return inputs.as_csv_per(feed, out_dir, "market_dynamics", "grain", dynamics.GRAINS, F.col("period"))
+    return inputs.as_csv_per(
+        feed, out_dir, "market_dynamics", "grain", dynamics.GRAINS, F.col("period")
+    )
 
 
 def sketched_market_dynamics(
@@ -82,6 +85,14 @@ def category_mix(
     return categories.category_mix(inputs.classified(spark, data_dir, settings))
 
 
+def segment_shares(
+    spark: SparkSession, data_dir: str, settings: Settings = SPRING_2024
+) -> DataFrame:
+    """The market share of each named set of categories, such as creative or technical work."""
+    segments = read_table(spark, data_dir, "category_segments")
+    return categories.segment_shares(inputs.classified(spark, data_dir, settings), segments)
+
+
 def daily_category_share(
     spark: SparkSession, data_dir: str, settings: Settings = SPRING_2024
 ) -> DataFrame:

@@ -1,5 +1,7 @@
 """From raw postings to the stored clean table, as a whole and step by step."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -122,7 +124,7 @@ def _clean_rows(spark: SparkSession, data_dir: str, settings: Settings) -> DataF
 def clean_postings(
     spark: SparkSession, data_dir: str, settings: Settings = SPRING_2024, out_dir: str | None = None
 ) -> DataFrame:
-    """Store the quality-flagged and classified table that every analysis reads, and read it back."""
+    """Store the flagged and classified table that every analysis reads, and read it back."""
     path = f"{inputs.output_folder(spark, out_dir)}/{inputs.CLEAN_TABLE}"
     return export_parquet(_clean_rows(spark, data_dir, settings), path)
 
@@ -166,7 +168,8 @@ def load_clean_postings(
     taxonomy = inputs.taxonomy(spark, data_dir)
     scrapes.land_files(read_table(spark, data_dir, "scrape_files"), landing)
 
-    cold, cold_from = clean_table.load_clean_postings(spark, table_path, landing, taxonomy, settings)
+    load = partial(clean_table.load_clean_postings, spark, table_path, landing, taxonomy, settings)
+    cold, cold_from = load()
     export_parquet(cold, table_path)
-    warm, warm_from = clean_table.load_clean_postings(spark, table_path, landing, taxonomy, settings)
+    warm, warm_from = load()
     return _start_summary(cold, "cold", cold_from).union(_start_summary(warm, "warm", warm_from))

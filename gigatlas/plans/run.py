@@ -54,7 +54,11 @@ CSV_OUTPUTS = (
     "volume_forecast",
     "category_projection",
 )
-OUTPUT_FORMATS = {inputs.CLEAN_TABLE: "parquet", METRICS: "json"} | dict.fromkeys(CSV_OUTPUTS, "csv")
+OUTPUT_FORMATS = {
+    inputs.CLEAN_TABLE: "parquet",
+    METRICS: "json",
+    **dict.fromkeys(CSV_OUTPUTS, "csv"),
+}
 INPUT_TABLES = (
     "postings",
     "category_rules",
@@ -93,7 +97,9 @@ class Run:
 
     def gather(self, names: Iterable[str]) -> dict[str, DataFrame]:
         """Several results, computed side by side."""
-        return run_concurrently(self.spark, {name: partial(self.__getitem__, name) for name in names})
+        return run_concurrently(
+            self.spark, {name: partial(self.__getitem__, name) for name in names}
+        )
 
     def _store(self, name: str, result: Any) -> Any:
         if name in OUTPUT_FORMATS:

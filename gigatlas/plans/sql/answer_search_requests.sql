@@ -7,6 +7,7 @@ SELECT request_id,
     coalesce(len(found), 0)::INT AS n_results, coalesce(found, []) AS links, top_score
 FROM search_requests
 LEFT JOIN (
-    SELECT request_id, list(link ORDER BY rank) AS found, round(arg_min(score, rank), 4) AS top_score
+    SELECT request_id, list(link ORDER BY rank) AS found,
+        round(arg_min(score, rank), 4) AS top_score
     FROM recommend_postings GROUP BY request_id
 ) USING (request_id)

@@ -5,7 +5,8 @@ WITH pool AS (
     QUALIFY qualified OR sum(qualified::INT) OVER (PARTITION BY pay_type) < 25
 )
 SELECT pay_type, side,
-    row_number() OVER (PARTITION BY pay_type, side ORDER BY sign * median_pay, keyword)::INT AS rank,
+    row_number() OVER (PARTITION BY pay_type, side ORDER BY sign * median_pay, keyword)::INT
+        AS rank,
     keyword, n_postings, median_pay, vs_overall_pct, cliffs_delta, effect, qualified
 FROM (SELECT *, unnest(['premium', 'discount']) AS side, unnest([-1, 1]) AS sign FROM pool)
 QUALIFY rank <= 25

@@ -41,7 +41,7 @@ def load_vocabulary(spark: SparkSession, path: str) -> Vocabulary:
 
 @dataclass(frozen=True)
 class SearchIndex:
-    """``documents`` has each posting's vector, the columns it was indexed with, and its ``part``."""
+    """``documents`` has each posting's vector, its other indexed columns and its ``part``."""
 
     path: str
     vocabulary: Vocabulary
@@ -103,4 +103,6 @@ class SearchIndex:
             "inline(arrays_zip(term_ids, term_counts, weights)) AS (term_id, term_count, weight)",
         )
         capped_terms = F.broadcast(self.vocabulary.terms.select("term_id", "term"))
-        return entries.join(capped_terms, "term_id").select("part", "seq", "term", "term_count", "weight")
+        return entries.join(capped_terms, "term_id").select(
+            "part", "seq", "term", "term_count", "weight"
+        )

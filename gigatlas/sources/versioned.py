@@ -2,25 +2,28 @@
 
 Every commit is a folder of its own and counts only once Spark has marked it complete. So a job
 that stops midway leaves the last complete state readable, and a restarted job can tell by the
-labels what it has already applied. Nothing is ever deleted: folders before the latest snapshot
-are no longer read and can be left to the storage's retention policy, apart from their markers.
+labels what it has already applied. Nothing is ever deleted: the data files before the latest
+snapshot are no longer part of the table, and are left to the storage's retention policy.
 """
 
 import copy
 from collections.abc import Sequence
+from itertools import pairwise
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from gigatlas.operators.frames import stack
 from gigatlas.operators.lookups import key_set
 from gigatlas.operators.ranks import top_per_group
 from gigatlas.sources import folders
 from gigatlas.sources.exports import export_parquet
 
 SNAPSHOT, DELTA = "snapshot", "delta"
+# Deltas are folded into a new snapshot once they hold this share of the old one's rows, which
+# keeps all rewriting within a small multiple of the rows that came in.
+FOLD_AT_SHARE = 0.25
 
 
 class Commit(NamedTuple):
@@ -38,26 +41,33 @@ class Commit(NamedTuple):
         return f"{self.number:08d}_{self.kind}_{self.label}"
 
 
+def _complete_commits(spark: SparkSession, path: str) -> list[Commit]:
+    """A failed commit is the last one, or shares its number with the one made in its place."""
+    begun = [Commit.of_folder(name) for name in folders.children(spark, path)]
+    in_doubt = {a.number for a, b in pairwise([*begun, *begun[-1:]]) if a.number == b.number}
+    return [
+        commit
+        for commit in begun
+        if commit.number not in in_doubt or folders.is_complete(spark, f"{path}/{commit.folder}")
+    ]
+
+
 class VersionedTable:
-    """The latest snapshot, with the deltas committed after it.
+    """The latest snapshot, with the deltas committed after it. One job writes at a time.
 
     With ``keys``, a delta's rows replace earlier rows with the same key; without, they are added.
-    Once ``max_deltas`` have piled up they are folded into a new snapshot. One job writes at a time.
+    Whether to fold the deltas is checked after every ``fold_every`` of them.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, keys: Sequence[str] = (), max_deltas: int = 24
+        self, spark: SparkSession, path: str, keys: Sequence[str] = (), fold_every: int = 16
     ) -> None:
         self._spark = spark
         self._path = path
         self._keys = list(keys)
-        self._max_deltas = max_deltas
+        self._fold_every = fold_every
         self._schema: StructType | None = None
-        self._commits = [
-            Commit.of_folder(name)
-            for name in folders.children(spark, path)
-            if folders.is_complete(spark, f"{path}/{name}")
-        ]
+        self._commits = _complete_commits(spark, path)
 
     def exists(self) -> bool:
         return bool(self._commits)
@@ -74,7 +84,7 @@ class VersionedTable:
         """Commit new and changed rows, one per key, unless the label has been committed before."""
         if self.has(label):
             return
-        if self.exists() and len(self._current()) > self._max_deltas:
+        if self.exists() and self._is_due_for_folding():
             self._commit(self.read(), SNAPSHOT, f"before-{label}")
         self._commit(rows, DELTA if self.exists() else SNAPSHOT, label)
 
@@ -83,37 +93,48 @@ class VersionedTable:
         snapshot, *deltas = self._current()
         if not (self._keys and deltas):
             return self.all_versions()
-        unchanged = self._matching(self._scan([snapshot]), self._scan(deltas), "left_anti")
-        return unchanged.unionByName(self._latest(self._numbered(deltas)))
+        changes = self._scan(deltas)
+        unchanged = self._matching(self._scan([snapshot]), changes, "left_anti")
+        return unchanged.drop("_commit").union(self._latest(changes))
 
     def lookup(self, stored_keys: DataFrame) -> DataFrame:
         """The current rows with the given keys. For few keys, only those rows are shuffled."""
         wanted = key_set(stored_keys.select(*self._keys))
-        return self._latest(self._matching(self._numbered(self._current()), wanted, "left_semi"))
+        return self._latest(self._matching(self._scan(self._current()), wanted, "left_semi"))
 
     def all_versions(self) -> DataFrame:
         """The current rows and some that they replaced: a plain scan, for when that is enough."""
-        return self._scan(self._current())
+        return self._scan(self._current()).drop("_commit")
 
     def committed(self, label: str) -> DataFrame:
         """The rows of one commit."""
-        return self._scan([commit for commit in self._commits if commit.label == label])
+        return self._scan([self._commits[self._position(label)]]).drop("_commit")
 
     def before(self, label: str) -> "VersionedTable":
         """The table as it was just before a commit, for reading."""
         earlier = copy.copy(self)
-        earlier._commits = self._commits[: [each.label for each in self._commits].index(label)]
+        earlier._commits = self._commits[: self._position(label)]
         return earlier
 
+    def _position(self, label: str) -> int:
+        return [commit.label for commit in self._commits].index(label)
+
     def _current(self) -> list[Commit]:
         if not self.exists():
             raise FileNotFoundError(f"no complete table at {self._path}")
         start = max(at for at, commit in enumerate(self._commits) if commit.kind == SNAPSHOT)
         return self._commits[start:]
 
+    def _is_due_for_folding(self) -> bool:
+        snapshot, *deltas = self._current()
+        if not deltas or len(deltas) % self._fold_every:
+            return False
+        return self._scan(deltas).count() >= FOLD_AT_SHARE * self._scan([snapshot]).count()
+
     def _commit(self, rows: DataFrame, kind: str, label: str) -> None:
         commit = Commit(self._commits[-1].number + 1 if self._commits else 0, kind, label)
-        self._schema = export_parquet(rows, f"{self._path}/{commit.folder}").schema
+        stamped = rows.withColumn("_commit", F.lit(commit.number))
+        self._schema = export_parquet(stamped, f"{self._path}/{commit.folder}").schema
         self._commits.append(commit)
 
     def _scan(self, commits: Sequence[Commit]) -> DataFrame:
@@ -122,13 +143,10 @@ class VersionedTable:
         self._schema = self._schema or rows.schema
         return rows
 
-    def _numbered(self, commits: Sequence[Commit]) -> DataFrame:
-        return stack(self._scan([each]).withColumn("_commit", F.lit(each.number)) for each in commits)
-
-    def _latest(self, numbered: DataFrame) -> DataFrame:
+    def _latest(self, versions: DataFrame) -> DataFrame:
         keys = [F.xxhash64(*self._keys), *self._keys]
-        return top_per_group(numbered, keys, [F.desc("_commit")], 1).drop("_commit", "rank")
+        return top_per_group(versions, keys, [F.desc("_commit")], 1).drop("_commit", "rank")
 
     def _matching(self, rows: DataFrame, others: DataFrame, how: str) -> DataFrame:
-        keys = others.select(*(F.col(key).alias(f"_{key}") for key in self._keys))
-        return rows.join(keys, [F.col(key).eqNullSafe(F.col(f"_{key}")) for key in self._keys], how)
+        keys = others.selectExpr(*(f"{key} AS _{key}" for key in self._keys))
+        return rows.join(keys, F.expr(" AND ".join(f"{key} <=> _{key}" for key in self._keys)), how)

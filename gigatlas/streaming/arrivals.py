@@ -81,7 +81,7 @@ def start(
 
 
 def upsert_batch(table: VersionedTable, rows: DataFrame, label: str) -> None:
-    """Upsert a stateful query's batch. If a retry finds it stored, it must still run for its state."""
+    """Upsert a stateful query's batch. One that is already stored is still run, for its state."""
     if table.has(label):
         rows.write.format("noop").mode("overwrite").save()
     else:

@@ -29,6 +29,16 @@ def _feed(spark: SparkSession, folder: str) -> VersionedTable:
     return VersionedTable(spark, f"{folder}/daily_feed")
 
 
+def _changed_firsts(raw: DataFrame) -> DataFrame:
+    """The links whose first sighting came in this batch, and whether it ``replaces`` another."""
+    firsts = cleaning.dedupe_postings(
+        raw.withColumn("arrived", F.current_timestamp()),
+        first_seen=F.min("arrived"),
+        last_seen=F.max("arrived"),
+    )
+    return firsts.where("arrived = last_seen").selectExpr("*", "first_seen < arrived AS replaces")
+
+
 def _cleaned(firsts: DataFrame, taxonomy: Taxonomy, settings: Settings) -> DataFrame:
     """Unusable rows are kept, because they displace a stored posting of their link."""
     parsed = cleaning.parse_timestamps(firsts)
@@ -44,7 +54,7 @@ def keep_clean_table(
         rows = _cleaned(firsts, taxonomy, settings).selectExpr(*COLUMNS, "usable")
         arrivals.upsert_batch(_sightings(firsts.sparkSession, folder), rows, label)
 
-    return arrivals.start(cleaning.dedupe_postings(raw), folder, apply_batch, every)
+    return arrivals.start(_changed_firsts(raw), folder, apply_batch, every)
 
 
 def clean_table(spark: SparkSession, folder: str) -> DataFrame:
@@ -56,9 +66,11 @@ def _count_changes(sightings: VersionedTable, label: str) -> DataFrame:
     changes = sightings.committed(label).withColumn("sign", F.lit(1))
     earlier = sightings.before(label)
     if earlier.exists():
-        replaced = earlier.lookup(changes.where("copies > 1"))
+        replaced = earlier.lookup(changes.where("replaces"))
         changes = changes.unionByName(replaced.withColumn("sign", F.lit(-1)))
-    return dynamics.daily_counts(changes.where(F.col("usable") & populations.reliable()), F.col("sign"))
+    return dynamics.daily_counts(
+        changes.where(F.col("usable") & populations.reliable()), F.col("sign")
+    )
 
 
 def _refreshed_feed(feed: VersionedTable, counts: VersionedTable, label: str) -> DataFrame:
@@ -67,7 +79,9 @@ def _refreshed_feed(feed: VersionedTable, counts: VersionedTable, label: str) ->
     current = dynamics.net_counts(counts.read().join(touched, "post_date", "left_semi"))
     days = dynamics.period_figures(materialise(current, "daily-counts"), ["post_date"])
     days = days.drop("days_covered", "postings_per_day")
-    return days.unionByName(feed.read().join(touched, "post_date", "left_anti")) if feed.exists() else days
+    if not feed.exists():
+        return days
+    return days.unionByName(feed.read().join(touched, "post_date", "left_anti"))
 
 
 def keep_daily_feed(
@@ -79,12 +93,12 @@ def keep_daily_feed(
         spark = firsts.sparkSession
         sightings, feed = _sightings(spark, folder), _feed(spark, folder)
         counts = VersionedTable(spark, f"{folder}/daily_counts")
-        rows = _cleaned(firsts, taxonomy, settings)
-        arrivals.upsert_batch(sightings, rows.select("link", "copies", "usable", *dynamics.COUNTED), label)
+        kept = ("link", "replaces", "usable", *dynamics.COUNTED)
+        arrivals.upsert_batch(sightings, _cleaned(firsts, taxonomy, settings).select(*kept), label)
         counts.upsert(_count_changes(sightings, label), label)
         feed.replace(_refreshed_feed(feed, counts, label), label)
 
-    return arrivals.start(cleaning.dedupe_postings(raw), folder, apply_batch, every)
+    return arrivals.start(_changed_firsts(raw), folder, apply_batch, every)
 
 
 def daily_feed(spark: SparkSession, folder: str) -> DataFrame:

@@ -26,7 +26,9 @@ def _running_tallies(raw: DataFrame) -> DataFrame:
     to one task. One aggregation at both levels combines rows before the shuffle instead.
     """
     period = F.coalesce(dates.hour_label("published_at"), F.lit(UNDATED))
-    rows = parse_timestamps(raw).withColumns({"period": period, "batch_time": F.current_timestamp()})
+    rows = parse_timestamps(raw).withColumns(
+        {"period": period, "batch_time": F.current_timestamp()}
+    )
     return rows.groupingSets([["period"], ["period", "link"]], "period", "link").agg(
         (F.grouping("link") == 1).alias("is_hour"),
         (F.min("batch_time") == F.max("batch_time")).alias("is_new"),

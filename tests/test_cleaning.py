@@ -82,8 +82,11 @@ def test_pay_is_flagged_but_never_changed(spark):
         (False, None, None, 50_000.01): (50_000.01, False),
         (False, 20.0, 40.0, NAN): (None, False),
     }
-    rows = clean_rows(spark, (dict(zip(("is_hourly", *schemas.PAY_FIELDS), case)) for case in cases))
-    assert list(zip(column(rows, "pay_value"), column(rows, "pay_analysable"))) == list(cases.values())
+    rows = clean_rows(
+        spark, (dict(zip(("is_hourly", *schemas.PAY_FIELDS), case)) for case in cases)
+    )
+    found = zip(column(rows, "pay_value"), column(rows, "pay_analysable"))
+    assert list(found) == list(cases.values())
     unstated_track = keyed(rows, "seq")[4]
     assert unstated_track["pay_type"] == "hourly"
     assert unstated_track["hourly_band_width"] == -20.0
@@ -127,7 +130,9 @@ def test_validation_reports_a_damaged_table(spark):
 
 def test_a_missing_column_is_named(spark):
     with pytest.raises(schemas.SchemaError, match="budget"):
-        schemas.conform(raw_postings(spark, []).drop("budget"), schemas.INPUT_TABLES["postings"], "raw")
+        schemas.conform(
+            raw_postings(spark, []).drop("budget"), schemas.INPUT_TABLES["postings"], "raw"
+        )
 
 
 def test_nonsensical_settings_are_refused():

@@ -21,7 +21,11 @@ def test_quantiles_equal_numpy_for_any_kind_of_group(spark, window_rows, monkeyp
     rows = [(name, value) for name, values in groups.items() for value in [*values, None]]
     counts = ranks.histogram(frame(spark, rows, "name string, x double"), ["name"], "x")
     levels = [0.0, 0.25, 0.5, 0.9, 1.0]
-    figures = [*(ranks.quantile("x", q) for q in levels), ranks.weighted_mean("x"), ranks.weighted_std("x")]
+    figures = [
+        *(ranks.quantile("x", q) for q in levels),
+        ranks.weighted_mean("x"),
+        ranks.weighted_std("x"),
+    ]
     totals = ranks.running_totals(counts, ["name"], "x")
     found = keyed(totals.groupBy("name").agg(F.array(*figures).alias("figures")), "name")
     for name, values in groups.items():
@@ -38,7 +42,12 @@ def test_rows_are_numbered_without_gaps_however_sparse_their_keys(spark):
 def test_halves_are_rounded_as_the_exact_value_would_be(spark):
     change = percent_change(F.lit(16.75), F.lit(20.0))
     mid = (F.lit(19.99) + F.lit(20.0)) / 2
-    figures = [half_up(change, 1), half_even(change, 1), half_up(mid, 2), half_even(F.lit(0.125), 2)]
+    figures = [
+        half_up(change, 1),
+        half_even(change, 1),
+        half_up(mid, 2),
+        half_even(F.lit(0.125), 2),
+    ]
     assert list(spark.range(1).select(*figures).first()) == [-16.3, -16.2, 20.0, 0.12]
 
 

@@ -20,7 +20,8 @@ def out(spark, data_dir, tmp_path_factory):
     folder = tmp_path_factory.mktemp("run")
     (folder / "country_rates").mkdir()
     (folder / "country_rates" / "part-stale.csv").write_text("country\nStale\n")
-    assert cli.execute(spark, ["analyse", "--data", data_dir, "--out", str(folder), "--horizon", "9"]) == 0
+    arguments = ["--data", data_dir, "--out", str(folder), "--horizon", "9"]
+    assert cli.execute(spark, ["analyse", *arguments]) == 0
     return folder
 
 
@@ -34,7 +35,10 @@ def assert_export_matches(spark, folder, wanted):
 
 
 def test_the_manifest_lists_every_output_and_each_matches_its_sql(spark, out, expected):
-    sizes = {name: row["n_rows"] for name, row in keyed(exported(spark, out / "manifest"), "output_name").items()}
+    sizes = {
+        name: row["n_rows"]
+        for name, row in keyed(exported(spark, out / "manifest"), "output_name").items()
+    }
     assert len(sizes) == 19
     assert sizes.pop("daily_series") == expected["reliable_days"].num_rows
     assert sizes.pop("clean_postings") == expected["clean_postings"].num_rows
@@ -59,16 +63,25 @@ def test_metrics_agree_with_the_tables(spark, out, expected):
     rates = expected.query("SELECT hourly_mid FROM hourly_postings WHERE country <> 'Unknown'")
     board = keyed(exported(spark, out / "model_leaderboard"), "model")
     winner = min(board, key=lambda model: board[model]["rank"])
-    assert set(metrics.pop("recommender")) == {"precision_at_k", "random_baseline", "lift_vs_random", "mrr"}
+    assert set(metrics.pop("recommender")) == {
+        "precision_at_k",
+        "random_baseline",
+        "lift_vs_random",
+        "mrr",
+    }
     assert metrics == {
         "rows_raw": expected["postings"].num_rows,
         "rows_clean": expected["clean_postings"].num_rows,
         "rows_ts_reliable": sum(expected["reliable_days"]["n"].to_pylist()),
-        "taxonomy_precision_overall": round(keyed(expected["taxonomy_precision"], "tier")["all"]["agreement"], 4),
+        "taxonomy_precision_overall": round(
+            keyed(expected["taxonomy_precision"], "tier")["all"]["agreement"], 4
+        ),
         "weekend_drop_pct": round(overview["weekend_drop_pct"], 1),
         "pct_hourly_daily_std": round(overview["pct_hourly_daily_std"], 3),
         "global_median_hourly": round(median(rates[0].to_pylist()), 2),
-        "kruskal_p": pytest.approx(records(expected["country_kruskal"])[0]["p_value"], rel=1e-7, abs=0),
+        "kruskal_p": pytest.approx(
+            records(expected["country_kruskal"])[0]["p_value"], rel=1e-7, abs=0
+        ),
         "hhi": round(concentration["hhi"], 4),
         "top_five_pct": round(concentration["top_five_pct"], 1),
         "best_model": winner,
@@ -85,7 +98,9 @@ def test_findings_agree_with_the_tables(spark, out, expected):
     estimates = keyed(findings.where("exact_value IS NULL"), "measure")
     assert len(estimates) == 6
     first_week = records(exported(spark, out / "volume_forecast").where("horizon_days <= 7"))
-    assert estimates["forecast_avg"]["estimate"] == pytest.approx(sum(day["forecast"] for day in first_week) / 7)
+    assert estimates["forecast_avg"]["estimate"] == pytest.approx(
+        sum(day["forecast"] for day in first_week) / 7
+    )
 
 
 def test_a_missing_input_fails_before_anything_is_written(spark, tmp_path):
@@ -103,7 +118,8 @@ def test_publishing_reporting_and_verifying(spark, out, expected, tmp_path, caps
     assert "has not been published" in capsys.readouterr().err
 
     assert command("publish") == command("publish") == command("verify") == command("report") == 0
-    assert spark.sql("SELECT max(job_id) FROM jobs").first()[0] == expected["clean_postings"].num_rows
+    (last_id,) = spark.sql("SELECT max(job_id) FROM jobs").first()
+    assert last_id == expected["clean_postings"].num_rows
     for name in reports.REPORTS:
         assert_export_matches(spark, out / "reports" / name, expected[name])
     assert command("report", "no_such_report") == 2

@@ -48,7 +48,9 @@ def shuffling(spark):
 
 def test_a_salted_join_spreads_a_hot_key_and_loses_nothing(shuffling, monkeypatch):
     monkeypatch.setattr(lookups, "ROWS_PER_SALT", 50)
-    rows = shuffling.range(4_000).selectExpr("id AS seq", "if(id < 3000, 0, nullif(id % 90, 1)) AS key")
+    rows = shuffling.range(4_000).selectExpr(
+        "id AS seq", "if(id < 3000, 0, nullif(id % 90, 1)) AS key"
+    )
     other = shuffling.range(120).selectExpr("id % 60 AS key", "id AS partner")
     joined = lookups.salted_join(rows, other, ["key"], "left")
     assert_same_rows(joined, rows.join(other, "key", "left"))
@@ -57,7 +59,9 @@ def test_a_salted_join_spreads_a_hot_key_and_loses_nothing(shuffling, monkeypatc
 
 
 @pytest.mark.parametrize(("limit", "shuffled"), [(10, False), (9, True)])
-def test_a_lookup_is_broadcast_only_within_its_limit(shuffling, limit, shuffled, monkeypatch, capsys):
+def test_a_lookup_is_broadcast_only_within_its_limit(
+    shuffling, limit, shuffled, monkeypatch, capsys
+):
     monkeypatch.setattr(lookups, "MAX_BROADCAST_ROWS", limit)
     postings = shuffling.range(50).selectExpr("id AS seq", "string(least(id, 10)) AS country")
     bucketed = cleaning.bucket_rare_countries(postings, 2)

@@ -60,9 +60,13 @@ class BruteForce:
 
     def __init__(self, postings):
         self.rows = keyed(postings, "seq")
-        used = Counter(term for row in self.rows.values() for term in self.terms(row["title_lower"]))
+        used = Counter(
+            term for row in self.rows.values() for term in self.terms(row["title_lower"])
+        )
         n = len(self.rows)
-        self.idf = {t: 1 + math.log((1 + n) / (1 + df)) for t, df in used.items() if 2 <= df <= n / 2}
+        self.idf = {
+            t: 1 + math.log((1 + n) / (1 + df)) for t, df in used.items() if 2 <= df <= n / 2
+        }
         self.vectors = {seq: self.vector(row["title_lower"]) for seq, row in self.rows.items()}
 
     @staticmethod
@@ -71,7 +75,9 @@ class BruteForce:
         return Counter(words + [f"{a} {b}" for a, b in zip(words, words[1:])])
 
     def vector(self, text):
-        raw = {t: (1 + math.log(n)) * self.idf[t] for t, n in self.terms(text).items() if t in self.idf}
+        raw = {
+            t: (1 + math.log(n)) * self.idf[t] for t, n in self.terms(text).items() if t in self.idf
+        }
         return {term: weight / math.hypot(*raw.values()) for term, weight in raw.items()}
 
     def similarities(self, text):
@@ -102,7 +108,9 @@ def brute(postings):
 
 
 @pytest.mark.parametrize("broadcast_rows", [1_000, 0], ids=["broadcast", "shuffle"])
-def test_recommendations_equal_scoring_every_posting(spark, index, brute, broadcast_rows, monkeypatch):
+def test_recommendations_equal_scoring_every_posting(
+    spark, index, brute, broadcast_rows, monkeypatch
+):
     monkeypatch.setattr(lookups, "MAX_BROADCAST_ROWS", broadcast_rows)
     texts = {1: "logo design", 2: "senior python data analyst & café", 3: "poster shop", 8: "zebra"}
     wanted = {}
@@ -118,7 +126,8 @@ def test_recommendations_equal_scoring_every_posting(spark, index, brute, broadc
         oldest, span = min(times.values()), max(times.values()) - min(times.values())
         for seq in scores if hybrid is not False else ():
             recency = (times[seq] - oldest) / span if span else 1
-            scores[seq] = 0.8 * scores[seq] + 0.12 * brute.rows[seq]["pay_disclosed"] + 0.08 * recency
+            disclosed = brute.rows[seq]["pay_disclosed"]
+            scores[seq] = 0.8 * scores[seq] + 0.12 * disclosed + 0.08 * recency
         wanted[number] = best(scores, k or 10)
     found = search.recommend_postings(index, input_table(spark, "search_requests", REQUESTS))
     assert lists(found, "request_id", "score") == wanted
@@ -153,7 +162,9 @@ def test_sampled_evaluation_beats_the_random_baseline(results):
 
 
 def test_related_postings_hold_true_similarities_even_with_tiny_tiles(index, brute):
-    found = lists(related.related_postings(index.documents, tile_size=8), "source_seq", "similarity")
+    found = lists(
+        related.related_postings(index.documents, tile_size=8), "source_seq", "similarity"
+    )
     for source, listed in found.items():
         true = brute.similarities(brute.rows[source]["title_lower"])
         scores = [round(true[seq], 9) for seq, _ in listed]
@@ -202,4 +213,5 @@ def test_every_request_is_answered_or_rejected_once(spark, small_data_dir, tmp_p
     files = (tmp_path / "responses").glob("*.json")
     responses = [json.loads(line) for file in files for line in file.read_bytes().splitlines()]
     assert len(responses) == answers.where("status IN ('ok', 'no_match')").count()
-    assert {(each["evaluation"]["k"], each["evaluation"]["n_queries"]) for each in responses} == {(10, 200)}
+    for response in responses:
+        assert (response["evaluation"]["k"], response["evaluation"]["n_queries"]) == (10, 200)

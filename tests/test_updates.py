@@ -46,10 +46,12 @@ def stopping_at(table, error=RuntimeError):
 
 def test_commits_replace_by_key_apply_once_and_fold_into_snapshots(spark, tmp_path):
     def table():
-        return VersionedTable(spark, str(tmp_path), keys=["key"], max_deltas=2)
+        return VersionedTable(spark, str(tmp_path), keys=["key"], fold_every=2)
 
     state = {}
-    for number, changes in enumerate([{"a": 0, None: 0}, {"b": 1}, {None: 2, "b": 2}, {}, {"a": 4}]):
+    for number, changes in enumerate(
+        [{"a": 0, None: 0}, {"b": 1}, {None: 2, "b": 2}, {}, {"a": 4}]
+    ):
         table().upsert(frame(spark, changes.items(), "key string, value int"), f"step_{number}")
         table().upsert(frame(spark, [("a", -1)], "key string, value int"), "step_0")
         state |= changes
@@ -112,7 +114,11 @@ def test_merging_keeps_first_sightings_and_unbuckets_grown_countries(spark, arri
     assert stored() == {("postings", 1): rare, ("postings", 3): rare}
     for delivery in arriving * 2:
         merge(delivery)
-    assert stored() == {("postings", 1): "Arland", ("postings", 3): rare, ("rescrapes", 4): "Arland"}
+    assert stored() == {
+        ("postings", 1): "Arland",
+        ("postings", 3): rare,
+        ("rescrapes", 4): "Arland",
+    }
 
 
 def test_upserting_keeps_the_last_sound_sighting(spark, arriving, tmp_path):
