@@ -64,7 +64,7 @@ def join_lookup(
 
 
 def key_set(stored: DataFrame) -> DataFrame:
-    """The right side of a semi join: broadcast if small, else without repeats of a hot key."""
+    """Keys for a semi or anti join: broadcast if few, else without repeats of a hot one."""
     return F.broadcast(stored) if can_broadcast(stored.count()) else stored.distinct()
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from gigatlas.plans import (
     audits,
     countries,
+    dashboard,
     discovery,
     forecasts,
     market,
@@ -19,7 +20,17 @@ from gigatlas.plans import (
 )
 
 _TOPICS = (
-    run, preparation, audits, warehouse, market, rates, countries, forecasts, discovery, updates
+    run,
+    preparation,
+    audits,
+    warehouse,
+    dashboard,
+    market,
+    rates,
+    countries,
+    forecasts,
+    discovery,
+    updates,
 )
 
 JOBS: dict[str, Callable[..., DataFrame]] = {

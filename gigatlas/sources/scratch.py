@@ -10,6 +10,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from gigatlas.session import is_local
 from gigatlas.sources import folders
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -24,7 +25,7 @@ def shared_folder(spark: SparkSession) -> str:
     named = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if named:
         return named
-    if context.master.partition("[")[0] != "local":
+    if not is_local(spark):
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="gigatlas-"))
     return context.getCheckpointDir()

@@ -14,20 +14,19 @@ from gigatlas.sources.scratch import materialise
 FIRST_PART = "postings"
 
 
-def _store_stop_words(stop_words: DataFrame, path: str) -> tuple[str, ...]:
-    return stop_word_list(export_parquet(stop_words, f"{path}/stop_words"))
-
-
-def _store_terms(titles: DataFrame, path: str, max_terms: int) -> DataFrame:
+def _store_terms(titles: DataFrame, stop_words: DataFrame, path: str, max_terms: int) -> DataFrame:
+    """Store the titles' terms, and before them the stop words that queries must drop too."""
+    export_parquet(stop_words, f"{path}/stop_words")
     return export_parquet(choose_terms(titles, max_terms), f"{path}/vocabulary")
 
 
 def store_vocabulary(
     postings: DataFrame, stop_words: DataFrame, path: str, max_terms: int
 ) -> Vocabulary:
-    """Store only the vocabulary of these postings' titles, with the stop words used."""
-    ignored = _store_stop_words(stop_words, path)
-    return Vocabulary(_store_terms(with_terms(postings, ignored), path, max_terms), ignored)
+    """Store only the vocabulary of these postings' titles."""
+    ignored = stop_word_list(stop_words)
+    titles = with_terms(postings, ignored)
+    return Vocabulary(_store_terms(titles, stop_words, path, max_terms), ignored)
 
 
 def has_vocabulary(spark: SparkSession, path: str) -> bool:
@@ -61,9 +60,9 @@ class SearchIndex:
         The postings' other columns are stored beside their vectors, so that searches can filter
         and show them without a join.
         """
-        ignored = _store_stop_words(stop_words, path)
+        ignored = stop_word_list(stop_words)
         titles = materialise(with_terms(postings, ignored), "titles")
-        vocabulary = Vocabulary(_store_terms(titles, path, max_terms), ignored)
+        vocabulary = Vocabulary(_store_terms(titles, stop_words, path, max_terms), ignored)
         documents = vocabulary.weigh(titles).withColumn("part", F.lit(part))
         return cls(path, vocabulary, export_parquet(documents, f"{path}/documents", "part"))
 

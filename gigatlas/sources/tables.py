@@ -10,11 +10,14 @@ from gigatlas.sources.scrapes import read_postings_csv
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """``<data_dir>/<name>.parquet``, checked against its declared schema.
 
-    The raw postings may also be given as ``postings.csv``.
+    Failing that, the raw postings may be ``postings.csv``, and a hand-kept table ``<name>.json``
+    with one row per line.
     """
-    path, csv_path = f"{data_dir}/{name}.parquet", f"{data_dir}/{name}.csv"
-    if folders.exists(spark, path):
-        return schemas.conform(spark.read.parquet(path), schemas.INPUT_TABLES[name], name)
-    if name == "postings" and folders.exists(spark, csv_path):
-        return read_postings_csv(spark, csv_path)
-    raise FileNotFoundError(f"input table {name} not found at {path}")
+    path, schema = f"{data_dir}/{name}", schemas.INPUT_TABLES[name]
+    if folders.exists(spark, f"{path}.parquet"):
+        return schemas.conform(spark.read.parquet(f"{path}.parquet"), schema, name)
+    if name == "postings" and folders.exists(spark, f"{path}.csv"):
+        return read_postings_csv(spark, f"{path}.csv")
+    if name != "postings" and folders.exists(spark, f"{path}.json"):
+        return spark.read.json(f"{path}.json", schemas.ddl(schema), mode="FAILFAST")
+    raise FileNotFoundError(f"input table {name} not found at {path}.parquet")

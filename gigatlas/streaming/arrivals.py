@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from gigatlas import schemas
+from gigatlas.session import SHUFFLE_PARTITIONS
 from gigatlas.sources import folders
 from gigatlas.sources.versioned import VersionedTable
 
@@ -48,11 +49,13 @@ def replay(raw: DataFrame, folder: str, batches: int = 3) -> DataFrame:
 @contextmanager
 def _state_defaults(spark: SparkSession) -> Iterator[None]:
     """A query copies the session's settings as it starts, so they are needed only that long."""
+    # State is never repartitioned, and Spark's default of 200 parts suits no particular cluster.
+    defaults = _STATE_DEFAULTS | {SHUFFLE_PARTITIONS: spark.sparkContext.defaultParallelism}
     with _starting:
-        unset = [key for key in _STATE_DEFAULTS if spark.conf.get(key, None) is None]
+        unset = [key for key in defaults if spark.conf.get(key, None) is None]
         try:
             for key in unset:
-                spark.conf.set(key, _STATE_DEFAULTS[key])
+                spark.conf.set(key, defaults[key])
             yield
         finally:
             for key in unset:

@@ -10,12 +10,10 @@ from tests.support import JobResults, Statements
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    folder = tmp_path_factory.mktemp("spark")
     session = build_session(
         "local[*]",
         {
-            "spark.checkpoint.dir": str(folder / "checkpoints"),
-            "spark.sql.warehouse.dir": str(folder / "warehouse"),
+            "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             "spark.sql.shuffle.partitions": "4",
             "spark.default.parallelism": "4",
             # Far from UTC and with daylight saving, so that any reliance on the zone shows.
@@ -23,7 +21,7 @@ def spark(tmp_path_factory):
             "spark.driver.memory": "6g",
             # On small data the JVM's optimising compiler costs more than it saves.
             "spark.driver.extraJavaOptions": (
-                "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+                "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
             ),
         },
     )

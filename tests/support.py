@@ -1,6 +1,5 @@
 """Building small inputs, running the SQL statements, and comparing tables."""
 
-import math
 import threading
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
@@ -9,6 +8,7 @@ from functools import cache
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -69,14 +69,18 @@ def clean_rows(spark: SparkSession, changes: Iterable[dict]) -> DataFrame:
     return spark.createDataFrame(rows.toArrow())
 
 
-def records(rows: DataFrame | pa.Table) -> list[dict]:
-    """Rows as dicts, with instants as naive UTC times."""
+def _table(rows: DataFrame | pa.Table) -> pa.Table:
+    """Rows with instants as naive UTC times, and without notes on what may be null."""
     table = rows.toArrow() if isinstance(rows, DataFrame) else rows
-    naive = [
-        field.with_type(pa.timestamp("us")) if pa.types.is_timestamp(field.type) else field
+    naive = {
+        field.name: pa.timestamp("us") if pa.types.is_timestamp(field.type) else field.type
         for field in table.schema
-    ]
-    return table.cast(pa.schema(naive)).to_pylist()
+    }
+    return table.cast(pa.schema(naive))
+
+
+def records(rows: DataFrame | pa.Table) -> list[dict]:
+    return _table(rows).to_pylist()
 
 
 def keyed(rows: DataFrame | pa.Table, *key: str) -> dict:
@@ -91,25 +95,25 @@ def column(rows: DataFrame, name: str, order: str = "seq") -> list:
     return [row[name] for row in sorted(records(rows), key=lambda row: row[order])]
 
 
-def _same(actual: object, expected: object) -> bool:
-    if isinstance(actual, float) and isinstance(expected, float):
-        return math.isclose(actual, expected, rel_tol=1e-7, abs_tol=1e-9)
-    return type(actual) is type(expected) and actual == expected
+def _in_order(table: pa.Table) -> pa.Table:
+    unsortable = (pa.types.is_floating, pa.types.is_nested)
+    keys = [field.name for field in table.schema if not any(it(field.type) for it in unsortable)]
+    return table.sort_by([(key, "ascending") for key in keys]) if keys else table
 
 
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
-    """Equal columns and rows in any order. Rows must differ in more than their floats."""
-
-    def ordered(rows: DataFrame | pa.Table) -> list[dict]:
-        table = rows.toArrow() if isinstance(rows, DataFrame) else rows
-        exact = [field.name for field in table.schema if not pa.types.is_floating(field.type)]
-        return sorted(records(table), key=lambda row: repr([row[name] for name in exact]))
-
-    assert actual.schema.names == expected.schema.names
-    got, wanted = ordered(actual), ordered(expected)
-    assert len(got) == len(wanted)
-    for mine, theirs in zip(got, wanted):
-        assert all(map(_same, mine.values(), theirs.values())), f"\n{mine}\n{theirs}"
+    """Equal columns, types and rows, in any order. Rows must differ in more than their floats."""
+    got, wanted = _in_order(_table(actual)), _in_order(_table(expected))
+    assert (got.schema.names, got.num_rows) == (wanted.schema.names, wanted.num_rows)
+    for name in wanted.schema.names:
+        mine, theirs = got[name], wanted[name]
+        assert mine.type.id == theirs.type.id, name
+        if pa.types.is_floating(theirs.type):
+            assert mine.is_null() == theirs.is_null(), name
+            np.testing.assert_allclose(mine, theirs, rtol=1e-7, atol=1e-9, err_msg=name)
+        elif mine != theirs:
+            for at, (one, other) in enumerate(zip(mine.to_pylist(), theirs.to_pylist())):
+                assert one == other, f"{name} in {wanted.slice(at, 1).to_pylist()}"
 
 
 class Statements:

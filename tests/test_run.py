@@ -7,10 +7,11 @@ import pytest
 
 from gigatlas import cli
 from gigatlas.operators import reports
-from gigatlas.plans import run, sql
+from gigatlas.plans import dashboard, run, sql
 from gigatlas.sources import jobs_table
 from gigatlas.sources.clean_table import read_clean_table
 from gigatlas.sources.exports import read_csv
+from gigatlas.sources.tables import read_table
 from tests.support import assert_same_rows, clean_rows, keyed, records
 
 
@@ -103,6 +104,18 @@ def test_findings_agree_with_the_tables(spark, out, expected):
     )
 
 
+def test_the_dashboard_is_exported_from_the_stored_clean_table(spark, out, data_dir, expected):
+    only_codes = out / "only_codes"
+    read_table(spark, data_dir, "country_codes").write.json(str(only_codes / "country_codes.json"))
+    listed = dashboard.export_dashboard_tables(spark, str(only_codes), out_dir=str(out)).collect()
+    assert len(listed) == 16
+    for page, name, n_rows in listed:
+        schema = spark.createDataFrame(expected[name]).schema
+        assert n_rows == expected[name].num_rows
+        stored = spark.read.json(str(out / "dashboard" / page / name), schema)
+        assert_same_rows(stored, expected[name])
+
+
 def test_a_missing_input_fails_before_anything_is_written(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         run.full_analysis_run(spark, str(tmp_path / "nothing"), out_dir=str(tmp_path / "out"))

@@ -1,7 +1,6 @@
 """Properties of the plans that small data can't show by their results."""
 
 import re
-from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -69,22 +68,22 @@ def test_a_lookup_is_broadcast_only_within_its_limit(
     assert bucketed.where("country_grouped = '10'").count() == 40
 
 
-def test_intermediate_tables_go_to_the_shared_folder(spark):
-    (file, *_) = scratch.materialise(spark.range(1), "test").inputFiles()
-    assert spark.conf.get(scratch.CHECKPOINT_SETTING) in file
-
-
-def test_a_cluster_without_a_shared_folder_is_refused():
+def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    cluster = SimpleNamespace(sparkContext=context, conf={})
     with pytest.raises(RuntimeError, match=scratch.CHECKPOINT_SETTING):
-        scratch.shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+        scratch.shared_folder(cluster)
+    cluster.conf[scratch.CHECKPOINT_SETTING] = "hdfs:///shared"
+    assert scratch.shared_folder(cluster) == "hdfs:///shared"
 
 
-def test_clearing_removes_only_what_this_run_made(spark, monkeypatch):
-    shared = Path(scratch.shared_folder(spark))
+def test_scratch_tables_go_to_the_shared_folder_and_only_they_are_cleared(
+    spark, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(scratch, "shared_folder", lambda _: str(tmp_path))
     monkeypatch.setattr(scratch, "_run_folders", {})
-    others = set(shared.iterdir())
+    (tmp_path / "gigatlas-of-another-run").mkdir()
     scratch.materialise(spark.range(1), "test")
-    assert set(shared.iterdir()) > others
+    assert len(list(tmp_path.iterdir())) == 2
     scratch.clear(spark)
-    assert set(shared.iterdir()) == others
+    assert [folder.name for folder in tmp_path.iterdir()] == ["gigatlas-of-another-run"]
