@@ -119,15 +119,18 @@ def next_features(history: str) -> dict[str, str]:
 
     Here the deviation is the week's own (population) one, not the sample deviation.
     """
-    week = [f"element_at({history}, -{lag})" for lag in range(1, WEEK + 1)]
-    mean = f"({' + '.join(week)}) / {WEEK}"
-    squares = " + ".join(f"pow({value} - {mean}, 2)" for value in week)
+
+    def mean(days: int, of: str = "x", each: str = "x") -> str:
+        last_days = f"slice({history}, -{days}, {days})"
+        return f"aggregate({last_days}, 0D, (total, {each}) -> total + {of}) / {days}"
+
+    variance = mean(WEEK, of=f"pow(y - {mean(WEEK)}, 2)", each="y")
     dow = f"weekday(last_date + (size({history}) - {WEEK} + 1))"
     return {
-        **{f"lag_{lag}": week[lag - 1] for lag in LAGS},
-        "roll7_mean": mean,
-        "roll7_std": f"sqrt(({squares}) / {WEEK})",
-        "roll3_mean": f"({' + '.join(week[:3])}) / 3",
+        **{f"lag_{lag}": f"element_at({history}, -{lag})" for lag in LAGS},
+        "roll7_mean": mean(WEEK),
+        "roll7_std": f"sqrt({variance})",
+        "roll3_mean": mean(3),
         "dow": dow,
         **_harmonics(dow),
     }

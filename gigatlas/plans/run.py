@@ -81,7 +81,6 @@ class Run:
         self.table = cache(partial(read_table, spark, data_dir))
         self.settings = settings
         self.folder = folder
-        self.taxonomy = inputs.taxonomy(spark, data_dir)
         self._results: dict[str, Any] = {}
         self._locks = {name: threading.Lock() for name in RECIPES}
 
@@ -95,7 +94,7 @@ class Run:
     def clean(self) -> DataFrame:
         return self[inputs.CLEAN_TABLE]
 
-    def gather(self, names: Iterable[str]) -> dict[str, DataFrame]:
+    def gather(self, names: Iterable[str]) -> dict[str, Any]:
         """Several results, computed side by side."""
         return run_concurrently(
             self.spark, {name: partial(self.__getitem__, name) for name in names}
@@ -135,8 +134,9 @@ def _volume_forecast(run: Run) -> DataFrame:
 RECIPES: dict[str, Callable[[Run], Any]] = {
     # Cleaning
     "sightings": lambda run: cleaning.first_sightings(run.table("postings")),
+    "taxonomy": lambda run: taxonomy.Taxonomy.from_rules(run.table("category_rules")),
     inputs.CLEAN_TABLE: lambda run: cleaning.clean_postings(
-        run["sightings"], run.taxonomy, run.settings
+        **run.gather(["sightings", "taxonomy"]), settings=run.settings
     ),
     "cleaning_audit": lambda run: quality.cleaning_audit(
         run.table("postings"), run["sightings"], run.clean, run.settings.min_country_rows
@@ -233,8 +233,8 @@ def full_analysis_run(
     with rows means that every output is whole and from the same run.
     """
     run = Run(spark, data_dir, settings, inputs.output_folder(spark, out_dir))
-    for name in INPUT_TABLES:
-        run.table(name)
+    # Opening every input first makes a missing one fail before anything is written.
+    run_concurrently(spark, {name: partial(run.table, name) for name in INPUT_TABLES})
     _write_manifest(run, {})
 
     def rows_read_back(name: str) -> int:
