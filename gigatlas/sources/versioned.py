@@ -56,7 +56,8 @@ class VersionedTable:
     """The latest snapshot, with the deltas committed after it. One job writes at a time.
 
     With ``keys``, a delta's rows replace earlier rows with the same key; without, they are added.
-    Whether to fold the deltas is checked after every ``fold_every`` of them.
+    A writer that knows which of its rows replace one can say so in a column ``replaces``, and then
+    readers need to look only at those. Whether to fold is checked every ``fold_every`` deltas.
     """
 
     def __init__(
@@ -89,18 +90,20 @@ class VersionedTable:
         self._commit(rows, DELTA if self.exists() else SNAPSHOT, label)
 
     def read(self) -> DataFrame:
-        """The current rows. While the deltas are small, the snapshot is read without a shuffle."""
+        """The current rows. While few have been replaced, the others are read without a shuffle."""
         snapshot, *deltas = self._current()
         if not (self._keys and deltas):
             return self.all_versions()
-        changes = self._scan(deltas)
-        unchanged = self._matching(self._scan([snapshot]), changes, "left_anti")
+        originals, changes = self._scan([snapshot]), self._scan(deltas)
+        if "replaces" in changes.columns:
+            originals = originals.union(changes.where("NOT replaces"))
+            changes = changes.where("replaces")
+        unchanged = self._matching(originals, changes, "left_anti")
         return unchanged.drop("_commit").union(self._latest(changes))
 
     def lookup(self, stored_keys: DataFrame) -> DataFrame:
         """The current rows with the given keys. For few keys, only those rows are shuffled."""
-        wanted = key_set(stored_keys.select(*self._keys))
-        return self._latest(self._matching(self._scan(self._current()), wanted, "left_semi"))
+        return self._latest(self._matching(self._scan(self._current()), stored_keys, "left_semi"))
 
     def all_versions(self) -> DataFrame:
         """The current rows and some that they replaced: a plain scan, for when that is enough."""
@@ -148,5 +151,5 @@ class VersionedTable:
         return top_per_group(versions, keys, [F.desc("_commit")], 1).drop("_commit", "rank")
 
     def _matching(self, rows: DataFrame, others: DataFrame, how: str) -> DataFrame:
-        keys = others.selectExpr(*(f"{key} AS _{key}" for key in self._keys))
+        keys = key_set(others.selectExpr(*(f"{key} AS _{key}" for key in self._keys)))
         return rows.join(keys, F.expr(" AND ".join(f"{key} <=> _{key}" for key in self._keys)), how)

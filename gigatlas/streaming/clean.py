@@ -51,7 +51,7 @@ def keep_clean_table(
     """Deduplicate, clean and classify arriving postings into the table of :func:`clean_table`."""
 
     def apply_batch(firsts: DataFrame, label: str) -> None:
-        rows = _cleaned(firsts, taxonomy, settings).selectExpr(*COLUMNS, "usable")
+        rows = _cleaned(firsts, taxonomy, settings).selectExpr(*COLUMNS, "usable", "replaces")
         arrivals.upsert_batch(_sightings(firsts.sparkSession, folder), rows, label)
 
     return arrivals.start(_changed_firsts(raw), folder, apply_batch, every)

@@ -19,6 +19,7 @@ def spark(tmp_path_factory):
             # Far from UTC and with daylight saving, so that any reliance on the zone shows.
             "spark.sql.session.timeZone": "America/St_Johns",
             "spark.driver.memory": "6g",
+            "spark.buffer.pageSize": "2m",
             # On small data the JVM's optimising compiler costs more than it saves.
             "spark.driver.extraJavaOptions": (
                 "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
