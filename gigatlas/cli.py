@@ -1,6 +1,7 @@
 """Entry points for ``python -m gigatlas`` and ``spark-submit``."""
 
 import argparse
+import logging
 import sys
 from collections.abc import Sequence
 from dataclasses import replace
@@ -61,7 +62,7 @@ def _recommend(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     if problem := request.select(search.request_problem()).first()[0]:
         raise ValueError(f"invalid request: {problem}")
     index = SearchIndex.load(spark, f"{args.out}/{inputs.SEARCH_INDEX}")
-    if not set(search.LISTING) <= set(index.documents.columns):
+    if not index.holds(search.LISTING):
         clean = read_clean_table(spark, f"{args.out}/{inputs.CLEAN_TABLE}")
         index = index.joined_with(clean.select(*search.INDEXED))
     return search.recommend_postings(index, request).drop("request_id").orderBy("rank")
@@ -132,6 +133,8 @@ def execute(spark: SparkSession, argv: Sequence[str]) -> int:
 def main() -> int:
     # Parsed once before Spark starts, so that help and usage errors come at once.
     _parser().parse_args()
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("gigatlas").setLevel(logging.INFO)
     spark = build_session()
     try:
         return execute(spark, sys.argv[1:])

@@ -12,7 +12,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gigatlas.operators.frames import with_sql
-from gigatlas.operators.lookups import join_lookup
 from gigatlas.sources.scratch import materialise
 
 MAX_WINDOW_ROWS = 1_000_000
@@ -112,8 +111,9 @@ def number_rows(stored: DataFrame, order: str, name: str) -> DataFrame:
     starts = distribution(blocked, [], "_block").selectExpr("_block", "n_below AS _start")
     in_block = F.row_number().over(Window.partitionBy("_block").orderBy(order))
     return (
-        join_lookup(blocked, starts, ["_block"], spread_by=order)
-        .withColumn(name, F.col("_start") + in_block)
+        blocked.withColumn(name, in_block)
+        .join(starts, "_block")
+        .withColumn(name, F.col("_start") + F.col(name))
         .drop("_block", "_start")
     )
 

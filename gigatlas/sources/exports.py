@@ -1,11 +1,16 @@
 """Stored results. Each writer replaces an earlier export and returns the rows as read back."""
 
+import logging
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-# RFC 4180 quoting, untrimmed fields and instants with their offset and all their digits.
+MARK_COMPLETE = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+
+_log = logging.getLogger(__name__)
+
+# RFC 4180 quoting, untrimmed fields and instants in UTC with all their digits.
 _CSV_DIALECT = {
     "header": True,
     "escape": '"',
@@ -13,6 +18,7 @@ _CSV_DIALECT = {
     "encoding": "UTF-8",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
+    "timeZone": "UTC",
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
 }
 
@@ -21,23 +27,27 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFr
     """Read an export of :func:`export_csv`."""
     # By default Spark reads "" as null too. With a null marker that no text can equal, only
     # fields left wholly empty are null.
-    return spark.read.csv(path, schema, multiLine=True, nullValue=uuid.uuid4().hex, **_CSV_DIALECT)
+    reader = spark.read.options(**_CSV_DIALECT)
+    return reader.csv(path, schema, multiLine=True, nullValue=uuid.uuid4().hex)
 
 
 def export_csv(rows: DataFrame, path: str, compression: str = "none") -> DataFrame:
     """Write headed CSV in which null is an empty field and the empty string is ``""``."""
-    rows.write.csv(path, mode="overwrite", compression=compression, **_CSV_DIALECT)
+    rows.write.options(**_CSV_DIALECT).csv(path, mode="overwrite", compression=compression)
+    _log.info("wrote %s", path)
     return read_csv(rows.sparkSession, path, rows.schema)
 
 
 def export_json(rows: DataFrame, path: str) -> DataFrame:
     """Write one JSON document per row, with nulls spelled out."""
-    rows.write.json(path, mode="overwrite", ignoreNullFields=False)
+    rows.write.option("timeZone", "UTC").json(path, mode="overwrite", ignoreNullFields=False)
+    _log.info("wrote %s", path)
     return rows.sparkSession.read.json(path, rows.schema, mode="FAILFAST")
 
 
 def export_parquet(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
     """Write Parquet, ending with the marker by which readers tell that the write was whole."""
-    writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+    writer = rows.write.option(MARK_COMPLETE, True)
     writer.parquet(path, mode="overwrite", partitionBy=partition_by)
+    _log.info("wrote %s", path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path).selectExpr(*rows.columns)

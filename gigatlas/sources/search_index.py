@@ -1,5 +1,6 @@
 """The stored search index: a vocabulary, and one row with a vector for every posting."""
 
+from collections.abc import Iterable
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 from gigatlas.operators.lookups import stop_word_list
 from gigatlas.operators.tfidf import Vocabulary, choose_terms, with_terms
 from gigatlas.sources import folders
-from gigatlas.sources.exports import export_parquet
+from gigatlas.sources.exports import MARK_COMPLETE, export_parquet
 from gigatlas.sources.scratch import materialise
 
 FIRST_PART = "postings"
@@ -62,6 +63,10 @@ class SearchIndex:
         """
         ignored = stop_word_list(stop_words)
         titles = materialise(with_terms(postings, ignored), "titles")
+        if cls.exists(postings.sparkSession, path):
+            # Should the build stop midway, the old vectors must not meet the new vocabulary.
+            unmarked = titles.limit(0).write.option(MARK_COMPLETE, False)
+            unmarked.parquet(f"{path}/documents", mode="overwrite")
         vocabulary = Vocabulary(_store_terms(titles, stop_words, path, max_terms), ignored)
         documents = vocabulary.weigh(titles).withColumn("part", F.lit(part))
         return cls(path, vocabulary, export_parquet(documents, f"{path}/documents", "part"))
@@ -88,6 +93,9 @@ class SearchIndex:
         reader = postings.sparkSession.read.schema(self.documents.schema)
         return replace(self, documents=reader.parquet(folder))
 
+    def holds(self, columns: Iterable[str]) -> bool:
+        return set(columns) <= set(self.documents.columns)
+
     def joined_with(self, postings: DataFrame) -> "SearchIndex":
         """This index with the columns of the postings that it was built without."""
         missing = [name for name in postings.columns if name not in self.documents.columns]

@@ -1,11 +1,13 @@
 import json
 import math
 from collections import Counter, defaultdict
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
 
 from gigatlas.operators import lookups, neighbours, related, search
+from gigatlas.operators.tfidf import Vocabulary
 from gigatlas.plans import discovery
 from gigatlas.sources.search_index import SearchIndex
 from tests.support import Statements, assert_same_rows, clean_rows, input_table, keyed, records
@@ -207,6 +209,18 @@ def test_a_lean_index_can_be_extended_once_and_searched_after_a_join(
     assert (rebuilt.documents.count(), rebuilt.vocabulary.terms.count()) == (titles.count(), 3)
 
 
+def test_a_rebuild_that_stops_midway_leaves_no_mixed_index(
+    spark, postings, stop_words, tmp_path, monkeypatch
+):
+    titles = postings.select("seq", "title_lower")
+    SearchIndex.build(titles, stop_words, str(tmp_path), 60_000)
+    monkeypatch.setattr(Vocabulary, "weigh", Mock(side_effect=RuntimeError("stopped midway")))
+    with pytest.raises(RuntimeError, match="stopped midway"):
+        SearchIndex.build(titles, stop_words, str(tmp_path), 3)
+    with pytest.raises(FileNotFoundError):
+        SearchIndex.load(spark, str(tmp_path))
+
+
 def test_every_request_is_answered_or_rejected_once(spark, small_data_dir, tmp_path):
     answers = discovery.answer_search_requests(spark, small_data_dir, out_dir=str(tmp_path))
     assert_same_rows(answers, Statements(small_data_dir)["answer_search_requests"])
