@@ -120,17 +120,19 @@ def next_features(history: str) -> dict[str, str]:
     Here the deviation is the week's own (population) one, not the sample deviation.
     """
 
-    def mean(days: int, of: str = "x", each: str = "x") -> str:
-        last_days = f"slice({history}, -{days}, {days})"
-        return f"aggregate({last_days}, 0D, (total, {each}) -> total + {of}) / {days}"
+    def last(days: int) -> str:
+        return f"slice({history}, -{days}, {days})"
 
-    variance = mean(WEEK, of=f"pow(y - {mean(WEEK)}, 2)", each="y")
+    def from_total(days: int, result: str) -> str:
+        return f"aggregate({last(days)}, 0D, (part, x) -> part + x, total -> {result})"
+
+    squares = f"aggregate({last(WEEK)}, 0D, (part, x) -> part + pow(x - total / {WEEK}, 2))"
     dow = f"weekday(last_date + (size({history}) - {WEEK} + 1))"
     return {
         **{f"lag_{lag}": f"element_at({history}, -{lag})" for lag in LAGS},
-        "roll7_mean": mean(WEEK),
-        "roll7_std": f"sqrt({variance})",
-        "roll3_mean": mean(3),
+        "roll7_mean": from_total(WEEK, f"total / {WEEK}"),
+        "roll7_std": from_total(WEEK, f"sqrt({squares} / {WEEK})"),
+        "roll3_mean": from_total(3, "total / 3"),
         "dow": dow,
         **_harmonics(dow),
     }

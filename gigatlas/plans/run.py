@@ -2,6 +2,7 @@
 
 import threading
 from collections.abc import Callable, Iterable
+from concurrent.futures import Future
 from functools import cache, partial
 from typing import Any
 
@@ -29,7 +30,7 @@ from gigatlas.plans import forecasts, inputs
 from gigatlas.session import run_concurrently
 from gigatlas.settings import SPRING_2024, Settings
 from gigatlas.sources.exports import export_csv, export_json, export_parquet
-from gigatlas.sources.scratch import materialise
+from gigatlas.sources.scratch import materialise, new_folder
 from gigatlas.sources.search_index import SearchIndex
 from gigatlas.sources.tables import read_table
 
@@ -81,25 +82,37 @@ class Run:
         self.table = cache(partial(read_table, spark, data_dir))
         self.settings = settings
         self.folder = folder
-        self._results: dict[str, Any] = {}
+        self._outcomes: dict[str, Future] = {name: Future() for name in RECIPES}
         self._locks = {name: threading.Lock() for name in RECIPES}
 
     def __getitem__(self, name: str) -> Any:
+        outcome = self._outcomes[name]
         with self._locks[name]:
-            if name not in self._results:
-                self._results[name] = self._store(name, RECIPES[name](self))
-        return self._results[name]
+            if not outcome.done():
+                try:
+                    outcome.set_result(self._store(name, RECIPES[name](self)))
+                except Exception as failure:
+                    # Kept, or every result that waits for this one would attempt it again.
+                    outcome.set_exception(failure)
+        return outcome.result()
 
     @property
     def clean(self) -> DataFrame:
         return self[inputs.CLEAN_TABLE]
 
+    def build_index(self) -> SearchIndex:
+        return self._index_of(search.INDEXED, f"{self.folder}/{inputs.SEARCH_INDEX}")
+
     def gather(self, names: Iterable[str]) -> dict[str, Any]:
         """Several results, computed side by side."""
         return run_concurrently(
             self.spark, {name: partial(self.__getitem__, name) for name in names}
         )
 
+    def _index_of(self, columns: Iterable[str], path: str) -> SearchIndex:
+        postings = self.clean.select(*columns)
+        return SearchIndex.build(postings, self.table("stop_words"), path, self.settings.max_terms)
+
     def _store(self, name: str, result: Any) -> Any:
         if name in OUTPUT_FORMATS:
             writers = {"parquet": export_parquet, "json": export_json, "csv": export_csv}
@@ -107,6 +120,26 @@ class Run:
         return materialise(result, name) if isinstance(result, DataFrame) else result
 
 
+class SummaryRun(Run):
+    """A run for metrics or findings alone, which needs neither all clean columns nor listings."""
+
+    @property
+    def clean(self) -> DataFrame:
+        return self["analysed_columns"]
+
+    def build_index(self) -> SearchIndex:
+        return self._index_of(neighbours.INDEXED, new_folder(self.spark, "index"))
+
+
+def _analysed_columns(run: Run) -> DataFrame:
+    usable = cleaning.first_sightings(run.table("postings")).where("usable")
+    postings = cleaning.derive_columns(usable, run.settings)
+    used = dict.fromkeys([*neighbours.INDEXED, *dynamics.COUNTED])
+    return taxonomy.classify_titles(postings, run["taxonomy"]).select(
+        *used, "category_tier", "pay_type", "post_hour"
+    )
+
+
 def _row_counts(run: Run) -> DataFrame:
     return side_by_side(
         run.table("postings").selectExpr("count(*) AS rows_raw"),
@@ -114,12 +147,6 @@ def _row_counts(run: Run) -> DataFrame:
     )
 
 
-def _search_index(run: Run) -> SearchIndex:
-    path = f"{run.folder}/{inputs.SEARCH_INDEX}"
-    postings = run.clean.select(*search.INDEXED)
-    return SearchIndex.build(postings, run.table("stop_words"), path, run.settings.max_terms)
-
-
 def _market_forecast(run: Run) -> DataFrame:
     """At least a week long, because the outlook needs one whatever the horizon."""
     forecast = run["forest"].forecast(max(run.settings.horizon, series.WEEK))
@@ -141,6 +168,7 @@ RECIPES: dict[str, Callable[[Run], Any]] = {
     "cleaning_audit": lambda run: quality.cleaning_audit(
         run.table("postings"), run["sightings"], run.clean, run.settings.min_country_rows
     ),
+    "analysed_columns": _analysed_columns,
     "row_counts": _row_counts,
     "taxonomy_validation": lambda run: taxonomy.taxonomy_validation(
         run.clean, run.table("category_anchors"), run.settings.seed
@@ -185,7 +213,7 @@ RECIPES: dict[str, Callable[[Run], Any]] = {
         run["daily_series"], run["market_forecast"]
     ),
     # Recommendations
-    "index": _search_index,
+    "index": lambda run: run.build_index(),
     "recommend_postings": lambda run: search.recommend_postings(
         run["index"], run.table("search_requests")
     ),
@@ -202,7 +230,7 @@ def run_metrics(
     spark: SparkSession, data_dir: str, settings: Settings = SPRING_2024, out_dir: str | None = None
 ) -> DataFrame:
     """Write a run's headline numbers as one JSON document, and read it back as a flat row."""
-    run = Run(spark, data_dir, settings, inputs.output_folder(spark, out_dir))
+    run = SummaryRun(spark, data_dir, settings, inputs.output_folder(spark, out_dir))
     return run[METRICS].select("*", "recommender.*").drop("recommender")
 
 
@@ -210,7 +238,8 @@ def run_findings(
     spark: SparkSession, data_dir: str, settings: Settings = SPRING_2024, out_dir: str | None = None
 ) -> DataFrame:
     """Export all analyses condensed into one table of headline findings."""
-    return Run(spark, data_dir, settings, inputs.output_folder(spark, out_dir))["run_findings"]
+    run = SummaryRun(spark, data_dir, settings, inputs.output_folder(spark, out_dir))
+    return run["run_findings"]
 
 
 def _write_manifest(run: Run, sizes: dict[str, int]) -> DataFrame:

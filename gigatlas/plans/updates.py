@@ -79,9 +79,11 @@ def extend_search_index(
     """Add newly delivered postings to the stored index without refitting; return their weights."""
     folder = inputs.output_folder(spark, out_dir)
     stop_words = read_table(spark, data_dir, "stop_words")
-    for delivery in _deliveries(spark, data_dir):
-        index = deliveries.index_delivery(folder, delivery, stop_words, settings)
-    added = index.term_weights().where(F.col("part") != search_index.FIRST_PART)
+    first, *later = _deliveries(spark, data_dir)
+    index = deliveries.open_index(folder, first, stop_words, settings)
+    for delivery in later:
+        index = deliveries.index_delivery(folder, delivery, index, settings)
+    added = index.term_weights().where(F.col("part") != first.label)
     return added.select("seq", "term", "weight")
 
 

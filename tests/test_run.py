@@ -2,6 +2,7 @@
 
 import json
 from statistics import median
+from unittest.mock import Mock
 
 import pytest
 
@@ -104,6 +105,13 @@ def test_findings_agree_with_the_tables(spark, out, expected):
     )
 
 
+def test_metrics_and_findings_alone_equal_those_of_the_full_run(spark, out, results):
+    results.run(["run_metrics", "run_findings"])
+    document = spark.read.json(str(out / "run_metrics")).select("*", "recommender.*")
+    assert_same_rows(results["run_metrics"], document.select(*results["run_metrics"].schema.names))
+    assert_export_matches(spark, out / "run_findings", results["run_findings"])
+
+
 def test_the_dashboard_is_exported_from_the_stored_clean_table(spark, out, data_dir, expected):
     only_codes = out / "only_codes"
     read_table(spark, data_dir, "country_codes").write.json(str(only_codes / "country_codes.json"))
@@ -122,6 +130,17 @@ def test_a_missing_input_fails_before_anything_is_written(spark, tmp_path):
     assert list(tmp_path.iterdir()) == []
 
 
+def test_a_failed_step_is_tried_once_and_leaves_an_empty_manifest(
+    spark, small_data_dir, tmp_path, monkeypatch
+):
+    failing = Mock(side_effect=RuntimeError("stopped midway"))
+    monkeypatch.setitem(run.RECIPES, "sightings", failing)
+    with pytest.raises(RuntimeError, match="stopped midway"):
+        run.full_analysis_run(spark, small_data_dir, out_dir=str(tmp_path))
+    failing.assert_called_once()
+    assert exported(spark, tmp_path / "manifest").isEmpty()
+
+
 def test_publishing_reporting_and_verifying(spark, out, expected, tmp_path, capsys):
     def command(*arguments, folder=out):
         return cli.execute(spark, [*arguments, "--out", str(folder)])
