@@ -24,7 +24,8 @@ SHOWN_ROWS = 50
 def _settings(args: argparse.Namespace) -> Settings:
     """Naming any day of the collection calendar replaces the default calendar as a whole."""
     calendar = (args.collection_start, args.partial_day, tuple(args.outage_day))
-    return replace(Settings(*calendar) if any(calendar) else SPRING_2024, horizon=args.horizon)
+    scrape = Settings(*calendar) if any(calendar) else SPRING_2024
+    return replace(scrape, horizon=args.horizon, partition_by_day=args.partition_by_day)
 
 
 def _published(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -87,6 +88,7 @@ def _parser() -> argparse.ArgumentParser:
         if reads_data:
             added.add_argument("--data", required=True, help="folder of the input tables")
             added.add_argument("--horizon", type=int, default=Settings.horizon, help="days ahead")
+            added.add_argument("--partition-by-day", action="store_true", help="the clean table")
             day = {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"}
             added.add_argument("--collection-start", **day)
             added.add_argument("--partial-day", **day)

@@ -42,12 +42,10 @@ def _patch_dirty(texts: pa.Array, plain: pa.Array, clean: Callable[[str], str])
     return pc.replace_with_mask(plain, is_dirty, cleaned.take(dirty.indices))
 
 
-@F.arrow_udf(StringType())
 def _clean_text(texts: pa.Array) -> pa.Array:
     return _patch_dirty(texts, texts, _clean)
 
 
-@F.arrow_udf(StringType())
 def _clean_lower_text(texts: pa.Array) -> pa.Array:
     return _patch_dirty(texts, pc.ascii_lower(texts), lambda text: _clean(text).lower())
 
@@ -58,7 +56,9 @@ def clean_text(text: Column | str, lower: bool = False) -> Column:
     Spark has no built-in for entities or NFKC, and its ``lower`` follows the JVM's locale, so
     this is an Arrow UDF. Plain ASCII passes through it without becoming a Python object.
     """
-    return (_clean_lower_text if lower else _clean_text)(F.make_valid_utf8(text))
+    # Made anew each time, since a UDF stays tied to the session that first used it.
+    clean = F.arrow_udf(_clean_lower_text if lower else _clean_text, StringType())
+    return clean(F.make_valid_utf8(text))
 
 
 def word_count(cleaned: str) -> Column:

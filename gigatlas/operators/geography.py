@@ -38,6 +38,7 @@ def _rate_counts(postings: DataFrame) -> DataFrame:
 
 def _rates_beside_global_median(postings: DataFrame, min_rows: int, in_world: Column) -> DataFrame:
     """Rate statistics of the larger known countries, with the median of those ``in_world``."""
+    # The world is counted as one more country, named null.
     own, own_and_world = F.array("country"), F.array("country", F.lit(None))
     with_world = _rate_counts(postings).withColumn(
         "country", F.explode(F.when(in_world, own_and_world).otherwise(own))
@@ -56,8 +57,9 @@ def _rates_beside_global_median(postings: DataFrame, min_rows: int, in_world: Co
     )
     world_median = F.max(F.when(F.col("country").isNull(), F.col("median_rate")))
     return (
-        rates.withColumn("global_median", overall(world_median))
-        .where(populations.known_country() & (F.col("n_postings") >= min_rows))
+        rates.where(F.col("n_postings") >= min_rows)
+        .withColumn("global_median", overall(world_median))
+        .where(populations.known_country())
         .withColumn("iqr", F.col("p75") - F.col("p25"))
         .withColumn("vs_global_pct", percent_change("median_rate", "global_median"))
     )

@@ -126,7 +126,7 @@ def clean_postings(
 ) -> DataFrame:
     """Store the flagged and classified table that every analysis reads, and read it back."""
     path = f"{inputs.output_folder(spark, out_dir)}/{inputs.CLEAN_TABLE}"
-    return export_parquet(_clean_rows(spark, data_dir, settings), path)
+    return clean_table.write_clean_table(_clean_rows(spark, data_dir, settings), path, settings)
 
 
 def export_clean_csv(
@@ -170,6 +170,6 @@ def load_clean_postings(
 
     load = partial(clean_table.load_clean_postings, spark, table_path, landing, taxonomy, settings)
     cold, cold_from = load()
-    export_parquet(cold, table_path)
+    clean_table.write_clean_table(cold, table_path, settings)
     warm, warm_from = load()
     return _start_summary(cold, "cold", cold_from).union(_start_summary(warm, "warm", warm_from))

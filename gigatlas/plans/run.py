@@ -29,7 +29,8 @@ from gigatlas.operators.frames import side_by_side
 from gigatlas.plans import forecasts, inputs
 from gigatlas.session import run_concurrently
 from gigatlas.settings import SPRING_2024, Settings
-from gigatlas.sources.exports import export_csv, export_json, export_parquet
+from gigatlas.sources.clean_table import write_clean_table
+from gigatlas.sources.exports import export_csv, export_json
 from gigatlas.sources.scratch import materialise, new_folder
 from gigatlas.sources.search_index import SearchIndex
 from gigatlas.sources.tables import read_table
@@ -115,7 +116,8 @@ class Run:
 
     def _store(self, name: str, result: Any) -> Any:
         if name in OUTPUT_FORMATS:
-            writers = {"parquet": export_parquet, "json": export_json, "csv": export_csv}
+            write_clean = partial(write_clean_table, settings=self.settings)
+            writers = {"parquet": write_clean, "json": export_json, "csv": export_csv}
             return writers[OUTPUT_FORMATS[name]](result, f"{self.folder}/{name}")
         return materialise(result, name) if isinstance(result, DataFrame) else result
 

@@ -29,6 +29,8 @@ class Settings:
         horizon: Days that volume forecasts look ahead.
         max_terms: Size of the search vocabulary.
         seed: Seed of every sample and random forest.
+        partition_by_day: Store the clean table in one folder per day. That costs a shuffle, and
+            pays off for readers who ask for a few days of a long scrape.
     """
 
     collection_start: date | None = None
@@ -43,6 +45,7 @@ class Settings:
     horizon: int = 14
     max_terms: int = 60_000
     seed: int = 42
+    partition_by_day: bool = False
 
     def __post_init__(self) -> None:
         if self.horizon < 1:

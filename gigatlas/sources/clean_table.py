@@ -7,14 +7,23 @@ from gigatlas.operators import cleaning
 from gigatlas.operators.taxonomy import Taxonomy
 from gigatlas.settings import Settings
 from gigatlas.sources import folders, scrapes
+from gigatlas.sources.exports import export_parquet
 from gigatlas.sources.scratch import materialise
 
 
+def write_clean_table(clean: DataFrame, path: str, settings: Settings) -> DataFrame:
+    """Replace the stored clean table, and return it as read back."""
+    if settings.partition_by_day:
+        # Rebalancing gathers each day's rows into few files, yet splits a day that is huge.
+        return export_parquet(clean.hint("rebalance", "post_date"), path, partition_by="post_date")
+    return export_parquet(clean, path)
+
+
 def read_clean_table(spark: SparkSession, path: str) -> DataFrame:
     """The stored clean table; a missing or half-written one is an error."""
     if not folders.is_complete(spark, path):
         raise FileNotFoundError(f"no complete clean table at {path}")
-    return schemas.conform(spark.read.parquet(path), schemas.CLEAN, "the clean table")
+    return spark.read.schema(schemas.ddl(schemas.CLEAN)).parquet(path).selectExpr(*schemas.CLEAN)
 
 
 def load_clean_postings(

@@ -17,13 +17,13 @@ CLEANED = {
     "Q&amp;amp;amp;A": "Q&amp;A",
     "caf&eacute; &#233; &#xE9; &NotEqual;": "café é é ≠",
     "proﬁle ｗｉｄｅ 𝐛𝐨𝐥𝐝": "profile wide bold",
-    "café": "café",
-    "hot🔥🔥job ✍️ ⭐": "hot job",
-    " a\tb\n\x1fc  d  e ": "a b c d e",
+    "cafe\u0301": "café",
+    "hot🔥🔥job ✍\ufe0f ⭐": "hot job",
+    " a\tb\n\x1fc\u00a0\u2028d  e ": "a b c d e",
     "🚀": "",
     "": "",
     "&#" + "0" * 5000 + "65;": "A",
-    "&#" + "7" * 5000 + ";": "�",
+    "&#" + "7" * 5000 + ";": "\ufffd",
     None: None,
 }
 
@@ -53,7 +53,8 @@ def test_the_ascii_shortcut_changes_nothing(spark, titles):
 
 
 def test_invalid_utf8_does_not_fail(spark):
-    assert evaluate(spark, ["41FF42"], text.clean_text(F.unhex("text").cast("string"))) == ["A�B"]
+    broken = F.unhex("text").cast("string")
+    assert evaluate(spark, ["41FF42"], text.clean_text(broken)) == ["A\ufffdB"]
 
 
 def test_word_count(spark):
