@@ -12,6 +12,8 @@ MAX_BROADCAST_ROWS = 500_000
 ROWS_PER_SALT = 20_000
 MAX_WORD_LIST = 200_000
 _MAX_HOT_KEYS = 10_000
+# More salts than a shuffle has tasks would only add copies.
+_MAX_SALTS = 10_000
 
 
 def can_broadcast(n_rows: int) -> bool:
@@ -33,7 +35,7 @@ def salted_join(
     # Keys beyond the hottest are joined unsalted, which gives the same rows.
     hottest = (
         rows.groupBy(*keys)
-        .agg(F.ceil(F.count("*") / ROWS_PER_SALT).alias("_salts"))
+        .agg(F.expr(f"least(ceil(count(*) / {ROWS_PER_SALT}), {_MAX_SALTS}) AS _salts"))
         .where("_salts > 1")
         .orderBy(F.desc("_salts"))
         .limit(_MAX_HOT_KEYS)
@@ -68,13 +70,37 @@ def key_set(stored: DataFrame) -> DataFrame:
     return F.broadcast(stored) if can_broadcast(stored.count()) else stored.distinct()
 
 
-def collect_word_list(entries: DataFrame, name: str) -> pa.Table:
-    """Fetch a hand-kept list, such as rule phrases, to build an expression from it."""
+def contained_phrases(texts: DataFrame, phrases: DataFrame) -> DataFrame:
+    """Each of some distinct texts with every phrase that it contains; both are single columns.
+
+    A text is cut into its substrings of the lengths that phrases have, and these are joined by
+    equality. So the work grows with the texts, not with texts times phrases.
+    """
+    (text,), (phrase,) = texts.columns, phrases.columns
+    # Bytes can be cut at any place without reading up to it, and a digest stands in for the text
+    # so that a long one isn't copied beside each of its pieces.
+    named = texts.selectExpr(text, f"binary({text}) AS bytes", f"unhex(sha2({text}, 256)) AS id")
+    widths = phrases.agg(F.collect_set(F.octet_length(phrase))).scalar()
+    found = (
+        named.select("id", "bytes", F.explode(widths).alias("width"))
+        .where("width <= length(bytes)")
+        .selectExpr("*", "explode(sequence(1, length(bytes) - width + 1)) AS start")
+        .selectExpr("id", "substr(bytes, start, width) AS piece")
+        .join(phrases.selectExpr(f"binary({phrase}) AS piece"), "piece", "left_semi")
+        .distinct()
+    )
+    return named.join(found, "id").selectExpr(text, f"string(piece) AS {phrase}")
+
+
+def fetch_word_list(entries: DataFrame) -> pa.Table | None:
+    """A hand-kept list, such as rule phrases, to build an expression from; None if too long."""
     fetched = entries.limit(MAX_WORD_LIST + 1).toArrow()
-    if fetched.num_rows > MAX_WORD_LIST:
-        raise ValueError(f"{name} has more than {MAX_WORD_LIST:,} entries")
-    return fetched
+    return fetched if fetched.num_rows <= MAX_WORD_LIST else None
 
 
 def stop_word_list(stop_words: DataFrame) -> tuple[str, ...]:
-    return tuple(collect_word_list(stop_words.dropna(), "stop_words")["word"].to_pylist())
+    """The stop words that search drops while it splits a text."""
+    words = fetch_word_list(stop_words.dropna())
+    if words is None:
+        raise ValueError(f"stop_words has more than {MAX_WORD_LIST:,} entries")
+    return tuple(words["word"].to_pylist())

@@ -16,10 +16,12 @@ def analysable_pay() -> Column:
 
 
 def mean_hourly_rate() -> Column:
+    """Aggregate: the mean rate of the analysable hourly postings."""
     return F.avg(F.when(populations.hourly(), F.col("hourly_mid")))
 
 
 def mean_budget() -> Column:
+    """Aggregate: the mean budget of the analysable fixed-price postings."""
     return F.avg(F.when(populations.fixed(), F.col("budget")))
 
 

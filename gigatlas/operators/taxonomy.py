@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from gigatlas.functions.numbers import sum_where
 from gigatlas.functions.phrases import all_matches, first_match
-from gigatlas.operators.frames import one_row_each
-from gigatlas.operators.lookups import collect_word_list, join_lookup
+from gigatlas.operators.frames import one_row_each, with_sql
+from gigatlas.operators.lookups import contained_phrases, fetch_word_list, join_lookup, salted_join
 from gigatlas.operators.sampling import sample_per_group
 from gigatlas.settings import OTHER_CATEGORY, RULE_TIERS, UNMATCHED_TIER
 from gigatlas.sources.scratch import materialise
@@ -26,43 +26,64 @@ def rule_phrases(rules: DataFrame) -> DataFrame:
     )
 
 
+def _precedence() -> Column:
+    """All specific rules precede all fallback rules; within a tier ``rule_no`` decides."""
+    return F.expr(f"struct(array_position(array{RULE_TIERS}, tier), rule_no)")
+
+
 @dataclass(frozen=True)
 class Taxonomy:
-    """The rows of :func:`rule_phrases` in order of precedence."""
+    """The :func:`rule_phrases`, and if they are few enough also their ``entries`` by precedence."""
 
-    entries: pa.Table
+    phrases: DataFrame
+    entries: pa.Table | None
 
     @classmethod
     def from_rules(cls, rules: DataFrame) -> "Taxonomy":
-        """All specific rules precede all fallback rules; within a tier ``rule_no`` decides."""
-        tier_order = F.array_position(F.lit(list(RULE_TIERS)), F.col("tier"))
-        ordered = rule_phrases(rules).orderBy(tier_order, "rule_no")
-        return cls(collect_word_list(ordered, "category_rules"))
-
-    def winning_rule(self, title_lower: Column | str) -> Column:
-        """The ``rule_no``, ``tier`` and ``category`` of the first rule that matches the title."""
-        return first_match(title_lower, self.entries)
+        phrases = rule_phrases(rules)
+        return cls(phrases, fetch_word_list(phrases.orderBy(_precedence())))
+
+    def match(self, postings: DataFrame, list_phrases: bool = False) -> DataFrame:
+        """Add the first rule that matches the title as ``winner``, and if asked all ``phrases``.
+
+        A taxonomy that fits in memory is applied row by row, and a larger one by joins.
+        """
+        if self.entries is None:
+            return self._match_by_join(postings)
+        found = {"winner": first_match("title_lower", self.entries)}
+        if list_phrases:
+            found["phrases"] = all_matches("title_lower", self.entries)
+        return postings.withColumns(found)
+
+    def _match_by_join(self, postings: DataFrame) -> DataFrame:
+        stored = materialise(postings, "unclassified")
+        titles = stored.select("title_lower").distinct()
+        found = (
+            contained_phrases(titles, self.phrases.select("phrase"))
+            .join(self.phrases, "phrase")
+            .groupBy("title_lower")
+            .agg(
+                F.min_by(F.struct("rule_no", "tier", "category"), _precedence()).alias("winner"),
+                F.collect_set("phrase").alias("phrases"),
+            )
+        )
+        return salted_join(stored, found, ["title_lower"], "left")
 
 
 def classify_titles(postings: DataFrame, taxonomy: Taxonomy) -> DataFrame:
     """Add ``category`` and ``category_tier``. Phrases match anywhere, also inside a word."""
-    winner = taxonomy.winning_rule("title_lower")
-    return postings.withColumns(
-        {
-            "category": F.coalesce(winner["category"], F.lit(OTHER_CATEGORY)),
-            "category_tier": F.coalesce(winner["tier"], F.lit(UNMATCHED_TIER)),
-        }
-    )
+    return with_sql(
+        taxonomy.match(postings),
+        category=f"coalesce(winner.category, '{OTHER_CATEGORY}')",
+        category_tier=f"coalesce(winner.tier, '{UNMATCHED_TIER}')",
+    ).drop("winner", "phrases")
 
 
 def rule_coverage(postings: DataFrame, rules: DataFrame) -> DataFrame:
     """For each phrase: the titles that contain it, those its rule wins, and those it loses."""
-    taxonomy = Taxonomy.from_rules(rules)
     outcomes = (
-        postings.select(
-            taxonomy.winning_rule("title_lower").alias("winner"),
-            all_matches("title_lower", taxonomy.entries).alias("phrases"),
-        )
+        Taxonomy.from_rules(rules)
+        .match(postings.select("seq", "title_lower"), list_phrases=True)
         .select("winner", F.explode_outer("phrases").alias("phrase"))
         .groupBy("phrase", "winner")
         .count()

@@ -39,6 +39,7 @@ def classified(spark: SparkSession, data_dir: str, settings: Settings) -> DataFr
 
 
 def output_folder(spark: SparkSession, out_dir: str | None) -> str:
+    """The caller's folder, or without one a new scratch folder."""
     return out_dir or new_folder(spark, "output")
 
 

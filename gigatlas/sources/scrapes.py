@@ -89,10 +89,12 @@ def read_landed_files(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def accepted(records: DataFrame) -> DataFrame:
+    """The typed records that fit the eight columns."""
     return records.where("NOT rejected").select("file_id", "record_no", *FIELDS)
 
 
 def quarantined(records: DataFrame) -> DataFrame:
+    """The rejected records as they were written, for someone to look into."""
     return records.where("rejected").select("file_id", "record_no", "raw_record")
 
 

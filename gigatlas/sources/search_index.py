@@ -35,6 +35,7 @@ def has_vocabulary(spark: SparkSession, path: str) -> bool:
 
 
 def load_vocabulary(spark: SparkSession, path: str) -> Vocabulary:
+    """A stored vocabulary, ready to weigh new texts."""
     ignored = stop_word_list(spark.read.parquet(f"{path}/stop_words"))
     return Vocabulary(spark.read.parquet(f"{path}/vocabulary"), ignored)
 
@@ -77,6 +78,7 @@ class SearchIndex:
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "SearchIndex":
+        """A stored index, ready to be searched without refitting."""
         if not cls.exists(spark, path):
             raise FileNotFoundError(f"no complete search index at {path}")
         return cls(path, load_vocabulary(spark, path), spark.read.parquet(f"{path}/documents"))

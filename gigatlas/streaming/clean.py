@@ -30,7 +30,11 @@ def _feed(spark: SparkSession, folder: str) -> VersionedTable:
 
 
 def _changed_firsts(raw: DataFrame) -> DataFrame:
-    """The links whose first sighting came in this batch, and whether it ``replaces`` another."""
+    """The links whose first sighting came in this batch, and whether it ``replaces`` another.
+
+    Batches are told apart by their start time, which a retry repeats. The clock must not be set
+    back between two of them.
+    """
     firsts = cleaning.dedupe_postings(
         raw.withColumn("arrived", F.current_timestamp()),
         first_seen=F.min("arrived"),
@@ -58,6 +62,7 @@ def keep_clean_table(
 
 
 def clean_table(spark: SparkSession, folder: str) -> DataFrame:
+    """The clean postings as of the last complete batch."""
     return _sightings(spark, folder).read().where("usable").selectExpr(*COLUMNS)
 
 
@@ -102,4 +107,5 @@ def keep_daily_feed(
 
 
 def daily_feed(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per reliable day, as of the last complete batch."""
     return _feed(spark, folder).read()

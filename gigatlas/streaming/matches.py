@@ -53,5 +53,6 @@ def keep_matches(
 
 
 def search_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """Each request's ranked links, as of the last complete batch."""
     lists = _lists(spark, folder).read()
     return lists.selectExpr("query_id AS request_id", "rank", "link", "score AS similarity")

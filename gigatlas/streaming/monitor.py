@@ -61,4 +61,5 @@ def watch_collection(raw: DataFrame, folder: str, every: str | None = None) -> S
 
 
 def collection_monitor(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per UTC hour and one for undated rows, as of the last complete batch."""
     return _monitor(spark, folder).read()
