@@ -3,21 +3,35 @@
 from collections.abc import Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gigatlas.sources.scratch import materialise
 
 MAX_BROADCAST_ROWS = 500_000
+MAX_BROADCAST_BYTES = 32 << 20
 ROWS_PER_SALT = 20_000
 MAX_WORD_LIST = 200_000
-_MAX_HOT_KEYS = 10_000
+_KEY_SLOTS = 500_000
 # More salts than a shuffle has tasks would only add copies.
 _MAX_SALTS = 10_000
 
 
-def can_broadcast(n_rows: int) -> bool:
-    return n_rows <= MAX_BROADCAST_ROWS
+def _row_bytes(rows: DataFrame) -> Column:
+    """About the memory a row takes: a word for each column, and the text of those that vary."""
+    varying = ("string", "binary", "array", "map", "struct")
+    lengths = [
+        F.coalesce(F.octet_length(rows[name].cast("string")), F.lit(0))
+        for name, kind in rows.dtypes
+        if kind.startswith(varying)
+    ]
+    return sum(lengths, F.lit(8 * len(rows.columns)).cast("bigint"))
+
+
+def can_broadcast(stored: DataFrame) -> bool:
+    """Whether a table is small enough, in rows and in bytes, to be copied to every executor."""
+    n_rows, n_bytes = stored.agg(F.count("*"), F.sum(_row_bytes(stored))).first()
+    return n_rows <= MAX_BROADCAST_ROWS and (n_bytes or 0) <= MAX_BROADCAST_BYTES
 
 
 def salted_join(
@@ -27,28 +41,32 @@ def salted_join(
     how: str = "inner",
     spread_by: str = "seq",
 ) -> DataFrame:
-    """An inner or left join by shuffle that spreads each hot key of ``rows`` over many tasks.
+    """An inner or left join by shuffle that spreads every hot key of ``rows`` over many tasks.
 
     A row's salt comes from its column ``spread_by``, and only the hot keys' partners in ``other``
     are copied. Reads ``rows`` twice.
     """
-    # Keys beyond the hottest are joined unsalted, which gives the same rows.
-    hottest = (
+    # Keys share a fixed number of slots, which bounds the broadcast however many of them are hot.
+    # A cold key in a hot key's slot is spread too, which gives the same rows.
+    typed_keys = (F.col(key).cast(rows.schema[key].dataType.simpleString()) for key in keys)
+    slot = F.pmod(F.xxhash64(*typed_keys), F.lit(_KEY_SLOTS)).alias("_slot")
+    hot_slots = (
         rows.groupBy(*keys)
         .agg(F.expr(f"least(ceil(count(*) / {ROWS_PER_SALT}), {_MAX_SALTS}) AS _salts"))
         .where("_salts > 1")
-        .orderBy(F.desc("_salts"))
-        .limit(_MAX_HOT_KEYS)
+        .groupBy(slot)
+        .agg(F.max("_salts").alias("_salts"))
     )
-    hot = F.broadcast(materialise(hottest, "hot-keys"))
+    hot = F.broadcast(materialise(hot_slots, "hot-keys"))
     salts = F.coalesce("_salts", F.lit(1))
-    spread = rows.join(hot, list(keys), "left").withColumn(
-        "_salt", F.pmod(F.xxhash64(spread_by), salts)
-    )
-    copied = other.join(hot, list(keys), "left").withColumn(
-        "_salt", F.explode(F.sequence(F.lit(0), salts - 1))
-    )
-    return spread.drop("_salts").join(copied.drop("_salts"), [*keys, "_salt"], how).drop("_salt")
+
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        with_salts = side.select("*", slot).join(hot, "_slot", "left")
+        return with_salts.withColumn("_salt", salt).drop("_slot", "_salts")
+
+    spread = salted(rows, F.pmod(F.xxhash64(spread_by), salts))
+    copied = salted(other, F.explode(F.sequence(F.lit(0), salts - 1)))
+    return spread.join(copied, [*keys, "_salt"], how).drop("_salt")
 
 
 def join_lookup(
@@ -60,14 +78,14 @@ def join_lookup(
 ) -> DataFrame:
     """Join rows to a lookup that is computed first, so that they are shuffled only if need be."""
     stored = materialise(lookup, "lookup")
-    if can_broadcast(stored.count()):
+    if can_broadcast(stored):
         return rows.join(F.broadcast(stored), list(keys), how)
     return salted_join(rows, stored, keys, how, spread_by)
 
 
 def key_set(stored: DataFrame) -> DataFrame:
     """Keys for a semi or anti join: broadcast if few, else without repeats of a hot one."""
-    return F.broadcast(stored) if can_broadcast(stored.count()) else stored.distinct()
+    return F.broadcast(stored) if can_broadcast(stored) else stored.distinct()
 
 
 def contained_phrases(texts: DataFrame, phrases: DataFrame) -> DataFrame:
