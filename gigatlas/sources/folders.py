@@ -26,3 +26,9 @@ def children(spark: SparkSession, path: str) -> list[str]:
     if not file_system.exists(location):
         return []
     return sorted(entry.getPath().getName() for entry in file_system.listStatus(location))
+
+
+def remove_own(spark: SparkSession, path: str) -> None:
+    """Delete a file or folder. Callers pass only what this run has itself written."""
+    file_system, location = locate(spark, path)
+    file_system.delete(location, True)

@@ -7,6 +7,9 @@ of any executor, and tells the planner the result's true size.
 import tempfile
 import threading
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,6 +20,7 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _run_folders: dict[str, str] = {}
 _lock = threading.Lock()
+_scoped_folders: ContextVar[list[str]] = ContextVar("scoped_folders")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -36,7 +40,9 @@ def new_folder(spark: SparkSession, label: str) -> str:
     with _lock:
         shared = shared_folder(spark)
         run_folder = _run_folders.setdefault(shared, f"{shared}/gigatlas-{uuid.uuid4().hex}")
-    return f"{run_folder}/{label}-{uuid.uuid4().hex}"
+    path = f"{run_folder}/{label}-{uuid.uuid4().hex}"
+    _scoped_folders.get([]).append(path)
+    return path
 
 
 def materialise(rows: DataFrame, label: str) -> DataFrame:
@@ -47,9 +53,21 @@ def materialise(rows: DataFrame, label: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def scope(spark: SparkSession) -> Iterator[None]:
+    """Remove, on leaving, the scratch folders that this thread made inside the block."""
+    made: list[str] = []
+    token = _scoped_folders.set(made)
+    try:
+        yield
+    finally:
+        _scoped_folders.reset(token)
+        for path in made:
+            folders.remove_own(spark, path)
+
+
 def clear(spark: SparkSession) -> None:
     """Remove the scratch folders that this run made. Results that read from them end with it."""
     with _lock:
         while _run_folders:
-            file_system, location = folders.locate(spark, _run_folders.popitem()[1])
-            file_system.delete(location, True)
+            folders.remove_own(spark, _run_folders.popitem()[1])

@@ -2,11 +2,12 @@
 
 Every commit is a folder of its own and counts only once Spark has marked it complete. So a job
 that stops midway leaves the last complete state readable, and a restarted job can tell by the
-labels what it has already applied. Nothing is ever deleted: the data files before the latest
-snapshot are no longer part of the table, and are left to the storage's retention policy.
+labels what it has already applied. A run frees the commits that it wrote itself once they are
+superseded; those of earlier runs are left to the storage's retention policy.
 """
 
 import copy
+import re
 from collections.abc import Sequence
 from itertools import pairwise
 from typing import NamedTuple
@@ -20,10 +21,14 @@ from gigatlas.operators.ranks import top_per_group
 from gigatlas.sources import folders
 from gigatlas.sources.exports import export_parquet
 
-SNAPSHOT, DELTA = "snapshot", "delta"
+# A bundle holds all deltas since the snapshot, so that readers open a bounded number of folders.
+SNAPSHOT, BUNDLE, DELTA = "snapshot", "bundle", "delta"
 # Deltas are folded into a new snapshot once they hold this share of the old one's rows, which
 # keeps all rewriting within a small multiple of the rows that came in.
 FOLD_AT_SHARE = 0.25
+_COMMIT_FOLDER = re.compile(rf"([0-9]{{8}})_({SNAPSHOT}|{BUNDLE}|{DELTA})_(.+)")
+
+_written_by_this_run: set[str] = set()
 
 
 class Commit(NamedTuple):
@@ -31,11 +36,6 @@ class Commit(NamedTuple):
     kind: str
     label: str
 
-    @classmethod
-    def of_folder(cls, name: str) -> "Commit":
-        number, kind, label = name.split("_", 2)
-        return cls(int(number), kind, label)
-
     @property
     def folder(self) -> str:
         return f"{self.number:08d}_{self.kind}_{self.label}"
@@ -43,7 +43,8 @@ class Commit(NamedTuple):
 
 def _complete_commits(spark: SparkSession, path: str) -> list[Commit]:
     """A failed commit is the last one, or shares its number with the one made in its place."""
-    begun = [Commit.of_folder(name) for name in folders.children(spark, path)]
+    names = filter(None, map(_COMMIT_FOLDER.fullmatch, folders.children(spark, path)))
+    begun = [Commit(int(name[1]), name[2], name[3]) for name in names]
     in_doubt = {a.number for a, b in pairwise([*begun, *begun[-1:]]) if a.number == b.number}
     return [
         commit
@@ -57,16 +58,26 @@ class VersionedTable:
 
     With ``keys``, a delta's rows replace earlier rows with the same key; without, they are added.
     A writer that knows which of its rows replace one can say so in a column ``replaces``, and then
-    readers need to look only at those. Whether to fold is checked every ``fold_every`` deltas.
+    readers need to look only at those. Every ``fold_every`` deltas are folded into a bundle, or if
+    they are large enough into a new snapshot.
+
+    A superseded commit leaves its empty folder, as a record of its label. A stream can repeat only
+    its last batch and needs no such record: without ``keep_labels`` the folder goes too.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, keys: Sequence[str] = (), fold_every: int = 16
+        self,
+        spark: SparkSession,
+        path: str,
+        keys: Sequence[str] = (),
+        fold_every: int = 16,
+        keep_labels: bool = True,
     ) -> None:
         self._spark = spark
         self._path = path
         self._keys = list(keys)
         self._fold_every = fold_every
+        self._keep_labels = keep_labels
         self._schema: StructType | None = None
         self._commits = _complete_commits(spark, path)
 
@@ -85,8 +96,8 @@ class VersionedTable:
         """Commit new and changed rows, one per key, unless the label has been committed before."""
         if self.has(label):
             return
-        if self.exists() and self._is_due_for_folding():
-            self._commit(self.read(), SNAPSHOT, f"before-{label}")
+        if self.exists():
+            self._fold_if_due(f"before-{label}")
         self._commit(rows, DELTA if self.exists() else SNAPSHOT, label)
 
     def read(self) -> DataFrame:
@@ -125,21 +136,40 @@ class VersionedTable:
     def _current(self) -> list[Commit]:
         if not self.exists():
             raise FileNotFoundError(f"no complete table at {self._path}")
-        start = max(at for at, commit in enumerate(self._commits) if commit.kind == SNAPSHOT)
-        return self._commits[start:]
+        last = {commit.kind: at for at, commit in enumerate(self._commits)}
+        changes_from = max(last[SNAPSHOT] + 1, last.get(BUNDLE, 0))
+        return [self._commits[last[SNAPSHOT]], *self._commits[changes_from:]]
 
-    def _is_due_for_folding(self) -> bool:
-        snapshot, *deltas = self._current()
-        if not deltas or len(deltas) % self._fold_every:
-            return False
-        return self._scan(deltas).count() >= FOLD_AT_SHARE * self._scan([snapshot]).count()
+    def _fold_if_due(self, label: str) -> None:
+        snapshot, *changes = self._current()
+        if sum(commit.kind == DELTA for commit in changes) < self._fold_every:
+            return
+        if self._scan(changes).count() >= FOLD_AT_SHARE * self._scan([snapshot]).count():
+            self._commit(self.read(), SNAPSHOT, label)
+        else:
+            self._commit(self._scan(changes), BUNDLE, label)
 
     def _commit(self, rows: DataFrame, kind: str, label: str) -> None:
+        """Write a commit. The state just before it stays readable, but no earlier one."""
+        self._free_superseded()
         commit = Commit(self._commits[-1].number + 1 if self._commits else 0, kind, label)
-        stamped = rows.withColumn("_commit", F.lit(commit.number))
+        stamped = rows if kind == BUNDLE else rows.withColumn("_commit", F.lit(commit.number))
         self._schema = export_parquet(stamped, f"{self._path}/{commit.folder}").schema
+        _written_by_this_run.add(f"{self._path}/{commit.folder}")
         self._commits.append(commit)
 
+    def _free_superseded(self) -> None:
+        for commit in set(self._commits) - set(self._current() if self.exists() else ()):
+            folder = f"{self._path}/{commit.folder}"
+            if folder not in _written_by_this_run:
+                continue
+            _written_by_this_run.remove(folder)
+            if self._keep_labels:
+                for name in set(folders.children(self._spark, folder)) - {"_SUCCESS"}:
+                    folders.remove_own(self._spark, f"{folder}/{name}")
+            else:
+                folders.remove_own(self._spark, folder)
+
     def _scan(self, commits: Sequence[Commit]) -> DataFrame:
         reader = self._spark.read.schema(self._schema) if self._schema else self._spark.read
         rows = reader.parquet(*(f"{self._path}/{commit.folder}" for commit in commits))

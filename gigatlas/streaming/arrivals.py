@@ -1,31 +1,22 @@
-"""Raw postings as a stream of arriving files, and what all streaming jobs have in common."""
+"""Raw postings as a stream of arriving files, and what all streaming jobs have in common.
 
-import threading
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+A repeat must be recognised however late it comes, so no watermark could bound a state store. The
+jobs keep none: each batch is compared with the tables that they maintain anyway.
+"""
+
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from gigatlas import schemas
-from gigatlas.session import SHUFFLE_PARTITIONS
-from gigatlas.sources import folders
+from gigatlas.sources import folders, scratch
+from gigatlas.sources.exports import MARK_COMPLETE
 from gigatlas.sources.versioned import VersionedTable
 
 RAW = schemas.INPUT_TABLES["postings"]
 _ROWS_PER_FILE = 2_000_000
 
-# A repeat must be recognised however late it comes, so no watermark can bound the state. RocksDB
-# keeps it on disk. These apply only where the session has not chosen otherwise.
-_STATE_DEFAULTS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
-_starting = threading.Lock()
-
 
 def read_arrivals(spark: SparkSession, folder: str, files_per_batch: int = 1_000) -> DataFrame:
     """The Parquet files of raw postings that appear in a folder."""
@@ -36,56 +27,42 @@ def read_arrivals(spark: SparkSession, folder: str, files_per_batch: int = 1_000
 def replay(raw: DataFrame, folder: str, batches: int = 3) -> DataFrame:
     """A stored table as a stream of at least ``batches`` batches, to load a job with history.
 
-    The rows come in no particular order. They are laid out once, so a restart meets the same files.
+    The rows come in no particular order. Each is laid out once, so a restart meets the same files,
+    followed by new ones for any ``seq`` that the table has gained since.
     """
     spark = raw.sparkSession
+    loads = (f"{folder}/{name}" for name in folders.children(spark, folder))
+    laid_out = [load for load in loads if folders.is_complete(spark, load)]
+    fresh = raw.join(spark.read.parquet(*laid_out), "seq", "left_anti") if laid_out else raw
     files_per_batch = spark.sparkContext.defaultParallelism
-    if not folders.is_complete(spark, folder):
-        files = raw.select(*RAW).repartition(batches * files_per_batch, "seq")
-        files.write.option("maxRecordsPerFile", _ROWS_PER_FILE).parquet(folder, mode="overwrite")
-    return read_arrivals(spark, folder, files_per_batch)
-
-
-@contextmanager
-def _state_defaults(spark: SparkSession) -> Iterator[None]:
-    """A query copies the session's settings as it starts, so they are needed only that long."""
-    # State is never repartitioned, and Spark's default of 200 parts suits no particular cluster.
-    defaults = _STATE_DEFAULTS | {SHUFFLE_PARTITIONS: spark.sparkContext.defaultParallelism}
-    with _starting:
-        unset = [key for key in defaults if spark.conf.get(key, None) is None]
-        try:
-            for key in unset:
-                spark.conf.set(key, defaults[key])
-            yield
-        finally:
-            for key in unset:
-                spark.conf.unset(key)
+    if not (laid_out and fresh.isEmpty()):
+        files = fresh.select(*RAW).repartition(batches * files_per_batch, "seq")
+        writer = files.write.option("maxRecordsPerFile", _ROWS_PER_FILE).option(MARK_COMPLETE, True)
+        writer.parquet(f"{folder}/load-{len(laid_out)}", mode="overwrite")
+    return read_arrivals(spark, f"{folder}/load-*", files_per_batch)
+
+
+def stream_table(spark: SparkSession, path: str, keys: Sequence[str] = ()) -> VersionedTable:
+    """A table that a stream maintains; its number of folders stays bounded."""
+    return VersionedTable(spark, path, keys, keep_labels=False)
 
 
 def start(
-    updates: DataFrame,
+    raw: DataFrame,
     folder: str,
     apply_batch: Callable[[DataFrame, str], None],
     every: str | None = None,
 ) -> StreamingQuery:
-    """Hand each batch of updated rows to ``apply_batch``, under a label that a retry repeats.
+    """Hand each batch to ``apply_batch``, under a label that a retry repeats.
 
-    The query runs at intervals of ``every`` (such as ``"1 minute"``); without that it works
-    through what has arrived and stops.
+    A batch's scratch tables are freed when it is done. The query runs at intervals of ``every``
+    (such as ``"1 minute"``); without that it works through what has arrived and stops.
     """
-    writer = (
-        updates.writeStream.outputMode("update")
-        .option("checkpointLocation", f"{folder}/checkpoint")
-        .foreachBatch(lambda batch, number: apply_batch(batch, f"batch-{number}"))
-    )
-    writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    with _state_defaults(updates.sparkSession):
-        return writer.start()
 
+    def run_batch(batch: DataFrame, number: int) -> None:
+        with scratch.scope(batch.sparkSession):
+            apply_batch(batch, f"batch-{number}")
 
-def upsert_batch(table: VersionedTable, rows: DataFrame, label: str) -> None:
-    """Upsert a stateful query's batch. One that is already stored is still run, for its state."""
-    if table.has(label):
-        rows.write.format("noop").mode("overwrite").save()
-    else:
-        table.upsert(rows, label)
+    writer = raw.writeStream.option("checkpointLocation", f"{folder}/checkpoint")
+    writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
+    return writer.foreachBatch(run_batch).start()

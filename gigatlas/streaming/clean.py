@@ -1,9 +1,11 @@
 """A clean table and a daily feed that follow a stream of raw postings.
 
-The stream's state holds the row with the lowest ``seq`` seen for each link. When a lower one turns
-up, however late, it replaces the stored posting and withdraws that posting from the feed.
+The table holds the row with the lowest ``seq`` seen for each link. When a lower one turns up,
+however late, it replaces the stored posting and withdraws that posting from the feed.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -22,31 +24,44 @@ COLUMNS = [name for name in schemas.CLEAN if name != "country_grouped"]
 
 
 def _sightings(spark: SparkSession, folder: str) -> VersionedTable:
-    return VersionedTable(spark, f"{folder}/sightings", keys=["link"])
+    return arrivals.stream_table(spark, f"{folder}/sightings", keys=["link"])
 
 
 def _feed(spark: SparkSession, folder: str) -> VersionedTable:
-    return VersionedTable(spark, f"{folder}/daily_feed")
+    return arrivals.stream_table(spark, f"{folder}/daily_feed")
 
 
-def _changed_firsts(raw: DataFrame) -> DataFrame:
-    """The links whose first sighting came in this batch, and whether it ``replaces`` another.
+def _winners(batch: DataFrame, sightings: VersionedTable) -> DataFrame:
+    """The batch's rows that are first for their link, and whether one ``replaces`` a stored row.
 
-    Batches are told apart by their start time, which a retry repeats. The clock must not be set
-    back between two of them.
+    Unusable rows are among them, because they too displace a stored posting.
     """
-    firsts = cleaning.dedupe_postings(
-        raw.withColumn("arrived", F.current_timestamp()),
-        first_seen=F.min("arrived"),
-        last_seen=F.max("arrived"),
+    firsts = cleaning.first_sightings(batch)
+    if not sightings.exists():
+        return firsts.withColumn("replaces", F.lit(False))
+    stored = sightings.lookup(batch).selectExpr("link AS stored_link", "seq AS stored_seq")
+    return (
+        firsts.join(stored, F.expr("link <=> stored_link"), "left")
+        .where("stored_seq IS NULL OR seq < stored_seq")
+        .select(*firsts.columns, F.expr("stored_seq IS NOT NULL AS replaces"))
     )
-    return firsts.where("arrived = last_seen").selectExpr("*", "first_seen < arrived AS replaces")
 
 
-def _cleaned(firsts: DataFrame, taxonomy: Taxonomy, settings: Settings) -> DataFrame:
-    """Unusable rows are kept, because they displace a stored posting of their link."""
-    parsed = cleaning.parse_timestamps(firsts)
-    return classify_titles(cleaning.derive_columns(parsed, settings), taxonomy)
+def _store_winners(
+    batch: DataFrame,
+    label: str,
+    folder: str,
+    columns: Sequence[str],
+    taxonomy: Taxonomy,
+    settings: Settings,
+) -> VersionedTable:
+    """Commit these clean columns of the batch's :func:`_winners`, unless that has been done."""
+    sightings = _sightings(batch.sparkSession, folder)
+    if not sightings.has(label):
+        cleaned = cleaning.derive_columns(_winners(batch, sightings), settings)
+        kept = dict.fromkeys([*columns, "seq", "link", "usable", "replaces"])
+        sightings.upsert(classify_titles(cleaned, taxonomy).select(*kept), label)
+    return sightings
 
 
 def keep_clean_table(
@@ -54,11 +69,10 @@ def keep_clean_table(
 ) -> StreamingQuery:
     """Deduplicate, clean and classify arriving postings into the table of :func:`clean_table`."""
 
-    def apply_batch(firsts: DataFrame, label: str) -> None:
-        rows = _cleaned(firsts, taxonomy, settings).selectExpr(*COLUMNS, "usable", "replaces")
-        arrivals.upsert_batch(_sightings(firsts.sparkSession, folder), rows, label)
+    def apply_batch(batch: DataFrame, label: str) -> None:
+        _store_winners(batch, label, folder, COLUMNS, taxonomy, settings)
 
-    return arrivals.start(_changed_firsts(raw), folder, apply_batch, every)
+    return arrivals.start(raw, folder, apply_batch, every)
 
 
 def clean_table(spark: SparkSession, folder: str) -> DataFrame:
@@ -94,16 +108,14 @@ def keep_daily_feed(
 ) -> StreamingQuery:
     """Keep exact daily volume, pay and composition in the table of :func:`daily_feed`."""
 
-    def apply_batch(firsts: DataFrame, label: str) -> None:
-        spark = firsts.sparkSession
-        sightings, feed = _sightings(spark, folder), _feed(spark, folder)
-        counts = VersionedTable(spark, f"{folder}/daily_counts")
-        kept = ("link", "replaces", "usable", *dynamics.COUNTED)
-        arrivals.upsert_batch(sightings, _cleaned(firsts, taxonomy, settings).select(*kept), label)
+    def apply_batch(batch: DataFrame, label: str) -> None:
+        spark = batch.sparkSession
+        counts, feed = arrivals.stream_table(spark, f"{folder}/daily_counts"), _feed(spark, folder)
+        sightings = _store_winners(batch, label, folder, dynamics.COUNTED, taxonomy, settings)
         counts.upsert(_count_changes(sightings, label), label)
         feed.replace(_refreshed_feed(feed, counts, label), label)
 
-    return arrivals.start(_changed_firsts(raw), folder, apply_batch, every)
+    return arrivals.start(raw, folder, apply_batch, every)
 
 
 def daily_feed(spark: SparkSession, folder: str) -> DataFrame:

@@ -8,30 +8,31 @@ from gigatlas import schemas
 from gigatlas.functions import dates
 from gigatlas.functions.numbers import nan_to_null
 from gigatlas.operators.cleaning import parse_timestamps
+from gigatlas.operators.frames import stack
+from gigatlas.operators.lookups import key_set
 from gigatlas.sources.versioned import VersionedTable
 from gigatlas.streaming import arrivals
 
 UNDATED = "undated"
-_GAPS = ("n_untitled", "n_no_country", "n_no_pay")
+_COUNTS = ("n_rows", "n_links", "n_untitled", "n_no_country", "n_no_pay")
 
 
 def _monitor(spark: SparkSession, folder: str) -> VersionedTable:
-    return VersionedTable(spark, f"{folder}/hours", keys=["period"])
+    return arrivals.stream_table(spark, f"{folder}/hours")
 
 
-def _running_tallies(raw: DataFrame) -> DataFrame:
-    """Running counts for each hour, and for each of its links whether this batch is its first.
+def _new_links(rows: DataFrame, seen: VersionedTable) -> DataFrame:
+    """The pairs of period and link that no earlier batch had."""
+    pairs = rows.select("period", "link").dropna()
+    if not seen.exists():
+        return pairs.distinct()
+    # Narrowing the stored pairs to those of a small batch first spares them a shuffle.
+    repeated = seen.read().join(key_set(pairs), pairs.columns, "left_semi")
+    return pairs.distinct().join(repeated, pairs.columns, "left_anti")
 
-    Streams have no exact distinct count, and ``dropDuplicates`` would send all rows of a hot link
-    to one task. One aggregation at both levels combines rows before the shuffle instead.
-    """
-    period = F.coalesce(dates.hour_label("published_at"), F.lit(UNDATED))
-    rows = parse_timestamps(raw).withColumns(
-        {"period": period, "batch_time": F.current_timestamp()}
-    )
-    return rows.groupingSets([["period"], ["period", "link"]], "period", "link").agg(
-        (F.grouping("link") == 1).alias("is_hour"),
-        (F.min("batch_time") == F.max("batch_time")).alias("is_new"),
+
+def _tallies(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("period").agg(
         F.count("*").alias("n_rows"),
         F.expr("count_if(title IS NULL) AS n_untitled"),
         F.expr("count_if(coalesce(country, '') = '') AS n_no_country"),
@@ -42,22 +43,19 @@ def _running_tallies(raw: DataFrame) -> DataFrame:
 def watch_collection(raw: DataFrame, folder: str, every: str | None = None) -> StreamingQuery:
     """Count every arriving row, repeats included, into the table of :func:`collection_monitor`."""
 
-    def apply_batch(tallies: DataFrame, label: str) -> None:
-        table = _monitor(tallies.sparkSession, folder)
-        hours = tallies.groupBy("period").agg(
-            F.expr("max(n_rows) FILTER (WHERE is_hour) AS n_rows"),
-            F.expr("count_if(is_new AND link IS NOT NULL) AS n_links"),
-            *(F.expr(f"max({gap}) FILTER (WHERE is_hour) AS {gap}") for gap in _GAPS),
-        )
-        if table.exists():
-            hours = (
-                hours.join(table.read().selectExpr("period", "n_links AS known"), "period", "left")
-                .withColumn("n_links", F.expr("n_links + coalesce(known, 0)"))
-                .drop("known")
-            )
-        arrivals.upsert_batch(table, hours, label)
-
-    return arrivals.start(_running_tallies(raw), folder, apply_batch, every)
+    def apply_batch(batch: DataFrame, label: str) -> None:
+        spark = batch.sparkSession
+        hours, seen = _monitor(spark, folder), arrivals.stream_table(spark, f"{folder}/links")
+        period = F.coalesce(dates.hour_label("published_at"), F.lit(UNDATED))
+        rows = parse_timestamps(batch).withColumn("period", period)
+
+        seen.upsert(_new_links(rows, seen), label)
+        links = seen.committed(label).selectExpr("period", "1L AS n_links")
+        parts = [_tallies(rows), links, *([hours.read()] if hours.exists() else [])]
+        totals = (F.zeroifnull(F.sum(count)).alias(count) for count in _COUNTS)
+        hours.replace(stack(parts).groupBy("period").agg(*totals), label)
+
+    return arrivals.start(raw, folder, apply_batch, every)
 
 
 def collection_monitor(spark: SparkSession, folder: str) -> DataFrame:

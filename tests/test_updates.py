@@ -3,17 +3,23 @@
 import itertools
 from contextlib import contextmanager
 from dataclasses import replace
+from functools import partial
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from gigatlas import schemas
 from gigatlas.operators import dynamics
+from gigatlas.plans.catalogue import JOBS
 from gigatlas.settings import SPRING_2024
-from gigatlas.sources import search_index, versioned
+from gigatlas.sources import scratch, search_index, versioned
+from gigatlas.sources.tables import read_table
 from gigatlas.sources.versioned import VersionedTable
 from gigatlas.streaming import arrivals, clean, deliveries, matches, monitor
 from gigatlas.streaming.deliveries import Delivery
 from tests.support import (
+    JobResults,
+    Statements,
     assert_same_rows,
     clean_rows,
     column,
@@ -61,6 +67,28 @@ def test_commits_replace_by_key_apply_once_and_fold_into_snapshots(spark, tmp_pa
     assert column(table().lookup(keys), "value", "value") == [2, 4]
 
 
+def test_small_deltas_are_bundled_and_only_this_runs_superseded_rows_freed(
+    spark, tmp_path, monkeypatch
+):
+    def table():
+        return VersionedTable(spark, str(tmp_path), keys=["id"], fold_every=2)
+
+    (tmp_path / "notes.txt").write_text("not a commit")
+    table().upsert(spark.range(100).selectExpr("id", "0 AS step"), "step-0")
+    for step in range(1, 8):
+        table().upsert(spark.range(step % 3, 3).selectExpr("id", f"{step} AS step"), f"step-{step}")
+        if step == 1:
+            monkeypatch.setattr(versioned, "_written_by_this_run", set())
+    assert column(table().read(), "step", "id") == [6, 7, 7] + [0] * 97
+    assert all(table().has(f"step-{step}") for step in range(8))
+    assert {file.parent.name[9:] for file in tmp_path.glob("*/*.parquet")} == {
+        "snapshot_step-0",
+        "delta_step-1",
+        "bundle_before-step-7",
+        "delta_step-7",
+    }
+
+
 def test_a_half_written_commit_is_ignored_and_then_redone(spark, tmp_path):
     VersionedTable(spark, str(tmp_path)).upsert(spark.range(1), "first")
     (tmp_path / "00000001_delta_second").mkdir()
@@ -121,6 +149,18 @@ def test_merging_keeps_first_sightings_and_unbuckets_grown_countries(spark, arri
     }
 
 
+def test_a_delivery_that_ends_no_rarity_leaves_the_stored_postings_unread(
+    spark, arriving, tmp_path
+):
+    deliveries.merge_delivery(str(tmp_path), arriving[0], small_taxonomy(spark), SPRING_2024)
+    # Deliberately broken, so that reading them would fail.
+    for file in tmp_path.glob("merged_postings/*/*.parquet"):
+        file.write_text("unreadable")
+    deliveries.merge_delivery(str(tmp_path), arriving[1], small_taxonomy(spark), SPRING_2024)
+    added = deliveries.merged_table(spark, str(tmp_path)).committed(arriving[1].label)
+    assert column(added, "link") == ["b"]
+
+
 def test_upserting_keeps_the_last_sound_sighting(spark, arriving, tmp_path):
     for delivery in arriving * 2:
         deliveries.upsert_delivery(str(tmp_path), delivery)
@@ -221,3 +261,41 @@ def test_a_link_keeps_its_best_match_across_batches(spark, tmp_path):
     found = keyed(matches.search_matches(spark, str(tmp_path)), "request_id", "rank")
     links = {place: row["link"] for place, row in found.items()}
     assert links == {(1, 1): "moved", (1, 2): "new", (2, 1): "moved"}
+
+
+def test_a_long_stream_keeps_few_folders(spark, tmp_path):
+    rows = raw_postings(spark, [{"link": f"link-{n % 40}"} for n in range(50)])
+    rows.write.option("maxRecordsPerFile", 1).parquet(str(tmp_path / "arrivals"))
+    raw = arrivals.read_arrivals(spark, str(tmp_path / "arrivals"), files_per_batch=1)
+    query = monitor.watch_collection(raw, str(tmp_path))
+    query.awaitTermination()
+
+    assert query.lastProgress["batchId"] == 49
+    assert monitor.collection_monitor(spark, str(tmp_path)).first()[1:3] == (50, 40)
+    assert len([*tmp_path.glob("hours/*"), *tmp_path.glob("links/*")]) <= 20
+
+
+STREAMS = [name for name in JOBS if name.startswith("stream_")]
+
+
+def test_a_rerun_takes_in_the_rows_added_since(spark, small_data_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(scratch, "shared_folder", lambda _: str(tmp_path / "scratch"))
+
+    def run_twice(spark, data_dir, name):
+        growing = "rescrapes" if name == "stream_search_matches" else "postings"
+        (folder := tmp_path / name).mkdir()
+        for table in set(schemas.INPUT_TABLES) - {growing}:
+            (folder / f"{table}.parquet").symlink_to(f"{data_dir}/{table}.parquet")
+        for half in (1, 0):
+            rows = read_table(spark, data_dir, growing).where(f"seq % 2 = {half}")
+            rows.write.parquet(f"{folder}/{growing}.parquet", mode="append")
+            result = JOBS[name](spark, str(folder), out_dir=f"{folder}/out")
+        return result
+
+    jobs = {name: partial(run_twice, name=name) for name in STREAMS}
+    results, expected = JobResults(spark, small_data_dir, jobs), Statements(small_data_dir)
+    results.run(STREAMS)
+    for name in STREAMS:
+        assert_same_rows(results[name], expected[name])
+    left_over = {folder.name.rpartition("-")[0] for folder in tmp_path.glob("scratch/*/*")}
+    assert left_over == {"queries", "term-usage"}
