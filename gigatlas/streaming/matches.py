@@ -11,9 +11,11 @@ from gigatlas.sources.scratch import materialise
 from gigatlas.sources.versioned import VersionedTable
 from gigatlas.streaming import arrivals
 
+_ENTRY = ("query_id", "top_k", "link")
+
 
 def _lists(spark: SparkSession, folder: str) -> VersionedTable:
-    return VersionedTable(spark, f"{folder}/matches")
+    return arrivals.stream_table(spark, f"{folder}/matches")
 
 
 def keep_matches(
@@ -27,7 +29,8 @@ def keep_matches(
     """Keep each valid request's best links, each at its best similarity, in :func:`search_matches`.
 
     The stored lists are all the state there is: a list's last score never falls, so nothing that
-    has dropped out can be needed again, and that score is a floor for the next batch's search.
+    has dropped out can be needed again. With a few scouted matches of the batch they give each
+    request a floor, so even the first batch is not scored in full.
     """
     queries = search.request_queries(requests, vocabulary)
 
@@ -39,15 +42,16 @@ def keep_matches(
         titles = classify_titles(sound, taxonomy).select(*search.SEARCHED, "link")
         documents = materialise(vocabulary.vectorise(titles), "arrived")
 
-        kept = ["query_id", "top_k", "link"]
-        if lists.exists():
-            floors = lists.read().where("rank = top_k").selectExpr("query_id", "score AS floor")
-            found = queries.with_floors(floors).matches(documents).select(*kept, "similarity")
-            found = found.union(lists.read().select(*kept, "score"))
-        else:
-            found = queries.matches(documents)
-        per_link = found.groupBy(*kept).agg(F.max("similarity").alias("score"))
-        lists.replace(search.best_of(per_link, "link"), label)
+        def with_stored(found: DataFrame) -> DataFrame:
+            scores = found.selectExpr(*_ENTRY, "similarity AS score")
+            if lists.exists():
+                scores = scores.union(lists.read().select(*scores.columns))
+            per_link = scores.groupBy(*_ENTRY).agg(F.max("score").alias("score"))
+            return search.best_of(per_link, "link")
+
+        last = with_stored(queries.scouted_matches(documents, vocabulary)).where("rank = top_k")
+        floors = materialise(last.selectExpr("query_id", "score AS floor"), "floors")
+        lists.replace(with_stored(queries.with_floors(floors).matches(documents)), label)
 
     return arrivals.start(raw, folder, apply_batch, every)
 

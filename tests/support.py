@@ -116,6 +116,22 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
                 assert one == other, f"{name} in {wanted.slice(at, 1).to_pylist()}"
 
 
+def most_joined_rows(rows: DataFrame) -> int:
+    """Run a query, and give the most rows that any one of its joins put out."""
+    rows.toArrow()
+    nodes, counts = [rows._jdf.queryExecution().executedPlan()], []
+    while nodes:
+        node = nodes.pop()
+        if node.nodeName() == "AdaptiveSparkPlan":
+            nodes.append(node.executedPlan())
+        elif node.nodeName().endswith("QueryStage"):
+            nodes.append(node.plan())
+        elif "Join" in node.nodeName():
+            counts.append(node.longMetric("numOutputRows").value())
+        nodes += [node.children().apply(at) for at in range(node.children().size())]
+    return max(counts)
+
+
 class Statements:
     """The library's SQL statements over one data folder, each computed once."""
 
