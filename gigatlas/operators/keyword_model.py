@@ -13,13 +13,8 @@ from gigatlas.operators.keywords import KEYS, paid_tokens, without_stop_words
 from gigatlas.session import run_concurrently
 from gigatlas.sources.scratch import materialise
 
-# MLlib holds all of a model's coefficients in memory on every node.
-MAX_KEYWORDS = 10_000_000
-
 
 def _fit_track(titles: DataFrame, frequent: DataFrame, track: Row, solver: str) -> DataFrame:
-    if track.n_keywords > MAX_KEYWORDS:
-        raise ValueError(f"more than {MAX_KEYWORDS:,} frequent keywords: raise min_rows")
     on_track = F.col("pay_type") == track.pay_type
     encoder = CountVectorizer(
         inputCol="tokens", outputCol="features", vocabSize=track.n_keywords

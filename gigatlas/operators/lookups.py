@@ -8,10 +8,13 @@ from pyspark.sql import functions as F
 
 from gigatlas.sources.scratch import materialise
 
+StopWords = tuple[str, ...] | DataFrame
+
 MAX_BROADCAST_ROWS = 500_000
 MAX_BROADCAST_BYTES = 32 << 20
 ROWS_PER_SALT = 20_000
 MAX_WORD_LIST = 200_000
+MAX_LITERAL_WORDS = 2_000
 _KEY_SLOTS = 500_000
 # More salts than a shuffle has tasks would only add copies.
 _MAX_SALTS = 10_000
@@ -116,9 +119,8 @@ def fetch_word_list(entries: DataFrame) -> pa.Table | None:
     return fetched if fetched.num_rows <= MAX_WORD_LIST else None
 
 
-def stop_word_list(stop_words: DataFrame) -> tuple[str, ...]:
-    """The stop words that search drops while it splits a text."""
-    words = fetch_word_list(stop_words.dropna())
-    if words is None:
-        raise ValueError(f"stop_words has more than {MAX_WORD_LIST:,} entries")
-    return tuple(words["word"].to_pylist())
+def stop_word_list(stop_words: DataFrame) -> StopWords:
+    """The stop words as a tuple if they are few enough to stand in a plan, else as their table."""
+    words = stop_words.select("word").dropna()
+    fetched = words.limit(MAX_LITERAL_WORDS + 1).toArrow()["word"]
+    return tuple(fetched.to_pylist()) if len(fetched) <= MAX_LITERAL_WORDS else words.distinct()

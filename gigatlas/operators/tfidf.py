@@ -4,7 +4,7 @@ MLlib's ``IDF`` uses another formula and has no sublinear term counts, so the vo
 aggregation. Its size is capped, so every task can hold it and weigh its titles without a shuffle.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gigatlas.functions.text import search_words, words_and_pairs
+from gigatlas.operators.lookups import StopWords, join_lookup
 from gigatlas.sources.scratch import materialise
 
 # A vector is four parallel arrays, rarest term first. ``tails`` is the length of the vector from
@@ -28,10 +29,27 @@ VECTOR_COLUMNS = {
 }
 
 
-def with_terms(texts: DataFrame, stop_words: Sequence[str]) -> DataFrame:
+def _words_by_join(texts: DataFrame, stop_words: DataFrame) -> DataFrame:
+    """Set ``terms`` to the words of each text, after finding its own stop words by a join."""
+    split = {"terms": search_words("title_lower", ()), "_text": F.monotonically_increasing_id()}
+    stored = materialise(texts.withColumns(split), "words")
+    uses = stored.select("_text", F.explode(F.array_distinct("terms")).alias("word"))
+    stopped = (
+        join_lookup(uses, stop_words, ["word"], spread_by="_text")
+        .groupBy("_text")
+        .agg(F.collect_list("word").alias("_stopped"))
+    )
+    kept = F.expr("filter(terms, word -> array_contains(_stopped, word) IS NOT TRUE)")
+    return stored.join(stopped, "_text", "left").withColumn("terms", kept).drop("_text", "_stopped")
+
+
+def with_terms(texts: DataFrame, stop_words: StopWords) -> DataFrame:
     """Replace ``title_lower`` by its ``terms``, sorted and with repeats."""
-    words = texts.withColumn("terms", search_words("title_lower", stop_words)).drop("title_lower")
-    return words.withColumn("terms", F.sort_array(words_and_pairs("terms")))
+    if isinstance(stop_words, DataFrame):
+        words = _words_by_join(texts, stop_words)
+    else:
+        words = texts.withColumn("terms", search_words("title_lower", stop_words))
+    return words.drop("title_lower").withColumn("terms", F.sort_array(words_and_pairs("terms")))
 
 
 def choose_terms(titles: DataFrame, max_terms: int) -> DataFrame:
@@ -83,7 +101,7 @@ class Vocabulary:
     """The stored result of :func:`choose_terms`, with the stop words it was chosen without."""
 
     terms: DataFrame
-    stop_words: tuple[str, ...]
+    stop_words: StopWords
 
     @cached_property
     def _entries(self) -> pa.Table:
