@@ -1,13 +1,17 @@
 """The scraper's CSV files.
 
-Spark's CSV reader does the parsing. What it doesn't tell, this module works out beside it: where a
-record stood in its file, and whether an ill-fitting record had too few fields or too many.
+Spark's CSV reader can't tell where a record stood in its file, fails the whole job on a record of
+very many fields, and reads a file with line breaks inside quotes in a single task. So files are
+read as lines, by as many tasks as their size calls for. Two patterns say of each line whether it
+ends inside quotes, if it began outside them and if it began inside. Chaining those answers within
+each task's block, and then over the blocks, shows where records start.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gigatlas import schemas
+from gigatlas.operators.frames import with_sql
 from gigatlas.operators.lookups import join_lookup
 from gigatlas.operators.ranks import running_totals
 from gigatlas.sources.scratch import materialise
@@ -16,57 +20,110 @@ FIELDS = tuple(schemas.POSTING_FIELDS)
 
 # The only spellings that count as a number or a truth value.
 _FORMS = {"double": r"^-?[0-9]+(\.[0-9]+)?\z", "boolean": r"(?i)^(true|false)\z"}
-_QUOTED_FIELD = r'(?<![^,])"(?:[^"]++|"")*+"'
+# A quote is special only at the start of a field.
+_IN_QUOTES = r'(?:[^"]++|"")*+'
+_FIELD = rf'(?:"{_IN_QUOTES}"|(?!"))[^,]*+'
+_ENDS_IN_QUOTES = rf'^(?:{_FIELD},)*+"{_IN_QUOTES}\z'
+_BLOCK = ["file", "block"]
 
 
 def _typed_field(name: str, position: int) -> str:
     """SQL for a field with its declared type; junk such as ``$25`` or ``yes`` becomes null."""
-    trailing_cr = f"n_fields = {position} AND endswith({name}, '\\r')"
-    text = f"if({trailing_cr}, nullif(left({name}, length({name}) - 1), ''), {name})"
-    kind = schemas.POSTING_FIELDS[name]
+    text, kind = f"nullif(get(fields, {position}), '')", schemas.POSTING_FIELDS[name]
     if kind == "string":
         return f"{text} AS {name}"
     return f"CASE WHEN {text} RLIKE r'{_FORMS[kind]}' THEN {kind}({text}) END AS {name}"
 
 
-def _scan(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
-    """The fields as text, with the ``raw_record`` where there are too few or too many."""
-    # Splitting on LF alone accepts LF and CRLF in one file and leaves line breaks inside quotes as
-    # they are. The CR of a CRLF then trails the record's last field.
-    return spark.read.csv(
-        path,
-        schemas.ddl(dict.fromkeys([*FIELDS, "raw_record"], "string")),
-        header=True,
-        multiLine=multi_line,
-        escape='"',
-        lineSep="\n",
-        columnNameOfCorruptRecord="raw_record",
-    )
+def _chain(stretches: DataFrame, window: str) -> DataFrame:
+    """Add whether each stretch of text starts inside quotes, for either state of the first one.
 
+    A stretch ``opens`` a quote if it begins outside one and ends inside, and ``keeps`` one open if
+    it begins and ends inside. So it either settles the state, leaves it as it is, or flips it.
+    """
+    earlier = f"OVER ({window} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    counted = with_sql(stretches, flipped=f"count_if(opens AND NOT keeps) {earlier} % 2 = 1")
+    settled = f"last(if(opens = keeps, opens <> flipped, NULL), true) {earlier}"
+    return with_sql(
+        counted,
+        from_outside=f"nvl({settled}, false) <> flipped",
+        from_inside=f"nvl({settled}, true) <> flipped",
+    )
 
-def _numbered_records(scan: DataFrame, block: str) -> DataFrame:
-    """Typed records with their ``record_no`` within a block and their ``seq`` over all blocks.
 
-    ``block`` is SQL for a stretch of input that one task reads in order. Its rows get consecutive
-    ids, so once those are stored, numbering takes no shuffle of the records.
-    """
-    commas = F.regexp_count(F.regexp_replace("raw_record", _QUOTED_FIELD, ""), F.lit(","))
-    typed = (
-        scan.where("raw_record IS DISTINCT FROM ''")
-        .withColumns({"block": F.expr(block), "n_fields": F.nvl(commas + 1, F.lit(len(FIELDS)))})
-        .selectExpr(
-            "block",
-            "monotonically_increasing_id() AS row_id",
-            *(_typed_field(name, position) for position, name in enumerate(FIELDS, start=1)),
-            f"n_fields > {len(FIELDS)} AS rejected",
-            "raw_record",
-        )
+def _marked_lines(scan: DataFrame, file: str) -> DataFrame:
+    """Store each line with the records begun in its block so far, for either state of the block."""
+    lines = scan.selectExpr(
+        f"{file} AS file",
+        "_metadata.file_block_start AS block",
+        "monotonically_increasing_id() AS line_id",
+        "value AS line",
+        f"contains(value, '\"') AND value RLIKE r'{_ENDS_IN_QUOTES}' AS opens",
+        f"NOT contains(value, '\"') OR ('\"' || value) RLIKE r'{_ENDS_IN_QUOTES}' AS keeps",
+    )
+    in_block = "PARTITION BY file, block ORDER BY line_id"
+    begun = "count_if(NOT {} AND line NOT IN ('', '\\r')) OVER ({} ROWS UNBOUNDED PRECEDING)"
+    marked = with_sql(
+        _chain(lines, in_block),
+        begun_outside=begun.format("from_outside", in_block),
+        begun_inside=begun.format("from_inside", in_block),
+    )
+    return materialise(marked, "lines")
+
+
+def _block_starts(lines: DataFrame) -> DataFrame:
+    """Whether each block starts inside quotes, and the records before it in its file and in all."""
+    at_end = {
+        "opens": "if(from_outside, keeps, opens)",
+        "keeps": "if(from_inside, keeps, opens)",
+        "begun_outside": "begun_outside",
+        "begun_inside": "begun_inside",
+    }
+    blocks = lines.groupBy(*_BLOCK).agg(
+        *(F.expr(f"max_by({value}, line_id)").alias(name) for name, value in at_end.items())
+    )
+    in_file = "PARTITION BY file ORDER BY block"
+    begun = "if(from_outside, begun_inside, begun_outside)"
+    counted = _chain(blocks, in_file).selectExpr(
+        "struct(file, block) AS place",
+        "from_outside AS starts_inside",
+        f"{begun} AS n",
+        f"sum({begun}) OVER ({in_file}) - {begun} AS n_in_file",
+    )
+    totals = running_totals(materialise(counted, "blocks"), [], "place")
+    return totals.select("place.*", "starts_inside", "n_in_file", "n_below")
+
+
+def _numbered_records(scan: DataFrame, file: str) -> DataFrame:
+    """The typed records of some lines, with ``record_no`` in their file and ``seq`` over all."""
+    lines = _marked_lines(scan, file)
+    begun = "if(starts_inside, begun_inside, begun_outside)"
+    placed = with_sql(
+        join_lookup(lines, _block_starts(lines), _BLOCK, spread_by="line_id"),
+        record_no=f"n_in_file + {begun} - 1",
+        seq=f"n_below + {begun} - 1",
+        is_part="opens OR if(starts_inside, from_inside, from_outside)",
+    ).where("record_no > 0")
+
+    numbers = ["file", "record_no", "seq"]
+    whole = placed.where("NOT is_part AND line NOT IN ('', '\\r')").select(*numbers, "line")
+    joined = F.expr("array_join(sort_array(collect_list(struct(line_id, line))).line, '\\n')")
+    records = whole.union(placed.where("is_part").groupBy(*numbers).agg(joined))
+
+    # A record ends outside quotes, so a last CR belongs to its line ending.
+    raw = "if(endswith(line, '\\r'), left(line, length(line) - 1), line)"
+    fields = f"""regexp_extract_all(raw_record || ',', r'(?s)({_FIELD}|".*),', 1)"""
+    bare = f"""replace(regexp_replace(field, r'^"({_IN_QUOTES})"?', '$1'), '""', '"')"""
+    unquoted = f"transform({fields}, field -> if(startswith(field, '\"'), {bare}, field))"
+    split = with_sql(
+        with_sql(records, raw_record=raw),
+        fields=f"if(contains(raw_record, '\"'), {unquoted}, split(raw_record, ','))",
     )
-    records = materialise(typed, "records")
-    blocks = records.groupBy("block").agg(F.expr("min(row_id) AS first"), F.expr("count(*) AS n"))
-    starts = running_totals(materialise(blocks, "blocks"), [], "block")
-    return join_lookup(records, starts, ["block"], spread_by="row_id").selectExpr(
-        "*", "row_id - first + 1 AS record_no", "n_below + row_id - first + 1 AS seq"
+    return split.selectExpr(
+        *numbers,
+        *(_typed_field(name, position) for position, name in enumerate(FIELDS)),
+        f"size(fields) > {len(FIELDS)} AS rejected",
+        "raw_record",
     )
 
 
@@ -83,9 +140,9 @@ def read_landed_files(spark: SparkSession, folder: str) -> DataFrame:
     A short record is filled with nulls. One with too many fields is marked ``rejected``, since its
     values can't be told apart, and keeps its ``raw_record``.
     """
-    scan = _scan(spark, folder)
+    scan = spark.read.text(folder, lineSep="\n")
     file_id = "bigint(file_id)" if "file_id" in scan.columns else "bigint(NULL)"
-    return _numbered_records(scan, file_id).withColumnRenamed("block", "file_id")
+    return _numbered_records(scan, file_id).withColumnRenamed("file", "file_id")
 
 
 def accepted(records: DataFrame) -> DataFrame:
@@ -103,11 +160,10 @@ def as_postings(records: DataFrame) -> DataFrame:
     return records.where("NOT rejected").select("seq", *FIELDS)
 
 
-def read_postings_csv(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
+def read_postings_csv(spark: SparkSession, path: str) -> DataFrame:
     """Raw postings from a CSV file or a folder of them, without records that have too many fields.
 
-    ``seq`` follows the files' names and then their records. Pass ``multi_line=False`` if no field
-    holds a line break: only then can several tasks share one large file.
+    ``seq`` follows the files' names and then their records. Several tasks share a large file.
     """
-    block = "struct(_metadata.file_path, _metadata.file_block_start)"
-    return as_postings(_numbered_records(_scan(spark, path, multi_line), block))
+    lines = spark.read.text(path, lineSep="\n")
+    return as_postings(_numbered_records(lines, "_metadata.file_path"))
