@@ -109,15 +109,15 @@ def pay_by_category_country(
         half_up(mean_hourly_rate(), 2).alias("avg_hourly"),
         half_up(mean_budget()).alias("avg_budget"),
     )
-    in_country, known = Window.partitionBy("country"), populations.known_country()
-    by_volume = Window.orderBy(known.desc(), F.desc("volume"), "country")
+    known = materialise(cells, "country-cells").where(populations.known_country())
+    volumes = known.groupBy("country").agg(F.sum("postings").alias("volume"))
+    largest = volumes.orderBy(F.desc("volume"), "country").limit(countries)
+    by_postings = Window.partitionBy("country").orderBy(F.desc("postings"))
     return (
-        cells.withColumn("volume", F.sum("postings").over(in_country))
-        .withColumn("place", F.dense_rank().over(by_volume))
-        .where(known & populations.reliable())
-        .where(f"place <= {countries} AND postings >= {min_rows}")
-        .withColumn("rank_in_country", F.rank().over(in_country.orderBy(F.desc("postings"))))
-        .drop("ts_reliable", "volume", "place")
+        known.where(populations.reliable() & (F.col("postings") >= min_rows))
+        .join(F.broadcast(largest), "country", "left_semi")
+        .select("category", "country", "postings", "avg_hourly", "avg_budget")
+        .withColumn("rank_in_country", F.rank().over(by_postings))
         .orderBy("country", "rank_in_country", "category")
     )
 

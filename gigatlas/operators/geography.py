@@ -1,8 +1,8 @@
 """Where demand comes from and what it pays. A posting's country is that of its client.
 
-Rankings and shares run over one row per country, after the postings have been aggregated. The
-unknown country is left out only then: a filter on postings that are cleaned on the fly would make
-Spark clean every country twice.
+Country is free text, so nothing bounds its values: rankings take their few rows by a distributed
+top-n, and totals come from aggregates. The unknown country is left out only after aggregating: a
+filter on postings that are cleaned on the fly would make Spark clean every country twice.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -15,7 +15,6 @@ from gigatlas.operators.frames import (
     name_of_highest,
     name_of_lowest,
     one_row_each,
-    overall,
     side_by_side,
     with_sql,
 )
@@ -55,10 +54,10 @@ def _rates_beside_global_median(postings: DataFrame, min_rows: int, in_world: Co
             weighted_std("hourly_mid").alias("std"),
         )
     )
-    world_median = F.max(F.when(F.col("country").isNull(), F.col("median_rate")))
+    large = materialise(rates.where(F.col("n_postings") >= min_rows), "country-rates")
+    world_median = large.where("country IS NULL").select("median_rate").scalar()
     return (
-        rates.where(F.col("n_postings") >= min_rows)
-        .withColumn("global_median", overall(world_median))
+        large.withColumn("global_median", world_median)
         .where(populations.known_country())
         .withColumn("iqr", F.col("p75") - F.col("p25"))
         .withColumn("vs_global_pct", percent_change("median_rate", "global_median"))
@@ -79,15 +78,16 @@ def global_median_rate(postings: DataFrame) -> DataFrame:
 
 def top_countries(postings: DataFrame, min_rows: int) -> DataFrame:
     """Countries ranked by median rate. Here the global median includes unknown countries."""
+    rates = _rates_beside_global_median(postings, min_rows, in_world=F.lit(True))
     return (
-        _rates_beside_global_median(postings, min_rows, in_world=F.lit(True))
+        rates.join(distribution(rates, [], "median_rate"), "median_rate")
         .select(
             "country",
             F.col("n_postings").alias("postings"),
             half_up("median_rate", 2).alias("median_rate"),
             half_up("global_median", 2).alias("global_median"),
             half_up("vs_global_pct", 1).alias("vs_global_pct"),
-            F.rank().over(Window.orderBy(F.desc("median_rate"))).alias("rate_rank"),
+            F.expr("int(n_total - n_below - n + 1) AS rate_rank"),
         )
         .orderBy("rate_rank", "country")
     )
@@ -137,17 +137,22 @@ def market_concentration(postings: DataFrame, n: int = 20) -> DataFrame:
         .agg(F.count_if(populations.known_country()).alias("postings"))
         .where("postings > 0")
     )
-    total = overall(F.sum("postings"))
-    at_least_as_large = F.sum("postings").over(Window.orderBy(F.desc("postings")))
+    stored, largest_first = materialise(volumes, "volumes"), [F.desc("postings"), "country"]
+    total = stored.agg(F.sum("postings")).scalar()
+    top = stored.orderBy(*largest_first).limit(n)
+    # A running total takes in all tied countries, also those beyond the first n.
+    sizes = stored.groupBy("postings").count().orderBy(F.desc("postings")).limit(n)
+    at_least_as_large = F.expr("sum(postings * count) OVER (ORDER BY postings DESC)")
     return (
-        volumes.select(
-            F.row_number().over(Window.orderBy(F.desc("postings"), "country")).alias("rank"),
+        top.withColumn("rank", F.row_number().over(Window.orderBy(*largest_first)))
+        .join(sizes.withColumn("running", at_least_as_large), "postings")
+        .select(
+            "rank",
             "country",
             "postings",
             half_up(percent("postings", total), 2).alias("pct_share"),
-            half_up(percent(at_least_as_large, total), 2).alias("cumulative_pct"),
+            half_up(percent("running", total), 2).alias("cumulative_pct"),
         )
-        .where(F.col("rank") <= n)
         .orderBy("rank")
     )
 
@@ -156,22 +161,18 @@ def concentration_index(postings: DataFrame) -> DataFrame:
     """Top shares and Herfindahl index of countries, for reliable postings and for hourly work."""
     members = {"reliable": populations.reliable(), "hourly": populations.hourly()}
     known = populations.known_country()
-    volumes = (
-        postings.groupBy("country")
-        .agg(*(F.count_if(member & known).alias(name) for name, member in members.items()))
-        .withColumns(
-            {f"{name}_place": F.row_number().over(Window.orderBy(F.desc(name))) for name in members}
-        )
-    )
+    counts = (F.count_if(member & known).alias(name) for name, member in members.items())
+    volumes = materialise(postings.groupBy("country").agg(*counts), "volumes")
 
     def figures(name: str) -> dict[str, Column]:
         n, total = F.col(name), F.sum(name)
+        top_five = volumes.orderBy(n.desc()).limit(5).agg(total).scalar()
         return {
             "postings": F.coalesce(total, F.lit(0)),
             "n_countries": F.count_if(n > 0),
             "top_country": F.when(total > 0, name_of_highest("country", name)),
             "top_one_pct": percent(F.max(n), total),
-            "top_five_pct": percent(F.sum(F.when(F.col(f"{name}_place") <= 5, n)), total),
+            "top_five_pct": percent(top_five, total),
             "hhi": F.try_divide(F.sum(n**2), total**2),
         }
 

@@ -1,15 +1,16 @@
 """Properties of the plans that small data can't show by their results."""
 
 import re
+from functools import partial
 from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
-from gigatlas.operators import cleaning, lookups
+from gigatlas.operators import categories, cleaning, geography, lookups
 from gigatlas.plans import market, preparation
 from gigatlas.sources import scratch
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, clean_rows
 
 
 def plan_of(rows, capsys):
@@ -68,6 +69,27 @@ def test_a_lookup_is_broadcast_only_within_its_limit(
     assert bucketed.where("country_grouped = '10'").count() == 40
 
 
+def test_few_but_long_rows_are_not_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(lookups, "MAX_BROADCAST_BYTES", 10_000)
+    assert lookups.can_broadcast(spark.range(10).selectExpr("id", "string(NULL) AS link"))
+    for value in ("repeat('x', 1000)", "array_repeat('word', 250)"):
+        assert not lookups.can_broadcast(spark.range(10).selectExpr("id", f"{value} AS long"))
+
+
+@pytest.mark.parametrize(
+    "report",
+    [
+        geography.market_concentration,
+        geography.concentration_index,
+        partial(geography.country_rates, min_rows=1),
+        partial(categories.pay_by_category_country, min_rows=1),
+    ],
+)
+def test_no_task_gathers_all_countries_to_rank_them(spark, report, capsys):
+    report(clean_rows(spark, [{"country": f"Country {n}"} for n in range(50)])).explain()
+    assert not re.search(r"Window .*\n(.*Sort .*\n)?.*SinglePartition", capsys.readouterr().out)
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     cluster = SimpleNamespace(sparkContext=context, conf={})
