@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gigatlas.operators import forecasting, ridge, series
+from gigatlas.operators import backtest, forecasting, ridge, series, series_forests
 from gigatlas.operators.forest import DemandForest
 from gigatlas.operators.frames import MARKET_LEVELS, stack
 from gigatlas.plans import inputs
@@ -65,6 +65,14 @@ def _ridge_forecast(features: DataFrame, horizon: int) -> DataFrame:
     return forecasting.forecast_with_bands(ridge.ridge_paths(features, models, horizon), held_out)
 
 
+def _both_forecasts(features: DataFrame, horizon: int) -> DataFrame:
+    by_model = {forecasting.BASELINE: _naive_forecast, "ridge": _ridge_forecast}
+    return stack(
+        forecast(features, horizon).withColumn("model", F.lit(model))
+        for model, forecast in by_model.items()
+    )
+
+
 def naive_volume_forecast(
     spark: SparkSession, data_dir: str, settings: Settings = SPRING_2024
 ) -> DataFrame:
@@ -84,33 +92,44 @@ def forecast_outlook(
 ) -> DataFrame:
     """For every series and model, whether next week looks busier or quieter than the last."""
     features = _stored_features(spark, data_dir, settings)
-    by_model = {forecasting.BASELINE: _naive_forecast, "ridge": _ridge_forecast}
-    forecasts = stack(
-        forecast(features, series.WEEK).withColumn("model", F.lit(model))
-        for model, forecast in by_model.items()
-    )
-    return forecasting.forecast_outlook(features, forecasts)
+    return forecasting.forecast_outlook(features, _both_forecasts(features, series.WEEK))
+
 
+def backtest_volume_forecasts(
+    spark: SparkSession, data_dir: str, settings: Settings = SPRING_2024
+) -> DataFrame:
+    """Replay all series' forecasts from each past day: errors by horizon, and how often bands held.
 
-def _pooled_forest(spark: SparkSession, data_dir: str, settings: Settings) -> DemandForest:
+    Every observed day from the 28th on is an origin, at which split, model and bands are derived
+    anew from the days up to it.
+    """
+    volumes = materialise(daily_series(spark, data_dir, settings), "series")
+    features = materialise(series.lag_features(backtest.cut_at_origins(volumes)), "features")
+    return backtest.score_by_horizon(_both_forecasts(features, settings.horizon), volumes)
+
+
+def _series_forests(
+    spark: SparkSession, data_dir: str, settings: Settings, horizon: int
+) -> DataFrame:
     levels = {level: MARKET_LEVELS[level] for level in ("market", "category", "country")}
     volumes = series.daily_series(inputs.classified(spark, data_dir, settings), levels)
-    features = materialise(series.lag_features(volumes), "features")
-    return DemandForest.fit(features, settings.seed, pooled=True)
+    return series_forests.fit_and_predict(series.lag_features(volumes), settings.seed, horizon)
 
 
 def forest_forecast(
     spark: SparkSession, data_dir: str, settings: Settings = SPRING_2024
 ) -> DataFrame:
-    """The test days of the market, every category and every country, by one shared forest."""
-    return _pooled_forest(spark, data_dir, settings).predictions().drop("model")
+    """The test days of the market, every category and every country, each by its own forest."""
+    forests = _series_forests(spark, data_dir, settings, horizon=0)
+    return series_forests.predictions(forests).drop("model")
 
 
 def forest_volume_forecast(
     spark: SparkSession, data_dir: str, settings: Settings = SPRING_2024
 ) -> DataFrame:
-    """The market, every category and every country projected by their shared forest."""
-    return _pooled_forest(spark, data_dir, settings).forecast(settings.horizon)
+    """The market, every category and every country projected by their own forests."""
+    forests = materialise(_series_forests(spark, data_dir, settings, settings.horizon), "forests")
+    return forecasting.forecast_with_bands(forests, series_forests.predictions(forests))
 
 
 def market_forest(market: DataFrame, settings: Settings) -> DemandForest:
