@@ -36,8 +36,10 @@ def first_match(text: Column | str, entries: pa.Table) -> Column:
 
     @F.arrow_udf(from_arrow_type(label_type))
     def match_first_phrase(texts: pa.Array) -> pa.Array:
-        found = map(find, texts.to_numpy(zero_copy_only=False))
-        return outcomes.take(pa.array([min(each) if each else None for each in found], pa.int32()))
+        distinct = texts.dictionary_encode()
+        found = map(find, distinct.dictionary.to_numpy(zero_copy_only=False))
+        winners = pa.array([min(each) if each else None for each in found], pa.int32())
+        return outcomes.take(winners.take(distinct.indices))
 
     return match_first_phrase(text)
 
