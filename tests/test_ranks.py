@@ -1,9 +1,12 @@
+from collections import Counter
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from gigatlas.functions.numbers import half_even, half_up, percent_change
 from gigatlas.operators import ranks, sampling
+from gigatlas.plans import discovery
 from tests.support import column, frame, keyed, records
 
 
@@ -70,3 +73,16 @@ def test_a_table_within_the_sample_size_is_kept_whole(results, expected):
     columns = ", ".join(results["stratified_sample"].schema.names)
     everything = expected.query(f"SELECT {columns} FROM clean_postings")
     assert keyed(results["stratified_sample"], "seq") == keyed(everything, "seq")
+
+
+def test_a_larger_table_is_sampled_by_quota_and_fairly(spark, data_dir, expected, monkeypatch):
+    monkeypatch.setattr(discovery, "SAMPLE_SIZE", 15_000)
+    sample = discovery.stratified_sample(spark, data_dir).toArrow().to_pandas()
+    whole = expected.query(f"SELECT {', '.join(sample)} FROM clean_postings").to_pandas()
+    assert len(sample.merge(whole)) == sample["seq"].nunique() == len(sample)
+    sizes = Counter(whole["category"])
+    quotas = {name: max(round(n * 15_000 / len(whole)), 1) for name, n in sizes.items()}
+    assert Counter(sample["category"]) == quotas
+    for name in ("pay_type", "post_date"):
+        drawn, true = (rows[name].value_counts(normalize=True) for rows in (sample, whole))
+        assert drawn.sub(true, fill_value=0).sort_index().cumsum().abs().max() < 0.02
