@@ -11,20 +11,22 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gigatlas import schemas
 from gigatlas.operators import reports, search
-from gigatlas.plans import catalogue, inputs, run, warehouse
+from gigatlas.plans import catalogue, inputs, panels, run, warehouse
 from gigatlas.session import build_session
 from gigatlas.settings import SPRING_2024, Settings
 from gigatlas.sources import jobs_table, scratch
-from gigatlas.sources.clean_table import read_clean_table
+from gigatlas.sources.clean_table import read_clean_table, reclassify
 from gigatlas.sources.search_index import SearchIndex
 
 SHOWN_ROWS = 50
 
 
-def _settings(args: argparse.Namespace) -> Settings:
-    """Naming any day of the collection calendar replaces the default calendar as a whole."""
-    calendar = (args.collection_start, args.partial_day, tuple(args.outage_day))
+def _settings(spark: SparkSession, args: argparse.Namespace) -> Settings:
+    """A stored calendar, or naming any of its days, replaces the default calendar as a whole."""
+    calendar = (args.collection_start, tuple(args.partial_day), tuple(args.outage_day))
     scrape = Settings(*calendar) if any(calendar) else SPRING_2024
+    if args.calendar:
+        scrape = inputs.with_stored_calendar(spark, args.calendar, scrape)
     return replace(scrape, horizon=args.horizon, partition_by_day=args.partition_by_day)
 
 
@@ -34,7 +36,7 @@ def _published(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _analyse(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Clean the postings, run every analysis and export the results."""
-    return run.full_analysis_run(spark, args.data, _settings(args), args.out)
+    return run.full_analysis_run(spark, args.data, _settings(spark, args), args.out)
 
 
 def _publish(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -56,6 +58,17 @@ def _verify(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return reports.reconcile(clean, _published(spark, args))
 
 
+def _reclassify(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Apply revised category rules to the stored clean table, and log the postings that move."""
+    path, layout = f"{args.out}/{inputs.CLEAN_TABLE}", Settings(partition_by_day=args.by_day)
+    return reclassify(spark, path, inputs.taxonomy(spark, args.rules), layout)
+
+
+def _panels(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Export the dashboard panels that come from a run's saved results."""
+    return panels.export_panels(spark, args.out)
+
+
 def _recommend(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Recommend postings for a free-text request from the stored index."""
     row = (1, args.text, args.k, args.category, args.min_rate, not args.similarity_only)
@@ -73,8 +86,8 @@ def _job(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Run one job by name. One that stores nothing itself has its rows exported as CSV."""
     job = catalogue.JOBS[args.name]
     if catalogue.stores_output(args.name):
-        return job(spark, args.data, _settings(args), args.out)
-    return inputs.as_csv(job(spark, args.data, _settings(args)), args.out, args.name)
+        return job(spark, args.data, _settings(spark, args), args.out)
+    return inputs.as_csv(job(spark, args.data, _settings(spark, args)), args.out, args.name)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -91,14 +104,20 @@ def _parser() -> argparse.ArgumentParser:
             added.add_argument("--partition-by-day", action="store_true", help="the clean table")
             day = {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"}
             added.add_argument("--collection-start", **day)
-            added.add_argument("--partial-day", **day)
+            added.add_argument("--partial-day", action="append", default=[], **day)
             added.add_argument("--outage-day", action="append", default=[], **day)
+            added.add_argument("--calendar", help="these days as detect_collection_window stored")
         return added
 
     command(_analyse, reads_data=True)
     command(_publish)
     command(_report).add_argument("names", nargs="*", help=", ".join(reports.REPORTS))
     command(_verify)
+    command(_panels)
+
+    revise = command(_reclassify)
+    revise.add_argument("--rules", required=True, help="folder of the revised category_rules")
+    revise.add_argument("--partition-by-day", action="store_true", dest="by_day")
 
     recommend = command(_recommend)
     recommend.add_argument("text")

@@ -21,19 +21,15 @@ from gigatlas.operators.taxonomy import Taxonomy, classify_titles
 from gigatlas.settings import RARE_COUNTRY, UNKNOWN_COUNTRY, Settings
 
 
-def dedupe_postings(raw: DataFrame, **per_link: Column) -> DataFrame:
-    """The row with the lowest ``seq`` of each link, its ``copies`` and any further aggregates.
-
-    All null links count as one. This is an aggregation, so it also works on a stream.
-    """
+def dedupe_postings(raw: DataFrame) -> DataFrame:
+    """The row with the lowest ``seq`` of each link, and its ``copies``; null links count as one."""
     rows = raw.withColumns({name: nan_to_null(name) for name in schemas.PAY_FIELDS})
     first = F.min_by(F.struct(*(name for name in raw.columns if name != "link")), "seq")
-    aggregates = {"first": first, "copies": F.count("*"), **per_link}
     return (
         rows.groupBy(*by_link())
-        .agg(*(aggregate.alias(name) for name, aggregate in aggregates.items()))
+        .agg(first.alias("first"), F.count("*").alias("copies"))
         .select("*", "first.*")
-        .select(*raw.columns, "copies", *per_link)
+        .select(*raw.columns, "copies")
     )
 
 
@@ -77,15 +73,15 @@ def calendar_columns(postings: DataFrame) -> DataFrame:
     )
 
 
-def _posted_on(days: Iterable[date | None]) -> str:
-    return " OR ".join(f"post_date = DATE '{day}'" for day in days if day) or "false"
+def _posted_on(days: Iterable[date]) -> str:
+    return " OR ".join(f"post_date = DATE '{day}'" for day in days) or "false"
 
 
 def reliability_flags(postings: DataFrame, settings: Settings) -> DataFrame:
     """Flag backfill, outage days and the cut-off day, whose counts would fake a trend."""
     start = settings.collection_start
     in_window = f"post_date >= DATE '{start}'" if start else "true"
-    partial, outage = _posted_on([settings.partial_day]), _posted_on(settings.outage_days)
+    partial, outage = _posted_on(settings.partial_days), _posted_on(settings.outage_days)
     return with_sql(
         postings,
         in_collection_window=in_window,
@@ -152,9 +148,10 @@ def derive_columns(sightings: DataFrame, settings: Settings) -> DataFrame:
     )
 
 
-def rare_countries(postings: DataFrame, min_rows: int) -> DataFrame:
-    """The countries with too few postings for stable statistics."""
-    return postings.groupBy("country").count().where(F.col("count") < min_rows).select("country")
+def rare_countries(counts: DataFrame, min_rows: int) -> DataFrame:
+    """The countries whose ``count`` sums to too few postings for stable statistics."""
+    totals = counts.groupBy("country").agg(F.sum("count").alias("total"))
+    return totals.where(F.col("total") < min_rows).select("country")
 
 
 def bucket_countries(postings: DataFrame, rare: DataFrame) -> DataFrame:
@@ -168,14 +165,17 @@ def bucket_countries(postings: DataFrame, rare: DataFrame) -> DataFrame:
 
 def bucket_rare_countries(postings: DataFrame, min_rows: int) -> DataFrame:
     """Set ``country_grouped`` from the postings' own counts. Reads the postings twice."""
-    return bucket_countries(postings, rare_countries(postings, min_rows))
+    return bucket_countries(postings, rare_countries(postings.groupBy("country").count(), min_rows))
 
 
 def clean_postings(sightings: DataFrame, taxonomy: Taxonomy, settings: Settings) -> DataFrame:
     """The clean table of some :func:`first_sightings`, which are read twice and so best stored."""
+    usable = sightings.where("usable")
+    # Counting the raw spellings first leaves only the distinct ones to be cleaned a second time.
+    spellings = normalise_countries(usable.groupBy("country").count())
     return (
-        derive_columns(sightings.where("usable"), settings)
+        derive_columns(usable, settings)
         .transform(classify_titles, taxonomy)
-        .transform(bucket_rare_countries, settings.min_country_rows)
+        .transform(bucket_countries, rare_countries(spellings, settings.min_country_rows))
         .selectExpr(*schemas.CLEAN)
     )

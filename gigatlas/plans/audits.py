@@ -2,10 +2,20 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gigatlas.operators import categories, cleaning, dynamics, keywords, quality, sketches, taxonomy
+from gigatlas.operators import (
+    categories,
+    cleaning,
+    collection_window,
+    dynamics,
+    keywords,
+    quality,
+    sketches,
+    taxonomy,
+)
 from gigatlas.plans import inputs
 from gigatlas.plans.preparation import clean_postings
 from gigatlas.settings import SPRING_2024, Settings
+from gigatlas.sources.exports import export_json
 from gigatlas.sources.scratch import materialise
 from gigatlas.sources.tables import read_table
 
@@ -57,6 +67,17 @@ def collection_gaps(
     return quality.collection_gaps(inputs.postings(spark, data_dir, settings))
 
 
+def detect_collection_window(
+    spark: SparkSession, data_dir: str, settings: Settings = SPRING_2024, out_dir: str | None = None
+) -> DataFrame:
+    """Judge each day of a scrape by its volume alone, and store the calendar for cleaning."""
+    days = collection_window.judge_days(inputs.postings(spark, data_dir, settings))
+    stored = materialise(days, "judged-days")
+    path = f"{inputs.output_folder(spark, out_dir)}/{inputs.CALENDAR}"
+    export_json(collection_window.calendar(stored), path)
+    return stored
+
+
 def raw_pay_profile(
     spark: SparkSession, data_dir: str, settings: Settings = SPRING_2024
 ) -> DataFrame:

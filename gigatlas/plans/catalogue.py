@@ -12,6 +12,7 @@ from gigatlas.plans import (
     discovery,
     forecasts,
     market,
+    panels,
     preparation,
     rates,
     run,
@@ -25,6 +26,7 @@ _TOPICS = (
     audits,
     warehouse,
     dashboard,
+    panels,
     market,
     rates,
     countries,

@@ -1,6 +1,7 @@
 """What the jobs start from, and where they write to."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,12 +12,25 @@ from gigatlas.operators.frames import stack
 from gigatlas.operators.taxonomy import Taxonomy, classify_titles
 from gigatlas.session import run_concurrently
 from gigatlas.settings import Settings
+from gigatlas.sources import folders, origins
 from gigatlas.sources.exports import export_csv
 from gigatlas.sources.scratch import materialise, new_folder
 from gigatlas.sources.tables import read_table
 
 CLEAN_TABLE = "clean_postings"
 SEARCH_INDEX = "search_index"
+CALENDAR = "collection_window"
+
+
+def with_stored_calendar(spark: SparkSession, path: str, settings: Settings) -> Settings:
+    """The settings with the days that ``detect_collection_window`` stored, not their own."""
+    if not folders.exists(spark, path):
+        raise FileNotFoundError(f"no stored calendar at {path}")
+    columns = "collection_start date, partial_days array<date>, outage_days array<date>"
+    start, cut_off, outage = spark.read.json(path, columns, mode="FAILFAST").first()
+    return replace(
+        settings, collection_start=start, partial_days=tuple(cut_off), outage_days=tuple(outage)
+    )
 
 
 def taxonomy(spark: SparkSession, data_dir: str) -> Taxonomy:
@@ -38,6 +52,19 @@ def classified(spark: SparkSession, data_dir: str, settings: Settings) -> DataFr
     return classify_titles(postings(spark, data_dir, settings), taxonomy(spark, data_dir))
 
 
+def clean_origin(spark: SparkSession, data_dir: str, settings: Settings) -> str:
+    """A digest of everything that the clean table is made from."""
+    calendar = (settings.collection_start, settings.partial_days, settings.outage_days)
+    limits = (settings.hourly_range, settings.budget_range, settings.min_country_rows)
+    return origins.digest(spark, data_dir, ["postings", "category_rules"], (calendar, limits))
+
+
+def index_origin(spark: SparkSession, data_dir: str, settings: Settings) -> str:
+    """A digest of everything that the search index is made from."""
+    choices = (clean_origin(spark, data_dir, settings), settings.max_terms)
+    return origins.digest(spark, data_dir, ["stop_words"], choices)
+
+
 def output_folder(spark: SparkSession, out_dir: str | None) -> str:
     """The caller's folder, or without one a new scratch folder."""
     return out_dir or new_folder(spark, "output")

@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gigatlas.operators import cleaning, keywords
+from gigatlas.operators.taxonomy import Taxonomy
 from gigatlas.plans import inputs
 from gigatlas.settings import SPRING_2024, Settings
-from gigatlas.sources import clean_table, scrapes
+from gigatlas.sources import clean_table, origins, scrapes
 from gigatlas.sources.exports import export_csv, export_parquet
 from gigatlas.sources.scratch import materialise, new_folder
 from gigatlas.sources.tables import read_table
@@ -115,8 +116,10 @@ def title_keywords(
     return keywords.title_keywords(postings, stop_words).select("seq", "keyword")
 
 
-def _clean_rows(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:
-    taxonomy = inputs.taxonomy(spark, data_dir)
+def _clean_rows(
+    spark: SparkSession, data_dir: str, settings: Settings, taxonomy: Taxonomy | None = None
+) -> DataFrame:
+    taxonomy = taxonomy or inputs.taxonomy(spark, data_dir)
     sightings = materialise(inputs.sightings(spark, data_dir), "sightings")
     return cleaning.clean_postings(sightings, taxonomy, settings)
 
@@ -126,7 +129,35 @@ def clean_postings(
 ) -> DataFrame:
     """Store the flagged and classified table that every analysis reads, and read it back."""
     path = f"{inputs.output_folder(spark, out_dir)}/{inputs.CLEAN_TABLE}"
-    return clean_table.write_clean_table(_clean_rows(spark, data_dir, settings), path, settings)
+    origin = inputs.clean_origin(spark, data_dir, settings)
+    stored = clean_table.write_clean_table(_clean_rows(spark, data_dir, settings), path, settings)
+    origins.record(spark, path, origin)
+    return stored
+
+
+def reclassify_postings(
+    spark: SparkSession, data_dir: str, settings: Settings = SPRING_2024, out_dir: str | None = None
+) -> DataFrame:
+    """Store the clean table under the fallback rules alone, then roll out all rules over it.
+
+    Gives every posting's labels before and after, and whether they changed.
+    """
+    path = f"{inputs.output_folder(spark, out_dir)}/{inputs.CLEAN_TABLE}"
+    rules = read_table(spark, data_dir, "category_rules")
+    earlier = Taxonomy.from_rules(rules.where("tier = 'fallback'"))
+    clean_table.write_clean_table(_clean_rows(spark, data_dir, settings, earlier), path, settings)
+    moved = clean_table.reclassify(spark, path, Taxonomy.from_rules(rules), settings)
+    previous = moved.select("seq", "previous_category", "previous_tier")
+    updated = clean_table.read_clean_table(spark, path)
+    return updated.join(previous, "seq", "left").selectExpr(
+        "seq",
+        "link",
+        "coalesce(previous_category, category) AS previous_category",
+        "coalesce(previous_tier, category_tier) AS previous_tier",
+        "category",
+        "category_tier",
+        "previous_tier IS NOT NULL AS changed",
+    )
 
 
 def export_clean_csv(

@@ -29,6 +29,7 @@ from gigatlas.operators.frames import side_by_side
 from gigatlas.plans import forecasts, inputs
 from gigatlas.session import run_concurrently
 from gigatlas.settings import SPRING_2024, Settings
+from gigatlas.sources import origins
 from gigatlas.sources.clean_table import write_clean_table
 from gigatlas.sources.exports import export_csv, export_json
 from gigatlas.sources.scratch import materialise, new_folder
@@ -267,9 +268,16 @@ def full_analysis_run(
     # Opening every input first makes a missing one fail before anything is written.
     run_concurrently(spark, {name: partial(run.table, name) for name in INPUT_TABLES})
     _write_manifest(run, {})
+    made_from = {
+        inputs.CLEAN_TABLE: inputs.clean_origin(spark, data_dir, settings),
+        f"{inputs.SEARCH_INDEX}/documents": inputs.index_origin(spark, data_dir, settings),
+    }
 
     def rows_read_back(name: str) -> int:
         return run[name].count()
 
     tasks = {name: partial(rows_read_back, name) for name in OUTPUT_FORMATS}
-    return _write_manifest(run, run_concurrently(spark, tasks))
+    sizes = run_concurrently(spark, tasks)
+    for name, origin in made_from.items():
+        origins.record(spark, f"{run.folder}/{name}", origin)
+    return _write_manifest(run, sizes)

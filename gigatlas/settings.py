@@ -18,7 +18,7 @@ class Settings:
 
     Attributes:
         collection_start: First day of regular scraping; earlier postings are backfill.
-        partial_day: The day on which scraping was cut off.
+        partial_days: The day on which scraping was cut off, and any stray ones after it.
         outage_days: Days on which the scraper was mostly down.
         hourly_range: Plausible hourly rates, in dollars, both ends included.
         budget_range: Plausible fixed budgets, in dollars, both ends included.
@@ -34,7 +34,7 @@ class Settings:
     """
 
     collection_start: date | None = None
-    partial_day: date | None = None
+    partial_days: tuple[date, ...] = ()
     outage_days: tuple[date, ...] = ()
     hourly_range: tuple[float, float] = (3.0, 250.0)
     budget_range: tuple[float, float] = (5.0, 50_000.0)
@@ -58,6 +58,6 @@ class Settings:
 # The collection calendar of the February-March 2024 scrape, which the jobs assume by default.
 SPRING_2024 = Settings(
     collection_start=date(2024, 2, 13),
-    partial_day=date(2024, 3, 24),
+    partial_days=(date(2024, 3, 24),),
     outage_days=(date(2024, 2, 15),),
 )

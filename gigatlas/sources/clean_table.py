@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gigatlas import schemas
 from gigatlas.operators import cleaning
-from gigatlas.operators.taxonomy import Taxonomy
+from gigatlas.operators.taxonomy import Taxonomy, classify_titles
 from gigatlas.settings import Settings
 from gigatlas.sources import folders, scrapes
 from gigatlas.sources.exports import export_parquet
@@ -37,3 +37,28 @@ def load_clean_postings(
     raw = scrapes.as_postings(scrapes.read_landed_files(spark, csv_folder))
     sightings = materialise(cleaning.first_sightings(raw), "sightings")
     return cleaning.clean_postings(sightings, taxonomy, settings), "csv"
+
+
+def reclassify(spark: SparkSession, path: str, taxonomy: Taxonomy, settings: Settings) -> DataFrame:
+    """Apply other rules to the titles of a stored clean table, and give the postings that moved.
+
+    Those also replace the log at ``<path>_changes``, unless nothing moves: then table and log stay
+    as they are. The new table is first written whole to ``<path>_revision``, so after a stop in
+    the middle of replacing it the next call goes on from there.
+    """
+    log, revision = f"{path}_changes", f"{path}_revision"
+    if folders.is_complete(spark, revision) and not folders.is_complete(spark, path):
+        before = materialise(spark.read.parquet(revision), "interrupted-revision")
+    else:
+        before = read_clean_table(spark, path).selectExpr(
+            "*", "category AS previous_category", "category_tier AS previous_tier"
+        )
+    revised = export_parquet(classify_titles(before, taxonomy), revision)
+    moved = revised.where("category <> previous_category OR category_tier <> previous_tier").select(
+        "seq", "link", "previous_category", "previous_tier", "category", "category_tier"
+    )
+    if moved.isEmpty() and folders.is_complete(spark, path):
+        return moved.limit(0)
+    logged = export_parquet(moved, log)
+    write_clean_table(revised.selectExpr(*schemas.CLEAN), path, settings)
+    return logged

@@ -4,7 +4,15 @@ from datetime import datetime
 
 import pytest
 
-from gigatlas.operators import categories, geography, pay, quality, trends, volume
+from gigatlas.operators import (
+    categories,
+    collection_window,
+    geography,
+    pay,
+    quality,
+    trends,
+    volume,
+)
 from tests.support import clean_rows, column, input_table, keyed, records
 
 
@@ -98,3 +106,20 @@ def test_a_gap_may_cross_midnight(spark):
     rows = clean_rows(spark, [*posted(1, hour=21), *posted(1, hour=22), *posted(2, hour=2)])
     (gap,) = records(quality.collection_gaps(rows))
     assert list(gap.values()) == [datetime(2024, 3, 1, 23), datetime(2024, 3, 2, 2), 3]
+
+
+@pytest.mark.parametrize(("last_hour", "last_day"), [(23, "reliable"), (22, "partial")])
+def test_days_are_judged_at_their_exact_thresholds(spark, last_hour, last_day):
+    # The typical count is 40, so 4 postings make a day active. Mondays have a baseline of 40.
+    days = {1: 3, 2: 4, 4: 40, 11: 20, 18: 40, 5: 40, 12: 19, 19: 40, 13: 3, 22: 3}
+    rows = [row for day, n in days.items() for row in posted(day, n)] + posted(21, 9, last_hour)
+    judged = records(collection_window.judge_days(clean_rows(spark, rows)))
+    assert {row["post_date"].day: (row["baseline"], row["status"]) for row in judged} == {
+        1: (None, "backfill"),
+        2: (4, "reliable"),
+        **dict.fromkeys((4, 5, 11, 18, 19), (40, "reliable")),
+        12: (40, "outage"),
+        13: (None, "outage"),
+        21: (9, last_day),
+        22: (None, "partial"),
+    }

@@ -1,19 +1,20 @@
 """The full run and the commands that work on its output folder."""
 
 import json
+import shutil
+from datetime import date
 from statistics import median
 from unittest.mock import Mock
 
 import pytest
 
-from gigatlas import cli
-from gigatlas.operators import reports
-from gigatlas.plans import dashboard, run, sql
+from gigatlas import Settings, cli
+from gigatlas.operators import quality, reports
+from gigatlas.plans import dashboard, panels, run, sql
 from gigatlas.sources import jobs_table
 from gigatlas.sources.clean_table import read_clean_table
 from gigatlas.sources.exports import read_csv
-from gigatlas.sources.tables import read_table
-from tests.support import assert_same_rows, clean_rows, keyed, records
+from tests.support import assert_same_rows, clean_rows, keyed, raw_postings, records
 
 
 @pytest.fixture(scope="module")
@@ -113,10 +114,10 @@ def test_metrics_and_findings_alone_equal_those_of_the_full_run(spark, out, resu
 
 
 def test_the_dashboard_is_exported_from_the_stored_clean_table(spark, out, data_dir, expected):
-    only_codes = out / "only_codes"
-    read_table(spark, data_dir, "country_codes").write.json(str(only_codes / "country_codes.json"))
-    listed = dashboard.export_dashboard_tables(spark, str(only_codes), out_dir=str(out)).collect()
-    assert len(listed) == 16
+    clean_files = {*(out / "clean_postings").iterdir()}
+    listed = dashboard.export_dashboard_tables(spark, data_dir, out_dir=str(out)).collect()
+    assert {*(out / "clean_postings").iterdir()} == clean_files
+    assert len(listed) == 20
     for page, name, n_rows in listed:
         schema = spark.createDataFrame(expected[name]).schema
         assert n_rows == expected[name].num_rows
@@ -124,6 +125,74 @@ def test_the_dashboard_is_exported_from_the_stored_clean_table(spark, out, data_
         assert_same_rows(stored, expected[name])
 
 
+def test_the_dashboard_is_fresh_after_its_input_or_settings_change(
+    spark, small_data_dir, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(dashboard, "_pages", lambda *_: {"quality": [quality.data_quality]})
+    (tmp_path / "category_rules.parquet").symlink_to(f"{small_data_dir}/category_rules.parquet")
+
+    def total_and_reliable(settings):
+        dashboard.export_dashboard_tables(spark, str(tmp_path), settings, str(tmp_path / "out"))
+        rows = keyed(spark.read.json(f"{tmp_path}/out/dashboard/quality/data_quality"), "metric")
+        return rows["Total rows"]["n_rows"], rows["Time-series reliable"]["n_rows"]
+
+    for n in (1, 2):
+        raw_postings(spark, [{"seq": n}]).write.parquet(f"{tmp_path}/postings.parquet", "append")
+        assert total_and_reliable(Settings()) == (n, n)
+    assert total_and_reliable(Settings(outage_days=(date(2024, 3, 1),))) == (2, 0)
+
+
+def test_panels_show_the_saved_results(spark, out, results, expected):
+    shown = panels.export_panels(spark, str(out)).toArrow()
+    assert_same_rows(results["export_result_panels"], shown)
+    real = "FROM keyword_pay_tests WHERE significant_fdr AND effect <> 'negligible'"
+    sources = {
+        f"{side}_{track}": f"SELECT keyword, n_postings, median_pay {real} AND pay_type = '{track}'"
+        f" ORDER BY median_pay {order}, keyword LIMIT 20"
+        for side, order in (("premium", "DESC"), ("discount", "ASC"))
+        for track in ("hourly", "fixed")
+    } | {
+        "momentum": "SELECT category, total_postings, daily_slope_ppt FROM category_momentum"
+        " ORDER BY 3 DESC",
+        "audit": "SELECT step, rows_affected, NULL FROM cleaning_audit ORDER BY step_no",
+        "taxonomy": "SELECT tier, 120, NULL FROM taxonomy_precision WHERE tier <> 'all' ORDER BY 1",
+    }
+    wanted = [
+        (panel, rank, *row.values())
+        for panel, query in sources.items()
+        for rank, row in enumerate(expected.query(query).to_pylist(), start=1)
+    ]
+    found = sorted(tuple(row.values())[:5] for row in records(shown))
+    assert found == [pytest.approx(row) for row in sorted(wanted)]
+
+    agreements = keyed(expected["taxonomy_precision"], "tier")
+    for row in records(shown):
+        true = agreements[row["subject"]]["agreement"] if row["panel"] == "taxonomy" else None
+        assert row["estimate"] == pytest.approx(true, abs=0.2)
+    counts = keyed(spark.read.json(str(out / "panels" / "counts")), "tests")
+    assert counts.pop("trends")["n_tested"] == expected["category_momentum"].num_rows
+    n_real = expected.query(f"SELECT * {real}").num_rows
+    assert sum(row["n_qualifying"] for row in counts.values()) == n_real
+
+
+def test_a_panel_whose_result_is_gone_is_reported_and_shows_no_old_figure(spark, out, tmp_path):
+    shutil.copytree(out / "cleaning_audit", tmp_path / "cleaning_audit")
+    (tmp_path / "panels" / "momentum").mkdir(parents=True)
+    (tmp_path / "panels" / "momentum" / "part-old.json").write_text('{"category": "Stale"}')
+    assert {row.panel for row in panels.export_panels(spark, str(tmp_path)).collect()} == {"audit"}
+    assert spark.read.text(str(tmp_path / "panels" / "momentum")).isEmpty()
+    missing = keyed(spark.read.json(str(tmp_path / "panels" / "missing")), "panel")
+    assert set(missing) == set(panels.PANELS) - {"audit"}
+
+
+def test_a_detected_calendar_cleans_like_the_configured_one(spark, data_dir, expected, tmp_path):
+    arguments = ["--data", data_dir, "--out", str(tmp_path), "--outage-day", "2024-03-01"]
+    assert cli.execute(spark, ["job", "detect_collection_window", *arguments]) == 0
+    arguments += ["--calendar", str(tmp_path / "collection_window")]
+    assert cli.execute(spark, ["job", "exclusion_flags", *arguments]) == 0
+    assert_export_matches(spark, tmp_path / "exclusion_flags", expected["exclusion_flags"])
+
+
 def test_a_missing_input_fails_before_anything_is_written(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         run.full_analysis_run(spark, str(tmp_path / "nothing"), out_dir=str(tmp_path / "out"))

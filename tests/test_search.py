@@ -1,6 +1,7 @@
 import json
 import math
 from collections import Counter, defaultdict
+from dataclasses import replace
 from unittest.mock import Mock
 
 import numpy as np
@@ -9,8 +10,17 @@ import pytest
 from gigatlas.operators import lookups, neighbours, related, search
 from gigatlas.operators.tfidf import Vocabulary
 from gigatlas.plans import discovery
+from gigatlas.settings import SPRING_2024
 from gigatlas.sources.search_index import SearchIndex
-from tests.support import Statements, assert_same_rows, clean_rows, input_table, keyed, records
+from tests.support import (
+    Statements,
+    assert_same_rows,
+    clean_rows,
+    input_table,
+    keyed,
+    most_joined_rows,
+    records,
+)
 
 WORDS = "logo design data analyst python senior remote shop video poster café the need".split()
 COPIED = "senior logo design"
@@ -163,10 +173,16 @@ def test_sampled_evaluation_beats_the_random_baseline(results):
     assert evaluation["lift_vs_random"] > 5
 
 
-def test_related_postings_hold_true_similarities_even_with_tiny_tiles(index, brute):
-    found = lists(
-        related.related_postings(index.documents, tile_size=8), "source_seq", "similarity"
-    )
+@pytest.mark.parametrize(("tolerance", "block_size"), [(0.0, 32), (0.04, 96), (0.04, 2_048)])
+def test_related_postings_hold_true_similarities_within_the_tolerance_of_the_best(
+    index, brute, tolerance, block_size
+):
+    rows = related.related_postings(index.documents, tolerance=tolerance, block_size=block_size)
+    found = lists(rows, "source_seq", "similarity")
+    for source in brute.rows:
+        exact = [score for _, score in brute.nearest(source) if round(score, 9) >= 0.7]
+        for (_, score), highest in zip(found.get(source, []), exact, strict=True):
+            assert score.expected >= (1 - tolerance) * highest - 1e-9
     for source, listed in found.items():
         true = brute.similarities(brute.rows[source]["title_lower"])
         scores = [round(true[seq], 9) for seq, _ in listed]
@@ -189,6 +205,45 @@ def test_related_postings_find_nearly_all_the_similarity_there_is(results, expec
     assert 0.98 < found["similarity"].sum() / exact["similarity"].to_numpy().sum() < 1 + 1e-9
 
 
+def test_related_postings_keep_their_bound_among_dense_titles(spark, stop_words, tmp_path):
+    slots = (f"'slot{slot}word' || pmod(xxhash64(id, {slot}), 8)" for slot in range(7))
+    titles = spark.range(200_000).selectExpr(
+        "id AS seq", f"concat_ws(' ', {', '.join(slots)}) AS title_lower"
+    )
+    documents = SearchIndex.build(titles, stop_words, str(tmp_path), 60_000).documents
+    found = related.related_postings(documents).where("source_seq < 300").toArrow()["similarity"]
+
+    stored = documents.select("seq", "term_ids", "weights").toArrow().sort_by("seq")
+    terms, weights = (np.stack(stored[name].to_numpy()) for name in ("term_ids", "weights"))
+    exact = 0
+    for source in range(300):
+        own = np.bincount(terms[source], weights[source], terms.max() + 1)
+        closest = np.partition(np.delete((own[terms] * weights).sum(axis=1), source), -10)[-10:]
+        exact += closest[closest >= 0.7].sum()
+    assert 0.96 <= found.to_numpy().sum() / exact < 1 + 1e-9
+
+
+def test_many_requests_for_one_common_word_meet_few_of_its_postings(spark, stop_words, tmp_path):
+    postings = spark.range(20_000).selectExpr(
+        "id AS seq",
+        "concat_ws(' ', if(id % 3 = 0, 'logo', NULL), 'word' || int(sqrt(id))) AS title_lower",
+        "'Design' AS category",
+        "20D AS hourly_mid",
+        "timestamp_seconds(id) AS published_at",
+    )
+    index = SearchIndex.build(postings, stop_words, str(tmp_path), 60_000)
+    requests = input_table(spark, "search_requests", [(n, "logo") for n in range(500)])
+    queries, pairs = search.request_queries(requests, index.vocabulary), 500 * 20_000 / 3
+
+    scouted = queries.scouted_matches(index.documents, index.vocabulary)
+    ranked = search.best_of(scouted.withColumnRenamed("similarity", "score"), "seq")
+    pruned = queries.with_floors(ranked.where("rank = 10").selectExpr("query_id", "score AS floor"))
+    for step in (scouted, pruned.matches(index.documents), queries.time_spans(index.documents)):
+        assert most_joined_rows(step) < pairs / 25
+    spans = queries.time_spans(index.documents).select("oldest", "span").distinct().collect()
+    assert list(map(tuple, spans)) == [(0, 19_998_000_000)]
+
+
 def test_a_lean_index_can_be_extended_once_and_searched_after_a_join(
     spark, index, postings, stop_words, tmp_path
 ):
@@ -229,3 +284,13 @@ def test_every_request_is_answered_or_rejected_once(spark, small_data_dir, tmp_p
     assert len(responses) == answers.where("status IN ('ok', 'no_match')").count()
     for response in responses:
         assert (response["evaluation"]["k"], response["evaluation"]["n_queries"]) == (10, 200)
+
+
+def test_a_stored_index_is_reused_only_for_the_same_input(spark, small_data_dir, tmp_path):
+    def vocabulary_files(settings):
+        discovery._serving_index(spark, small_data_dir, settings, str(tmp_path))
+        return {*(tmp_path / "search_index" / "vocabulary").iterdir()}
+
+    first = vocabulary_files(SPRING_2024)
+    assert vocabulary_files(replace(SPRING_2024, horizon=3)) == first
+    assert vocabulary_files(replace(SPRING_2024, max_terms=50)) != first
