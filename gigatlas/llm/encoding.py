@@ -1,6 +1,7 @@
 """Token ids of whole texts, exactly as the ``tokenizers`` library gives them."""
 
 import json
+import os
 from array import array
 from collections.abc import Callable, Iterator
 from itertools import batched
@@ -52,6 +53,8 @@ class Encoder:
     """Encodes batches of texts. Byte-level BPE is asked only about fragments not seen before."""
 
     def __init__(self, definition: bytes) -> None:
+        # A task has one core; left alone, the library would take all of the executor's.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_buffer(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
