@@ -90,6 +90,7 @@ class VersionedTable:
     def replace(self, rows: DataFrame, label: str) -> None:
         """Commit these rows as the whole table, unless the label has been committed before."""
         if not self.has(label):
+            self._free_superseded()
             self._commit(rows, SNAPSHOT, label)
 
     def upsert(self, rows: DataFrame, label: str) -> None:
@@ -97,6 +98,7 @@ class VersionedTable:
         if self.has(label):
             return
         if self.exists():
+            self._free_superseded()
             self._fold_if_due(f"before-{label}")
         self._commit(rows, DELTA if self.exists() else SNAPSHOT, label)
 
@@ -150,8 +152,6 @@ class VersionedTable:
             self._commit(self._scan(changes), BUNDLE, label)
 
     def _commit(self, rows: DataFrame, kind: str, label: str) -> None:
-        """Write a commit. The state just before it stays readable, but no earlier one."""
-        self._free_superseded()
         commit = Commit(self._commits[-1].number + 1 if self._commits else 0, kind, label)
         stamped = rows if kind == BUNDLE else rows.withColumn("_commit", F.lit(commit.number))
         self._schema = export_parquet(stamped, f"{self._path}/{commit.folder}").schema
@@ -159,6 +159,7 @@ class VersionedTable:
         self._commits.append(commit)
 
     def _free_superseded(self) -> None:
+        """Called ahead of a change, so the state that the change was worked out from stays."""
         for commit in set(self._commits) - set(self._current() if self.exists() else ()):
             folder = f"{self._path}/{commit.folder}"
             if folder not in _written_by_this_run:

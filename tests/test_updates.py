@@ -75,17 +75,18 @@ def test_small_deltas_are_bundled_and_only_this_runs_superseded_rows_freed(
 
     (tmp_path / "notes.txt").write_text("not a commit")
     table().upsert(spark.range(100).selectExpr("id", "0 AS step"), "step-0")
-    for step in range(1, 8):
+    for step in range(1, 9):
         table().upsert(spark.range(step % 3, 3).selectExpr("id", f"{step} AS step"), f"step-{step}")
         if step == 1:
             monkeypatch.setattr(versioned, "_written_by_this_run", set())
-    assert column(table().read(), "step", "id") == [6, 7, 7] + [0] * 97
-    assert all(table().has(f"step-{step}") for step in range(8))
+    assert column(table().read(), "step", "id") == [6, 7, 8] + [0] * 97
+    assert all(table().has(f"step-{step}") for step in range(9))
     assert {file.parent.name[9:] for file in tmp_path.glob("*/*.parquet")} == {
         "snapshot_step-0",
         "delta_step-1",
         "bundle_before-step-7",
         "delta_step-7",
+        "delta_step-8",
     }
 
 
