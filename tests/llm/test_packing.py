@@ -1,5 +1,4 @@
 import zlib
-from collections import defaultdict
 
 import numpy as np
 import pytest
@@ -8,7 +7,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from gigatlas.llm import jobs, packing
-from gigatlas.llm.encoding import ID_TYPE
+from tests.llm.brute_force import gapless_sequences, pieces_of
 from tests.llm.corpora import ODD_ROWS, texts_in
 from tests.support import assert_same_rows, frame, records
 
@@ -23,21 +22,6 @@ def offsets_by_scanning(lengths, capacity):
     return offsets
 
 
-def pieces_of(doc_id, ids, capacity):
-    ends = sorted(range(len(ids), 0, -capacity))
-    for piece, (start, end) in enumerate(zip([0, *ends], ends)):
-        yield doc_id, piece, start, end - start, np.array(ids[start:end], ID_TYPE).tobytes()
-
-
-def gapless_sequences(rows, capacity):
-    sequences = defaultdict(list)
-    for row in sorted(rows, key=lambda row: row["offset"]):
-        before = sequences[row["sequence_id"]]
-        assert row["offset"] == sum(piece["length"] for piece in before) <= capacity - row["length"]
-        before.append(row)
-    return sequences
-
-
 @given(st.integers(1, 40).flatmap(lambda n: st.tuples(st.just(n), st.lists(st.integers(1, n)))))
 def test_the_segment_tree_finds_the_tightest_sequence(case):
     capacity, lengths = case

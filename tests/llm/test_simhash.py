@@ -1,38 +1,17 @@
-import re
-from itertools import combinations
-
 import numpy as np
 import pyarrow as pa
 import pytest
-from xxhash import xxh64_intdigest
 
 from gigatlas.llm import batches, components, hamming, jobs, simhash
+from tests.llm.brute_force import (
+    by_comparing_all_pairs,
+    fingerprint_by_definition,
+    smallest_reachable,
+)
 from tests.llm.corpora import ODD_TEXTS, assert_whole_rows, texts_in
 from tests.support import frame
 
 
-def fingerprint_by_definition(text):
-    words = re.findall("[^ \t-\r]+", re.sub("[A-Z]", lambda match: match[0].lower(), text))
-    shingles = [words[at : at + 3] for at in range(max(len(words) - 2, 1)) if words]
-    hashes = np.array([xxh64_intdigest(" ".join(each).encode(), 42) for each in shingles], "u8")
-    return sum(1 << bit for bit in range(64) if 2 * (hashes >> bit & 1).sum() > len(hashes))
-
-
-def smallest_reachable(nodes, links):
-    groups = {node: {node} for node in nodes}
-    for one, other in links:
-        if groups[one] is not groups[other]:
-            merged = groups[one] | groups[other]
-            groups.update(dict.fromkeys(merged, merged))
-    return {node: min(group) for node, group in groups.items()}
-
-
-def by_comparing_all_pairs(prints, max_distance=3):
-    pairs = combinations(prints, 2)
-    close = ((a, b) for a, b in pairs if (prints[a] ^ prints[b]).bit_count() <= max_distance)
-    return smallest_reachable(prints, close)
-
-
 def test_the_job_equals_comparing_all_pairs(spark, edited_dir):
     prints = {n: fingerprint_by_definition(text) for n, text in texts_in(edited_dir).items()}
     groups = by_comparing_all_pairs(prints)
