@@ -1,6 +1,6 @@
 """Exact duplicates by content-defined chunk recipes, in Spark SQL alone.
 
-A text is cut after words whose hash says so, so equal passages give equal chunks wherever they
+A text is cut after sentences whose hash says so, so equal passages give equal chunks wherever they
 stand. Each chunk is named by a hash, and the names are verified: the corpus's distinct chunks are
 found by comparing their bytes, and a hash that turns out to name two of them is not trusted. A
 document's recipe is its list of chunk identifiers, and equal recipes mean equal texts, for certain.
@@ -9,17 +9,19 @@ Documents are never shuffled. A chunk's bytes leave each task at most once, howe
 documents hold them, and everything after that moves only recipes.
 """
 
+import re
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gigatlas.llm.corpus import ids_and_texts, one_row_per_id, without_ids
 from gigatlas.operators.lookups import join_lookup
 from gigatlas.sources.scratch import materialise
 
-# Every run of ASCII white space that is not already a single space.
-_ODD_SPACING = r"[\x20\x09-\x0D](?:[\x20\x09-\x0D]++|(?<!\x20))"
+_OTHER_WHITE_SPACE = "\t\n\v\f\r"
+# Latin, Devanagari and ideographic.
+_FULL_STOPS = ".।。"
 
 
 @dataclass(frozen=True)
@@ -27,39 +29,55 @@ class Chunking:
     """How texts are cut and chunks named. No value changes which texts are found equal.
 
     Attributes:
-        mean_words: A chunk ends after about one in this many words.
-        max_bytes: Longer chunks, as in text without spaces, are cut at this size.
+        mean_sentences: A chunk ends after about one in this many sentences.
+        max_bytes: Longer chunks, as in text without full stops, are cut at this size.
         hash_bits: Length of the hash that names a chunk.
     """
 
-    mean_words: int = 128
+    mean_sentences: int = 12
     max_bytes: int = 8_192
     hash_bits: int = 64
 
 
+def _substituted(texts: DataFrame, replacements: dict[str, str]) -> DataFrame:
+    """Replace single characters. Splitting at one is far faster than a pattern or ``replace``."""
+    text = F.col("text")
+    for character, replacement in replacements.items():
+        replaced = F.concat_ws(replacement, F.split(text, re.escape(character)))
+        texts = texts.withColumn("text", F.when(text.contains(character), replaced).otherwise(text))
+    return texts
+
+
+def _normalised(texts: DataFrame) -> DataFrame:
+    """The texts with one space for each run of ASCII white space."""
+    text = F.col("text")
+    collapsed = F.when(text.contains("  "), F.regexp_replace(text, "  +", " ")).otherwise(text)
+    return _substituted(texts, dict.fromkeys(_OTHER_WHITE_SPACE, " ")).withColumn("text", collapsed)
+
+
 def chunks(texts: DataFrame, chunking: Chunking = Chunking()) -> DataFrame:
     """Each text's ``chunk`` bytes with their ``position`` and ``hash``, and its ``text_sha256``.
 
-    White space is normalised first. In order, the chunks spell the text and one more space.
+    White space is normalised first. In order, the chunks spell the text.
     """
-    is_last_word = f"""
-        stop = size(words)
-        OR xxhash64(get(words, stop - 2), words[stop - 1]) % {chunking.mean_words} = 0
-    """
-    begin = "coalesce(get(stops, n - 1), 0)"
-    passage = f"binary(concat_ws(' ', slice(words, {begin} + 1, stop - {begin}), ''))"
-    size = chunking.max_bytes
-    parts = f"transform(sequence(1, length(passage), {size}), at -> substr(passage, at, {size}))"
+    size = F.lit(chunking.max_bytes)
+
+    def marked(sentence: Column) -> Column:
+        ends_passage = F.xxhash64(sentence) % chunking.mean_sentences == 0
+        return F.when(ends_passage, F.concat(sentence, F.lit("\n"))).otherwise(sentence)
+
+    def parts(passage: Column) -> Column:
+        starts = F.sequence(F.lit(1), F.greatest(F.length(passage), F.lit(1)), size)
+        return F.transform(starts, lambda start: F.substr(passage, start, size))
+
+    # Normalised text has no line feed, so one can mark where sentences and then passages end.
+    passages = F.split(F.concat_ws("", F.transform(F.split("text", "\n"), marked)), "\n")
+    pieces = F.flatten(F.transform(passages.cast("array<binary>"), parts))
     return (
-        texts.select("doc_id", F.regexp_replace("text", _ODD_SPACING, " ").alias("text"))
-        .selectExpr("doc_id", "sha2(text, 256) AS text_sha256", "split(text, ' ') AS words")
-        .selectExpr("*", f"filter(sequence(1, size(words)), stop -> {is_last_word}) AS stops")
-        .selectExpr("*", f"transform(stops, (stop, n) -> {passage}) AS passages")
-        .selectExpr(
-            "doc_id",
-            "text_sha256",
-            f"posexplode(flatten(transform(passages, passage -> {parts}))) AS (position, chunk)",
-        )
+        _normalised(texts)
+        .withColumn("text_sha256", F.sha2("text", 256))
+        .transform(_substituted, {stop: f"{stop}\n" for stop in _FULL_STOPS})
+        .select("doc_id", "text_sha256", F.posexplode(pieces).alias("position", "chunk"))
         .withColumn("hash", F.shiftright(F.xxhash64("chunk"), 64 - chunking.hash_bits))
     )
 
