@@ -21,7 +21,7 @@ _BLOCK_TAG = (
     r"|ol|p|pre|section|table|td|th|tr|ul)\b[^<>]*+>"
 )
 _TAG = r"<[a-zA-Z/!?][^<>]*+>"
-# The common character references. The ampersand comes last, so that nothing is decoded twice.
+# The common HTML entities. The ampersand comes last, so that nothing is decoded twice.
 _ENTITIES = {
     "&lt;": "<",
     "&gt;": ">",
