@@ -273,7 +273,9 @@ def test_a_long_stream_keeps_few_folders(spark, tmp_path):
 
     assert query.lastProgress["batchId"] == 49
     assert monitor.collection_monitor(spark, str(tmp_path)).first()[1:3] == (50, 40)
-    assert len([*tmp_path.glob("hours/*"), *tmp_path.glob("links/*")]) <= 20
+    # At most a snapshot, a bundle and 16 deltas, and then their fold and the delta that caused it.
+    assert len(list(tmp_path.glob("links/*"))) <= 1 + 1 + 16 + 2
+    assert len(list(tmp_path.glob("hours/*"))) == 2
 
 
 STREAMS = [name for name in JOBS if name.startswith("stream_")]
