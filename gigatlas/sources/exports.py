@@ -47,7 +47,7 @@ def export_json(rows: DataFrame, path: str) -> DataFrame:
 
 def export_parquet(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
     """Write Parquet, ending with the marker by which readers tell that the write was whole."""
-    writer = rows.write.option(MARK_COMPLETE, True)
+    writer = rows.write.option(MARK_COMPLETE, True).option("partitionOverwriteMode", "static")
     writer.parquet(path, mode="overwrite", partitionBy=partition_by)
     _log.info("wrote %s", path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path).selectExpr(*rows.columns)
