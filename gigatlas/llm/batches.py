@@ -11,12 +11,13 @@ from pyspark.sql.types import StructType
 Batches = Iterator[pa.RecordBatch]
 Tool = TypeVar("Tool")
 
-BATCH_BYTES = 4 << 20
+# Working on a batch of text takes up to fifty times its size.
+BATCH_BYTES = 1 << 20
 _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def use_small_batches(spark: SparkSession) -> None:
-    """Have Spark hand Python a few megabytes at a time, unless the session sets its own limit.
+    """Have Spark hand Python a megabyte at a time, unless the session sets its own limit.
 
     Spark's default of 10,000 rows suits short rows; with whole documents it is far too much.
     """
