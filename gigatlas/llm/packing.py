@@ -100,32 +100,33 @@ def best_fit(
     Other columns travel along, so drop ``ids`` first if only the plan is wanted; earlier columns
     with the two new names are replaced. ``n_documents`` only sets the number of groups. Pieces
     of equal length go by ``doc_id`` and ``piece``, so the packing does not depend on how the input
-    is partitioned. Every row is placed: a repeated document is packed each time, as a mixture of
-    several epochs needs, and one without an id like any other. Tasks stream their pieces and hold
-    only the open sequences.
+    is partitioned. A task streams its group and holds only the open sequences.
+
+    Every row is placed, and no pieces give no rows. A document without an id is packed like any
+    other. A repeated one is packed each time, as a mixture of several epochs needs; the repeats of
+    a piece share a group.
     """
     n_groups = max(math.ceil(n_documents / per_group), 1)
-    grouped = pieces.drop("sequence_id", "offset").select(
-        F.pmod(F.xxhash64("doc_id", "piece", "length"), F.lit(n_groups)).alias("group"),
-        F.struct("*").alias("row"),
-    )
+    group = F.pmod(F.xxhash64("doc_id", "piece", "length"), F.lit(n_groups)).cast("int")
+    unplaced = pieces.drop("sequence_id", "offset")
+    grouped = unplaced.select(group.alias("group"), F.struct("*").alias("row"))
 
     def pack(batches: Batches) -> Batches:
         current = sequences = None
         for batch in batches:
             groups, places = batch["group"].to_numpy(), []
-            for group, length in zip(groups.tolist(), batch["row"].field("length").to_pylist()):
-                if group != current:
-                    current, sequences = group, OpenSequences(capacity)
+            for number, length in zip(groups.tolist(), batch["row"].field("length").to_pylist()):
+                if number != current:
+                    current, sequences = number, OpenSequences(capacity)
                 places.append(sequences.place(length))
             numbers, offsets = np.array(places, np.int64).reshape(-1, 2).T
             placed = [batch["row"], numbers * n_groups + groups, offsets]
             yield pa.record_batch(placed, ["row", "sequence_id", "offset"])
 
-    longest_first = grouped.repartition("group").sortWithinPartitions(
+    longest_first = grouped.repartitionById(n_groups, "group").sortWithinPartitions(
         "group", F.desc("row.length"), "row.doc_id", "row.piece"
     )
-    schema = grouped.selectExpr("row", "group AS sequence_id", "group AS offset").schema
+    schema = grouped.selectExpr("row", "0L AS sequence_id", "0L AS offset").schema
     return map_batches(longest_first, pack, schema).select("row.*", "sequence_id", "offset")
 
 
