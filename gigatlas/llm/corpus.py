@@ -1,4 +1,6 @@
-"""What all corpus operators agree on: the text of a document, and which row an id stands for."""
+"""What corpus operators share: a document's text, which row an id stands for, and samples."""
+
+import math
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -40,3 +42,13 @@ def one_row_per_id(rows: DataFrame, key: str = "doc_id", content: str = "text")
     copies = Window.partitionBy(f"row.{key}").orderBy(f"row.{content}", F.to_json("row"))
     first = whole.withColumn("copy", F.row_number().over(copies)).where("copy = 1").select("row.*")
     return without_ids(named, repeated).union(first)
+
+
+def bounded_sample(rows: DataFrame, n_rows: int, size: int, lot: Column) -> DataFrame:
+    """The ``size`` of the ``n_rows`` rows for which ``lot``, a 64-bit hash, is lowest.
+
+    A plain top-n would take ``size`` rows from every task. Here all tasks together pass on just
+    ten standard deviations more than are needed.
+    """
+    ample = size + 10 * math.sqrt(size) + 60
+    return rows.where((lot / 2.0**64 + 0.5) * n_rows <= ample).orderBy(lot).limit(size)

@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gigatlas.llm.batches import Batches, map_batches
-from gigatlas.llm.corpus import one_row_per_id
+from gigatlas.llm.corpus import bounded_sample, one_row_per_id
 from gigatlas.operators.ranks import top_per_group
 from gigatlas.sources.scratch import materialise
 
@@ -203,8 +203,8 @@ def dealt_rows(
     sphere = _Sphere(width, longest)
 
     n_pivots = min(math.isqrt(n_vectors), MAX_PIVOTS)
-    drawn = data.orderBy(F.xxhash64(F.lit(seed), "id")).limit(n_pivots).toArrow()["vector"]
-    pivots = _tour(sphere.points(drawn)) if n_pivots else np.zeros((1, width + 1))
+    drawn = bounded_sample(data, n_vectors, n_pivots, F.xxhash64(F.lit(seed), "id")).toArrow()
+    pivots = _tour(sphere.points(drawn["vector"])) if n_pivots else np.zeros((1, width + 1))
 
     data = _place(data, sphere, pivots, None, k)
     innermost = top_per_group(data, ["cell"], ["distance", "id"], k + 1).select("vector").toArrow()

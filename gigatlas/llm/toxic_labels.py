@@ -8,10 +8,10 @@ any language that separates its words.
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gigatlas.llm.corpus import ids_and_texts, one_row_per_id
+from gigatlas.llm.corpus import bounded_sample, ids_and_texts, one_row_per_id
 from gigatlas.operators.frames import stack
 from gigatlas.operators.lookups import join_lookup
 from gigatlas.operators.ranks import top_per_group
@@ -42,14 +42,13 @@ class Training:
     seed: int = 42
 
 
-def _sample_both_kinds(rows: DataFrame, kind: str, lot: str, size: int) -> DataFrame:
-    """The rows with the lowest ``lot`` of each boolean kind, and how many each one stands for."""
+def _sample_both_kinds(rows: DataFrame, kind: str, lot: Column, size: int) -> DataFrame:
+    """Up to ``size`` rows of each boolean kind, and how many rows each one stands for."""
     totals = {True: 0, False: 0} | dict(rows.groupBy(kind).count().collect())
     return stack(
-        rows.where(F.col(kind) == value)
-        .orderBy(F.expr(lot))
-        .limit(size)
-        .withColumn("importance", F.lit(max(total / size, 1.0)))
+        bounded_sample(rows.where(F.col(kind) == value), total, size, lot).withColumn(
+            "importance", F.lit(max(total / size, 1.0))
+        )
         for value, total in totals.items()
     )
 
@@ -67,7 +66,7 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, training: Training) -> D
         .agg(F.expr("max(toxic) = 1 AS toxic"))
         .join(texts.select("doc_id"), "doc_id", "left_semi")
     )
-    lot = f"xxhash64({training.seed}, doc_id)"
+    lot = F.xxhash64(F.lit(training.seed), "doc_id")
     drawn = _sample_both_kinds(materialise(known, "labels"), "toxic", lot, training.max_documents)
     return materialise(texts.join(F.broadcast(drawn), "doc_id"), "labelled-documents")
 
@@ -147,7 +146,7 @@ def labelled_sequences(sample: DataFrame, training: Training) -> DataFrame:
         .withColumn("has_cue", F.col("cues").isNotNull())
         .where("has_cue OR NOT toxic")
     )
-    lot = f"xxhash64({training.seed}, doc_id, run)"
+    lot = F.xxhash64(F.lit(training.seed), "doc_id", "run")
     return _sample_both_kinds(tagged, "has_cue", lot, training.max_sequences).selectExpr(
         "tokens",
         "transform(tokens, token -> toxic AND array_contains(cues, token)) AS tags",
