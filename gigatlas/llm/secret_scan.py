@@ -46,20 +46,22 @@ _PATH_KINDS = {
 }
 
 
-def build_dictionary(docs: DataFrame, size: int = 100_000) -> DataFrame:
-    """The ``size`` most used words of all documents, in lower case, as the column ``word``."""
+def build_dictionary(docs: DataFrame, one_in: int = 500_000) -> DataFrame:
+    """Each lower-cased ``word`` that makes up at least ``one_in`` so many of the documents' words.
+
+    So there are never more than ``one_in`` of them. Words have 3 to 40 letters and no digits.
+    """
     spellings = docs.select(F.explode(F.split(whole_text(), r"[^\p{L}\p{N}]+")).alias("word"))
-    return materialise(
+    words = materialise(
         spellings.groupBy("word")
         .count()
         .groupBy(F.lower("word").alias("word"))
-        .agg(F.sum("count").alias("uses"), F.max(F.col("word").rlike(r"^\p{L}{3,40}$")).alias("ok"))
-        .where("ok")
-        .orderBy(F.desc("uses"), "word")
-        .limit(size)
-        .select("word"),
-        "dictionary",
+        .agg(F.sum(F.when(F.col("word").rlike(r"^\p{L}{3,40}$"), F.col("count"))).alias("uses"))
+        .dropna(),
+        "word-counts",
     )
+    is_common = F.col("uses") >= words.agg(F.sum("uses") / one_in).scalar()
+    return materialise(words.where(is_common).select("word"), "dictionary")
 
 
 def find_candidates(docs: DataFrame, path: Column) -> DataFrame:

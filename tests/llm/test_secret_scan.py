@@ -73,9 +73,9 @@ def test_features_by_hand(spark):
     assert row["features"] == pytest.approx(wanted)
 
 
-def test_the_dictionary_holds_the_most_used_words(spark):
+def test_the_dictionary_holds_the_common_words(spark):
     docs = frame(spark, [(1, "", "Été, été! x9y x9y of of rare the THE"), (2, "", None)], FILES)
-    assert column(secret_scan.build_dictionary(docs, size=2), "word", "word") == ["the", "été"]
+    assert column(secret_scan.build_dictionary(docs, one_in=3), "word", "word") == ["the", "été"]
 
 
 def test_neighbours_path_and_dictionary_each_remove_unseen_false_alarms(spark, scanner):
