@@ -11,7 +11,7 @@ solved by one matrix product, in exact integers, and the partial answers are mer
 """
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -162,28 +162,36 @@ def _deal(
     return dealt.select("id", "vector", "home", F.explode("partners"))
 
 
-def _inner_products(queries: np.ndarray, vectors: np.ndarray) -> np.ndarray:
-    """Exact: in doubles while no sum can outgrow their 53 bits, else in Python's integers."""
-    left, right = queries.astype(float), vectors.astype(float)
-    if np.abs(left).sum(axis=1).max() * np.abs(right).max(initial=0) < 2**53:
-        return (left @ right.T).astype(np.int64)
-    exact = queries.astype(object) @ vectors.astype(object).T
-    return np.clip(exact, -_LARGEST, _LARGEST).astype(np.int64)
+def _exact_type(queries: np.ndarray, vectors: np.ndarray) -> type:
+    """The fastest type in which no sum of products is rounded; at worst Python's integers."""
+    largest = max(float(vectors.max(initial=0)), -float(vectors.min(initial=0)))
+    bound = np.abs(queries, dtype=float).sum(axis=1).max(initial=0) * largest
+    return np.float32 if bound < 2**24 else np.float64 if bound < 2**53 else object
+
+
+def _best(scores: np.ndarray, wanted: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Each row's best column and its score, then the next best, and so on; ties to the left."""
+    if scores.dtype == object:
+        scores = np.clip(scores, -_LARGEST, _LARGEST).astype(np.int64)
+    rows = np.arange(len(scores))
+    for _ in range(min(wanted, scores.shape[1])):
+        columns = scores.argmax(axis=1)
+        yield columns, scores[rows, columns].astype(np.int64)
+        scores[rows, columns] = -_LARGEST - 1
 
 
 def _solve(queries: pa.Table, data: pa.Table, width: int, wanted: int) -> pa.Table:
     """The ``wanted`` best vectors of one block for each query of another; ties to smaller ids."""
-    found = [np.empty((3, 0), np.int64)]
-    if data.num_rows:
-        data, wanted = data.sort_by("id"), min(wanted, data.num_rows)
-        ids, vectors = data["id"].to_numpy(), _matrix(data["vector"], width)
-        for batch in _slices(queries.to_batches(), len(ids)):
-            scores = _inner_products(_matrix(batch["vector"], width), vectors)
-            least = np.partition(scores, -wanted)[:, [-wanted]]
-            better, tied = scores > least, scores == least
-            places_left = wanted - better.sum(axis=1, keepdims=True)
-            rows, columns = np.nonzero(better | tied & (tied.cumsum(axis=1) <= places_left))
-            found.append([batch["id"].to_numpy()[rows], ids[columns], scores[rows, columns]])
+    data = data.sort_by("id")
+    query_ids, ids = queries["id"].to_numpy(), data["id"].to_numpy()
+    asked, vectors = _matrix(queries["vector"], width), _matrix(data["vector"], width)
+    kind = _exact_type(asked, vectors)
+    asked, vectors = asked.astype(kind), vectors.astype(kind)
+
+    found, step = [np.empty((3, 0), np.int64)], _MATRIX_CELLS // (len(ids) + 1) + 1
+    for at in range(0, len(asked), step):
+        best = _best(asked[at : at + step] @ vectors.T, wanted)
+        found += [(query_ids[at : at + step], ids[columns], scores) for columns, scores in best]
     return pa.table(list(np.hstack(found)), ["query_id", "vec_id", "score"])
 
 

@@ -66,6 +66,14 @@ def test_odd_vectors(spark):
         assert sorted(map(tuple, found)) == by_scoring_all_pairs(usable, usable, k)
 
 
+@pytest.mark.parametrize("bits", [24, 53])
+def test_scores_one_apart_stay_apart_where_floats_run_out(spark, bits):
+    close = {1: [1, 1], 2: [2**bits, 0], 3: [2**bits, 1], 4: [-(2**bits), -1], 5: [-(2**bits), 0]}
+    vectors = frame(spark, close.items(), VECTORS)
+    found = top_k.top_inner_products(vectors, as_queries(vectors, "vec_id = 1"), k=4).collect()
+    assert sorted(map(tuple, found)) == by_scoring_all_pairs(close, [1], 4)
+
+
 @pytest.mark.parametrize(("candidates", "asked"), [("false", "true"), ("true", "false")])
 def test_an_empty_side_gives_no_rows(spark, candidates, asked):
     vectors = frame(spark, [(1, [1, 2])], VECTORS)
