@@ -18,20 +18,22 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from gigatlas.llm.batches import Batches, map_batches
 from gigatlas.llm.corpus import bounded_sample, one_row_per_id
 from gigatlas.operators.ranks import top_per_group
+from gigatlas.session import SHUFFLE_PARTITIONS
 from gigatlas.sources.scratch import materialise
 
-BLOCK_ROWS = 4_096
+BLOCK_BYTES = 32 << 20
 MAX_PIVOTS = 1_024
 # Bounds are widened by far more than the rounding error of distances on the unit sphere.
 _SLACK = 1e-5
 _MATRIX_CELLS = 1 << 21
-_ROW = "id bigint, vector array<bigint>"
+_FEW_ROWS = 4_096
+_INTEGER_BITS = {"tinyint": 7, "smallint": 15, "int": 31}
 _TILE = ["query_block", "data_block"]
 _LARGEST = np.iinfo(np.int64).max
 
@@ -140,7 +142,8 @@ def _place(
             columns = [*batch.columns, distances.argmin(axis=1), distances.min(axis=1), reach]
             yield pa.record_batch(columns, ["id", "vector", "cell", "distance", "reach"])
 
-    placed = map_batches(rows, work, f"{_ROW}, cell bigint, distance double, reach double")
+    schema = f"{rows.schema.toDDL()}, cell bigint, distance double, reach double"
+    placed = map_batches(rows, work, schema)
     return materialise(placed.withColumn("lot", F.xxhash64("id")), "placed-vectors")
 
 
@@ -158,7 +161,8 @@ def _deal(
             columns = [batch["id"], batch["vector"], home, pa.ListArray.from_arrays(bounds, blocks)]
             yield pa.record_batch(columns, ["id", "vector", "home", "partners"])
 
-    dealt = map_batches(placed, work, f"{_ROW}, home bigint, partners array<bigint>")
+    row = placed.select("id", "vector").schema.toDDL()
+    dealt = map_batches(placed, work, f"{row}, home bigint, partners array<bigint>")
     return dealt.select("id", "vector", "home", F.explode("partners"))
 
 
@@ -200,15 +204,43 @@ def _usable(rows: DataFrame, key: str) -> DataFrame:
     return one_row_per_id(named, "id", "vector").where("forall(vector, x -> x IS NOT NULL)")
 
 
+def _measure(rows: DataFrame) -> Row:
+    """The ``count`` of vectors, their ``width``, the ``longest`` and the ``largest`` component."""
+    norm = "sqrt(aggregate(vector, 0D, (total, x) -> total + double(x) * x))"
+    return rows.selectExpr(
+        "count(*) AS count",
+        "greatest(max(size(vector)), 0) AS width",
+        f"greatest(max({norm}), 1D) AS longest",
+        "greatest(double(max(array_max(vector))), -double(min(array_min(vector))), 0) AS largest",
+    ).first()
+
+
+def _narrowed(rows: DataFrame, largest: float) -> DataFrame:
+    """The vectors in the smallest integer type that holds them, as they are about to be copied."""
+    kind = next((kind for kind, bits in _INTEGER_BITS.items() if largest < 2**bits), "bigint")
+    return rows.withColumn("vector", F.col("vector").cast(f"array<{kind}>"))
+
+
+def rows_per_block(n_vectors: int, width: int, n_tasks: int) -> int:
+    """As many as fit in ``BLOCK_BYTES``, since twice the rows halve the copies.
+
+    A small table gets smaller blocks, so that every task still has some.
+    """
+    fitting = BLOCK_BYTES // (8 * (width + 8)) or 1
+    return min(fitting, max(n_vectors // (2 * n_tasks), _FEW_ROWS))
+
+
 def dealt_rows(
-    vectors: DataFrame, queries: DataFrame, k: int, block_rows: int, seed: int
+    vectors: DataFrame, queries: DataFrame, k: int, block_rows: int | None, seed: int
 ) -> tuple[DataFrame, DataFrame, int]:
     """The copies of queries and of vectors for each pair of blocks, and the vectors' width."""
     data, asked = _usable(vectors, "vec_id"), _usable(queries, "query_id")
-    norm = "sqrt(aggregate(vector, 0D, (total, x) -> total + double(x) * x))"
-    n_vectors, longest = data.selectExpr("count(*)", f"greatest(max({norm}), 1D)").first()
-    (width,) = data.union(asked).selectExpr("greatest(max(size(vector)), 0)").first()
-    sphere = _Sphere(width, longest)
+    of_data, of_queries = _measure(data), _measure(asked)
+    data, asked = _narrowed(data, of_data["largest"]), _narrowed(asked, of_queries["largest"])
+    n_vectors, width = of_data["count"], max(of_data["width"], of_queries["width"])
+    sphere = _Sphere(width, of_data["longest"])
+    n_tasks = int(vectors.sparkSession.conf.get(SHUFFLE_PARTITIONS))
+    block_rows = block_rows or rows_per_block(n_vectors, width, n_tasks)
 
     n_pivots = min(math.isqrt(n_vectors), MAX_PIVOTS)
     drawn = bounded_sample(data, n_vectors, n_pivots, F.xxhash64(F.lit(seed), "id")).toArrow()
@@ -225,7 +257,7 @@ def dealt_rows(
 
 
 def top_inner_products(
-    vectors: DataFrame, queries: DataFrame, k: int, block_rows: int = BLOCK_ROWS, seed: int = 42
+    vectors: DataFrame, queries: DataFrame, k: int, block_rows: int | None = None, seed: int = 42
 ) -> DataFrame:
     """Each query's ``k`` highest scores, or all if fewer: query_id, rank, vec_id and score.
 
@@ -234,7 +266,8 @@ def top_inner_products(
     that are null or hold a null take no part; shorter ones are filled up with zeros; scores
     beyond 64 bits stop at their limit. Null and repeated ids are as in
     :func:`~gigatlas.llm.corpus.one_row_per_id`, and an empty side gives no rows. The seed picks
-    the pivots, which decide how much is copied but never the answer.
+    the pivots, and ``block_rows`` is :func:`rows_per_block` by default. Both decide how much is
+    copied, but never the answer.
     """
     asked, data, width = dealt_rows(vectors, queries, k, block_rows, seed)
 

@@ -55,6 +55,14 @@ def test_rows_are_copied_only_to_nearby_blocks_of_bounded_size(spark, clustered)
     sizes = [row["count"] for row in data.groupBy("query_block", "data_block").count().collect()]
     assert sum(sizes) < 0.4 * 1_500 * 30
     assert max(sizes) < 2 * 50
+    assert dict(data.dtypes)["vector"] == "array<smallint>"
+
+
+@pytest.mark.parametrize("width", [1, 64, 4_096])
+def test_blocks_grow_with_the_table_until_they_fill_their_memory(width):
+    sizes = [top_k.rows_per_block(10**digits, width, n_tasks=200) for digits in range(13)]
+    assert sizes == sorted(sizes)
+    assert top_k.BLOCK_BYTES / 10 < 8 * width * sizes[-1] <= top_k.BLOCK_BYTES
 
 
 def test_odd_vectors(spark):
