@@ -82,6 +82,11 @@ def training_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFr
     return pieces.select(*pieces.columns[:-1], F.crc32("ids").alias("ids_crc32"), "ids")
 
 
+def packed(pieces: DataFrame, n_documents: int) -> DataFrame:
+    """Place :func:`training_pieces` in sequences. Checksums spread those that share an id."""
+    return packing.best_fit(pieces, SEQUENCE_TOKENS, n_documents, spread_by=["ids_crc32"])
+
+
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Say for every document which one stays of those with the same text."""
     return exact_dedup.exact_duplicates(read_table(spark, data_dir, "documents"))
@@ -147,8 +152,7 @@ def stored_token_ids(
 def packing_plan(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Say for every piece of every document where it stands in which training sequence."""
     docs = read_table(spark, data_dir, "documents")
-    pieces = training_pieces(docs, tokenizer_dir).drop("ids")
-    return packing.best_fit(pieces, SEQUENCE_TOKENS, docs.count())
+    return packed(training_pieces(docs, tokenizer_dir).drop("ids"), docs.count())
 
 
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:

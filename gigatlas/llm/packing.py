@@ -7,6 +7,7 @@ Every group gets the corpus's mix of lengths, and so packs about as tightly as t
 
 import math
 from collections import defaultdict
+from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -93,7 +94,11 @@ def cut_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, capacity: int)
 
 
 def best_fit(
-    pieces: DataFrame, capacity: int, n_documents: int, per_group: int = DOCUMENTS_PER_GROUP
+    pieces: DataFrame,
+    capacity: int,
+    n_documents: int,
+    per_group: int = DOCUMENTS_PER_GROUP,
+    spread_by: Sequence[str] = (),
 ) -> DataFrame:
     """Give each of :func:`cut_pieces` a ``sequence_id`` and its gapless ``offset`` there.
 
@@ -103,11 +108,13 @@ def best_fit(
     is partitioned. A task streams its group and holds only the open sequences.
 
     Every row is placed, and no pieces give no rows. A document without an id is packed like any
-    other. A repeated one is packed each time, as a mixture of several epochs needs; the repeats of
-    a piece share a group.
+    other. A repeated one is packed each time, as a mixture of several epochs needs. Where ids may
+    be null or repeated, name in ``spread_by`` the columns that tell such pieces apart, such as a
+    checksum or an epoch; pieces that agree on these too share a group.
     """
     n_groups = max(math.ceil(n_documents / per_group), 1)
-    group = F.pmod(F.xxhash64("doc_id", "piece", "length"), F.lit(n_groups)).cast("int")
+    identity = ["doc_id", "piece", *spread_by]
+    group = F.pmod(F.xxhash64(*identity, "length"), F.lit(n_groups)).cast("int")
     unplaced = pieces.drop("sequence_id", "offset")
     grouped = unplaced.select(group.alias("group"), F.struct("*").alias("row"))
 
@@ -124,7 +131,7 @@ def best_fit(
             yield pa.record_batch(placed, ["row", "sequence_id", "offset"])
 
     longest_first = grouped.repartitionById(n_groups, "group").sortWithinPartitions(
-        "group", F.desc("row.length"), "row.doc_id", "row.piece"
+        "group", F.desc("row.length"), *(F.col("row")[name] for name in identity)
     )
     schema = grouped.selectExpr("row", "0L AS sequence_id", "0L AS offset").schema
     return map_batches(longest_first, pack, schema).select("row.*", "sequence_id", "offset")

@@ -77,3 +77,17 @@ def test_groups_pack_nearly_as_tightly_as_one_and_alike_from_any_layout(spark):
     as_one = offsets_by_scanning(sorted(lengths, reverse=True), 2_048).count(0)
     assert len(gapless_sequences(records(packed), 2_048)) <= 1.002 * as_one
     assert_same_rows(packing.best_fit(pieces.repartition(7), 2_048, len(rows), 3_000), packed)
+
+
+@pytest.mark.parametrize("doc_id", [None, 7])
+def test_pieces_without_an_id_of_their_own_are_spread_evenly(spark, doc_id):
+    rows = [(doc_id, 0, (60, 40)[checksum % 2], checksum) for checksum in range(8_000)]
+    pieces = frame(spark, rows, "doc_id bigint, piece int, length bigint, checksum bigint")
+
+    def groups_and_sequences(spread_by):
+        packed = packing.best_fit(pieces, 100, len(rows), 1_000, spread_by)
+        sequences = gapless_sequences(records(packed), 100)
+        return len({sequence % 8 for sequence in sequences}), len(sequences)
+
+    assert groups_and_sequences([])[0] <= 2
+    assert groups_and_sequences(["checksum"]) == (8, pytest.approx(4_000, rel=0.04))
