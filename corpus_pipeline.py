@@ -8,7 +8,7 @@ id and all but one of the rows that share one.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gigatlas.llm import exact_dedup, jobs, mixing, packing, simhash, toxicity
+from gigatlas.llm import exact_dedup, jobs, mixing, simhash, toxicity
 from gigatlas.sources.scratch import materialise
 
 
@@ -34,7 +34,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One row per piece of a document: its token ``ids``, its sequence and its offset there."""
-    return packing.best_fit(jobs.training_pieces(docs), jobs.SEQUENCE_TOKENS, docs.count())
+    return jobs.packed(jobs.training_pieces(docs), docs.count())
 
 
 STAGES = [
