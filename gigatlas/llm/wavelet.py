@@ -15,6 +15,16 @@ _WORDS, _BLOCK_BITS = 8, 512
 _POSITIONS_AT_ONCE = 1 << 16
 
 
+def _moves(bits: np.ndarray) -> Iterator[tuple[int, np.ndarray, slice]]:
+    """A plane's move in cache-sized parts: a start, positions from it, and their next places."""
+    filled = [0, len(bits) - np.count_nonzero(bits)]
+    for first in range(0, len(bits), _POSITIONS_AT_ONCE):
+        some = bits[first : first + _POSITIONS_AT_ONCE]
+        for bit, positions in enumerate(map(np.flatnonzero, (~some, some))):
+            yield first, positions, slice(filled[bit], filled[bit] + len(positions))
+            filled[bit] += len(positions)
+
+
 @dataclass(frozen=True)
 class WaveletMatrix:
     """``planes[level, block]`` are a block's words, ``ranks[level, block]`` the ones before it."""
@@ -28,11 +38,14 @@ class WaveletMatrix:
         highest = int(ids.max(initial=1))
         order = ids.astype(np.min_scalar_type(highest))
         planes = np.zeros((highest.bit_length(), cls._blocks(len(ids)), _WORDS), "<u8")
+        moved, bits = np.empty_like(order), np.empty(len(order), bool)
         for shift, plane in zip(reversed(range(len(planes))), planes):
-            bits = (order & (1 << shift)) != 0
+            np.not_equal(np.bitwise_and(order, 1 << shift, out=moved), 0, out=bits)
             packed = np.packbits(bits, bitorder="little")
             plane.view(np.uint8).reshape(-1)[: len(packed)] = packed
-            order = np.concatenate([order.compress(~bits), order.compress(bits)])
+            for first, positions, places in _moves(bits):
+                order[first:].take(positions, out=moved[places], mode="clip")
+            order, moved = moved, order
         ones = np.bitwise_count(planes).sum(axis=2, dtype="<u4")
         return cls(len(ids), planes, ones.cumsum(axis=1, dtype="<u4") - ones)
 
@@ -116,10 +129,12 @@ class WaveletMatrix:
     def decode(self) -> np.ndarray:
         """All ids in order, by undoing one plane's move after another."""
         ids = np.zeros(self.length, np.min_scalar_type((1 << len(self.planes)) - 1))
+        moved = np.empty_like(ids)
         for shift, level in enumerate(reversed(range(len(self.planes)))):
             packed, zeros = self.planes[level].view(np.uint8), self._zeros(level)
             bits = np.unpackbits(packed, count=self.length, bitorder="little").view(bool)
-            moved, ids = ids, np.empty_like(ids)
-            ids[np.flatnonzero(~bits)] = moved[:zeros]
-            ids[np.flatnonzero(bits)] = moved[zeros:] | (1 << shift)
+            moved, ids = ids, moved
+            moved[zeros:] |= 1 << shift
+            for first, positions, places in _moves(bits):
+                ids[first:][positions] = moved[places]
         return ids
