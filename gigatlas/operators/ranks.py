@@ -40,14 +40,19 @@ def _windowed_totals(
 
 
 def running_totals(
-    stored: DataFrame, keys: Sequence[str], order: str, counts: Sequence[str] = ("n",)
+    stored: DataFrame,
+    keys: Sequence[str],
+    order: str,
+    counts: Sequence[str] = ("n",),
+    range_rows: int | None = None,
 ) -> DataFrame:
     """Add ``<count>_below`` and ``<count>_total`` for each of the ``counts``.
 
     They sum the count over the group's rows that come earlier by the column ``order`` (ties in
-    any order), and over all its rows.
+    any order), and over all its rows. A task takes about ``range_rows`` rows at most, which wide
+    rows should set lower than the default.
     """
-    n_ranges = math.ceil(stored.count() / MAX_WINDOW_ROWS)
+    n_ranges = math.ceil(stored.count() / (range_rows or MAX_WINDOW_ROWS))
     if n_ranges <= 1:
         return _windowed_totals(stored, keys, order, counts)
 
