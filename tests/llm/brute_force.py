@@ -56,3 +56,52 @@ def gapless_sequences(rows, capacity):
         assert row["offset"] == sum(piece["length"] for piece in before) <= capacity - row["length"]
         before.append(row)
     return sequences
+
+
+def sha256_of(*parts):
+    return hashlib.sha256("".join(parts).encode()).hexdigest()
+
+
+def leaf_by_definition(doc):
+    values = (doc.get(name) for name in ("doc_id", "source", "lang", "n_chars", "text"))
+    return sha256_of(*("-" if v is None else f"{len(str(v).encode())}:{v}" for v in values))
+
+
+def _whole_tree(nodes):
+    """The root, and for each node its siblings to the left and right at every level."""
+    paths, places = [[] for _ in nodes], range(len(nodes))
+    while len(nodes) > 1:
+        runs = [nodes[at : at + 3] for at in range(0, len(nodes), 3)]
+        for path, (run, slot) in zip(paths, (divmod(place, 3) for place in places)):
+            path.append({"left": "".join(runs[run][:slot]), "right": "".join(runs[run][slot + 1 :])})
+        nodes, places = [sha256_of(*run) for run in runs], [place // 3 for place in places]
+    return nodes[0], paths
+
+
+def manifest_by_definition(docs):
+    """Every document's id, source, leaf, subroot, root and proof, from whole trees."""
+    leaves = defaultdict(list)
+    for doc in docs:
+        doc_id = doc["doc_id"]
+        leaves[doc["source"]].append((doc_id is not None, doc_id or 0, leaf_by_definition(doc)))
+    sources = sorted(leaves, key=lambda source: (source is not None, (source or "").encode()))
+    trees = [_whole_tree([leaf for *_, leaf in sorted(leaves[source])]) for source in sources]
+    root, crown = _whole_tree([subroot for subroot, _ in trees])
+    return [
+        {
+            "doc_id": doc_id if has_id else None,
+            "source": source,
+            "leaf": leaf,
+            "subroot": subroot,
+            "root": root,
+            "proof": path + above,
+        }
+        for source, (subroot, paths), above in zip(sources, trees, crown)
+        for (has_id, doc_id, leaf), path in zip(sorted(leaves[source]), paths)
+    ]
+
+
+def fold_by_definition(digest, proof):
+    for step in proof:
+        digest = sha256_of(step["left"], digest, step["right"])
+    return digest
