@@ -7,12 +7,14 @@ files are taken from ``tokenizer_dir``, or else from the folder that ``TOKENIZER
 
 import os
 from dataclasses import replace
+from datetime import UTC, datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gigatlas.llm import (
     boilerplate,
+    collocations,
     exact_dedup,
     mixing,
     packing,
@@ -20,6 +22,7 @@ from gigatlas.llm import (
     token_counts,
     top_k,
     toxicity,
+    warc,
 )
 from gigatlas.llm.corpus import whole_text
 from gigatlas.llm.token_shards import write_token_shards
@@ -161,3 +164,21 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     vectors = read_table(spark, data_dir, "embeddings").select("vec_id", vector)
     queries = vectors.where("vec_id % 50 = 0").withColumnRenamed("vec_id", "query_id")
     return top_k.top_inner_products(vectors, queries, k=5)
+
+
+def archived_pages(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write all pages as WARC archives, and describe each page's record as it is read back."""
+    path = out_dir or new_folder(spark, "archives")
+    warc.write_archives(read_table(spark, data_dir, "pages"), path, datetime.now(UTC))
+    return warc.read_archives(spark, path).select(
+        warc.page_id_of("record_id").alias("page_id"),
+        "payload_bytes",
+        F.substring_index("payload_digest", ":", -1).alias("payload_digest"),
+        "record_type",
+        warc.page_id_of("refers_to").alias("refers_to"),
+    )
+
+
+def top_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List each language's 2,000 most cohesive phrases of two to four words."""
+    return collocations.collocations(read_table(spark, data_dir, "documents"))
