@@ -53,9 +53,14 @@ def first_sightings(raw: DataFrame) -> DataFrame:
     return firsts.drop("rank", "published_date")
 
 
+def is_sound() -> Column:
+    """Whether a row of :func:`parse_timestamps` has a link, a title and a time."""
+    return F.expr("usable AND nvl(link, '') <> ''")
+
+
 def sound_sightings(raw: DataFrame) -> DataFrame:
     """All rows, repeats included, that have a link, a title and a time."""
-    return parse_timestamps(raw).where("usable AND link <> ''")
+    return parse_timestamps(raw).where(is_sound())
 
 
 def calendar_columns(postings: DataFrame) -> DataFrame:

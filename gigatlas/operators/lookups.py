@@ -72,20 +72,30 @@ def salted_join(
     return spread.join(copied, [*keys, "_salt"], how).drop("_salt")
 
 
-def join_lookup(
+def join_stored(
     rows: DataFrame,
-    lookup: DataFrame,
+    stored: DataFrame,
     keys: Sequence[str],
     how: str = "inner",
     spread_by: str = "seq",
 ) -> DataFrame:
-    """Join rows to a lookup that is computed first, so that they are shuffled only if need be."""
-    stored = materialise(lookup, "lookup")
+    """Join rows to a stored table, shuffling them only if that is too large to broadcast."""
     if can_broadcast(stored):
         return rows.join(F.broadcast(stored), list(keys), how)
     return salted_join(rows, stored, keys, how, spread_by)
 
 
+def join_lookup(
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    spread_by: str = "seq",
+) -> DataFrame:
+    """Join rows to a lookup that is computed first, so that they are shuffled only if need be."""
+    return join_stored(rows, materialise(lookup, "lookup"), keys, how, spread_by)
+
+
 def key_set(stored: DataFrame) -> DataFrame:
     """Keys for a semi or anti join: broadcast if few, else without repeats of a hot one."""
     return F.broadcast(stored) if can_broadcast(stored) else stored.distinct()

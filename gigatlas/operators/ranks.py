@@ -106,13 +106,15 @@ def medians(
     return totals.groupBy(*keys).agg(F.sum("n").alias("n"), quantile(value, 0.5).alias("median"))
 
 
-def number_rows(stored: DataFrame, order: str, name: str) -> DataFrame:
+def number_rows(stored: DataFrame, order: str, name: str, within: str | None = None) -> DataFrame:
     """Number rows from 1 without gaps by a unique integer column, shuffling them only once.
 
     Rows are ranked inside blocks that share the column's high bits, which bounds a block's size
-    however the integers are spread.
+    however the integers are spread. Integers that are unique only ``within`` the values of another
+    column go by that column first, nulls leading.
     """
-    blocked = stored.withColumn("_block", F.shiftright(order, _BLOCK_BITS))
+    block = F.shiftright(order, _BLOCK_BITS)
+    blocked = stored.withColumn("_block", F.struct(within, block) if within else block)
     starts = distribution(blocked, [], "_block").selectExpr("_block", "n_below AS _start")
     in_block = F.row_number().over(Window.partitionBy("_block").orderBy(order))
     return (

@@ -2,6 +2,7 @@
 
 import logging
 import uuid
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -45,9 +46,14 @@ def export_json(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.json(path, rows.schema, mode="FAILFAST")
 
 
-def export_parquet(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
+def export_parquet(
+    rows: DataFrame,
+    path: str,
+    partition_by: str | None = None,
+    options: Mapping[str, int | bool] | None = None,
+) -> DataFrame:
     """Write Parquet, ending with the marker by which readers tell that the write was whole."""
     writer = rows.write.option(MARK_COMPLETE, True).option("partitionOverwriteMode", "static")
-    writer.parquet(path, mode="overwrite", partitionBy=partition_by)
+    writer.options(**(options or {})).parquet(path, mode="overwrite", partitionBy=partition_by)
     _log.info("wrote %s", path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path).selectExpr(*rows.columns)

@@ -10,6 +10,12 @@ def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path in full. The catalog would take a relative one to lie in its warehouse."""
+    file_system, location = locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     file_system, location = locate(spark, path)
     return file_system.exists(location)
@@ -28,6 +34,12 @@ def children(spark: SparkSession, path: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in file_system.listStatus(location))
 
 
+def mark(spark: SparkSession, path: str) -> None:
+    """Create an empty file, unless it is there already."""
+    file_system, location = locate(spark, path)
+    file_system.createNewFile(location)
+
+
 def remove_own(spark: SparkSession, path: str) -> None:
     """Delete a file or folder. Callers pass only what this run has itself written."""
     file_system, location = locate(spark, path)

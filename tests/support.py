@@ -1,7 +1,7 @@
 """Building small inputs, running the SQL statements, and comparing tables."""
 
 import threading
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import nullcontext
 from functools import cache
@@ -116,20 +116,34 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
                 assert one == other, f"{name} in {wanted.slice(at, 1).to_pylist()}"
 
 
-def most_joined_rows(rows: DataFrame) -> int:
-    """Run a query, and give the most rows that any one of its joins put out."""
+def plan_paths(rows: DataFrame) -> Iterator[list]:
+    """Run a query, and give each node of its final plan followed by all the nodes above it."""
     rows.toArrow()
-    nodes, counts = [rows._jdf.queryExecution().executedPlan()], []
-    while nodes:
-        node = nodes.pop()
+    paths = [[rows._jdf.queryExecution().executedPlan()]]
+    while paths:
+        node, *_ = path = paths.pop()
+        yield path
+        below = [node.children().apply(at) for at in range(node.children().size())]
         if node.nodeName() == "AdaptiveSparkPlan":
-            nodes.append(node.executedPlan())
+            below.append(node.executedPlan())
         elif node.nodeName().endswith("QueryStage"):
-            nodes.append(node.plan())
-        elif "Join" in node.nodeName():
-            counts.append(node.longMetric("numOutputRows").value())
-        nodes += [node.children().apply(at) for at in range(node.children().size())]
-    return max(counts)
+            below.append(node.plan())
+        paths += [[child, *path] for child in below]
+
+
+def _rows_out_of(rows: DataFrame, kind: str) -> list[int]:
+    nodes = (node for node, *_ in plan_paths(rows) if kind in node.nodeName())
+    return [node.longMetric("numOutputRows").value() for node in nodes]
+
+
+def most_joined_rows(rows: DataFrame) -> int:
+    """Run a query, and give the most rows that any one of its joins put out."""
+    return max(_rows_out_of(rows, "Join"))
+
+
+def scanned_rows(rows: DataFrame) -> int:
+    """Run a query, and give the rows that it read from Parquet files."""
+    return sum(_rows_out_of(rows, "Scan parquet"))
 
 
 class Statements:
@@ -154,7 +168,12 @@ class Statements:
 class JobResults:
     """The rows of jobs on one data folder. Each runs once, and several at a time."""
 
-    _SHARE_A_TABLE = ("publish_jobs_table", "export_named_queries", "verify_jobs_table")
+    _SHARE_A_TABLE = (
+        "publish_jobs_table",
+        "export_named_queries",
+        "verify_jobs_table",
+        "query_jobs_table",
+    )
 
     def __init__(self, spark: SparkSession, data_dir: str, jobs: Mapping[str, Callable]) -> None:
         self._call = lambda name: jobs[name](spark, data_dir).toArrow()
