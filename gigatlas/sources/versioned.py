@@ -19,6 +19,7 @@ from pyspark.sql.types import StructType
 from gigatlas.operators.lookups import key_set
 from gigatlas.operators.ranks import top_per_group
 from gigatlas.sources import folders
+from gigatlas.sources.buckets import Buckets
 from gigatlas.sources.exports import export_parquet
 
 # A bundle holds all deltas since the snapshot, so that readers open a bounded number of folders.
@@ -59,7 +60,8 @@ class VersionedTable:
     With ``keys``, a delta's rows replace earlier rows with the same key; without, they are added.
     A writer that knows which of its rows replace one can say so in a column ``replaces``, and then
     readers need to look only at those. Every ``fold_every`` deltas are folded into a bundle, or if
-    they are large enough into a new snapshot.
+    they are large enough into a new snapshot. A table that is looked up again and again names its
+    lookup columns in ``bucket_by``, to be stored in :mod:`~gigatlas.sources.buckets`.
 
     A superseded commit leaves its empty folder, as a record of its label. A stream can repeat only
     its last batch and needs no such record: without ``keep_labels`` the folder goes too.
@@ -72,12 +74,14 @@ class VersionedTable:
         keys: Sequence[str] = (),
         fold_every: int = 16,
         keep_labels: bool = True,
+        bucket_by: Sequence[str] = (),
     ) -> None:
         self._spark = spark
         self._path = path
         self._keys = list(keys)
         self._fold_every = fold_every
         self._keep_labels = keep_labels
+        self._buckets = Buckets(spark, f"{path}_layout", bucket_by) if bucket_by else None
         self._schema: StructType | None = None
         self._commits = _complete_commits(spark, path)
 
@@ -107,16 +111,16 @@ class VersionedTable:
         snapshot, *deltas = self._current()
         if not (self._keys and deltas):
             return self.all_versions()
-        originals, changes = self._scan([snapshot]), self._scan(deltas)
+        originals, changes = [snapshot], self._scan(deltas)
         if "replaces" in changes.columns:
-            originals = originals.union(changes.where("NOT replaces"))
-            changes = changes.where("replaces")
+            originals, changes = [snapshot, *deltas], changes.where("replaces")
         unchanged = self._matching(originals, changes, "left_anti")
         return unchanged.drop("_commit").union(self._latest(changes))
 
     def lookup(self, stored_keys: DataFrame) -> DataFrame:
-        """The current rows with the given keys. For few keys, only those rows are shuffled."""
-        return self._latest(self._matching(self._scan(self._current()), stored_keys, "left_semi"))
+        """The current rows with the given keys. In buckets, no other row is ever shuffled."""
+        found = self._matching(self._current(), stored_keys, "left_semi")
+        return self._latest(found) if self._keys else found.drop("_commit")
 
     def all_versions(self) -> DataFrame:
         """The current rows and some that they replaced: a plain scan, for when that is enough."""
@@ -154,8 +158,12 @@ class VersionedTable:
     def _commit(self, rows: DataFrame, kind: str, label: str) -> None:
         commit = Commit(self._commits[-1].number + 1 if self._commits else 0, kind, label)
         stamped = rows if kind == BUNDLE else rows.withColumn("_commit", F.lit(commit.number))
-        self._schema = export_parquet(stamped, f"{self._path}/{commit.folder}").schema
-        _written_by_this_run.add(f"{self._path}/{commit.folder}")
+        (folder,) = self._folders([commit])
+        if self._buckets:
+            self._buckets.write(stamped, folder)
+        else:
+            self._schema = export_parquet(stamped, folder).schema
+        _written_by_this_run.add(folder)
         self._commits.append(commit)
 
     def _free_superseded(self) -> None:
@@ -171,9 +179,14 @@ class VersionedTable:
             else:
                 folders.remove_own(self._spark, folder)
 
+    def _folders(self, commits: Sequence[Commit]) -> list[str]:
+        return [f"{self._path}/{commit.folder}" for commit in commits]
+
     def _scan(self, commits: Sequence[Commit]) -> DataFrame:
+        if self._buckets:
+            return self._buckets.scan(self._folders(commits))
         reader = self._spark.read.schema(self._schema) if self._schema else self._spark.read
-        rows = reader.parquet(*(f"{self._path}/{commit.folder}" for commit in commits))
+        rows = reader.parquet(*self._folders(commits))
         self._schema = self._schema or rows.schema
         return rows
 
@@ -181,6 +194,9 @@ class VersionedTable:
         keys = [F.xxhash64(*self._keys), *self._keys]
         return top_per_group(versions, keys, [F.desc("_commit")], 1).drop("_commit", "rank")
 
-    def _matching(self, rows: DataFrame, others: DataFrame, how: str) -> DataFrame:
+    def _matching(self, commits: Sequence[Commit], others: DataFrame, how: str) -> DataFrame:
+        if self._buckets:
+            return self._buckets.matching(self._folders(commits), others, how)
         keys = key_set(others.selectExpr(*(f"{key} AS _{key}" for key in self._keys)))
-        return rows.join(keys, F.expr(" AND ".join(f"{key} <=> _{key}" for key in self._keys)), how)
+        is_same = F.expr(" AND ".join(f"{key} <=> _{key}" for key in self._keys))
+        return self._scan(commits).join(keys, is_same, how)

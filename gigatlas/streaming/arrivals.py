@@ -1,13 +1,14 @@
 """Raw postings as a stream of arriving files, and what all streaming jobs have in common.
 
-A repeat must be recognised however late it comes, so no watermark could bound a state store. The
-jobs keep none: each batch is compared with the tables that they maintain anyway.
+Where a repeat must be recognised however late it comes, no watermark could bound a state store.
+Those jobs keep none: each batch is looked up in the tables that they maintain anyway. The jobs of
+:mod:`~gigatlas.streaming.recent` accept a horizon, and leave their state to Spark.
 """
 
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from gigatlas import schemas
 from gigatlas.sources import folders, scratch
@@ -15,6 +16,7 @@ from gigatlas.sources.exports import MARK_COMPLETE
 from gigatlas.sources.versioned import VersionedTable
 
 RAW = schemas.INPUT_TABLES["postings"]
+DELIVERED = schemas.INPUT_TABLES["rescrapes"]
 _ROWS_PER_FILE = 2_000_000
 
 
@@ -24,6 +26,23 @@ def read_arrivals(spark: SparkSession, folder: str, files_per_batch: int = 1_000
     return reader.parquet(folder)
 
 
+def read_deliveries(spark: SparkSession, folder: str) -> DataFrame:
+    """The deliveries that appear in a folder, each a subfolder of raw rows with one ``batch_no``.
+
+    A delivery should appear whole, for example by a rename. Files that come after a running job has
+    taken it count as a delivery of their own.
+    """
+    return spark.readStream.schema(schemas.ddl(DELIVERED)).parquet(f"{folder}/*")
+
+
+def stored_rows(spark: SparkSession, path: str, *added_columns: str) -> DataFrame:
+    """The delivered rows under a path, if any, with the columns that a job has added to them."""
+    columns = ", ".join([schemas.ddl(DELIVERED), *added_columns])
+    if not folders.exists(spark, path):
+        return spark.createDataFrame([], columns)
+    return spark.read.schema(columns).parquet(path, recursiveFileLookup=True)
+
+
 def replay(raw: DataFrame, folder: str, batches: int = 3) -> DataFrame:
     """A stored table as a stream of at least ``batches`` batches, to load a job with history.
 
@@ -42,9 +61,26 @@ def replay(raw: DataFrame, folder: str, batches: int = 3) -> DataFrame:
     return read_arrivals(spark, f"{folder}/load-*", files_per_batch)
 
 
-def stream_table(spark: SparkSession, path: str, keys: Sequence[str] = ()) -> VersionedTable:
+def stream_table(
+    spark: SparkSession, path: str, keys: Sequence[str] = (), bucket_by: Sequence[str] = ()
+) -> VersionedTable:
     """A table that a stream maintains; its number of folders stays bounded."""
-    return VersionedTable(spark, path, keys, keep_labels=False)
+    return VersionedTable(spark, path, keys, keep_labels=False, bucket_by=bucket_by)
+
+
+def _writer(rows: DataFrame, folder: str, every: str | None) -> DataStreamWriter:
+    writer = rows.writeStream.option("checkpointLocation", f"{folder}/checkpoint")
+    return writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
+
+
+def append_to(rows: DataFrame, path: str, folder: str, every: str | None = None) -> StreamingQuery:
+    """Add a stream to a Parquet table, each row exactly once. Runs like :func:`start`."""
+    return _writer(rows, folder, every).start(path, format="parquet")
+
+
+def batch_number(label: str) -> int:
+    """The number of the batch that :func:`start` gave this label."""
+    return int(label.removeprefix("batch-"))
 
 
 def start(
@@ -63,6 +99,4 @@ def start(
         with scratch.scope(batch.sparkSession):
             apply_batch(batch, f"batch-{number}")
 
-    writer = raw.writeStream.option("checkpointLocation", f"{folder}/checkpoint")
-    writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    return writer.foreachBatch(run_batch).start()
+    return _writer(raw, folder, every).foreachBatch(run_batch).start()

@@ -24,7 +24,7 @@ COLUMNS = [name for name in schemas.CLEAN if name != "country_grouped"]
 
 
 def _sightings(spark: SparkSession, folder: str) -> VersionedTable:
-    return arrivals.stream_table(spark, f"{folder}/sightings", keys=["link"])
+    return arrivals.stream_table(spark, f"{folder}/sightings", ["link"], bucket_by=["link"])
 
 
 def _feed(spark: SparkSession, folder: str) -> VersionedTable:

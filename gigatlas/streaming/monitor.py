@@ -9,7 +9,6 @@ from gigatlas.functions import dates
 from gigatlas.functions.numbers import nan_to_null
 from gigatlas.operators.cleaning import parse_timestamps
 from gigatlas.operators.frames import stack
-from gigatlas.operators.lookups import key_set
 from gigatlas.sources.versioned import VersionedTable
 from gigatlas.streaming import arrivals
 
@@ -26,9 +25,7 @@ def _new_links(rows: DataFrame, seen: VersionedTable) -> DataFrame:
     pairs = rows.select("period", "link").dropna()
     if not seen.exists():
         return pairs.distinct()
-    # Narrowing the stored pairs to those of a small batch first spares them a shuffle.
-    repeated = seen.read().join(key_set(pairs), pairs.columns, "left_semi")
-    return pairs.distinct().join(repeated, pairs.columns, "left_anti")
+    return pairs.distinct().join(seen.lookup(pairs), pairs.columns, "left_anti")
 
 
 def _tallies(rows: DataFrame) -> DataFrame:
@@ -45,7 +42,8 @@ def watch_collection(raw: DataFrame, folder: str, every: str | None = None) -> S
 
     def apply_batch(batch: DataFrame, label: str) -> None:
         spark = batch.sparkSession
-        hours, seen = _monitor(spark, folder), arrivals.stream_table(spark, f"{folder}/links")
+        hours = _monitor(spark, folder)
+        seen = arrivals.stream_table(spark, f"{folder}/links", bucket_by=["period", "link"])
         period = F.coalesce(dates.hour_label("published_at"), F.lit(UNDATED))
         rows = parse_timestamps(batch).withColumn("period", period)
 

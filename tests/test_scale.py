@@ -8,9 +8,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from gigatlas.operators import categories, cleaning, geography, lookups
+from gigatlas.operators.skipping import PAGE_ROWS
 from gigatlas.plans import market, preparation
 from gigatlas.sources import scratch
-from tests.support import assert_same_rows, clean_rows
+from gigatlas.sources.versioned import VersionedTable
+from tests.support import assert_same_rows, clean_rows, frame, plan_paths, scanned_rows
 
 
 def plan_of(rows, capsys):
@@ -69,6 +71,43 @@ def test_a_lookup_is_broadcast_only_within_its_limit(
     assert bucketed.where("country_grouped = '10'").count() == 40
 
 
+def stored_links(session, path):
+    """A table of 60,000 links and a null one, in two commits."""
+    table = VersionedTable(session, str(path), ["link"], bucket_by=["link"])
+    for step, (first, end) in enumerate([(0, 50_000), (40_000, 60_001)]):
+        rows = session.range(first, end).selectExpr("'link-' || nullif(id, 7) AS link", "id")
+        table.upsert(rows.withColumn("step", F.lit(step)), f"step-{step}")
+    return VersionedTable(session, str(path), ["link"], bucket_by=["link"])
+
+
+def test_no_batch_shuffles_the_stored_links(shuffling, tmp_path, monkeypatch):
+    monkeypatch.setattr(lookups, "MAX_BROADCAST_ROWS", 0)
+    table = stored_links(shuffling, tmp_path / "the site's links")
+    shuffling.conf.set("spark.sql.shuffle.partitions", 7)
+    ids = [*range(0, 70_000, 7), *[14] * 5_000]
+    batch = frame(shuffling, [(None if n == 7 else f"link-{n}",) for n in ids], "link string")
+    for adaptive in (False, True):
+        shuffling.conf.set("spark.sql.adaptive.enabled", adaptive)
+        found = table.lookup(batch)
+        routes = [" ".join(node.nodeName() for node in path) for path in plan_paths(found)]
+        to_the_join = [route.partition("Join")[0] for route in routes if "Scan parquet" in route]
+        assert len(to_the_join) == 2 and not any("Exchange" in route for route in to_the_join)
+    assert {row.id: row.step for row in found.collect()} == {
+        n: int(n >= 40_000) for n in ids if n <= 60_000
+    }
+    assert table.read().count() == 60_001
+    assert not shuffling.catalog.listTables(pattern="gigatlas_*")
+
+
+def test_a_small_batch_skips_nearly_all_stored_links(spark, tmp_path):
+    table = stored_links(spark, tmp_path / "links")
+    unseen = [(f"new-{n}",) for n in range(40)]
+    found = table.lookup(frame(spark, [("link-5",), *unseen], "link string"))
+    assert scanned_rows(found) <= 50_000 / 4 + PAGE_ROWS
+    assert [row.id for row in found.collect()] == [5]
+    assert scanned_rows(table.lookup(frame(spark, unseen, "link string"))) == 0
+
+
 def test_few_but_long_rows_are_not_broadcast(spark, monkeypatch):
     monkeypatch.setattr(lookups, "MAX_BROADCAST_BYTES", 10_000)
     assert lookups.can_broadcast(spark.range(10).selectExpr("id", "string(NULL) AS link"))
