@@ -4,6 +4,7 @@ Run again with the same ``out_dir``, each job goes on where it stopped.
 """
 
 from collections.abc import Iterator
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,12 +13,24 @@ from gigatlas.plans import inputs
 from gigatlas.settings import SPRING_2024, Settings
 from gigatlas.sources import search_index
 from gigatlas.sources.tables import read_table
-from gigatlas.streaming import arrivals, clean, deliveries, matches, monitor
+from gigatlas.streaming import (
+    arrivals,
+    clean,
+    deliveries,
+    enrichment,
+    matches,
+    monitor,
+    periods,
+    recent,
+)
+
+
+def _scrapes(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    return read_table(spark, data_dir, "postings"), read_table(spark, data_dir, "rescrapes")
 
 
 def _deliveries(spark: SparkSession, data_dir: str) -> Iterator[deliveries.Delivery]:
-    postings = read_table(spark, data_dir, "postings")
-    return deliveries.in_order(postings, read_table(spark, data_dir, "rescrapes"))
+    return deliveries.in_order(*_scrapes(spark, data_dir))
 
 
 def merge_rescrapes(
@@ -153,3 +166,52 @@ def stream_search_matches(
         vocabulary = search_index.store_vocabulary(postings, stop_words, folder, settings.max_terms)
     matches.keep_matches(raw, folder, requests, vocabulary, taxonomy).awaitTermination()
     return matches.search_matches(spark, folder)
+
+
+def stream_enrich_postings(
+    spark: SparkSession, data_dir: str, settings: Settings = SPRING_2024, out_dir: str | None = None
+) -> DataFrame:
+    """Give each re-scraped posting, as it streams in, its country group and that group's pay."""
+    raw, folder = _replayed(spark, data_dir, "rescrapes", out_dir, "enriching_stream")
+    if not enrichment.has_figures(spark, folder):
+        enrichment.store_figures(inputs.postings(spark, data_dir, settings), folder, settings)
+    enrichment.enrich_postings(raw, folder, settings).awaitTermination()
+    return enrichment.enriched_postings(spark, folder)
+
+
+def _delivered(
+    spark: SparkSession, data_dir: str, out_dir: str | None, job: str
+) -> tuple[DataFrame, str]:
+    """All deliveries as a stream, and the folder in which the job keeps its state."""
+    folder = f"{inputs.output_folder(spark, out_dir)}/{job}"
+    deliveries.land(*_scrapes(spark, data_dir), f"{folder}/arrivals")
+    return arrivals.read_deliveries(spark, f"{folder}/arrivals"), folder
+
+
+def stream_bounded_dedupe(
+    spark: SparkSession,
+    data_dir: str,
+    settings: Settings = SPRING_2024,
+    out_dir: str | None = None,
+    horizon: timedelta = recent.HORIZON,
+) -> DataFrame:
+    """Drop the deliveries' repeats, remembering only recent links; say what became of each row."""
+    raw, folder = _delivered(spark, data_dir, out_dir, "recent_stream")
+    recent.drop_recent_repeats(raw, folder, horizon).awaitTermination()
+    origin = "if(batch_no IS NULL, 'postings', 'rescrapes') AS origin"
+    outcomes = recent.row_outcomes(arrivals.stored_rows(spark, f"{folder}/arrivals"), folder)
+    return outcomes.selectExpr(origin, "seq", "link", "published_at", "status")
+
+
+def stream_closed_periods(
+    spark: SparkSession,
+    data_dir: str,
+    settings: Settings = SPRING_2024,
+    out_dir: str | None = None,
+    horizon: timedelta = recent.HORIZON,
+) -> DataFrame:
+    """Publish each day's and week's figures for good, as soon as the deliveries have passed it."""
+    taxonomy = inputs.taxonomy(spark, data_dir)
+    raw, folder = _delivered(spark, data_dir, out_dir, "period_stream")
+    periods.publish_closed_periods(raw, folder, taxonomy, settings, horizon).awaitTermination()
+    return periods.closed_periods(spark, folder)

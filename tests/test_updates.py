@@ -38,15 +38,15 @@ def on(day):
 @contextmanager
 def stopping_at(table, error=RuntimeError):
     """Expect the enclosed job to stop where it would commit to a table."""
-    write = versioned.export_parquet
+    commit = VersionedTable._commit
 
-    def write_or_stop(rows, path):
-        if f"/{table}/" in path:
+    def commit_or_stop(self, *change):
+        if self._path.endswith(f"/{table}"):
             raise RuntimeError("stopped midway")
-        return write(rows, path)
+        return commit(self, *change)
 
     with pytest.MonkeyPatch.context() as patch, pytest.raises(error, match="stopped midway"):
-        patch.setattr(versioned, "export_parquet", write_or_stop)
+        patch.setattr(VersionedTable, "_commit", commit_or_stop)
         yield
 
 
@@ -278,14 +278,21 @@ def test_a_long_stream_keeps_few_folders(spark, tmp_path):
     assert len(list(tmp_path.glob("hours/*"))) == 2
 
 
-STREAMS = [name for name in JOBS if name.startswith("stream_")]
+# The streams to which the order of arrival is of no account, and the table that each replays.
+STREAMS = {
+    "stream_clean_postings": "postings",
+    "stream_market_dynamics": "postings",
+    "stream_collection_monitor": "postings",
+    "stream_search_matches": "rescrapes",
+    "stream_enrich_postings": "rescrapes",
+}
 
 
 def test_a_rerun_takes_in_the_rows_added_since(spark, small_data_dir, tmp_path, monkeypatch):
     monkeypatch.setattr(scratch, "shared_folder", lambda _: str(tmp_path / "scratch"))
 
     def run_twice(spark, data_dir, name):
-        growing = "rescrapes" if name == "stream_search_matches" else "postings"
+        growing = STREAMS[name]
         (folder := tmp_path / name).mkdir()
         for table in set(schemas.INPUT_TABLES) - {growing}:
             (folder / f"{table}.parquet").symlink_to(f"{data_dir}/{table}.parquet")
