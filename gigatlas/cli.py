@@ -2,21 +2,25 @@
 
 import argparse
 import logging
+import re
 import sys
 from collections.abc import Sequence
 from dataclasses import replace
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from gigatlas import schemas
 from gigatlas.operators import reports, search
-from gigatlas.plans import catalogue, inputs, panels, run, warehouse
+from gigatlas.plans import catalogue, discovery, inputs, panels, run, warehouse
 from gigatlas.session import build_session
 from gigatlas.settings import SPRING_2024, Settings
-from gigatlas.sources import jobs_table, scratch
+from gigatlas.sources import editions, jobs_table, releases, scratch
 from gigatlas.sources.clean_table import read_clean_table, reclassify
 from gigatlas.sources.search_index import SearchIndex
+from gigatlas.sources.tables import read_table
+from gigatlas.streaming.deliveries import as_one_scrape
 
 SHOWN_ROWS = 50
 
@@ -30,8 +34,13 @@ def _settings(spark: SparkSession, args: argparse.Namespace) -> Settings:
     return replace(scrape, horizon=args.horizon, partition_by_day=args.partition_by_day)
 
 
-def _published(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    return jobs_table.read_jobs(spark, path=f"{args.out}/{jobs_table.JOBS}")
+def _stores(spark: SparkSession, args: argparse.Namespace) -> str:
+    """The folder of the stored tables that a reading command is to use."""
+    return releases.current_release(spark, args.out).folder if args.released else args.out
+
+
+def _published(spark: SparkSession, folder: str) -> DataFrame:
+    return jobs_table.read_jobs(spark, path=f"{folder}/{jobs_table.JOBS}")
 
 
 def _analyse(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -49,19 +58,44 @@ def _publish(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 def _report(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Export named reports on the published table, by default all of them."""
     names = args.names or tuple(reports.REPORTS)
-    return warehouse.export_reports(_published(spark, args), args.out, Settings(), names)
+    jobs = _published(spark, _stores(spark, args))
+    return warehouse.export_reports(jobs, args.out, Settings(), names)
+
+
+def _query(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Run a read-only SQL statement on the published table, and export its result as CSV."""
+    _published(spark, _stores(spark, args))
+    given = (parameter.partition("=") for parameter in args.set)
+    parameters = {name: value if has_value else None for name, has_value, value in given}
+    return warehouse.export_query(spark, args.statement, parameters, f"{args.out}/queries/{args.name}")
+
+
+def _release(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Build the clean table, the jobs table and the index anew, and switch to all three at once."""
+    table = partial(read_table, spark, args.data)
+    raw = table("postings")
+    if args.with_rescrapes:
+        raw = as_one_scrape(raw, table("rescrapes"))
+    lookups = table("category_rules"), table("stop_words")
+    return releases.publish(raw, *lookups, args.out, args.name, _settings(spark, args)).contents()
 
 
 def _verify(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Reconcile the published table with the stored clean table."""
-    clean = read_clean_table(spark, f"{args.out}/{inputs.CLEAN_TABLE}")
-    return reports.reconcile(clean, _published(spark, args))
+    folder = _stores(spark, args)
+    clean = read_clean_table(spark, f"{folder}/{inputs.CLEAN_TABLE}")
+    return reports.reconcile(clean, _published(spark, folder))
 
 
 def _reclassify(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    """Apply revised category rules to the stored clean table, and log the postings that move."""
+    """Apply revised category rules to the stored tables, and log the postings that move."""
     path, layout = f"{args.out}/{inputs.CLEAN_TABLE}", Settings(partition_by_day=args.by_day)
-    return reclassify(spark, path, inputs.taxonomy(spark, args.rules), layout)
+    moved = reclassify(spark, path, inputs.taxonomy(spark, args.rules), layout)
+    if SearchIndex.exists(spark, f"{args.out}/{inputs.SEARCH_INDEX}"):
+        discovery.index_in_step(spark, args.out)
+    if editions.current(spark, f"{args.out}/{jobs_table.JOBS}"):
+        _publish(spark, args)
+    return moved
 
 
 def _panels(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -75,10 +109,7 @@ def _recommend(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     request = spark.createDataFrame([row], schemas.ddl(schemas.INPUT_TABLES["search_requests"]))
     if problem := request.select(search.request_problem()).first()[0]:
         raise ValueError(f"invalid request: {problem}")
-    index = SearchIndex.load(spark, f"{args.out}/{inputs.SEARCH_INDEX}")
-    if not index.holds(search.LISTING):
-        clean = read_clean_table(spark, f"{args.out}/{inputs.CLEAN_TABLE}")
-        index = index.joined_with(clean.select(*search.INDEXED))
+    index = discovery.index_in_step(spark, _stores(spark, args))
     return search.recommend_postings(index, request).drop("request_id").orderBy("rank")
 
 
@@ -90,6 +121,12 @@ def _job(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return inputs.as_csv(job(spark, args.data, _settings(spark, args)), args.out, args.name)
 
 
+def _plain_name(text: str) -> str:
+    if not re.fullmatch(r"\w[\w.-]*", text):
+        raise argparse.ArgumentTypeError("use only letters, digits, '.', '-' and '_'")
+    return text
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="gigatlas", description="Analytics for job postings.")
     commands = parser.add_subparsers(required=True, metavar="command")
@@ -109,17 +146,33 @@ def _parser() -> argparse.ArgumentParser:
             added.add_argument("--calendar", help="these days as detect_collection_window stored")
         return added
 
+    def reading_command(action) -> argparse.ArgumentParser:
+        added = command(action)
+        added.add_argument("--released", action="store_true", help="read the current release")
+        return added
+
     command(_analyse, reads_data=True)
     command(_publish)
-    command(_report).add_argument("names", nargs="*", help=", ".join(reports.REPORTS))
-    command(_verify)
+    reading_command(_report).add_argument("names", nargs="*", help=", ".join(reports.REPORTS))
+    reading_command(_verify)
     command(_panels)
 
+    query = reading_command(_query)
+    query.add_argument("statement", help="a query on the table jobs, with parameters as :name")
+    query.add_argument("--name", type=_plain_name, default="result", help="name of the export")
+    query.add_argument(
+        "--set", action="append", default=[], metavar="NAME[=VALUE]", help="null without a value"
+    )
+
+    release = command(_release, reads_data=True)
+    release.add_argument("name", type=_plain_name, help="use the same name to resume a release")
+    release.add_argument("--with-rescrapes", action="store_true", help="include later deliveries")
+
     revise = command(_reclassify)
     revise.add_argument("--rules", required=True, help="folder of the revised category_rules")
     revise.add_argument("--partition-by-day", action="store_true", dest="by_day")
 
-    recommend = command(_recommend)
+    recommend = reading_command(_recommend)
     recommend.add_argument("text")
     recommend.add_argument("-k", type=int, default=15)
     recommend.add_argument("--category")

@@ -12,13 +12,13 @@ from gigatlas.operators.frames import stack
 from gigatlas.operators.taxonomy import Taxonomy, classify_titles
 from gigatlas.session import run_concurrently
 from gigatlas.settings import Settings
-from gigatlas.sources import folders, origins
+from gigatlas.sources import clean_table, folders, origins, search_index
 from gigatlas.sources.exports import export_csv
 from gigatlas.sources.scratch import materialise, new_folder
 from gigatlas.sources.tables import read_table
 
-CLEAN_TABLE = "clean_postings"
-SEARCH_INDEX = "search_index"
+CLEAN_TABLE = clean_table.CLEAN_TABLE
+SEARCH_INDEX = search_index.SEARCH_INDEX
 CALENDAR = "collection_window"
 
 

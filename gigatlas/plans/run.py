@@ -270,7 +270,7 @@ def full_analysis_run(
     _write_manifest(run, {})
     made_from = {
         inputs.CLEAN_TABLE: inputs.clean_origin(spark, data_dir, settings),
-        f"{inputs.SEARCH_INDEX}/documents": inputs.index_origin(spark, data_dir, settings),
+        inputs.SEARCH_INDEX: inputs.index_origin(spark, data_dir, settings),
     }
 
     def rows_read_back(name: str) -> int:
@@ -280,4 +280,6 @@ def full_analysis_run(
     sizes = run_concurrently(spark, tasks)
     for name, origin in made_from.items():
         origins.record(spark, f"{run.folder}/{name}", origin)
+    indexed = origins.edition_of(spark, f"{run.folder}/{inputs.CLEAN_TABLE}")
+    origins.record(spark, f"{run.folder}/{inputs.SEARCH_INDEX}", indexed)
     return _write_manifest(run, sizes)

@@ -1,4 +1,4 @@
-"""The stored clean table, which every consumer starts from."""
+"""The stored clean table, which every consumer starts from. It is replaced by whole editions."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -6,31 +6,35 @@ from gigatlas import schemas
 from gigatlas.operators import cleaning
 from gigatlas.operators.taxonomy import Taxonomy, classify_titles
 from gigatlas.settings import Settings
-from gigatlas.sources import folders, scrapes
+from gigatlas.sources import editions, folders, scrapes
 from gigatlas.sources.exports import export_parquet
-from gigatlas.sources.scratch import materialise
+from gigatlas.sources.scratch import materialise, scope
+
+CLEAN_TABLE = "clean_postings"
 
 
 def write_clean_table(clean: DataFrame, path: str, settings: Settings) -> DataFrame:
-    """Replace the stored clean table, and return it as read back."""
-    if settings.partition_by_day:
-        # Rebalancing gathers each day's rows into few files, yet splits a day that is huge.
-        return export_parquet(clean.hint("rebalance", "post_date"), path, partition_by="post_date")
-    return export_parquet(clean, path)
+    """Replace the stored clean table once the new one is whole, and return it as read back."""
+    with editions.replacing(clean.sparkSession, path) as edition:
+        if settings.partition_by_day:
+            # Rebalancing gathers each day's rows into few files, yet splits a day that is huge.
+            return export_parquet(clean.hint("rebalance", "post_date"), edition, "post_date")
+        return export_parquet(clean, edition)
 
 
 def read_clean_table(spark: SparkSession, path: str) -> DataFrame:
-    """The stored clean table; a missing or half-written one is an error."""
-    if not folders.is_complete(spark, path):
+    """The last clean table that was stored whole; if there is none, that is an error."""
+    edition = editions.current(spark, path)
+    if edition is None:
         raise FileNotFoundError(f"no complete clean table at {path}")
-    return spark.read.schema(schemas.ddl(schemas.CLEAN)).parquet(path).selectExpr(*schemas.CLEAN)
+    return spark.read.schema(schemas.ddl(schemas.CLEAN)).parquet(edition).selectExpr(*schemas.CLEAN)
 
 
 def load_clean_postings(
     spark: SparkSession, table_path: str, csv_folder: str, taxonomy: Taxonomy, settings: Settings
 ) -> tuple[DataFrame, str]:
     """The stored clean table, or failing that the cleaned scraper files, and which it was."""
-    if folders.is_complete(spark, table_path):
+    if editions.current(spark, table_path):
         return read_clean_table(spark, table_path), "parquet"
     if not folders.exists(spark, csv_folder):
         raise FileNotFoundError(f"no clean table at {table_path} and no CSV files at {csv_folder}")
@@ -43,22 +47,19 @@ def reclassify(spark: SparkSession, path: str, taxonomy: Taxonomy, settings: Set
     """Apply other rules to the titles of a stored clean table, and give the postings that moved.
 
     Those also replace the log at ``<path>_changes``, unless nothing moves: then table and log stay
-    as they are. The new table is first written whole to ``<path>_revision``, so after a stop in
-    the middle of replacing it the next call goes on from there.
+    as they are. The log is written first, so a call that stops midway can simply be made again.
     """
-    log, revision = f"{path}_changes", f"{path}_revision"
-    if folders.is_complete(spark, revision) and not folders.is_complete(spark, path):
-        before = materialise(spark.read.parquet(revision), "interrupted-revision")
-    else:
-        before = read_clean_table(spark, path).selectExpr(
-            "*", "category AS previous_category", "category_tier AS previous_tier"
-        )
-    revised = export_parquet(classify_titles(before, taxonomy), revision)
-    moved = revised.where("category <> previous_category OR category_tier <> previous_tier").select(
-        "seq", "link", "previous_category", "previous_tier", "category", "category_tier"
+    before = read_clean_table(spark, path).selectExpr(
+        "*", "category AS previous_category", "category_tier AS previous_tier"
     )
-    if moved.isEmpty() and folders.is_complete(spark, path):
-        return moved.limit(0)
-    logged = export_parquet(moved, log)
-    write_clean_table(revised.selectExpr(*schemas.CLEAN), path, settings)
+    with scope(spark):
+        revised = materialise(classify_titles(before, taxonomy), "revised")
+        moved = revised.where("category <> previous_category OR category_tier <> previous_tier")
+        log = moved.select(
+            "seq", "link", "previous_category", "previous_tier", "category", "category_tier"
+        )
+        if log.isEmpty():
+            return spark.createDataFrame([], log.schema)
+        logged = export_parquet(log, f"{path}_changes")
+        write_clean_table(revised.selectExpr(*schemas.CLEAN), path, settings)
     return logged

@@ -1,17 +1,20 @@
-"""The stored search index: a vocabulary, and one row with a vector for every posting."""
+"""The stored search index: a vocabulary, every posting with its vector, and posting lists."""
 
 from collections.abc import Iterable
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gigatlas.operators import posting_lists
 from gigatlas.operators.lookups import stop_word_list
+from gigatlas.operators.skipping import SMALL_PAGES, findable_by
 from gigatlas.operators.tfidf import Vocabulary, choose_terms, with_terms
-from gigatlas.sources import folders
-from gigatlas.sources.exports import MARK_COMPLETE, export_parquet
+from gigatlas.sources import editions, folders
+from gigatlas.sources.exports import export_parquet
 from gigatlas.sources.scratch import materialise
 
+SEARCH_INDEX = "search_index"
 FIRST_PART = "postings"
 
 
@@ -40,13 +43,38 @@ def load_vocabulary(spark: SparkSession, path: str) -> Vocabulary:
     return Vocabulary(spark.read.parquet(f"{path}/vocabulary"), ignored)
 
 
+def _store_part(vectors: DataFrame, edition: str, part: str) -> tuple[DataFrame, DataFrame]:
+    """Store vectorised postings and then their lists, by which the part counts as complete."""
+    folder = f"{edition}/parts/{part}"
+    in_order = posting_lists.by_vector(vectors.withColumn("part", F.lit(part)))
+    options = findable_by(posting_lists.VECTOR_ID[0])
+    documents = export_parquet(in_order, f"{folder}/documents", options=options)
+    lists = export_parquet(posting_lists.invert(documents), f"{folder}/lists", options=SMALL_PAGES)
+    return documents, lists
+
+
+def fit_vectors(
+    postings: DataFrame, stop_words: DataFrame, path: str, max_terms: int
+) -> tuple[Vocabulary, DataFrame]:
+    """Store the vocabulary of ``title_lower``, and give it with the postings as vectors."""
+    ignored = stop_word_list(stop_words)
+    titles = materialise(with_terms(postings, ignored), "titles")
+    vocabulary = Vocabulary(_store_terms(titles, stop_words, path, max_terms), ignored)
+    return vocabulary, vocabulary.weigh(titles)
+
+
 @dataclass(frozen=True)
 class SearchIndex:
-    """``documents`` has each posting's vector, its other indexed columns and its ``part``."""
+    """One of the :mod:`~gigatlas.sources.editions` of an index, which may have grown by parts.
+
+    ``documents`` has each posting's vector, its other indexed columns and its ``part``, and
+    ``lists`` are their :mod:`~gigatlas.operators.posting_lists`.
+    """
 
-    path: str
+    edition: str
     vocabulary: Vocabulary
     documents: DataFrame
+    lists: DataFrame
 
     @classmethod
     def build(
@@ -57,53 +85,54 @@ class SearchIndex:
         max_terms: int,
         part: str = FIRST_PART,
     ) -> "SearchIndex":
-        """Index ``title_lower``, replacing an earlier index.
+        """Index ``title_lower``. An earlier index stays in use until the new one is complete.
 
         The postings' other columns are stored beside their vectors, so that searches can filter
-        and show them without a join.
+        and show them without the clean table.
         """
-        ignored = stop_word_list(stop_words)
-        titles = materialise(with_terms(postings, ignored), "titles")
-        if cls.exists(postings.sparkSession, path):
-            # Should the build stop midway, the old vectors must not meet the new vocabulary.
-            unmarked = titles.limit(0).write.option(MARK_COMPLETE, False)
-            unmarked.parquet(f"{path}/documents", mode="overwrite")
-        vocabulary = Vocabulary(_store_terms(titles, stop_words, path, max_terms), ignored)
-        documents = vocabulary.weigh(titles).withColumn("part", F.lit(part))
-        return cls(path, vocabulary, export_parquet(documents, f"{path}/documents", "part"))
+        with editions.replacing(postings.sparkSession, path) as edition:
+            vocabulary, vectors = fit_vectors(postings, stop_words, edition, max_terms)
+            return cls(edition, vocabulary, *_store_part(vectors, edition, part))
 
     @staticmethod
     def exists(spark: SparkSession, path: str) -> bool:
-        return has_vocabulary(spark, path) and folders.is_complete(spark, f"{path}/documents")
+        return editions.current(spark, path) is not None
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "SearchIndex":
         """A stored index, ready to be searched without refitting."""
-        if not cls.exists(spark, path):
+        edition = editions.current(spark, path)
+        if edition is None:
             raise FileNotFoundError(f"no complete search index at {path}")
-        return cls(path, load_vocabulary(spark, path), spark.read.parquet(f"{path}/documents"))
+        return cls._of_parts(spark, edition, load_vocabulary(spark, edition))
+
+    @classmethod
+    def _of_parts(cls, spark: SparkSession, edition: str, vocabulary: Vocabulary) -> "SearchIndex":
+        begun = (f"{edition}/parts/{part}" for part in folders.children(spark, f"{edition}/parts"))
+        parts = [part for part in begun if folders.is_complete(spark, f"{part}/lists")]
+        documents = spark.read.parquet(*(f"{part}/documents" for part in parts))
+        lists = spark.read.parquet(*(f"{part}/lists" for part in parts))
+        return cls(edition, vocabulary, documents, lists)
 
     def extended(self, postings: DataFrame, part: str) -> "SearchIndex":
         """Add postings under the stored vocabulary, unless this part has been added before."""
-        folder = f"{self.path}/documents"
-        if folders.exists(postings.sparkSession, f"{folder}/part={part}"):
-            return self
-        added = self.vocabulary.vectorise(postings).withColumn("part", F.lit(part))
-        # In dynamic mode the part is staged and moved into place whole, and the others are kept.
-        writer = added.write.option("partitionOverwriteMode", "dynamic")
-        writer.parquet(folder, mode="overwrite", partitionBy="part")
-        reader = postings.sparkSession.read.schema(self.documents.schema)
-        return replace(self, documents=reader.parquet(folder))
+        spark = postings.sparkSession
+        if not folders.is_complete(spark, f"{self.edition}/parts/{part}/lists"):
+            _store_part(self.vocabulary.vectorise(postings), self.edition, part)
+        return self._of_parts(spark, self.edition, self.vocabulary)
+
+    def refilled(self, postings: DataFrame, path: str) -> "SearchIndex":
+        """Replace the index at a path by one of these postings, under this index's vocabulary."""
+        spark = postings.sparkSession
+        with editions.replacing(spark, path) as edition:
+            for table in ("stop_words", "vocabulary"):
+                export_parquet(spark.read.parquet(f"{self.edition}/{table}"), f"{edition}/{table}")
+            _store_part(self.vocabulary.vectorise(postings), edition, FIRST_PART)
+        return self.load(spark, path)
 
     def holds(self, columns: Iterable[str]) -> bool:
         return set(columns) <= set(self.documents.columns)
 
-    def joined_with(self, postings: DataFrame) -> "SearchIndex":
-        """This index with the columns of the postings that it was built without."""
-        missing = [name for name in postings.columns if name not in self.documents.columns]
-        documents = self.documents.join(postings.select("seq", *missing), "seq")
-        return replace(self, documents=materialise(documents, "documents"))
-
     def term_weights(self) -> DataFrame:
         """One row per posting and term of its vector."""
         entries = self.documents.selectExpr(

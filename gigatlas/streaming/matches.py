@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from gigatlas.operators import cleaning, search
+from gigatlas.operators.queries import best_of
 from gigatlas.operators.taxonomy import Taxonomy, classify_titles
 from gigatlas.operators.tfidf import Vocabulary
 from gigatlas.sources.scratch import materialise
@@ -47,7 +48,7 @@ def keep_matches(
             if lists.exists():
                 scores = scores.union(lists.read().select(*scores.columns))
             per_link = scores.groupBy(*_ENTRY).agg(F.max("score").alias("score"))
-            return search.best_of(per_link, "link")
+            return best_of(per_link, "link")
 
         last = with_stored(queries.scouted_matches(documents, vocabulary)).where("rank = top_k")
         floors = materialise(last.selectExpr("query_id", "score AS floor"), "floors")

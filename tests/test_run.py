@@ -8,10 +8,10 @@ from unittest.mock import Mock
 
 import pytest
 
-from gigatlas import Settings, cli
+from gigatlas import Settings, cli, schemas
 from gigatlas.operators import quality, reports
 from gigatlas.plans import dashboard, panels, run, sql
-from gigatlas.sources import jobs_table
+from gigatlas.sources import editions, jobs_table
 from gigatlas.sources.clean_table import read_clean_table
 from gigatlas.sources.exports import read_csv
 from tests.support import assert_same_rows, clean_rows, keyed, raw_postings, records
@@ -226,7 +226,8 @@ def test_publishing_reporting_and_verifying(spark, out, expected, tmp_path, caps
     assert command("report", "no_such_report") == 2
 
     partial = read_clean_table(spark, str(out / "clean_postings")).where("NOT is_weekend")
-    partial.write.saveAsTable("jobs", mode="overwrite", path=str(out / "jobs"))
+    with editions.replacing(spark, str(out / "jobs")) as edition:
+        partial.selectExpr("seq AS job_id", *schemas.JOBS_COLUMNS).write.parquet(edition)
     spark.sql("DROP TABLE jobs")
     assert command("verify") == 1
 

@@ -7,11 +7,14 @@ from unittest.mock import Mock
 import numpy as np
 import pytest
 
-from gigatlas.operators import lookups, neighbours, related, search
+from gigatlas.operators import list_search, lookups, neighbours, related, search
+from gigatlas.operators.queries import best_of
+from gigatlas.operators.skipping import PAGE_ROWS
 from gigatlas.operators.tfidf import Vocabulary
 from gigatlas.plans import discovery
 from gigatlas.settings import SPRING_2024
-from gigatlas.sources.search_index import SearchIndex
+from gigatlas.sources.scratch import materialise
+from gigatlas.sources.search_index import SearchIndex, fit_vectors
 from tests.support import (
     Statements,
     assert_same_rows,
@@ -20,6 +23,7 @@ from tests.support import (
     keyed,
     most_joined_rows,
     records,
+    scanned_rows,
 )
 
 WORDS = "logo design data analyst python senior remote shop video poster café the need".split()
@@ -205,12 +209,26 @@ def test_related_postings_find_nearly_all_the_similarity_there_is(results, expec
     assert 0.98 < found["similarity"].sum() / exact["similarity"].to_numpy().sum() < 1 + 1e-9
 
 
-def test_related_postings_keep_their_bound_among_dense_titles(spark, stop_words, tmp_path):
+def dense_vectors(stop_words, n_titles, folder):
+    """Made-up titles of seven slots, each with one of eight words."""
     slots = (f"'slot{slot}word' || pmod(xxhash64(id, {slot}), 8)" for slot in range(7))
-    titles = spark.range(200_000).selectExpr(
+    titles = stop_words.sparkSession.range(n_titles).selectExpr(
         "id AS seq", f"concat_ws(' ', {', '.join(slots)}) AS title_lower"
     )
-    documents = SearchIndex.build(titles, stop_words, str(tmp_path), 60_000).documents
+    return materialise(fit_vectors(titles, stop_words, str(folder), 60_000)[1], "vectors")
+
+
+def test_rows_shuffled_for_dense_titles_grow_less_than_squarely(stop_words, tmp_path, monkeypatch):
+    spy = Mock(side_effect=related._search)
+    monkeypatch.setattr(related, "_search", spy)
+    for n_titles in (24_000, 48_000):
+        related.related_postings(dense_vectors(stop_words, n_titles, tmp_path), 2, block_size=64)
+    fewer, more = (call.args[0].count() for call in spy.call_args_list)
+    assert more < 3 * fewer
+
+
+def test_related_postings_keep_their_bound_among_dense_titles(stop_words, tmp_path):
+    documents = dense_vectors(stop_words, 200_000, tmp_path)
     found = related.related_postings(documents).where("source_seq < 300").toArrow()["similarity"]
 
     stored = documents.select("seq", "term_ids", "weights").toArrow().sort_by("seq")
@@ -236,26 +254,59 @@ def test_many_requests_for_one_common_word_meet_few_of_its_postings(spark, stop_
     queries, pairs = search.request_queries(requests, index.vocabulary), 500 * 20_000 / 3
 
     scouted = queries.scouted_matches(index.documents, index.vocabulary)
-    ranked = search.best_of(scouted.withColumnRenamed("similarity", "score"), "seq")
+    ranked = best_of(scouted.withColumnRenamed("similarity", "score"), "seq")
     pruned = queries.with_floors(ranked.where("rank = 10").selectExpr("query_id", "score AS floor"))
-    for step in (scouted, pruned.matches(index.documents), queries.time_spans(index.documents)):
+    spans = list_search.time_spans(index, queries)
+    for step in (scouted, pruned.matches(index.documents), spans):
         assert most_joined_rows(step) < pairs / 25
-    spans = queries.time_spans(index.documents).select("oldest", "span").distinct().collect()
-    assert list(map(tuple, spans)) == [(0, 19_998_000_000)]
+    assert most_joined_rows(list_search.top_matches(index, queries)) < pairs / 25
+    assert {tuple(row) for row in spans.drop("query_id").collect()} == {(0, 19_998_000_000)}
 
 
-def test_a_lean_index_can_be_extended_once_and_searched_after_a_join(
+def test_a_one_word_request_reads_only_its_list_and_scores_equal_titles_once(
+    spark, stop_words, tmp_path, monkeypatch
+):
+    words = (f"'{letter}word' || pmod(xxhash64(id, '{letter}'), 400)" for letter in "ab")
+    title = f"concat_ws(' ', if(id % 10 = 1, 'logo', NULL), {', '.join(words)})"
+    postings = spark.range(90_000, numPartitions=1).selectExpr(
+        "id AS seq", f"if(id % 3 = 0, 'logo design for a shop', {title}) AS title_lower"
+    )
+    index = SearchIndex.build(postings, stop_words, str(tmp_path), 60_000)
+    logo = index.vocabulary.terms.where("term = 'logo'").first()
+    listed = index.lists.where(f"term_id = {logo.term_id}").toArrow()["copies"].to_numpy()
+    assert (listed.sum(), listed.max()) == (logo.doc_freq, 30_000) == (36_000, 30_000)
+
+    scans, entries_of = [], list_search.entries_of
+    monkeypatch.setattr(
+        list_search, "entries_of", lambda *wanted: scans.append(entries_of(*wanted)) or scans[-1]
+    )
+    request = input_table(spark, "search_requests", [(1, "logo")])
+    found = list_search.top_matches(index, search.request_queries(request, index.vocabulary))
+    whole_list, head = map(scanned_rows, scans)
+    assert head < whole_list <= len(listed) + 2 * PAGE_ROWS < index.lists.count() / 10
+    assert scanned_rows(found) < 30_000 + 12 * PAGE_ROWS
+    weights = index.term_weights().where("term = 'logo'").select("seq", "weight").collect()
+    assert lists(found.select("query_id", "rank", "seq", "score"), "query_id", "score") == {
+        1: best(dict(map(tuple, weights)), 10)
+    }
+
+
+def test_a_lean_index_can_be_extended_once_searched_and_refilled(
     spark, index, postings, stop_words, tmp_path
 ):
     titles = postings.select("seq", "title_lower")
     lean = SearchIndex.build(titles, stop_words, str(tmp_path), 60_000)
     requests = input_table(spark, "search_requests", REQUESTS)
     assert_same_rows(
-        search.search_postings(lean.joined_with(postings), requests),
+        search.search_postings(lean.refilled(postings, str(tmp_path)), requests),
         search.search_postings(index, requests),
     )
     copies = titles.selectExpr("-seq AS seq", "title_lower")
-    weights = lean.extended(copies, "copies").extended(copies, "copies").term_weights()
+    grown = lean.extended(copies, "copies").extended(copies, "copies")
+    zebras = search.request_queries(requests.where("request_id = 8"), grown.vocabulary)
+    seqs = [row.seq for row in list_search.top_matches(grown, zebras).select("seq").collect()]
+    assert (len(seqs), sum(seqs)) == (4, 0)
+    weights = grown.term_weights()
     assert_same_rows(
         weights.where("seq < 0").selectExpr("-seq AS seq", "term", "weight"),
         weights.where("seq > 0").select("seq", "term", "weight"),
@@ -264,16 +315,15 @@ def test_a_lean_index_can_be_extended_once_and_searched_after_a_join(
     assert (rebuilt.documents.count(), rebuilt.vocabulary.terms.count()) == (titles.count(), 3)
 
 
-def test_a_rebuild_that_stops_midway_leaves_no_mixed_index(
+def test_a_rebuild_that_stops_midway_leaves_the_earlier_index_whole(
     spark, postings, stop_words, tmp_path, monkeypatch
 ):
     titles = postings.select("seq", "title_lower")
-    SearchIndex.build(titles, stop_words, str(tmp_path), 60_000)
+    earlier = SearchIndex.build(titles, stop_words, str(tmp_path), 60_000)
     monkeypatch.setattr(Vocabulary, "weigh", Mock(side_effect=RuntimeError("stopped midway")))
     with pytest.raises(RuntimeError, match="stopped midway"):
         SearchIndex.build(titles, stop_words, str(tmp_path), 3)
-    with pytest.raises(FileNotFoundError):
-        SearchIndex.load(spark, str(tmp_path))
+    assert_same_rows(SearchIndex.load(spark, str(tmp_path)).term_weights(), earlier.term_weights())
 
 
 def test_every_request_is_answered_or_rejected_once(spark, small_data_dir, tmp_path):
