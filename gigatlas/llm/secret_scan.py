@@ -14,17 +14,19 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gigatlas.llm.corpus import one_row_per_id, whole_text
-from gigatlas.operators.lookups import join_lookup
+from gigatlas.operators.lookups import join_lookup, key_set
 from gigatlas.sources.scratch import materialise
 
 CANDIDATE = r"""(?x) (?<![A-Za-z0-9]) (?:
-    (?<=[=:]\ ?["']) [^\s"']{6,}+                   # a quoted value
+    (?<=["']) (?<=[=:][\ \t]{0,256}["']) [^\s"']{6,}+  # a quoted value
   | (?<=:) [^\s"'/:@]{4,}+ (?=@)                    # the password in a URL
-  | (?<=[=:]\ ?) [^\s"'=/] [^\s"',;&]{5,}+          # a bare value
+  | (?<=[=:]|[=:\ \t][\ \t]) (?=\S)                 # a bare value
+    (?<=[=:][\ \t]{0,256}) [^\s"'=/] [^\s"',;&]{5,}+
   | (?<![_+/-]) (?=[\w+/-]{16})                     # a long run with digits or inner capitals
     (?=[\w+/-]*?(?:[0-9]|[a-z][A-Z])) [\w+/-]++ (?:\.[\w+/-]{16,}+){0,4} ={0,2}
 )"""
 _CONTEXT_CHARS = 60
+_SHORTEST_CANDIDATE = 4
 _NEIGHBOURS = 3
 # The words of an identifier such as parseHTTPReply or max_retry_count.
 _WORD_PART = r"\p{Lu}?\p{Ll}++|\p{Lu}+(?!\p{Ll})"
@@ -46,30 +48,31 @@ _PATH_KINDS = {
 }
 
 
-def build_dictionary(docs: DataFrame, one_in: int = 500_000) -> DataFrame:
-    """Each lower-cased ``word`` that makes up at least ``one_in`` so many of the documents' words.
+def build_dictionary(docs: DataFrame) -> DataFrame:
+    """Each lower-cased ``word`` that at least two different texts use outside their candidates.
 
-    So there are never more than ``one_in`` of them. Words have 3 to 40 letters and no digits.
+    So a secret never vouches for itself, however often its document has been copied, and adding
+    documents removes no word. Words have 3 to 40 letters and no digits.
     """
-    spellings = docs.select(F.explode(F.split(whole_text(), r"[^\p{L}\p{N}]+")).alias("word"))
-    words = materialise(
-        spellings.groupBy("word")
-        .count()
-        .groupBy(F.lower("word").alias("word"))
-        .agg(F.sum(F.when(F.col("word").rlike(r"^\p{L}{3,40}$"), F.col("count"))).alias("uses"))
-        .dropna(),
-        "word-counts",
+    plain = F.lower(F.regexp_replace("text", CANDIDATE, " "))
+    words = F.array_distinct(F.split(plain, r"[^\p{L}\p{N}]+"))
+    shared = (
+        docs.select(whole_text())
+        .withColumn("text_hash", F.hash("text"))
+        .select("text_hash", F.explode(words).alias("word"))
+        .groupBy("word")
+        .agg(F.expr("min(text_hash) < max(text_hash) AS is_shared"))
+        .where(F.when(F.col("is_shared"), F.col("word")).rlike(r"^\p{L}{3,40}$"))
     )
-    is_common = F.col("uses") >= words.agg(F.sum("uses") / one_in).scalar()
-    return materialise(words.where(is_common).select("word"), "dictionary")
+    return materialise(shared.select("word"), "dictionary")
 
 
 def find_candidates(docs: DataFrame, path: Column) -> DataFrame:
     """Every ``candidate`` in the texts, with its ``path`` and the text ``before`` and ``after``.
 
-    ``start`` and ``end`` are its character offsets, from 0 and the end excluded. A null text or
-    path counts as empty; null and repeated ids are as in
-    :func:`~gigatlas.llm.corpus.one_row_per_id`.
+    That context runs across other candidates, since a long name before a value is one itself.
+    ``start`` and ``end`` are character offsets, from 0 and the end excluded. A null text or path
+    counts as empty; null and repeated ids are as in :func:`~gigatlas.llm.corpus.one_row_per_id`.
     """
     texts = docs.select("doc_id", path.alias("path"), whole_text())
     describe = f"""
@@ -79,17 +82,25 @@ def find_candidates(docs: DataFrame, path: Column) -> DataFrame:
             right(gaps[n], {_CONTEXT_CHARS}) AS before,
             left(gaps[n + 1], {_CONTEXT_CHARS}) AS after))
     """
-    end = F.sum("found.advance").over(Window.partitionBy("doc_id").orderBy("n"))
+    in_text = Window.partitionBy("doc_id").orderBy("n")
+    reach = _CONTEXT_CHARS // _SHORTEST_CANDIDATE
+    end = F.sum("found.advance").over(in_text)
+    earlier = F.collect_list(F.expr(f"found.before || right(found.candidate, {_CONTEXT_CHARS})"))
+    later = F.collect_list(F.expr(f"left(found.candidate, {_CONTEXT_CHARS}) || found.after"))
+    before = F.concat_ws("", earlier.over(in_text.rowsBetween(-reach, -1)), "found.before")
+    after = F.concat_ws("", "found.after", later.over(in_text.rowsBetween(1, reach)))
     return (
         one_row_per_id(texts)
         .where(F.col("text").rlike(CANDIDATE))
         .withColumn("candidates", F.regexp_extract_all("text", F.lit(CANDIDATE), 0))
         .withColumn("gaps", F.split("text", CANDIDATE))
         .select("doc_id", whole_text("path"), F.posexplode(F.expr(describe)).alias("n", "found"))
-        .withColumn("end", end)
+        .withColumns({"end": end, "before": before, "after": after})
         .selectExpr(
             *("doc_id", "path", "end - length(found.candidate) AS start", "end"),
-            *("found.candidate", "found.before", "found.after"),
+            "found.candidate",
+            f"right(before, {_CONTEXT_CHARS}) AS before",
+            f"left(after, {_CONTEXT_CHARS}) AS after",
         )
     )
 
@@ -126,7 +137,7 @@ def _features() -> dict[str, Column]:
         "repeats": rate(r"(.)(?=\1)"),
         "dictionary_coverage": F.zeroifnull("covered") / length,
         **{name: F.lower("path").rlike(pattern) for name, pattern in _PATH_KINDS.items()},
-        "is_assigned": F.col("before").rlike(r"""[=:] ?["']?\z"""),
+        "is_assigned": F.col("before").rlike(r"""[=:][ \t]*["']?\z"""),
         "is_quoted": F.col("before").rlike(r"""["']\z"""),
         "is_before_host": F.col("after").startswith("@"),
         **{f"credential_{at}": any_of(near, _CREDENTIAL_WORDS) for at, near in neighbours.items()},
@@ -141,7 +152,8 @@ def with_features(findings: DataFrame, dictionary: DataFrame) -> DataFrame:
     """
     parts = findings.select("candidate").distinct()
     parts = parts.select(F.xxhash64("candidate").alias("key"), F.explode(_word_parts("candidate")))
-    words = dictionary.select(F.lower("word").alias("col")).where("length(col) >= 3").distinct()
+    known = dictionary.select(F.lower("word").alias("col")).where("length(col) >= 3")
+    words = known.join(key_set(parts.select("col")), "col", "left_semi").distinct()
     covered = (
         join_lookup(parts, words, ["col"], spread_by="key")
         .groupBy("key")

@@ -1,8 +1,10 @@
 """All credentials here are made up for the tests, most of them from hashes of small numbers."""
 
+import random
 from hashlib import sha256
 
 import pytest
+import regex
 from pyspark.sql import functions as F
 
 from gigatlas.llm import secret_scan
@@ -33,7 +35,8 @@ def files(spark, numbers):
 
 @pytest.fixture(scope="module")
 def dictionary(spark):
-    return secret_scan.build_dictionary(frame(spark, [(1, "", prose(0, 2_000, 50))], FILES))
+    texts = [(n, "", prose(n, 2_000, 50)) for n in range(2)]
+    return secret_scan.build_dictionary(frame(spark, texts, FILES))
 
 
 @pytest.fixture(scope="module")
@@ -56,7 +59,22 @@ def test_candidates_come_with_their_offsets_and_neighbours(spark):
     assert [row["candidate"] for row in rows] == wanted
     assert [text[row["start"] : row["end"]] for row in rows] == wanted
     context = [rows[0][name] for name in ("path", "before", "after")]
-    assert context == ["", "é😀 key = '", "' db://me:"]
+    assert context == ["", "é😀 key = '", text[rows[0]["end"] :][:60]]
+
+
+def test_candidates_and_their_context_equal_slicing_the_text(spark):
+    parts = ["awsSecretAccessKey", " = ", "=", ":", "\t", "  ", '"', "é😀", "abcd@"]
+    parts += ["x" * 70, "Ab1" * 3]
+    texts = ["".join(random.Random(n).choices(parts, k=40)) for n in range(150)]
+    texts += [":abcd@" * 40, 'password =  "Hunter22!xy"', "password:\t\tHunter22!xy"]
+    docs = frame(spark, [(n, "", text) for n, text in enumerate(texts)], FILES)
+    found = sorted(map(tuple, secret_scan.find_candidates(docs, F.col("file")).collect()))
+    assert found == [
+        (n, "", *match.span(), match[0], text[: match.start()][-60:], text[match.end() :][:60])
+        for n, text in enumerate(texts)
+        for match in regex.finditer(secret_scan.CANDIDATE, text, regex.ASCII)
+    ]
+    assert [row[4] for row in found[-2:]] == ["Hunter22!xy"] * 2
 
 
 def test_features_by_hand(spark):
@@ -73,9 +91,11 @@ def test_features_by_hand(spark):
     assert row["features"] == pytest.approx(wanted)
 
 
-def test_the_dictionary_holds_the_common_words(spark):
-    docs = frame(spark, [(1, "", "Été, été! x9y x9y of of rare the THE"), (2, "", None)], FILES)
-    assert column(secret_scan.build_dictionary(docs, one_in=3), "word", "word") == ["the", "été"]
+def test_the_dictionary_holds_what_different_texts_share_outside_candidates(spark):
+    texts = ["Été x9y of rare rare the pin='qzjxkv'"] * 3
+    texts += ["été! x9y of THE key='qzjxkv'", None]
+    docs = frame(spark, [(n, "", text) for n, text in enumerate(texts)], FILES)
+    assert column(secret_scan.build_dictionary(docs), "word", "word") == ["the", "été"]
 
 
 def test_neighbours_path_and_dictionary_each_remove_unseen_false_alarms(spark, scanner):
@@ -103,3 +123,5 @@ def test_without_both_kinds_of_label_nothing_is_ruled_out(spark, findings, dicti
     cautious = SecretScanner.fit(findings.where(condition), dictionary)
     found = cautious.scan(files(spark, range(6)), F.col("file"))
     assert column(found, "is_secret", "doc_id") == [True] * 6
+    at_the_threshold = cautious.scan(files(spark, range(6)), F.col("file"), threshold=1.0)
+    assert column(at_the_threshold, "is_secret", "doc_id") == [True] * 6
