@@ -6,6 +6,9 @@ task before the shuffle, so neither a huge host nor a line on all its pages burd
 are never taken apart and regrouped; each only receives the numbers of its lines that must go.
 """
 
+import json
+from html.entities import html5, name2codepoint
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,22 +19,23 @@ from gigatlas.sources.scratch import materialise
 _HOST = r"^\s*(?:[a-zA-Z][a-zA-Z0-9+.-]*:)?//(?:[^/?#]*@)?(\[[^\]]*\]|[^/?#:\s]*)"
 # Comments and elements without visible text; the elements that start a new line; any other tag.
 _HIDDEN = r"(?is)<(?:!--.*?(?:-->|\z)|(script|style|title|template)\b.*?(?:</\1\s*>|\z))"
+# The rest of a tag. A quoted value may hold angle brackets, unless its quote is never closed.
+_ATTRIBUTES = r"""(?:(?:[^<>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+>|[^<>]*+>)"""
 _BLOCK_TAG = (
     r"(?i)</?(?:article|aside|blockquote|br|dd|div|dt|footer|form|h[1-6]|header|hr|li|main|nav"
-    r"|ol|p|pre|section|table|td|th|tr|ul)\b[^<>]*+>"
+    rf"|ol|p|pre|section|table|td|th|tr|ul)\b{_ATTRIBUTES}"
 )
-_TAG = r"<[a-zA-Z/!?][^<>]*+>"
-# The common HTML entities. The ampersand comes last, so that nothing is decoded twice.
+_TAG = rf"<[a-zA-Z/!?]{_ATTRIBUTES}"
+_ENTITY = r"^(#[0-9]{1,7}|#[xX]\p{XDigit}{1,6}|\w{2,32});"
+# HTML's named entities, with the long-established ones ahead because Spark searches a map in order.
+# A no-break space becomes a plain one, so that lines compare alike.
 _ENTITIES = {
-    "&lt;": "<",
-    "&gt;": ">",
-    "&quot;": '"',
-    "&#39;": "'",
-    "&nbsp;": " ",
-    "&copy;": "©",
-    "&middot;": "·",
-    "&amp;": "&",
+    **dict.fromkeys(name2codepoint),
+    **{name[:-1]: text for name, text in html5.items() if name.endswith(";")},
+    "nbsp": " ",
 }
+# A site's templates each cover only part of it, while its articles are far rarer than this.
+MAX_RATIO = 0.05
 
 
 def host_of(url: Column) -> Column:
@@ -39,12 +43,29 @@ def host_of(url: Column) -> Column:
     return F.nullif(F.lower(F.regexp_extract(url, _HOST, 1)), F.lit(""))
 
 
+def _decode_entities(text: Column) -> Column:
+    """Replace named and numeric entities, each once. What names no character stays as it is."""
+    named = F.from_json(F.lit(json.dumps(_ENTITIES)), "map<string, string>")
+
+    def decoded(part: Column, place: Column) -> Column:
+        name = F.regexp_extract(F.left(part, F.lit(33)), _ENTITY, 1)
+        code = (
+            F.when(name.ilike("#x%"), F.conv(F.substring(name, 3, 6), 16, 10))
+            .when(name.startswith("#"), F.substring(name, 2, 7))
+            .cast("int")
+        )
+        is_character = code.between(1, 0xD7FF) | code.between(0xE000, 0x10FFFF)
+        numbered = F.when(is_character, F.decode(F.unhex(F.lpad(F.hex(code), 8, "0")), "UTF-32"))
+        known = F.concat(F.coalesce(numbered, named[name]), F.substr(part, F.length(name) + 2))
+        return F.when(place == 0, part).otherwise(F.coalesce(known, F.concat(F.lit("&"), part)))
+
+    return F.concat_ws("", F.transform(F.split(text, "&"), decoded))
+
+
 def visible_text(html: Column) -> Column:
     """The text that a page shows, one line for each block of it."""
     text = F.regexp_replace(F.regexp_replace(html, _HIDDEN, ""), _BLOCK_TAG, "\n")
-    text = F.regexp_replace(text, _TAG, "")
-    for entity, character in _ENTITIES.items():
-        text = F.replace(text, F.lit(entity), F.lit(character))
+    text = _decode_entities(F.regexp_replace(text, _TAG, ""))
     return F.concat_ws("\n", F.array_remove(F.split(text, "\n"), ""))
 
 
@@ -75,7 +96,9 @@ def boilerplate_lines(keyed: DataFrame, max_ratio: float, min_pages: int) -> Dat
     )
 
 
-def remove_boilerplate(pages: DataFrame, max_ratio: float = 0.3, min_pages: int = 3) -> DataFrame:
+def remove_boilerplate(
+    pages: DataFrame, max_ratio: float = MAX_RATIO, min_pages: int = 3
+) -> DataFrame:
     """For every page (``page_id``, ``url``, ``text``): its ``host`` and the ``text`` that is left.
 
     A line goes if more than ``max_ratio`` of its host's pages contain it, and at least

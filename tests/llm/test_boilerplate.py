@@ -1,4 +1,6 @@
+import os
 from collections import Counter
+from html import unescape
 from urllib.parse import urlsplit
 
 import pytest
@@ -27,12 +29,17 @@ def texts_of(pages):
     return {page_id: row["text"] for page_id, row in keyed(pages, "page_id").items()}
 
 
-def test_the_job_equals_counting_lines_by_hand(spark, data_dir):
+def test_the_job_equals_counting_lines_by_hand_and_spares_unique_ones(spark):
+    data_dir = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
     pages = jobs.read_table(spark, data_dir, "pages")
     visible = pages.select("page_id", "url", boilerplate.visible_text(F.col("html"))).collect()
     found = jobs.pages_without_boilerplate(spark, data_dir).toArrow()
-    assert texts_of(found) == by_counting_lines(visible)
-    assert 0 < sum(found["n_dropped"].to_pylist()) < sum(found["n_lines"].to_pylist()) / 2
+    assert texts_of(found) == by_counting_lines(visible, boilerplate.MAX_RATIO)
+    dropped, n_lines = (sum(found[name].to_pylist()) for name in ("n_dropped", "n_lines"))
+    assert n_lines / 25 < dropped < n_lines / 2
+    uses = Counter(line for *_, text in visible for line in {*map(str.strip, text.split("\n"))})
+    left = {line.strip() for text in texts_of(found).values() for line in text.split("\n")}
+    assert {line for line, n_pages in uses.items() if n_pages == 1} <= left
 
 
 @pytest.mark.parametrize("broadcast_rows", [1_000, 0], ids=["broadcast", "salted shuffle"])
@@ -50,7 +57,7 @@ def test_frequency_is_judged_within_each_site(spark, broadcast_rows, monkeypatch
         *((n, "http://u:p@SMALL.example:80", f" Quote\r\n\nText {n}\nQuote") for n in small),
         *((n, "http://tiny.example", "Menu\nAll there is") for n in (300, 301)),
     ]
-    found = texts_of(boilerplate.remove_boilerplate(frame(spark, pages, PAGES)))
+    found = texts_of(boilerplate.remove_boilerplate(frame(spark, pages, PAGES), max_ratio=0.3))
     assert found == by_counting_lines(pages)
     assert (found[1], found[200]) == ("At the ratio\nStory 1\nQuote", "\nText 200")
 
@@ -78,7 +85,11 @@ def test_no_pages_give_no_rows(spark):
 
 
 def test_visible_text(spark):
+    entities = "amp; caf&eacute;&#8217;s &#x1F600;&#X41;&lang;&bigstar; R&D &nosuch; &&amp; &"
     shown = {
+        entities: unescape(entities),
+        "&#0;&#xD800;&#9999999;": "&#0;&#xD800;&#9999999;",
+        """<a title="a>b">x</a><p id = '<'>it's<b class="open>y""": "x\nit'sy",
         '<title>T</title><script>"</p>"</script><P>a <b>b</b><br>c<!-- <p>d -->': "a b\nc",
         "<ul><li>1 < 2</li><li>&amp;lt; &lt;p&gt;</li></ul>": "1 < 2\n&lt; <p>",
         "text<style>never closed" + " <" * 50_000: "text",
