@@ -3,8 +3,8 @@
 ``<path>/shards`` has one Zstandard-compressed Parquet file per shard. Its single row holds a
 :mod:`~gigatlas.llm.wavelet` matrix of consecutive documents' ids, and where each document ends.
 Spark writes these files, so they reach any file system and a task that is tried again leaves no
-duplicate. Each task writes a run of shards; ``<path>/runs``, written last, says at which position
-of the corpus each run starts.
+duplicate. Each task writes a run of shards; ``<path>/directory``, written last, says which
+positions each file holds, so a question about a few positions opens only their files.
 """
 
 from collections.abc import Callable, Iterator, Sequence
@@ -19,15 +19,18 @@ from gigatlas.llm.batches import Batches, as_binaries, map_batches
 from gigatlas.llm.corpus import ids_and_texts, one_row_per_id
 from gigatlas.llm.encoding import ID_TYPE, document_encoder
 from gigatlas.llm.wavelet import WaveletMatrix
-from gigatlas.operators.lookups import join_lookup
-from gigatlas.operators.ranks import distribution
+from gigatlas.operators.lookups import join_stored
+from gigatlas.operators.ranks import running_totals
+from gigatlas.sources.scratch import materialise
 
 SHARD_TOKENS = 1 << 22
 _SHARD_COLUMNS = (
     "run bigint, start_in_run bigint, n_tokens bigint, "
     "doc_ids array<bigint>, doc_ends array<bigint>, planes binary, ranks binary"
 )
+_SHARD_KEY = "struct(run, start_in_run) AS shard"
 _NO_END = 1 << 62
+_MAX_NAMED_FILES = 10_000
 
 # The ids of some documents, their numbers of tokens, and all those tokens.
 Encoded = tuple[np.ndarray, np.ndarray, np.ndarray]
@@ -96,8 +99,10 @@ def write_token_shards(
     writer.option("parquet.enable.dictionary", False).parquet(f"{path}/shards", compression="zstd")
 
     stored = spark.read.schema(_SHARD_COLUMNS).parquet(f"{path}/shards")
-    runs = distribution(stored, [], "run", weight="n_tokens")
-    runs.selectExpr("run", "n_below AS run_start").write.parquet(f"{path}/runs")
+    sizes = stored.selectExpr(_SHARD_KEY, "n_tokens AS n", "_metadata.file_name AS file")
+    placed = running_totals(materialise(sizes, "shard-sizes"), [], "shard")
+    directory = placed.selectExpr("shard", "file", "n_below AS start", "n_below + n AS stop")
+    directory.write.parquet(f"{path}/directory")
     return TokenShards(spark, path)
 
 
@@ -139,10 +144,20 @@ class TokenShards:
     _PLACE = "position bigint, doc_id bigint, offset bigint"
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        runs = spark.read.parquet(f"{path}/runs")
-        shards = spark.read.schema(_SHARD_COLUMNS).parquet(f"{path}/shards")
-        placed = join_lookup(shards, runs, ["run"], spread_by="start_in_run")
-        self._shards = placed.withColumn("start", F.expr("run_start + start_in_run"))
+        self._spark = spark
+        self._folder = f"{path}/shards"
+        self._directory = spark.read.parquet(f"{path}/directory")
+
+    def _overlapping(self, start: int, stop: int) -> DataFrame:
+        """The shards that hold any of these positions, each with its own ``start``."""
+        wanted = self._directory.where(f"start < {stop} AND stop > {start} AND {start} < {stop}")
+        paths = [self._folder]
+        if (start, stop) != (0, _NO_END):
+            files = wanted.select("file").limit(_MAX_NAMED_FILES + 1).collect()
+            if len(files) <= _MAX_NAMED_FILES:
+                paths = [f"{self._folder}/{file}" for (file,) in files]
+        shards = self._spark.read.schema(_SHARD_COLUMNS).parquet(*paths).selectExpr("*", _SHARD_KEY)
+        return join_stored(shards, wanted.select("shard", "start"), ["shard"], spread_by="run")
 
     def _ask(
         self,
@@ -156,8 +171,7 @@ class TokenShards:
                 for row in batch.to_struct_array():
                     yield from map(pa.record_batch, answer(_Shard.from_row(row)))
 
-        overlapping = f"greatest(start, {start}) < least(start + n_tokens, {stop})"
-        return map_batches(self._shards.where(overlapping), work, schema)
+        return map_batches(self._overlapping(start, stop), work, schema)
 
     def documents(self) -> DataFrame:
         """Every document: its ``start`` position, ``n_tokens`` and binary ``ids``."""
