@@ -6,10 +6,13 @@ or source as unknown, and no documents give no rows. Exact deduplication also dr
 id and all but one of the rows that share one.
 """
 
+from dataclasses import replace
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from gigatlas.llm import exact_dedup, jobs, mixing, simhash, toxicity
-from gigatlas.sources.scratch import materialise
+from gigatlas.sources import folders, scratch
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -27,9 +30,15 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     return simhash.drop_near_duplicates(docs, shingle_words=3, max_distance=3)
 
 
-def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that the training mix uses. None is repeated, as copies have just gone."""
-    return mixing.mixed_documents(docs, jobs.SINGLE_EPOCH_MIX, domain=jobs.domain_of_source())
+def mix_sources(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, tokens: int | None = None
+) -> DataFrame:
+    """Keep the documents that the training mix uses. None is repeated, as copies have just gone.
+
+    Without a budget of ``tokens``, the mix is the largest that meets the domains' weights.
+    """
+    recipe = replace(jobs.SINGLE_EPOCH_MIX, tokens=tokens)
+    return mixing.mixed_documents(docs, recipe, domain=jobs.domain_of_source())
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -46,9 +55,19 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to a folder's ``documents``, storing each result as Parquet for the next."""
-    docs = jobs.read_table(spark, sf_dir, "documents")
+def run(spark: SparkSession, sf_dir: str, tokens: int | None = None) -> DataFrame:
+    """Apply the stages to a folder's ``documents``, storing each result as Parquet for the next.
+
+    ``tokens`` is the budget of :func:`mix_sources`. Once a stage's result is stored, its scratch
+    tables and the result before it are freed.
+    """
+    docs, earlier = jobs.read_table(spark, sf_dir, "documents"), None
     for name, stage in STAGES:
-        docs = materialise(stage(spark, docs, sf_dir), name)
+        apply = partial(stage, tokens=tokens) if stage is mix_sources else stage
+        path = scratch.new_folder(spark, name)
+        with scratch.scope(spark):
+            apply(spark, docs, sf_dir).write.parquet(path)
+        if earlier:
+            folders.remove_own(spark, earlier)
+        docs, earlier = spark.read.parquet(path), path
     return docs

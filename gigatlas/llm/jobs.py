@@ -49,8 +49,8 @@ TRAINING_MIX = mixing.Recipe(
         "source": {},
     }
 )
-# The same proportions without using any document twice, which takes a smaller budget.
-SINGLE_EPOCH_MIX = replace(TRAINING_MIX, share=0.6, max_epochs=1)
+# As many tokens as can be had in the same proportions without using any document twice.
+SINGLE_EPOCH_MIX = replace(TRAINING_MIX, share=None, max_epochs=1)
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -36,20 +36,22 @@ class Recipe:
             relative to their siblings. A key is a value, or a path such as ``"web/en"`` for one
             node alone. Other nodes weigh 1, and a weight of 0 leaves a node out.
         tokens: The budget, or None to take ``share`` of all documents' tokens.
-        share: See ``tokens``; above 1 it asks for repeats.
+        share: See ``tokens``; above 1 it asks for repeats. If this is None too, the budget is the
+            largest at which the first level meets its weights, and so uses up its scarcest node.
         max_epochs: Most times that any document is used.
         seed: Seed of the orders in which leaves use their documents.
     """
 
     weights: Mapping[str, Mapping[str, float]]
     tokens: int | None = None
-    share: float = 1.0
+    share: float | None = 1.0
     max_epochs: int = 4
     seed: int = 42
 
     def __post_init__(self) -> None:
         weights = [weight for level in self.weights.values() for weight in level.values()]
-        if not all(0 <= number < math.inf for number in (*weights, self.tokens or 0, self.share)):
+        budgets = self.tokens or 0, self.share or 0
+        if not all(0 <= number < math.inf for number in (*weights, *budgets)):
             raise ValueError("weights and budgets must be finite and not negative")
         if not self.weights or self.max_epochs < 1:
             raise ValueError("a recipe needs at least one level and one epoch")
@@ -95,11 +97,10 @@ def leaf_budgets(sized: DataFrame, recipe: Recipe) -> DataFrame:
         .withColumn("weights", F.array(*map(_weight, recipe.weights.values(), depths))),
         "mixture-leaves",
     )
-    wanted = F.sum("leaf_tokens") * recipe.share if recipe.tokens is None else F.lit(recipe.tokens)
-    budgets = leaves.groupBy(F.slice("path", 1, 0)).agg(wanted.cast("double"))
     used = leaves.where("array_min(weights) > 0")
-    for depth in depths:
-        children = (
+
+    def nodes(depth: int) -> DataFrame:
+        return (
             used.groupBy(F.slice("path", 1, depth).alias("path"))
             .agg(
                 (F.sum("leaf_tokens") * recipe.max_epochs).alias("supply"),
@@ -107,7 +108,14 @@ def leaf_budgets(sized: DataFrame, recipe: Recipe) -> DataFrame:
             )
             .withColumn("parent", F.slice("path", 1, depth - 1))
         )
-        budgets = _share_out(children, budgets)
+
+    if recipe.tokens is None and recipe.share is None:
+        budgets = nodes(1).groupBy("parent").agg(F.expr("min(supply / weight) * sum(weight)"))
+    else:
+        wanted = F.coalesce(F.lit(recipe.tokens), F.sum("leaf_tokens") * F.lit(recipe.share))
+        budgets = leaves.groupBy(F.slice("path", 1, 0)).agg(wanted.cast("double"))
+    for depth in depths:
+        budgets = _share_out(nodes(depth), budgets)
     whole = f"least(floor(budget * (1 + {_ROUNDING})), leaf_tokens * {recipe.max_epochs})"
     return used.join(budgets, "path").selectExpr(
         "path", "n_docs", "leaf_tokens", f"{whole} AS leaf_budget"

@@ -6,6 +6,7 @@ import pytest
 
 import corpus_pipeline
 from gigatlas.llm import jobs
+from gigatlas.sources import scratch
 from gigatlas.sources.scratch import materialise
 from tests.llm.brute_force import (
     by_comparing_all_pairs,
@@ -31,24 +32,34 @@ def one_toxicity_model():
 
 
 @pytest.fixture(scope="module")
-def handed_on(spark, edited_dir):
+def scratch_dir(tmp_path_factory):
+    return tmp_path_factory.mktemp("scratch")
+
+
+@pytest.fixture(scope="module")
+def handed_on(spark, edited_dir, scratch_dir):
     """What each stage of one whole run was given, and then the run's result."""
     seen = []
 
     def watched(stage):
-        return lambda spark, docs, folder: seen.append(docs) or stage(spark, docs, folder)
+        return lambda spark, docs, folder: seen.append(docs.toArrow()) or stage(spark, docs, folder)
 
     stages = [(name, watched(stage)) for name, stage in corpus_pipeline.STAGES]
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(corpus_pipeline, "STAGES", stages)
+        patch.setattr(scratch, "shared_folder", lambda _: str(scratch_dir))
         result = corpus_pipeline.run(spark, edited_dir)
     return [*seen, result]
 
 
+def test_only_the_last_stage_stays_stored(handed_on, scratch_dir):
+    assert [folder.name.rpartition("-")[0] for folder in scratch_dir.glob("*/*")] == ["packing"]
+
+
 def test_documents_pass_through_unchanged(handed_on):
     documents = keyed(handed_on[0], "doc_id")
     for docs in handed_on[1:5]:
-        assert docs.dtypes == handed_on[0].dtypes
+        assert docs.schema == handed_on[0].schema
         assert all(row == documents[doc_id] for doc_id, row in keyed(docs, "doc_id").items())
 
 
@@ -78,6 +89,15 @@ def test_the_mix_shifts_tokens_to_the_curated_domains(handed_on):
     assert abs(after - 0.2) < min(0.03, abs(before - 0.2))
 
 
+def test_the_mix_uses_up_its_scarcest_domain(handed_on):
+    domain_of = {source: name for name, listed in jobs.DOMAIN_SOURCES.items() for source in listed}
+    before, after = (
+        Counter(domain_of.get(source, "web") for source in docs["source"].to_pylist())
+        for docs in handed_on[3:5]
+    )
+    assert any(after[domain] == before[domain] for domain in before)
+
+
 def test_exactly_the_mixed_documents_are_packed(handed_on, library_ids):
     rows = records(handed_on[5].drop("ids_crc32"))
     assert sorted(tuple(row.values())[:5] for row in rows) == sorted(
