@@ -139,7 +139,7 @@ def frequent_phrases(docs: DataFrame, mining: Mining = Mining()) -> DataFrame:
     """Every frequent ``phrase`` of a ``lang``, single words included, with its exact ``count``.
 
     A-Z is lower-cased, words end at spaces and tabs, and no phrase spans a line break or one of
-    ``.,;:!?``. Overlapping occurrences all count. The empty phrase counts all of a language's words.
+    ``.,;:!?``. Overlapping occurrences all count. The empty phrase counts a language's words.
 
     A null text is empty and a null language ``"und"``. A long text is taken apart in blocks, with
     the same result. Every row counts, repeated or not; ids and other columns are not read; no
@@ -180,10 +180,8 @@ def _weakest_cuts(candidates: DataFrame, counts: DataFrame) -> DataFrame:
     A part of a frequent phrase is frequent too, so its count is known.
     """
     sides = f"array({_part('1', 'k')}, {_part('k + 1', 'size(words)')})"
-    parts = (
-        candidates.selectExpr("*", "explode(sequence(1, size(words) - 1)) AS k")
-        .selectExpr("lang", "phrase", "a", "k", f"posexplode({sides}) AS (side, part)")
-    )
+    cuts = candidates.selectExpr("*", "explode(sequence(1, size(words) - 1)) AS k")
+    parts = cuts.selectExpr("lang", "phrase", "a", "k", f"posexplode({sides}) AS (side, part)")
     known = counts.withColumnRenamed("phrase", "part")
     score = f"2000000 * {_exact('a')} div ({_exact('l')} + r)"
     return (
@@ -225,7 +223,8 @@ def score_phrases(counts: DataFrame, absorbed_pct: int = 80) -> DataFrame:
         .where(f"hosted IS NULL OR 100 * {_exact('hosted')} < {absorbed_pct:d} * {_exact('a')}")
     )
     sizes = counts.where("phrase = ''").selectExpr("lang", "count AS n")
-    scored = lookups.join_lookup(materialise(standing, "scores"), sizes, ["lang"], "inner", "phrase")
+    stored = materialise(standing, "scores")
+    scored = lookups.join_lookup(stored, sizes, ["lang"], spread_by="phrase")
     return scored.select("lang", "phrase", "a", "l", "r", "n", "score")
 
 

@@ -29,6 +29,7 @@ TILE_HEIGHT = 7
 
 _ROWS_NUMBERED_TOGETHER = 100_000
 _STEPS = "array<struct<left string, right string>>"
+_FOLDED = f"doc_id long, leaf string, proof {_STEPS}, presented_leaf string, folded_root string"
 _TILE = ["tree", "tile"]
 
 
@@ -52,7 +53,8 @@ def _numbered(nodes: DataFrame, *order: str) -> DataFrame:
     in_order = F.struct(*order, F.monotonically_increasing_id().alias("row"))
     stored = materialise(nodes.select("tree", in_order.alias("node"), F.expr("1 AS n")), "nodes")
     totals = running_totals(stored, ["tree"], "node", range_rows=_ROWS_NUMBERED_TOGETHER)
-    return totals.selectExpr("tree", "node.*", "n_below AS position", "n_total AS width").drop("row")
+    numbered = totals.selectExpr("tree", "node.*", "n_below AS position", "n_total AS width")
+    return numbered.drop("row")
 
 
 def _ask_tiles(
@@ -214,9 +216,8 @@ class Manifest:
                 "folded_root": pa.array(folded, pa.string()),
             }
 
-        columns = f"doc_id long, leaf string, proof {_STEPS}, presented_leaf string"
         tiles = self.tiles.join(self._presented(copy), _TILE)
-        rows = _ask_tiles(tiles, fold, f"{columns}, folded_root string", "source", "subroot", "root")
+        rows = _ask_tiles(tiles, fold, _FOLDED, "source", "subroot", "root")
         return rows.withColumn("verified", F.expr("folded_root <=> root"))
 
     def unlisted(self, copy: DataFrame) -> DataFrame:

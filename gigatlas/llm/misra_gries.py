@@ -14,7 +14,7 @@ _BACKLOG = 8
 
 
 class Summary(NamedTuple):
-    """Distinct keys with their counters. Any key's true count is at most ``error`` above its own."""
+    """Distinct keys and their counters, each at most ``error`` below the true count."""
 
     keys: np.ndarray
     counts: np.ndarray

@@ -96,5 +96,6 @@ def blocks(batches: Batches, max_words: int, block_bytes: int) -> Iterator[Block
         (content, bounds), start = flat_values(batch["text"]), 0
         while start < len(content):
             cut = ending.match(content, min(start + block_bytes, len(content)))
-            yield Block(content[start : cut.end()], cut.end(1) - start, bounds - start, batch["group"])
+            stretch = content[start : cut.end()]
+            yield Block(stretch, cut.end(1) - start, bounds - start, batch["group"])
             start = cut.end(1)

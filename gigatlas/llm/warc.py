@@ -35,7 +35,9 @@ _RECORD_COLUMNS = """
 """
 _RECORD_ID = "<urn:x-page:{date}:{page_id}>"
 _PAGE_ID = r"^<urn:x-page:.*:(-?\d+)>$"
-_HTTP_HEAD = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {}\r\n\r\n"
+_HTTP_HEAD = (
+    "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {}\r\n\r\n"
+)
 # The standard's name for a revisit that found the same payload.
 _SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 

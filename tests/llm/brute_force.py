@@ -73,7 +73,8 @@ def _whole_tree(nodes):
     while len(nodes) > 1:
         runs = [nodes[at : at + 3] for at in range(0, len(nodes), 3)]
         for path, (run, slot) in zip(paths, (divmod(place, 3) for place in places)):
-            path.append({"left": "".join(runs[run][:slot]), "right": "".join(runs[run][slot + 1 :])})
+            left, right = runs[run][:slot], runs[run][slot + 1 :]
+            path.append({"left": "".join(left), "right": "".join(right)})
         nodes, places = [sha256_of(*run) for run in runs], [place // 3 for place in places]
     return nodes[0], paths
 

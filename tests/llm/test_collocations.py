@@ -39,8 +39,11 @@ def ranked_by_definition(docs, min_count, per_lang):
     candidates = {key: a for key, a in f.items() if " " in key[1] and a >= min_count}
     rows = []
     for (lang, phrase), a in candidates.items():
-        hosts = (n for (other, longer), n in candidates.items() if other == lang
-                 and longer != phrase and f" {phrase} " in f" {longer} ")
+        hosts = (
+            n
+            for (other, longer), n in candidates.items()
+            if other == lang and longer != phrase and f" {phrase} " in f" {longer} "
+        )
         if any(100 * n >= 80 * a for n in hosts):
             continue
         words = phrase.split(" ")
@@ -115,7 +118,8 @@ def test_scores_are_exact_beyond_64_bits_and_ties_take_the_first_cut(spark):
     unit = 10**17
     counts = {"": 90, "a": 50, "b": 60, "c": 45, "a b": 25, "b c": 20, "a b c": 16}
     rows = [("en", phrase, count * unit) for phrase, count in counts.items()]
-    scored = collocations.score_phrases(frame(spark, rows, "lang string, phrase string, count long"))
+    stored = frame(spark, rows, "lang string, phrase string, count bigint")
+    scored = collocations.score_phrases(stored)
     assert {row.phrase: (row.l // unit, row.r // unit, row.score) for row in scored.collect()} == {
         "a b": (50, 60, 454_545),
         "a b c": (50, 20, 457_142),
