@@ -67,7 +67,8 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     _published(spark, _stores(spark, args))
     given = (parameter.partition("=") for parameter in args.set)
     parameters = {name: value if has_value else None for name, has_value, value in given}
-    return warehouse.export_query(spark, args.statement, parameters, f"{args.out}/queries/{args.name}")
+    path = f"{args.out}/queries/{args.name}"
+    return warehouse.export_query(spark, args.statement, parameters, path)
 
 
 def _release(spark: SparkSession, args: argparse.Namespace) -> DataFrame:

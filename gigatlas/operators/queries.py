@@ -74,7 +74,7 @@ class Queries:
         return self.rows.drop(*_QUERY_VECTOR.values())
 
     def terms(self, condition: str = "true") -> DataFrame:
-        """The :meth:`details` once for each ``term_id`` of a query, with the term's weight there."""
+        """The :meth:`details` once for each ``term_id`` of a query, with the term's weight."""
         return (
             self.rows.select("*", F.posexplode("query_terms").alias("place", "term_id"))
             .where(condition)
@@ -92,7 +92,7 @@ class Queries:
         return self.terms("query_tails[place] >= floor")
 
     def meetings(self, entries: DataFrame, terms: DataFrame) -> DataFrame:
-        """Each query and entry within its filters whose similarity ``at_best`` reaches the floor."""
+        """Each query and entry within its filters that ``at_best`` are as similar as the floor."""
         return (
             self.join(entries, terms, "term_id")
             .withColumn("at_best", F.expr("weight * query_weight + rest * query_rest"))

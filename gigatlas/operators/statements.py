@@ -8,7 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # The two parts of a query's plan that can act on the world: Java calls and shell scripts.
-_ACTIVE_NODE = re.compile(r'"class":"[\w.]+\.(CallMethodViaReflection|TryReflect|ScriptTransform\w*)"')
+_ACTIVE_NODE = re.compile(
+    r'"class":"[\w.]+\.(CallMethodViaReflection|TryReflect|ScriptTransform\w*)"'
+)
 _NESTED = ("array", "map", "struct")
 
 
@@ -38,7 +40,7 @@ def run_read_only(
 
 
 def as_flat_columns(rows: DataFrame) -> DataFrame:
-    """Any result in a form that CSV can hold: nested values as JSON, and repeated names numbered."""
+    """Any result as CSV can hold it: nested values as JSON, and repeated names numbered."""
     names: list[str] = []
     for place, name in enumerate(rows.columns, start=1):
         names.append(f"{name}_{place}" if name.lower() in map(str.lower, names) else name)

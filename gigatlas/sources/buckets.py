@@ -45,7 +45,7 @@ class Buckets:
 
     @contextmanager
     def _table_name(self) -> Iterator[str]:
-        """Spark knows buckets only through its catalog. Dropping an external table keeps its files."""
+        """Buckets need a name in the catalog. The table is external, so its files outlive it."""
         name = f"gigatlas_buckets_{uuid.uuid4().hex}"
         try:
             yield name
@@ -69,7 +69,7 @@ class Buckets:
         return self._files(paths).drop(_HASH)
 
     def matching(self, paths: Sequence[str], wanted: DataFrame, how: str) -> DataFrame:
-        """A semi or anti join of some folders' rows with the keys of others. Null keys are equal."""
+        """A semi or anti join of some folders' rows with others' keys; nulls are equal."""
         keys = wanted.select(*self._keys)
         key = F.struct(*self._keys)
         probes = keys.select(F.xxhash64(*self._keys).alias("_hash"), key.alias("_key"))

@@ -86,6 +86,6 @@ def publish_closed_periods(
 
 
 def closed_periods(spark: SparkSession, folder: str) -> DataFrame:
-    """The published periods, each with the ``batch_no`` of the delivery that it was ``closed_by``."""
+    """The published periods; ``closed_by`` is the ``batch_no`` of the closing delivery."""
     feed = _feed(spark, folder)
     return feed.read() if feed.exists() else spark.createDataFrame([], _PUBLISHED)

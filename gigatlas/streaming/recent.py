@@ -69,7 +69,8 @@ class _Feed:
             ]
         )
         ahead = F.timestamp_seconds(F.col(EVENT_TIME) + int(_HEAD_START.total_seconds()))
-        return both.withColumn(EVENT_TIME, ahead).withWatermark(EVENT_TIME, f"{self.horizon} second")
+        timed = both.withColumn(EVENT_TIME, ahead)
+        return timed.withWatermark(EVENT_TIME, f"{self.horizon} seconds")
 
     def take(
         self, delivery: DataFrame, step: str, prepare: Callable[[DataFrame], DataFrame]
@@ -77,7 +78,8 @@ class _Feed:
         """Judge a delivery, or finish doing so, and give the stream of all rows kept so far."""
         latest = F.lit(self._latest_before(step)).cast("bigint")
         posted = F.unix_seconds("published_at")
-        reason = F.when(~cleaning.is_sound(), "unsound").when(posted <= latest - self.horizon, "late")
+        is_late = posted <= latest - self.horizon
+        reason = F.when(~cleaning.is_sound(), "unsound").when(is_late, "late")
         judged = cleaning.parse_timestamps(delivery).withColumn("reason", reason).drop("usable")
         on_time = judged.where("reason IS NULL").drop("reason")
         admitted = prepare(top_per_group(on_time, cleaning.by_link(), ["seq"], 1).drop("rank"))
@@ -88,10 +90,11 @@ class _Feed:
             export_parquet(judged.where("reason IS NOT NULL"), f"{self.folder}/quarantine/{step}")
             export_parquet(admitted, waiting)
             now = on_time.agg(F.greatest(F.max(posted), latest).alias("latest"))
-            ticks = now.selectExpr("latest", f"explode(array_repeat({self.horizon}L, 2)) AS horizon")
+            ticks = now.selectExpr("*", f"explode(array_repeat({self.horizon}L, 2)) AS horizon")
             export_parquet(ticks, clock, options={"maxRecordsPerFile": 1})
 
-        unseen = self._watermarked("admitted/*", admitted.schema).dropDuplicatesWithinWatermark(["link"])
+        stream = self._watermarked("admitted/*", admitted.schema)
+        unseen = stream.dropDuplicatesWithinWatermark(["link"])
         kept = unseen.where("link IS NOT NULL").drop(EVENT_TIME)
         arrivals.append_to(kept, f"{self.folder}/kept", f"{self.folder}/links").awaitTermination()
         if is_new:

@@ -1,4 +1,4 @@
-"""The streams that Spark keeps the state of, at the very edges of their horizon and when stopped."""
+"""Watermarked and enriched streams, at the very edges of their rules and when stopped."""
 
 from datetime import timedelta
 from itertools import count
