@@ -1,5 +1,7 @@
 """Near duplicates by SimHash (Charikar 2002): similar texts get fingerprints a few bits apart."""
 
+import re
+from collections.abc import Iterator
 from itertools import islice, repeat
 
 import numpy as np
@@ -18,25 +20,36 @@ from gigatlas.sources.scratch import materialise
 SHINGLE_WORDS = 3
 MAX_DISTANCE = 3
 _SEED = 42
-# As many shingles as 16-bit counters can take.
-_SHINGLES_AT_ONCE = 65_535
+# A slice of this size has fewer shingles than a 16-bit counter can take.
+_SLICE_BYTES = 120_000
+_WORD_END = re.compile(rb"\S*")
+
+
+def _shingles_by_slice(text: bytes, shingle_words: int) -> Iterator[Iterator[bytes]]:
+    """Slices end with a word, and each begins with the last words of the one before."""
+    words, start, is_short = [], 0, True
+    while start < len(text):
+        end = _WORD_END.match(text, start + _SLICE_BYTES).end()
+        words = words[max(len(words) - shingle_words + 1, 0) :] + text[start:end].lower().split()
+        start, is_short = end, is_short and len(words) < shingle_words
+        yield map(b" ".join, zip(*(islice(words, skip, None) for skip in range(shingle_words))))
+    if words and is_short:
+        yield iter([b" ".join(words)])
 
 
 def fingerprint(text: bytes, shingle_words: int = SHINGLE_WORDS) -> int:
     """The bits that are set in the XXH64 of over half of a text's shingles, as a signed integer.
 
     Words are split at ASCII white space and A-Z lower-cased. A text of fewer words than a shingle
-    is one shingle, and one without words has the fingerprint 0.
+    is one shingle, and one without words has the fingerprint 0. A long text is hashed in slices,
+    with the same result and a few megabytes of memory besides its own.
     """
-    words = text.lower().split()
-    staggered = (islice(words, skip, None) for skip in range(min(shingle_words, len(words))))
-    shingles = map(b" ".join, zip(*staggered))
-    hashes = np.fromiter(map(xxh64_intdigest, shingles, repeat(_SEED)), "<u8")
-    votes = np.zeros(64, np.int64)
-    for first in range(0, len(hashes), _SHINGLES_AT_ONCE):
-        some = hashes[first : first + _SHINGLES_AT_ONCE].view(np.uint8)
-        votes += np.unpackbits(some).reshape(-1, 64).sum(axis=0, dtype=np.uint16)
-    return np.packbits(2 * votes > len(hashes)).view("<i8").item()
+    votes, n_shingles = np.zeros(64, np.int64), 0
+    for shingles in _shingles_by_slice(text, shingle_words):
+        hashes = np.fromiter(map(xxh64_intdigest, shingles, repeat(_SEED)), "<u8")
+        votes += np.unpackbits(hashes.view(np.uint8)).reshape(-1, 64).sum(axis=0, dtype=np.uint16)
+        n_shingles += len(hashes)
+    return np.packbits(2 * votes > n_shingles).view("<i8").item()
 
 
 def _fingerprints(texts: DataFrame, shingle_words: int) -> DataFrame:

@@ -1,6 +1,10 @@
+import tracemalloc
+
 import numpy as np
 import pyarrow as pa
 import pytest
+from hypothesis import given
+from hypothesis import strategies as st
 
 from gigatlas.llm import batches, components, hamming, jobs, simhash
 from tests.llm.brute_force import (
@@ -8,7 +12,7 @@ from tests.llm.brute_force import (
     fingerprint_by_definition,
     smallest_reachable,
 )
-from tests.llm.corpora import ODD_TEXTS, assert_whole_rows, texts_in
+from tests.llm.corpora import ODD_TEXTS, assert_whole_rows, texts_in, tricky_texts
 from tests.support import frame
 
 
@@ -32,6 +36,21 @@ def test_no_documents_give_no_rows(no_docs):
     assert simhash.near_duplicates(no_docs).collect() == []
 
 
+@given(tricky_texts, st.integers(1, 12))
+def test_slices_of_any_size_give_the_whole_texts_fingerprint(text, slice_bytes):
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(simhash, "_SLICE_BYTES", slice_bytes)
+        assert simhash.fingerprint(text.encode()) % 2**64 == fingerprint_by_definition(text)
+
+
+def test_a_text_of_20_mb_takes_little_memory_besides_its_own():
+    text = b"antidisestablishment " * 1_000_000
+    tracemalloc.start()
+    found, (_, peak) = simhash.fingerprint(text), tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert found == simhash.fingerprint(text[:63]) and peak < 5 << 20
+
+
 def test_only_ascii_is_lower_cased_and_a_tied_bit_is_zero():
     assert simhash.fingerprint("A B É".encode()) == simhash.fingerprint("a b É".encode())
     assert simhash.fingerprint("a b É".encode()) != simhash.fingerprint("a b é".encode())
