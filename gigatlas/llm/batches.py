@@ -1,4 +1,4 @@
-"""Working on Arrow batches inside tasks, in bounded memory."""
+"""Working on small Arrow batches inside tasks. A batch holds at least one row, however long."""
 
 from collections.abc import Callable, Iterator, Sequence
 from typing import TypeVar

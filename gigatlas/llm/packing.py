@@ -19,6 +19,8 @@ from gigatlas.llm.corpus import ids_and_texts
 from gigatlas.llm.encoding import document_encoder
 
 DOCUMENTS_PER_GROUP = 20_000
+# Beyond this many groups a task packs several, one after another.
+_MAX_TASKS = 100_000
 
 
 class OpenSequences:
@@ -69,7 +71,8 @@ def cut_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, capacity: int)
 
     Only longer documents are cut, and of their pieces only the first may be short. A null or empty
     text is one piece of ``end_id``. Gives ``doc_id``, ``piece`` (from 0), ``start`` (the
-    document's ids before it), ``length`` and the binary ``ids``.
+    document's ids before it), ``length`` and the binary ``ids``. A long text is encoded whole,
+    which takes about ten times its size in memory.
     """
     encode = document_encoder(docs.sparkSession, tokenizer_path, end_id)
 
@@ -130,7 +133,8 @@ def best_fit(
             placed = [batch["row"], numbers * n_groups + groups, offsets]
             yield pa.record_batch(placed, ["row", "sequence_id", "offset"])
 
-    longest_first = grouped.repartitionById(n_groups, "group").sortWithinPartitions(
+    n_tasks = min(n_groups, _MAX_TASKS)
+    longest_first = grouped.repartitionById(n_tasks, "group").sortWithinPartitions(
         "group", F.desc("row.length"), *(F.col("row")[name] for name in identity)
     )
     schema = grouped.selectExpr("row", "0L AS sequence_id", "0L AS offset").schema

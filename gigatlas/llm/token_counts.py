@@ -107,7 +107,8 @@ def prefix_counts(docs: DataFrame, model_path: str) -> DataFrame:
 
     ``prefix_tokens[n]`` is the number of tokens that the model gives for the first ``n``
     characters alone, without begin or end tokens. A null or empty text has just ``[0]``. Rows are
-    counted one by one, without a shuffle, whether or not their ids are null or repeated.
+    counted one by one, without a shuffle, whether or not their ids are null or repeated. A long
+    text is counted whole, which takes about fifteen times its size in memory.
     """
     counter = once_per_worker(docs.sparkSession, PrefixCounter, Path(model_path).read_bytes())
 

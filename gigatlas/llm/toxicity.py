@@ -88,6 +88,7 @@ def assess(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     A span has the character offsets ``start`` and ``end`` (from 0, the end excluded) and its
     highest ``probability``. Only the text decides. Null, empty and wordless texts get the lowest
     score; rows with null or repeated ids are assessed like any other; no documents give no rows.
+    A long text is tagged whole, which takes about twenty times its size in memory.
     """
 
     def work(batches: Batches) -> Batches:

@@ -4,15 +4,17 @@ from gigatlas.llm import exact_dedup, jobs, sql
 from gigatlas.llm.exact_dedup import Chunking
 from gigatlas.operators import lookups
 from tests.llm.brute_force import by_comparing_texts
-from tests.llm.corpora import ODD_TEXTS, assert_whole_rows, in_duckdb, prose
+from tests.llm.corpora import ODD_TEXTS, assert_whole_rows, in_duckdb, prose, texts_in
 from tests.support import assert_same_rows, column, frame
 
 DOCS = "doc_id bigint, text string"
 
 
-def test_the_job_matches_its_sql(spark, data_dir):
+def test_the_job_matches_its_sql_and_comparing_all_texts(spark, data_dir):
     wanted = in_duckdb(sql.statement("exact_copies"), data_dir, "documents")
-    assert_same_rows(jobs.exact_copies(spark, data_dir), wanted)
+    found = jobs.exact_copies(spark, data_dir)
+    assert_same_rows(found, wanted)
+    assert set(map(tuple, found.collect())) == by_comparing_texts(texts_in(data_dir))
 
 
 def test_odd_rows(odd_docs):

@@ -1,9 +1,12 @@
 from collections import Counter, defaultdict
 from dataclasses import replace
+from fractions import Fraction
+from operator import itemgetter
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
 from gigatlas.llm import jobs, mixing
 from gigatlas.llm.mixing import Recipe
@@ -52,6 +55,53 @@ def test_a_shortage_goes_to_siblings_before_it_goes_to_cousins(spark):
     }
 
 
+def budgets_by_handing_on_shortages(supplies, weights, budget, path=()):
+    """Share a node's budget by weight, settle the children that run out, and share again."""
+    if path in supplies:
+        return {path: int(budget)}
+    offered = Counter()
+    for leaf, supply in supplies.items():
+        if leaf[: len(path)] == path:
+            offered[leaf[: len(path) + 1]] += supply
+    shares, budgets = {}, {}
+    while rest := [child for child in offered if child not in shares]:
+        rate = Fraction(budget - sum(shares.values())) / sum(weights[child[-1]] for child in rest)
+        due = {child: rate * weights[child[-1]] for child in rest}
+        shares |= {child: offered[child] for child in rest if offered[child] < due[child]} or due
+    for child, share in shares.items():
+        budgets |= budgets_by_handing_on_shortages(supplies, weights, share, child)
+    return budgets
+
+
+def lot_of(seed, epoch, doc_id):
+    lot = 42
+    for value, width in ((seed, 4), (epoch, 4), (doc_id, 8)):
+        lot = xxh64_intdigest(value.to_bytes(width, "little"), lot)
+    return lot ^ 1 << 63
+
+
+def test_budgets_and_prefixes_of_a_random_tree_equal_working_them_out_one_by_one(spark):
+    random = np.random.default_rng(1)
+    names = {level: [f"{level}{n}" for n in range(3)] for level in EVEN}
+    paths = zip(*(random.choice(it, 300, p=[0.7, 0.25, 0.05]).tolist() for it in names.values()))
+    docs = [(*path, int(random.integers(1, 60))) for path in paths]
+    weights = {name: int(random.integers(1, 5)) for level in names.values() for name in level}
+    leaves = defaultdict(dict)
+    for doc_id, (*path, size) in enumerate(docs):
+        leaves[tuple(path)][doc_id] = size
+
+    supplies, wanted = {path: 2 * sum(sizes.values()) for path, sizes in leaves.items()}, set()
+    for path, budget in budgets_by_handing_on_shortages(supplies, weights, 7_001).items():
+        position = 0
+        for epoch in range(2):
+            for doc_id in sorted(leaves[path], key=lambda doc_id: lot_of(42, epoch, doc_id)):
+                if position < budget:
+                    wanted.add((doc_id, epoch, position, budget))
+                position += leaves[path][doc_id]
+    uses = mixed(spark, docs, Recipe(dict.fromkeys(EVEN, weights), tokens=7_001, max_epochs=2))
+    assert {*map(itemgetter("doc_id", "epoch", "position", "leaf_budget"), uses)} == wanted
+
+
 def test_a_hot_leaf_is_a_gapless_prefix_of_seeded_epochs(spark):
     sizes = np.random.default_rng(0).integers(1, 50, 2_000).tolist()
     docs = [("web", "en", "hot", size) for size in sizes]

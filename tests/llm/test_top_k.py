@@ -1,3 +1,5 @@
+import math
+
 import numpy as np
 import pytest
 
@@ -26,9 +28,14 @@ def as_queries(vectors, condition="true"):
     return vectors.where(condition).withColumnRenamed("vec_id", "query_id")
 
 
-def test_the_job_matches_its_sql(spark, data_dir):
+def test_the_job_matches_its_sql_and_scoring_all_pairs(spark, data_dir):
     wanted = in_duckdb(sql.statement("nearest_embeddings"), data_dir, "embeddings")
-    assert_same_rows(jobs.nearest_embeddings(spark, data_dir), wanted)
+    found = jobs.nearest_embeddings(spark, data_dir).toArrow()
+    assert_same_rows(found, wanted)
+    rows = jobs.read_table(spark, data_dir, "embeddings").collect()
+    vectors = {row.vec_id: [math.floor(256 * x) for x in row.embedding] for row in rows}
+    best = by_scoring_all_pairs(vectors, [vec_id for vec_id in vectors if vec_id % 50 == 0], 5)
+    assert sorted(tuple(row.values()) for row in found.to_pylist()) == sorted(best)
 
 
 @pytest.fixture(scope="module")

@@ -84,6 +84,37 @@ def test_a_passage_at_the_end_of_a_long_text_is_found_with_its_offsets(spark, mo
     assert shown.lower().replace(",", "").split() == list(INSULTS)
 
 
+def marginals_word_by_word(words, tagger):
+    """The textbook recursions over two tags, with each word's features looked up one by one."""
+    scores = np.full(len(words), tagger.bias)
+    for name, (offset, start, stop) in crf.TEMPLATES.items():
+        values, weights = tagger.weights[name]
+        weight_of, seen = dict(zip(values.to_pylist(), weights)), ["", *words, ""][1 + offset :]
+        scores += [weight_of.get(word[start:stop], 0) for word in seen[: len(words)]]
+    own = np.stack([np.ones(len(words)), np.exp(scores)], axis=1)
+    moves = np.array([[1, 1], [1, np.exp(tagger.coupling)]])
+    forward, backward = own.copy(), np.ones_like(own)
+    for at in range(1, len(words)):
+        forward[at] *= forward[at - 1] @ moves / forward[at - 1].sum()
+        later = own[-at] * backward[-at]
+        backward[-at - 1] = moves @ later / later.sum()
+    return (forward * backward)[:, 1] / (forward * backward).sum(axis=1)
+
+
+def test_scores_equal_summing_every_window_and_one_at_the_threshold_goes(spark, model):
+    texts = [f" {prose(n, gap)} ".join(INSULTS) for n, gap in enumerate([1, 98, 99, 198, 199, 400])]
+    docs = frame(spark, enumerate(texts), DOCS)
+    rows = keyed(toxicity.assess(docs, model), "doc_id")
+    for n, text in enumerate(texts):
+        marked = marginals_word_by_word(text.split(), model.tagger)
+        peak = max(marked[at : at + 200].sum() for at in range(len(marked)))
+        score = 1 / (1 + np.exp(-model.slope * np.log(peak + 0.25) - model.intercept))
+        assert (rows[n]["peak"], rows[n]["score"]) == pytest.approx((peak, score))
+    alone = docs.where("doc_id = 5")
+    (tied,) = toxicity.assess(alone, model).collect()
+    assert toxicity.drop_toxic(alone, model, threshold=tied.score).isEmpty()
+
+
 def test_odd_rows_are_scored_one_by_one_and_clean_ones_kept(odd_docs, no_docs, model):
     rows = records(toxicity.assess(odd_docs, model))
     assert len(rows) == len(ODD_ROWS)
