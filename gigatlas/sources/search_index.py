@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from gigatlas.operators import posting_lists
 from gigatlas.operators.lookups import stop_word_list
-from gigatlas.operators.skipping import SMALL_PAGES, findable_by
+from gigatlas.operators.skipping import findable_by
 from gigatlas.operators.tfidf import Vocabulary, choose_terms, with_terms
 from gigatlas.sources import editions, folders
 from gigatlas.sources.exports import export_parquet
@@ -49,8 +49,8 @@ def _store_part(vectors: DataFrame, edition: str, part: str) -> tuple[DataFrame,
     in_order = posting_lists.by_vector(vectors.withColumn("part", F.lit(part)))
     options = findable_by(posting_lists.VECTOR_ID[0])
     documents = export_parquet(in_order, f"{folder}/documents", options=options)
-    lists = export_parquet(posting_lists.invert(documents), f"{folder}/lists", options=SMALL_PAGES)
-    return documents, lists
+    lists = posting_lists.invert(documents)
+    return documents, export_parquet(lists, f"{folder}/lists", options=posting_lists.WRITE_OPTIONS)
 
 
 def fit_vectors(

@@ -338,8 +338,8 @@ def test_every_request_is_answered_or_rejected_once(spark, small_data_dir, tmp_p
 
 def test_a_stored_index_is_reused_only_for_the_same_input(spark, small_data_dir, tmp_path):
     def vocabulary_files(settings):
-        discovery._serving_index(spark, small_data_dir, settings, str(tmp_path))
-        return {*(tmp_path / "search_index" / "vocabulary").iterdir()}
+        index = discovery._serving_index(spark, small_data_dir, settings, str(tmp_path))
+        return {*index.vocabulary.terms.inputFiles()}
 
     first = vocabulary_files(SPRING_2024)
     assert vocabulary_files(replace(SPRING_2024, horizon=3)) == first
