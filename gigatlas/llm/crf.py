@@ -5,7 +5,7 @@ neighbours; with two tags, any other transition weight can be folded into these.
 laid end to end, uncoupled at the joints, so one forward-backward pass serves a whole batch.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -22,6 +22,7 @@ TEMPLATES = {
     "previous": (-1, 0, None),
     "next": (1, 0, None),
 }
+SLICE_TOKENS = 1 << 18
 _MAX_SCORE = 50.0
 _PRIOR_BIAS = -10.0
 
@@ -83,6 +84,24 @@ def forward_backward(scores: np.ndarray, couplings: np.ndarray) -> tuple[np.ndar
     return (backward + both) / total, both / total, np.log1p(forward)
 
 
+def _inflows(slices: Iterable[tuple[np.ndarray, np.ndarray]]) -> Iterator[float]:
+    """For slices of scores and couplings: what all earlier ones add to each one's first score."""
+    odds = 0.0
+    for scores, couplings in slices:
+        gain = (1 + odds * np.exp(couplings[0])) / (1 + odds)
+        yield np.log(gain)
+        own = np.exp(scores)
+        own[0] *= gain
+        odds = _running_odds(own * np.exp(couplings), own, np.broadcast_to(1.0, len(own)))[-1]
+
+
+def neighbours(bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Whether each token of sequences with these bounds has a previous one, and a next one."""
+    follows = np.ones(bounds[-1] + 1, bool)
+    follows[bounds] = False
+    return follows[:-1], follows[1:]
+
+
 class Chain:
     """Token sequences end to end; ``bounds`` are where they start and end."""
 
@@ -91,9 +110,7 @@ class Chain:
         # The empty word stands for what lies beyond either end of a sequence.
         self._words = pc.utf8_lower(pa.concat_arrays([encoded.dictionary, pa.array([""])]))
         self._word_at = encoded.indices.to_numpy()
-        follows = np.ones(len(tokens) + 1, bool)
-        follows[bounds] = False
-        self.has_previous, self.has_next = follows[:-1], follows[1:]
+        self.has_previous, self.has_next = neighbours(bounds)
 
     def features(self) -> Iterator[tuple[str, pa.Array, np.ndarray]]:
         """Each template, its value on each distinct word, and the word it sees from each token."""
@@ -125,13 +142,32 @@ class ChainModel:
     bias: float
     coupling: float
 
-    def marginals(self, chain: Chain) -> np.ndarray:
-        """The probability that each token lies in a span."""
+    def scores(self, chain: Chain) -> np.ndarray:
+        """What marking each token adds to the score of a tagging."""
         scores = self.bias
         for name, values, seen in chain.features():
             known, weights = self.weights[name]
             scores = scores + np.append(weights, 0.0)[_numbered(values, known)][seen]
-        return forward_backward(_limited(scores), self.coupling * chain.has_previous)[0]
+        return _limited(scores)
+
+    def marginals(self, scores: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        """The probability that each token lies in a span, from the sequences' :meth:`scores`.
+
+        A slice feels the rest of a chain only through its first and its last score. So a long
+        chain is solved slice by slice, and exactly.
+        """
+        has_previous, has_next = neighbours(bounds)
+        parts = [slice(at, at + SLICE_TOKENS) for at in range(0, len(scores), SLICE_TOKENS)]
+        onwards = ((scores[part], self.coupling * has_previous[part]) for part in parts)
+        back = ((scores[part][::-1], self.coupling * has_next[part][::-1]) for part in parts[::-1])
+        from_right = np.fromiter(_inflows(back), float, len(parts))[::-1]
+        found = scores.copy()
+        for part, left, right in zip(parts, _inflows(onwards), from_right):
+            own = found[part]
+            own[0] += left
+            own[-1] += right
+            own[:] = forward_backward(own, self.coupling * has_previous[part])[0]
+        return found
 
     @classmethod
     def fit(

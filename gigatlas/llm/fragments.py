@@ -5,18 +5,19 @@ such places, a text falls into fragments, mostly words, that byte-pair encoding
 corpus repeats its fragments so much that few of them need the tokenizer at all.
 """
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 
-from gigatlas.llm.batches import as_binaries, flat_values
+from gigatlas.llm.batches import BATCH_BYTES, as_binaries, flat_values
 
 Compute = Callable[[list[str]], Iterable[bytes]]
 
 # Together these keep a memo at about 100 MB. Other fragments are computed each time.
 MAX_REMEMBERED = 600_000
 _LONGEST_REMEMBERED = 24
+SLICE_BYTES = 2 * BATCH_BYTES
 
 _MAY_CUT, _HOLDS_NEXT = 1, 2
 
@@ -49,20 +50,38 @@ class FragmentMemo:
         self._rules = rules.ravel()
 
     def apply(self, compute: Compute, texts: pa.Array) -> pa.Array:
-        """For each text, the bytes that ``compute`` gives for its fragments, joined in order."""
+        """For each text, the bytes that ``compute`` gives for its fragments, joined in order.
+
+        Besides the texts and these bytes, only the fragments of one slice are held at a time.
+        """
         content, bounds = flat_values(texts)
-        rules = self._rules[_byte_pairs(content)]
-        is_cut = np.zeros(len(content) + 1, bool)
-        is_cut[1:-1] = rules == _MAY_CUT
-        is_cut[2:-1] &= rules[:-1] != _HOLDS_NEXT
-        is_cut[bounds] = True
-        cuts = np.flatnonzero(is_cut)
-
-        fragments = as_binaries(content, cuts).dictionary_encode()
-        distinct = fragments.dictionary.to_numpy(zero_copy_only=False).tolist()
-        results = pa.array(self._results(compute, distinct), pa.large_binary())
-        joined, ends = flat_values(results.take(fragments.indices))
-        return as_binaries(joined, ends[np.searchsorted(cuts, bounds)])
+        joined, text_ends = bytearray(), np.zeros(len(bounds), np.int64)
+        for cuts in self._cuts(content, bounds):
+            fragments = as_binaries(content, cuts).dictionary_encode()
+            distinct = fragments.dictionary.to_numpy(zero_copy_only=False).tolist()
+            results = pa.array(self._results(compute, distinct), pa.large_binary())
+            part, ends = flat_values(results.take(fragments.indices))
+            ending = slice(*np.searchsorted(bounds, cuts[[0, -1]], "right"))
+            text_ends[ending] = len(joined) + ends[np.searchsorted(cuts, bounds[ending])]
+            joined += part.data
+        return as_binaries(np.frombuffer(joined, np.uint8), text_ends)
+
+    def _cuts(self, content: np.ndarray, bounds: np.ndarray) -> Iterator[np.ndarray]:
+        """The bounds of the fragments that end in each slice. Slices change none of them."""
+        last_cut = 0
+        for start in range(0, len(content), SLICE_BYTES):
+            # A cut depends on the two bytes before it and the one after.
+            first, stop = max(start - 1, 0), start + SLICE_BYTES
+            rules = self._rules[_byte_pairs(content[first : stop + 1])]
+            is_cut = np.zeros(len(rules) + 2, bool)
+            is_cut[1:-1] = rules == _MAY_CUT
+            is_cut[2:-1] &= rules[:-1] != _HOLDS_NEXT
+            is_cut[start - first] = False
+            is_cut[bounds[(start < bounds) & (bounds <= stop)] - first] = True
+            cuts = np.append(last_cut, first + np.flatnonzero(is_cut))
+            if len(cuts) > 1:
+                yield cuts
+            last_cut = cuts[-1]
 
     def _results(self, compute: Compute, fragments: list[bytes]) -> list[bytes]:
         known = self._known

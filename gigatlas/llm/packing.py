@@ -71,8 +71,8 @@ def cut_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, capacity: int)
 
     Only longer documents are cut, and of their pieces only the first may be short. A null or empty
     text is one piece of ``end_id``. Gives ``doc_id``, ``piece`` (from 0), ``start`` (the
-    document's ids before it), ``length`` and the binary ``ids``. A long text is encoded whole,
-    which takes about ten times its size in memory.
+    document's ids before it), ``length`` and the binary ``ids``. A long text is encoded in slices,
+    so only it and its ids are held whole.
     """
     encode = document_encoder(docs.sparkSession, tokenizer_path, end_id)
 

@@ -28,6 +28,7 @@ _SPACE_SIGN = "\N{LOWER ONE EIGHTH BLOCK}"
 # Normalisation, merged spaces or unknown characters would all change this text's count.
 _PROBE = "  Unbelievably \N{LATIN SMALL LIGATURE FI}ne,\n\t 42  \U0010fffd\U0010fffd "
 _MAX_REMEMBERED_PAIRS = 600_000
+_COUNTS_AT_ONCE = 1 << 18
 _NO_TOKEN = -1
 
 
@@ -95,8 +96,11 @@ class PrefixCounter:
         spaced = pc.binary_replace_slice(pc.replace_substring(texts, _SPACE_SIGN, " "), 0, 0, " ")
         steps, bounds = flat_values(self._memo.apply(self._steps, spaced), np.int16)
         starts = bounds[:-1]
-        counts = steps.cumsum(dtype=np.int32)
-        counts -= np.repeat(counts[starts] - steps[starts], np.diff(bounds))
+        counts = steps.astype(np.int32)
+        counts[starts[1:]] -= np.add.reduceat(counts, starts, dtype=np.int32)[:-1]
+        for at in range(0, len(counts), _COUNTS_AT_ONCE):
+            stretch = counts[max(at - 1, 0) : at + _COUNTS_AT_ONCE]
+            stretch[:] = stretch.cumsum(dtype=np.int32)
         # The model puts a space before every text but the empty one.
         counts[starts] = 0
         return pa.ListArray.from_arrays(bounds, counts)
@@ -108,7 +112,7 @@ def prefix_counts(docs: DataFrame, model_path: str) -> DataFrame:
     ``prefix_tokens[n]`` is the number of tokens that the model gives for the first ``n``
     characters alone, without begin or end tokens. A null or empty text has just ``[0]``. Rows are
     counted one by one, without a shuffle, whether or not their ids are null or repeated. A long
-    text is counted whole, which takes about fifteen times its size in memory.
+    text is counted in slices, so only it and a few bytes for each character are held whole.
     """
     counter = once_per_worker(docs.sparkSession, PrefixCounter, Path(model_path).read_bytes())
 

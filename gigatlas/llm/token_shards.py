@@ -78,7 +78,7 @@ def write_token_shards(
     """Encode all documents, each closed by ``end_id``, and store them by ascending ``doc_id``.
 
     The texts are shuffled once and encoded once. A document is never split, so a very long one
-    makes its shard larger and takes about ten times its size in memory. A null or empty text is
+    makes its shard larger, although it is encoded in slices of bounded size. A null or empty text is
     ``end_id`` alone; null and repeated ids are as in :func:`~gigatlas.llm.corpus.one_row_per_id`;
     no documents give no shards. ``path`` must not hold shards yet.
     """

@@ -6,6 +6,8 @@ one abusive passage condemns a long text, while stray words far apart do not add
 curve fitted to labelled documents turns that sum into a score.
 """
 
+import re
+from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
 
@@ -15,6 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gigatlas.llm import crf
 from gigatlas.llm.batches import Batches, as_binaries, flat_values, map_batches, use_small_batches
 from gigatlas.llm.corpus import ids_and_texts, whole_text
 from gigatlas.llm.crf import Chain, ChainModel, minimise
@@ -22,6 +25,9 @@ from gigatlas.llm.toxic_labels import Training, labelled_sample, labelled_sequen
 
 THRESHOLD = 0.7
 WINDOW_WORDS = 200
+SLICE_BYTES = 1 << 20
+# Any ASCII character but a letter or digit, and the ideographic space, comma and full stop.
+_BETWEEN_WORDS = re.compile(rb"[^0-9A-Za-z\x80-\xff]|\xe3\x80[\x80-\x82]")
 _ASSESSMENT = (
     "score double, peak double, spans array<struct<start bigint, end bigint, probability double>>"
 )
@@ -44,12 +50,50 @@ def _words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     return words, word_bounds, spans
 
 
+def _slices(text: pa.StringScalar) -> Iterator[str]:
+    """A text in stretches of about ``SLICE_BYTES``, never cut inside a word."""
+    content, start = memoryview(text.as_buffer()), 0
+    while start < len(content):
+        gap = _BETWEEN_WORDS.search(content, start + SLICE_BYTES)
+        stop = gap.start() if gap else len(content)
+        yield str(content[start:stop], "utf-8")
+        start = stop
+
+
+def _scored_at_once(texts: pa.Array, tagger: ChainModel) -> tuple[np.ndarray, ...]:
+    """Like :func:`_words`, with the tagger's score in place of each word."""
+    words, bounds, spans = _words(texts)
+    return tagger.scores(Chain(words, bounds)), bounds, spans
+
+
+def _scored_in_slices(texts: pa.Array, tagger: ChainModel) -> tuple[np.ndarray, ...]:
+    """The same as :func:`_scored_at_once`, without ever holding all words of a long text."""
+    scores, bounds, spans = array("d"), [0], array("i")
+    for text in texts:
+        last_two, offset = pa.array([], pa.string()), 0
+        for stretch in _slices(text):
+            words, _, places = _words(pa.array([stretch]))
+            words = pa.concat_arrays([last_two, words])
+            found = tagger.scores(Chain(words, np.array([0, len(words)])))
+            # The last word so far is scored again, now that the next one is known.
+            if len(last_two):
+                scores[-1] = found[len(last_two) - 1]
+            scores.frombytes(found[len(last_two) :].tobytes())
+            spans.frombytes((places + offset).astype(np.intc).tobytes())
+            last_two, offset = words[-2:], offset + len(stretch)
+        bounds.append(len(scores))
+    return np.asarray(scores), np.array(bounds), np.asarray(spans).reshape(-1, 2)
+
+
 def _peaks(probabilities: np.ndarray, bounds: np.ndarray) -> Iterator[float]:
     """For each text, the most toxic words to be expected in any one window."""
     for start, stop in zip(bounds, bounds[1:]):
-        sums = probabilities[start:stop].cumsum()
-        sums[WINDOW_WORDS:] -= sums[:-WINDOW_WORDS]
-        yield sums.max(initial=0.0)
+        peak = 0.0
+        for at in range(start, stop, crf.SLICE_TOKENS):
+            sums = probabilities[at : min(at + crf.SLICE_TOKENS + WINDOW_WORDS, stop)].cumsum()
+            sums[WINDOW_WORDS:] -= sums[:-WINDOW_WORDS]
+            peak = max(peak, sums.max())
+        yield peak
 
 
 def _logistic(logits: np.ndarray) -> np.ndarray:
@@ -65,15 +109,17 @@ class ToxicityModel:
     intercept: float = 0.0
 
     def __call__(self, texts: pa.Array) -> dict[str, np.ndarray | pa.Array]:
-        words, bounds, places = _words(texts)
-        chain = Chain(words, bounds)
-        probabilities = self.tagger.marginals(chain)
+        scored = _scored_in_slices if texts.nbytes > 2 * SLICE_BYTES else _scored_at_once
+        scores, bounds, places = scored(texts, self.tagger)
+        probabilities = self.tagger.marginals(scores, bounds)
         peaks = np.fromiter(_peaks(probabilities, bounds), float)
 
         likely = probabilities >= 0.5
-        first = np.flatnonzero(likely & ~(np.roll(likely, 1) & chain.has_previous))
-        last = np.flatnonzero(likely & ~(np.roll(likely, -1) & chain.has_next))
-        parts = [places[first, 0], places[last, 1], np.maximum.reduceat(probabilities, first)]
+        has_previous, has_next = crf.neighbours(bounds)
+        first = np.flatnonzero(likely & ~(np.roll(likely, 1) & has_previous))
+        last = np.flatnonzero(likely & ~(np.roll(likely, -1) & has_next))
+        edges = np.array([places[first, 0], places[last, 1]], np.int64)
+        parts = [*edges, np.maximum.reduceat(probabilities, first)]
         spans = pa.StructArray.from_arrays(parts, ["start", "end", "probability"])
         return {
             "score": _logistic(self.slope * np.log(peaks + _NEGLIGIBLE) + self.intercept),
@@ -88,7 +134,7 @@ def assess(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     A span has the character offsets ``start`` and ``end`` (from 0, the end excluded) and its
     highest ``probability``. Only the text decides. Null, empty and wordless texts get the lowest
     score; rows with null or repeated ids are assessed like any other; no documents give no rows.
-    A long text is tagged whole, which takes about twenty times its size in memory.
+    A long text is tagged in slices with the same result, holding about 30 bytes for each word.
     """
 
     def work(batches: Batches) -> Batches:
