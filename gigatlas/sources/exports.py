@@ -2,11 +2,14 @@
 
 import logging
 import uuid
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from gigatlas.sources import folders, scratch
+
 MARK_COMPLETE = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
 _log = logging.getLogger(__name__)
@@ -24,6 +27,21 @@ _CSV_DIALECT = {
 }
 
 
+@contextmanager
+def _computed_first(rows: DataFrame, path: str) -> Iterator[DataFrame]:
+    """The rows in their order, stored beforehand if they are to replace an earlier export.
+
+    Spark empties a folder before it computes a single row, so a job that then failed would leave
+    its readers with nothing.
+    """
+    if not folders.exists(rows.sparkSession, path):
+        yield rows
+        return
+    with scratch.scope(rows.sparkSession):
+        numbered = rows.selectExpr("struct(*) AS row", "monotonically_increasing_id() AS place")
+        yield scratch.materialise(numbered, "export").orderBy("place").select("row.*")
+
+
 def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """Read an export of :func:`export_csv`."""
     # By default Spark reads "" as null too. With a null marker that no text can equal, only
@@ -34,14 +52,16 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFr
 
 def export_csv(rows: DataFrame, path: str, compression: str = "none") -> DataFrame:
     """Write headed CSV in which null is an empty field and the empty string is ``""``."""
-    rows.write.options(**_CSV_DIALECT).csv(path, mode="overwrite", compression=compression)
+    with _computed_first(rows, path) as ready:
+        ready.write.options(**_CSV_DIALECT).csv(path, mode="overwrite", compression=compression)
     _log.info("wrote %s", path)
     return read_csv(rows.sparkSession, path, rows.schema)
 
 
 def export_json(rows: DataFrame, path: str) -> DataFrame:
     """Write one JSON document per row, with nulls spelled out."""
-    rows.write.option("timeZone", "UTC").json(path, mode="overwrite", ignoreNullFields=False)
+    with _computed_first(rows, path) as ready:
+        ready.write.option("timeZone", "UTC").json(path, mode="overwrite", ignoreNullFields=False)
     _log.info("wrote %s", path)
     return rows.sparkSession.read.json(path, rows.schema, mode="FAILFAST")
 
