@@ -1,12 +1,13 @@
 """Exact duplicates by content-defined chunk recipes, in Spark SQL alone.
 
 A text is cut after sentences whose hash says so, so equal passages give equal chunks wherever they
-stand. Each chunk is named by a hash, and the names are verified: the corpus's distinct chunks are
-found by comparing their bytes, and a hash that turns out to name two of them is not trusted. A
+stand. Each chunk is named by a hash, and the names are verified: chunks that share a hash are
+compared by their bytes, and a hash that turns out to name two different ones is not trusted. A
 document's recipe is its list of chunk identifiers, and equal recipes mean equal texts, for certain.
 
-Documents are never shuffled. A chunk's bytes leave each task at most once, however many of its
-documents hold them, and everything after that moves only recipes.
+Documents are never shuffled. Hashes are counted first, since one that occurs once needs no check.
+The bytes of the other chunks leave each task at most once, however many of its documents hold them,
+and everything after that moves only recipes.
 """
 
 import re
@@ -16,12 +17,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gigatlas.llm.corpus import ids_and_texts, one_row_per_id, without_ids
-from gigatlas.operators.lookups import join_lookup
+from gigatlas.llm.sieve import Sieve
+from gigatlas.operators.lookups import join_lookup, join_stored
 from gigatlas.sources.scratch import materialise
 
 _OTHER_WHITE_SPACE = "\t\n\v\f\r"
 # Latin, Devanagari and ideographic.
 _FULL_STOPS = ".।。"
+_CLASHES = "array<struct<position int, chunk binary>>"
 
 
 @dataclass(frozen=True)
@@ -55,11 +58,14 @@ def _normalised(texts: DataFrame) -> DataFrame:
     return _substituted(texts, dict.fromkeys(_OTHER_WHITE_SPACE, " ")).withColumn("text", collapsed)
 
 
-def chunks(texts: DataFrame, chunking: Chunking = Chunking()) -> DataFrame:
-    """Each text's ``chunk`` bytes with their ``position`` and ``hash``, and its ``text_sha256``.
+def _as_sentences(texts: DataFrame) -> DataFrame:
+    """Normalised texts with their ``text_sha256``, and then a line feed after every sentence."""
+    digested = _normalised(texts).withColumn("text_sha256", F.sha2("text", 256))
+    return _substituted(digested, {stop: f"{stop}\n" for stop in _FULL_STOPS})
 
-    White space is normalised first. In order, the chunks spell the text.
-    """
+
+def _chunk_list(chunking: Chunking) -> Column:
+    """Over :func:`_as_sentences`: the bytes of the text's chunks, in order. None is empty."""
     size = F.lit(chunking.max_bytes)
 
     def marked(sentence: Column) -> Column:
@@ -67,45 +73,67 @@ def chunks(texts: DataFrame, chunking: Chunking = Chunking()) -> DataFrame:
         return F.when(ends_passage, F.concat(sentence, F.lit("\n"))).otherwise(sentence)
 
     def parts(passage: Column) -> Column:
-        starts = F.sequence(F.lit(1), F.greatest(F.length(passage), F.lit(1)), size)
+        starts = F.sequence(F.lit(1), F.length(passage), size)
         return F.transform(starts, lambda start: F.substr(passage, start, size))
 
     # Normalised text has no line feed, so one can mark where sentences and then passages end.
     passages = F.split(F.concat_ws("", F.transform(F.split("text", "\n"), marked)), "\n")
-    pieces = F.flatten(F.transform(passages.cast("array<binary>"), parts))
-    return (
-        _normalised(texts)
-        .withColumn("text_sha256", F.sha2("text", 256))
-        .transform(_substituted, {stop: f"{stop}\n" for stop in _FULL_STOPS})
-        .select("doc_id", "text_sha256", F.posexplode(pieces).alias("position", "chunk"))
-        .withColumn("hash", F.shiftright(F.xxhash64("chunk"), 64 - chunking.hash_bits))
-    )
+    return F.flatten(F.transform(F.array_remove(passages, "").cast("array<binary>"), parts))
+
+
+def _hash(chunk: Column, chunking: Chunking) -> Column:
+    return F.shiftright(F.xxhash64(chunk), 64 - chunking.hash_bits)
+
+
+def chunks(texts: DataFrame, chunking: Chunking = Chunking()) -> DataFrame:
+    """Each text's ``chunk`` bytes with their ``position`` and ``hash``.
+
+    White space is normalised first. In order, the chunks spell the text.
+    """
+    cut = F.posexplode(_chunk_list(chunking)).alias("position", "chunk")
+    hashed = _hash(F.col("chunk"), chunking)
+    return _as_sentences(texts).select("doc_id", cut).withColumn("hash", hashed)
+
+
+def _chunks_to_verify(texts: DataFrame, hashed: DataFrame, chunking: Chunking) -> DataFrame:
+    """All chunks whose hash occurs twice, and a few more. Other texts are not cut again."""
+    uses = hashed.select("doc_id", F.explode("hashes").alias("hash"))
+    repeated = Sieve.of(uses.groupBy("hash").count().where("count > 1").select("hash"))
+    holders = Sieve.of(repeated.sift(uses).select("doc_id"))
+    return repeated.sift(chunks(holders.sift(texts), chunking))
+
+
+def _ambiguous_hashes(cut: DataFrame) -> DataFrame:
+    """The hashes that name chunks with different bytes."""
+    variants = cut.select("hash", "chunk").distinct().groupBy("hash").count()
+    return materialise(variants.where("count > 1").select("hash"), "ambiguous-hashes")
 
 
 def recipes(texts: DataFrame, chunking: Chunking = Chunking()) -> DataFrame:
-    """The ``recipe`` of each text: its chunks' verified identifiers, in order.
+    """The stored ``recipe`` and ``text_sha256`` of each text.
 
-    An identifier is the chunk's hash, and its bytes too if another chunk has the same hash.
+    A recipe has the ``hashes`` of the text's chunks in order. Where a hash also names another
+    chunk it is no identifier, so ``clashes`` adds that position with its bytes.
     """
-    cut = chunks(texts, chunking)
-    ambiguous = (
-        cut.select("hash", "chunk")
-        .distinct()
-        .groupBy("hash")
-        .agg(F.expr("count(*) > 1 AS is_ambiguous"))
-        .where("is_ambiguous")
-    )
-    identifier = F.expr("struct(position, hash, if(is_ambiguous, chunk, NULL) AS bytes)")
-    return (
-        join_lookup(cut, ambiguous, ["hash"], "left", spread_by="doc_id")
-        .select("doc_id", "text_sha256", identifier.alias("identifier"))
-        .groupBy("doc_id", "text_sha256")
-        .agg(F.sort_array(F.collect_list("identifier")).alias("recipe"))
-    )
+    hashes = F.transform(_chunk_list(chunking), lambda chunk: _hash(chunk, chunking))
+    hashed = _as_sentences(texts).select("doc_id", "text_sha256", hashes.alias("hashes"))
+    hashed = materialise(hashed, "chunk-hashes")
+    unverified = _chunks_to_verify(texts, hashed, chunking)
+    ambiguous = _ambiguous_hashes(unverified)
+    if ambiguous.isEmpty():
+        verified = hashed.withColumn("clashes", F.lit(None).cast(_CLASHES))
+    else:
+        clashes = (
+            join_stored(unverified, ambiguous, ["hash"], spread_by="doc_id")
+            .groupBy("doc_id")
+            .agg(F.expr("sort_array(collect_list(struct(position, chunk))) AS clashes"))
+        )
+        verified = materialise(hashed.join(clashes, "doc_id", "left"), "recipes")
+    return verified.selectExpr("doc_id", "text_sha256", "struct(hashes, clashes) AS recipe")
 
 
 def _groups(texts: DataFrame, chunking: Chunking) -> DataFrame:
-    stored = materialise(recipes(texts, chunking), "recipes")
+    stored = recipes(texts, chunking)
     shared = (
         stored.groupBy("recipe")
         .agg(F.min("doc_id").alias("keep_id"), F.count("*").alias("group_size"))

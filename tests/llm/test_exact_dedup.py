@@ -1,3 +1,5 @@
+from unittest.mock import Mock
+
 import pytest
 
 from gigatlas.llm import exact_dedup, jobs, sql
@@ -46,3 +48,13 @@ def test_chunks_spell_the_text_and_survive_an_insertion(spark):
     assert b"".join(first) == text.encode()
     assert len(first) > 10 and max(map(len, first)) == Chunking.max_bytes
     assert first[1:] == second[-len(first) + 1 :]
+
+
+def test_only_repeated_chunks_are_compared_by_their_bytes(spark, monkeypatch):
+    spy = Mock(side_effect=exact_dedup._ambiguous_hashes)
+    monkeypatch.setattr(exact_dedup, "_ambiguous_hashes", spy)
+    texts = {n: ". ".join(prose(50 * n + at, 8) for at in range(50)) for n in range(100)}
+    texts |= {100: texts[0], 101: f"Another opening. {texts[1]}"}
+    found = exact_dedup.exact_duplicates(frame(spark, texts.items(), DOCS)).collect()
+    assert sorted(map(tuple, found)) == sorted(by_comparing_texts(texts))
+    assert {row["doc_id"] for row in spy.call_args.args[0].collect()} == {0, 1, 100, 101}
