@@ -219,8 +219,8 @@ def dense_vectors(stop_words, n_titles, folder):
 
 
 def test_rows_shuffled_for_dense_titles_grow_less_than_squarely(stop_words, tmp_path, monkeypatch):
-    spy = Mock(side_effect=related._search)
-    monkeypatch.setattr(related, "_search", spy)
+    spy = Mock(side_effect=related.search_cells)
+    monkeypatch.setattr(related, "search_cells", spy)
     for n_titles in (24_000, 48_000):
         related.related_postings(dense_vectors(stop_words, n_titles, tmp_path), 2, block_size=64)
     fewer, more = (call.args[0].count() for call in spy.call_args_list)
