@@ -4,9 +4,15 @@ Spark's CSV reader can't tell where a record stood in its file, fails the whole
 very many fields, and reads a file with line breaks inside quotes in a single task. So files are
 read as lines, by as many tasks as their size calls for. Two patterns say of each line whether it
 ends inside quotes, if it began outside them and if it began inside. Chaining those answers within
-each task's block, and then over the blocks, shows where records start.
+each task's block, and then over the blocks, shows where records start. Only the lines of records
+that have several are shuffled.
 """
 
+from collections.abc import Iterator
+from itertools import pairwise
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +23,8 @@ from gigatlas.operators.ranks import running_totals
 from gigatlas.sources.scratch import materialise
 
 FIELDS = tuple(schemas.POSTING_FIELDS)
+# A quote that is never closed makes one record of the rest of its file, too much for one row.
+MAX_RECORD_BYTES = 16 << 20
 
 # The only spellings that count as a number or a truth value.
 _FORMS = {"double": r"^-?[0-9]+(\.[0-9]+)?\z", "boolean": r"(?i)^(true|false)\z"}
@@ -25,6 +33,13 @@ _IN_QUOTES = r'(?:[^"]++|"")*+'
 _FIELD = rf'(?:"{_IN_QUOTES}"|(?!"))[^,]*+'
 _ENDS_IN_QUOTES = rf'^(?:{_FIELD},)*+"{_IN_QUOTES}\z'
 _BLOCK = ["file", "block"]
+# Whether a line starts inside quotes, and the records begun up to it, by how its block starts.
+_MARKS = {
+    "from_outside": "boolean",
+    "from_inside": "boolean",
+    "begun_outside": "bigint",
+    "begun_inside": "bigint",
+}
 
 
 def _typed_field(name: str, position: int) -> str:
@@ -35,24 +50,41 @@ def _typed_field(name: str, position: int) -> str:
     return f"CASE WHEN {text} RLIKE r'{_FORMS[kind]}' THEN {kind}({text}) END AS {name}"
 
 
-def _chain(stretches: DataFrame, window: str) -> DataFrame:
-    """Add whether each stretch of text starts inside quotes, for either state of the first one.
+def _starts_inside(blocks: DataFrame, window: str) -> DataFrame:
+    """Add whether each block of a file ``starts_inside`` quotes.
 
-    A stretch ``opens`` a quote if it begins outside one and ends inside, and ``keeps`` one open if
-    it begins and ends inside. So it either settles the state, leaves it as it is, or flips it.
+    A stretch of text ``opens`` a quote if it begins outside one and ends inside, and ``keeps`` one
+    open if it begins and ends inside. So it settles the state, leaves it as it is, or flips it.
     """
     earlier = f"OVER ({window} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
-    counted = with_sql(stretches, flipped=f"count_if(opens AND NOT keeps) {earlier} % 2 = 1")
+    counted = with_sql(blocks, flipped=f"count_if(opens AND NOT keeps) {earlier} % 2 = 1")
     settled = f"last(if(opens = keeps, opens <> flipped, NULL), true) {earlier}"
-    return with_sql(
-        counted,
-        from_outside=f"nvl({settled}, false) <> flipped",
-        from_inside=f"nvl({settled}, true) <> flipped",
-    )
+    return with_sql(counted, starts_inside=f"nvl({settled}, false) <> flipped")
+
+
+def _carry_quotes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Chain lines like blocks, as they are read, and for both states that a block may start in."""
+    block = None
+    for batch in batches:
+        flags = [np.asarray(batch[name]) for name in ("opens", "keeps", "has_text")]
+        is_inside, begun = (np.empty((2, batch.num_rows), kind) for kind in (bool, np.int64))
+        codes = [batch[name].dictionary_encode().indices for name in _BLOCK]
+        firsts = np.flatnonzero(np.diff(codes, prepend=-1).any(axis=0))
+        for first, end in pairwise([*firsts, batch.num_rows]):
+            if block != (block := [batch[name][first].as_py() for name in _BLOCK]):
+                state, so_far = np.array([[False], [True]]), 0
+            opens, keeps, has_text = (flag[first:end] for flag in flags)
+            flipped = np.logical_xor.accumulate(opens & ~keeps)
+            settled = np.maximum.accumulate(np.where(opens == keeps, np.arange(end - first), -1))
+            after = np.where(settled < 0, state, (opens ^ flipped)[settled]) ^ flipped
+            is_inside[:, first:end] = before = np.hstack([state, after[:, :-1]])
+            begun[:, first:end] = counts = so_far + np.cumsum(~before & has_text, axis=1)
+            state, so_far = after[:, -1:], counts[:, -1:]
+        yield pa.record_batch([*batch.columns, *is_inside, *begun], [*batch.column_names, *_MARKS])
 
 
 def _marked_lines(scan: DataFrame, file: str) -> DataFrame:
-    """Store each line with the records begun in its block so far, for either state of the block."""
+    """Each line with the records begun in its block so far, for either state of the block."""
     lines = scan.selectExpr(
         f"{file} AS file",
         "_metadata.file_block_start AS block",
@@ -60,15 +92,9 @@ def _marked_lines(scan: DataFrame, file: str) -> DataFrame:
         "value AS line",
         f"contains(value, '\"') AND value RLIKE r'{_ENDS_IN_QUOTES}' AS opens",
         f"NOT contains(value, '\"') OR ('\"' || value) RLIKE r'{_ENDS_IN_QUOTES}' AS keeps",
+        "value NOT IN ('', '\\r') AS has_text",
     )
-    in_block = "PARTITION BY file, block ORDER BY line_id"
-    begun = "count_if(NOT {} AND line NOT IN ('', '\\r')) OVER ({} ROWS UNBOUNDED PRECEDING)"
-    marked = with_sql(
-        _chain(lines, in_block),
-        begun_outside=begun.format("from_outside", in_block),
-        begun_inside=begun.format("from_inside", in_block),
-    )
-    return materialise(marked, "lines")
+    return lines.mapInArrow(_carry_quotes, schemas.ddl(dict(lines.dtypes) | _MARKS))
 
 
 def _block_starts(lines: DataFrame) -> DataFrame:
@@ -83,10 +109,10 @@ def _block_starts(lines: DataFrame) -> DataFrame:
         *(F.expr(f"max_by({value}, line_id)").alias(name) for name, value in at_end.items())
     )
     in_file = "PARTITION BY file ORDER BY block"
-    begun = "if(from_outside, begun_inside, begun_outside)"
-    counted = _chain(blocks, in_file).selectExpr(
+    begun = "if(starts_inside, begun_inside, begun_outside)"
+    counted = _starts_inside(blocks, in_file).selectExpr(
         "struct(file, block) AS place",
-        "from_outside AS starts_inside",
+        "starts_inside",
         f"{begun} AS n",
         f"sum({begun}) OVER ({in_file}) - {begun} AS n_in_file",
     )
@@ -94,9 +120,22 @@ def _block_starts(lines: DataFrame) -> DataFrame:
     return totals.select("place.*", "starts_inside", "n_in_file", "n_below")
 
 
+def _joined(parts: DataFrame, numbers: list[str]) -> DataFrame:
+    """The lines of each record as one ``line``. Those of one that ``is_endless`` stay apart."""
+    is_endless = F.sum(F.octet_length("line") + 1) > MAX_RECORD_BYTES
+    endless = parts.groupBy("seq").agg(is_endless.alias("is_endless")).where("is_endless")
+    joined = F.expr("array_join(sort_array(collect_list(struct(line_id, line))).line, '\\n')")
+    return (
+        join_lookup(parts, endless, ["seq"], "left", spread_by="line_id")
+        .groupBy(*numbers, F.expr("if(is_endless, line_id, NULL) AS lone_line"))
+        .agg(joined.alias("line"))
+        .selectExpr(*numbers, "line", "lone_line IS NOT NULL AS is_endless")
+    )
+
+
 def _numbered_records(scan: DataFrame, file: str) -> DataFrame:
     """The typed records of some lines, with ``record_no`` in their file and ``seq`` over all."""
-    lines = _marked_lines(scan, file)
+    lines = materialise(_marked_lines(scan, file), "lines")
     begun = "if(starts_inside, begun_inside, begun_outside)"
     placed = with_sql(
         join_lookup(lines, _block_starts(lines), _BLOCK, spread_by="line_id"),
@@ -106,9 +145,8 @@ def _numbered_records(scan: DataFrame, file: str) -> DataFrame:
     ).where("record_no > 0")
 
     numbers = ["file", "record_no", "seq"]
-    whole = placed.where("NOT is_part AND line NOT IN ('', '\\r')").select(*numbers, "line")
-    joined = F.expr("array_join(sort_array(collect_list(struct(line_id, line))).line, '\\n')")
-    records = whole.union(placed.where("is_part").groupBy(*numbers).agg(joined))
+    whole = placed.where("NOT is_part AND has_text").selectExpr(*numbers, "line", "false")
+    records = _joined(placed.where("is_part"), numbers).union(whole)
 
     # A record ends outside quotes, so a last CR belongs to its line ending.
     raw = "if(endswith(line, '\\r'), left(line, length(line) - 1), line)"
@@ -122,7 +160,7 @@ def _numbered_records(scan: DataFrame, file: str) -> DataFrame:
     return split.selectExpr(
         *numbers,
         *(_typed_field(name, position) for position, name in enumerate(FIELDS)),
-        f"size(fields) > {len(FIELDS)} AS rejected",
+        f"is_endless OR size(fields) > {len(FIELDS)} AS rejected",
         "raw_record",
     )
 
@@ -138,7 +176,8 @@ def read_landed_files(spark: SparkSession, folder: str) -> DataFrame:
     """Every record of :func:`land_files` with its ``file_id``, ``record_no`` and ``seq``.
 
     A short record is filled with nulls. One with too many fields is marked ``rejected``, since its
-    values can't be told apart, and keeps its ``raw_record``.
+    values can't be told apart, and keeps its ``raw_record``. So is each line, as a row of its own,
+    of a record whose quotes stay open for more than ``MAX_RECORD_BYTES``.
     """
     scan = spark.read.text(folder, lineSep="\n")
     file_id = "bigint(file_id)" if "file_id" in scan.columns else "bigint(NULL)"
