@@ -11,6 +11,9 @@ from pyspark.sql import functions as F
 _ACTIVE_NODE = re.compile(
     r'"class":"[\w.]+\.(CallMethodViaReflection|TryReflect|ScriptTransform\w*)"'
 )
+# Matched only at the very start: Spark's comments nest, and could hide what really comes first.
+_INSPECTS = re.compile(r"(?ai)(DESC|DESCRIBE|SHOW)\s")
+_EXPLAINS = re.compile(r"(?ai)EXPLAIN\s+((EXTENDED|FORMATTED|COST|CODEGEN)\s+)?")
 _NESTED = ("array", "map", "struct")
 
 
@@ -18,6 +21,15 @@ class RefusedStatement(ValueError):
     """A statement is not one valid query that only reads."""
 
 
+def _bound(spark: SparkSession, text: str, parameters: Mapping[str, object] | None) -> DataFrame:
+    try:
+        return spark.sql(text, dict(parameters or {}))
+    except ParseException as error:
+        raise RefusedStatement(f"not a single read-only query: {error.getMessage()}") from error
+    except AnalysisException as error:
+        raise RefusedStatement(error.getMessage()) from error
+
+
 def run_read_only(
     spark: SparkSession, statement: str, parameters: Mapping[str, object] | None = None
 ) -> DataFrame:
@@ -26,17 +38,18 @@ def run_read_only(
     Spark runs a command as soon as it is given one. But its grammar allows nothing except a query
     to begin with a parenthesis, so inside one, whatever would write, alter, drop or set anything
     fails to parse. This guards the tables; what may be read is up to the cluster's access control.
+
+    A statement may also begin with ``DESCRIBE`` or ``SHOW``, or with ``EXPLAIN`` and such a query.
     """
-    enclosed = f"(\n{statement.strip().rstrip(';')}\n)"
-    try:
-        rows = spark.sql(enclosed, dict(parameters or {}))
-    except ParseException as error:
-        raise RefusedStatement(f"not a single read-only query: {error.getMessage()}") from error
-    except AnalysisException as error:
-        raise RefusedStatement(error.getMessage()) from error
+    text = statement.strip().rstrip(";")
+    if _INSPECTS.match(text):
+        return _bound(spark, text, parameters)
+    explain = match[0] if (match := _EXPLAINS.match(text)) else ""
+    enclosed = f"(\n{text.removeprefix(explain)}\n)"
+    rows = _bound(spark, enclosed, parameters)
     if _ACTIVE_NODE.search(rows._jdf.queryExecution().analyzed().toJSON()):
         raise RefusedStatement("a read-only query may not call Java methods or run scripts")
-    return rows
+    return _bound(spark, explain + enclosed, parameters) if explain else rows
 
 
 def as_flat_columns(rows: DataFrame) -> DataFrame:
