@@ -1,15 +1,19 @@
 """Web pages in Zstandard-compressed WARC archives, and the records of such archives as a table.
 
 Spark itself reads and writes the files, so they can lie on any of its file systems, and a task
-that is tried again leaves no duplicate. A task holds one archive at a time.
+that is tried again leaves no duplicate. A task holds one archive at a time. Spark can read a binary
+file only whole, so large archives, and single records, are read by their offsets through Arrow.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from datetime import UTC, datetime
+from itertools import groupby
+from operator import itemgetter
 from string import punctuation
 from urllib.parse import quote
 
 import pyarrow as pa
+from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -23,12 +27,16 @@ from gigatlas.sources import folders
 from gigatlas.sources.scratch import materialise
 
 ARCHIVE_BYTES = 64 << 20
+MAX_WHOLE_BYTES = 2 * ARCHIVE_BYTES
 MAX_RECORD_BYTES = 1 << 30
 MIN_REVISIT_BYTES = 1_000
 SUFFIX = ".warc.zst"
 
-_RECORD_COLUMNS = """
-    archive string, offset bigint, frame_bytes bigint, problem string,
+# The file systems that Arrow can open: Hadoop's name for each, and Arrow's.
+_ARROW_SCHEMES = {"file": "file", "hdfs": "hdfs", "gs": "gs", "s3": "s3", "s3a": "s3"}
+_PLACE = "archive string, offset bigint, frame_bytes bigint"
+_RECORD_COLUMNS = f"""
+    {_PLACE}, problem string,
     record_type string, record_id string, target_uri string, date string, refers_to string,
     payload_digest string, payload_bytes bigint, fields map<string, string>,
     http_head binary, payload binary
@@ -126,8 +134,78 @@ def _in_batches(records: Iterator[dict]) -> Iterator[list[dict]]:
     yield held
 
 
+def _as_rows(
+    sources: DataFrame, records: Callable[[Batches], Iterator[dict]], strict: bool
+) -> DataFrame:
+    columns = StructType.fromDDL(_RECORD_COLUMNS)
+    schema = to_arrow_schema(columns)
+
+    def checked(record: dict) -> dict:
+        if strict and "problem" in record:
+            raise ValueError("{archive} at byte {offset}: {problem}".format_map(record))
+        return record
+
+    def unpack(batches: Batches) -> Batches:
+        for some in _in_batches(map(checked, records(batches))):
+            yield pa.RecordBatch.from_pylist(some, schema)
+
+    return map_batches(sources, unpack, columns)
+
+
+def _open(archive: str) -> pa.NativeFile:
+    scheme, _, rest = archive.partition(":")
+    uri = f"{_ARROW_SCHEMES.get(scheme, scheme)}:{quote(rest, safe='/:@')}"
+    file_system, path = FileSystem.from_uri(uri)
+    return file_system.open_input_file(path)
+
+
+def fetch_records(
+    places: DataFrame, strict: bool = True, max_record_bytes: int = MAX_RECORD_BYTES
+) -> DataFrame:
+    """The rows of :func:`read_archives` at each ``archive``, ``offset`` and ``frame_bytes``.
+
+    Only those bytes and the archives' dictionaries are read, so a stored table of these three
+    columns is an index to a crawl. A place may span several frames. One with a null gives no row,
+    a repeated one repeats its rows, and other columns are ignored.
+    """
+
+    def records(batches: Batches) -> Iterator[dict]:
+        wanted = (tuple(row.values()) for batch in batches for row in batch.to_pylist())
+        for name, in_archive in groupby(wanted, itemgetter(0)):
+            with _open(name) as file:
+                opening = warc_format.opening_of(file.read_at, min(max_record_bytes, file.size()))
+                for _, start, size in in_archive:
+                    frames = file.read_at(size, start)
+                    if len(frames) < size:
+                        raise OSError(f"{name} ends before byte {start + size}")
+                    for found in warc_format.read_records(frames, max_record_bytes, opening):
+                        yield {**found, "archive": name, "offset": start + found["offset"]}
+
+    known = places.select("archive", "offset", "frame_bytes").dropna()
+    return _as_rows(known.sortWithinPartitions("archive", "offset"), records, strict)
+
+
+def _stretches(files: DataFrame, about_bytes: int, max_record_bytes: int) -> DataFrame:
+    """Archives as places of about this size, one to a task."""
+
+    def cut(batches: Batches) -> Batches:
+        for name in (name for batch in batches for name in batch["path"].to_pylist()):
+            with _open(name) as file:
+                limits = file.size(), about_bytes, max_record_bytes
+                offsets, sizes = map(list, zip(*warc_format.stretches(file.read_at, *limits)))
+            names = [name] * len(sizes)
+            yield pa.record_batch({"archive": names, "offset": offsets, "frame_bytes": sizes})
+
+    places = materialise(map_batches(files.select("path"), cut, _PLACE), "stretches")
+    return places.repartition(places.count())
+
+
 def read_archives(
-    spark: SparkSession, path: str, strict: bool = True, max_record_bytes: int = MAX_RECORD_BYTES
+    spark: SparkSession,
+    path: str,
+    strict: bool = True,
+    max_record_bytes: int = MAX_RECORD_BYTES,
+    max_whole_bytes: int = MAX_WHOLE_BYTES,
 ) -> DataFrame:
     """One row for every record of the archives in a file, a folder or a pattern.
 
@@ -139,25 +217,26 @@ def read_archives(
     The version, the required fields, the stated length and both digests are checked. A failure, or
     a record above ``max_record_bytes``, is an error if ``strict``. Otherwise it gives a row with
     only its place and its ``problem``, and the other records are still read. An empty file has no
-    records, and Spark refuses one above 2 GB.
+    records.
+
+    An archive above ``max_whole_bytes`` is shared by tasks, in stretches of that size. That needs a
+    file system which Arrow can open; on any other it is read whole, which Spark does up to 2 GB.
     """
-    columns = StructType.fromDDL(_RECORD_COLUMNS)
-    schema = to_arrow_schema(columns)
 
     def records(batches: Batches) -> Iterator[dict]:
         for batch in batches:
             for name, content in zip(batch["path"].to_pylist(), batch["content"]):
                 for found in warc_format.read_records(content.as_py(), max_record_bytes):
-                    if strict and "problem" in found:
-                        raise ValueError(f"{name} at byte {found['offset']}: {found['problem']}")
                     yield {"archive": name, **found}
 
-    def unpack(batches: Batches) -> Batches:
-        for some in _in_batches(records(batches)):
-            yield pa.RecordBatch.from_pylist(some, schema)
-
     files = spark.read.load(path, "binaryFile", recursiveFileLookup=True)
-    return map_batches(files.select("path", "content"), unpack, columns)
+    is_large = F.col("length") > max_whole_bytes
+    can_seek = folders.qualified(spark, path).partition(":")[0] in _ARROW_SCHEMES
+    if not (can_seek and files.where(is_large).count()):
+        return _as_rows(files.select("path", "content"), records, strict)
+    whole = _as_rows(files.where(~is_large).select("path", "content"), records, strict)
+    places = _stretches(files.where(is_large), max(max_whole_bytes, 1), max_record_bytes)
+    return whole.union(fetch_records(places, strict, max_record_bytes))
 
 
 def page_id_of(record_id: str) -> Column:

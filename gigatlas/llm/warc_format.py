@@ -8,7 +8,7 @@ import hashlib
 import re
 import struct
 from base64 import b32decode, b32encode
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from itertools import chain
 
 import zstandard
@@ -40,6 +40,10 @@ _HTTP_LENGTH = re.compile(rb"(?im)^content-length: *([0-9]{1,18})\s*$")
 
 _DICTIONARY_BYTES = 110 << 10
 _TRAINING_BYTES = 2 << 20
+_CUT_OFF = "cut off"
+
+# Gives up to some number of an archive's bytes, from an offset on.
+ReadAt = Callable[[int, int], bytes]
 
 
 class Damage(ValueError):
@@ -98,7 +102,7 @@ def _skippable_end(archive: bytes, start: int) -> int | None:
     if magic not in _SKIPPABLE_MAGICS:
         return None
     if start + _SKIPPABLE_BYTES + size > len(archive):
-        raise Damage("cut off")
+        raise Damage(_CUT_OFF)
     return start + _SKIPPABLE_BYTES + size
 
 
@@ -113,7 +117,7 @@ def _leading_frame(content: memoryview) -> memoryview:
         end += 3 + (1 if is_run else header >> 3)
     end += 4 * zstandard.get_frame_parameters(content).has_checksum
     if not is_last or end > len(content):
-        raise Damage("cut off")
+        raise Damage(_CUT_OFF)
     return content[:end]
 
 
@@ -205,13 +209,57 @@ def parse_record(content: bytes) -> dict:
     }
 
 
-def read_records(archive: bytes, max_record_bytes: int) -> Iterator[dict]:
+def _last_cut(window: bytes) -> int:
+    """Where the last frame begins that the headers of those before it lead to, or else 0."""
+    view, start, cut = memoryview(window), 0, 0
+    while 0 <= start < len(window):
+        if window.startswith(_FRAME_MAGIC, start):
+            cut = start
+        try:
+            start = _skippable_end(window, start) or start + len(_leading_frame(view[start:]))
+        except (Damage, zstandard.ZstdError) as damage:
+            if str(damage) == _CUT_OFF:
+                break
+            start = window.find(_FRAME_MAGIC, start + 1)
+    return cut
+
+
+def stretches(
+    read_at: ReadAt, n_bytes: int, about_bytes: int, max_record_bytes: int
+) -> Iterator[tuple[int, int]]:
+    """The offsets and sizes of runs of whole frames that make up an archive. None is decoded.
+
+    Frames are followed from header to header, so bytes in a record can't be taken for the start of
+    another. A stretch exceeds ``about_bytes`` only to hold a frame that does.
+    """
+    start, size = 0, about_bytes
+    while start + size < n_bytes:
+        window = read_at(size, start)
+        cut = _last_cut(window)
+        if cut or size > max_record_bytes:
+            cut = cut or max(window.find(_FRAME_MAGIC, 1), 0) or size
+            yield start, cut
+            start, size = start + cut, about_bytes
+        else:
+            size *= 2
+    yield start, n_bytes - start
+
+
+def opening_of(read_at: ReadAt, max_bytes: int) -> bytes:
+    """An archive's first bytes, through the frame of its dictionary if it has one."""
+    head = read_at(_SKIPPABLE_BYTES, 0)
+    magic, size = struct.unpack(_SKIPPABLE, head.ljust(_SKIPPABLE_BYTES))
+    return read_at(len(head) + min(size, max_bytes), 0) if magic == _DICTIONARY_MAGIC else head
+
+
+def read_records(archive: bytes, max_record_bytes: int, opening: bytes = b"") -> Iterator[dict]:
     """Every frame's ``offset`` and ``frame_bytes``, with its record or else its ``problem``.
 
-    After a frame that can't be decoded, reading goes on where the next one begins.
+    After a frame that can't be decoded, reading goes on where the next one begins. Given the
+    archive's ``opening``, the bytes may be any run of its frames, and offsets count from there.
     """
     try:
-        decoder = _decoder(archive, max_record_bytes)
+        decoder = _decoder(opening or archive, max_record_bytes)
     except (Damage, zstandard.ZstdError):
         yield {"offset": 0, "frame_bytes": len(archive), "problem": "unreadable dictionary"}
         return

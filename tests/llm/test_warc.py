@@ -1,5 +1,6 @@
 import hashlib
 import io
+import random
 import struct
 from datetime import UTC, datetime
 
@@ -159,6 +160,56 @@ def test_damage_is_an_error_unless_it_is_to_be_listed(spark, tmp_path):
     assert dict(map(tuple, listed.collect())) == {None: 39, "cut off": 1}
 
 
+def read_in_stretches(archive, about_bytes):
+    def read_at(size, start):
+        return archive[start : start + size]
+
+    opening = warc_format.opening_of(read_at, 1 << 20)
+    stretches = list(warc_format.stretches(read_at, len(archive), about_bytes, 1 << 20))
+    assert b"".join(read_at(size, start) for start, size in stretches) == archive
+    return stretches, [
+        {**row, "offset": start + row["offset"]}
+        for start, size in stretches
+        for row in warc_format.read_records(read_at(size, start), 1 << 20, opening)
+    ]
+
+
+@settings(deadline=None)
+@given(st.integers(1, 3_000))
+def test_stretches_give_the_same_rows_even_if_a_record_holds_a_frame(about_bytes):
+    inner = zstandard.compress(random.Random(0).randbytes(9_000))
+    holder = zstandard.compress(warc_format.record(FIELDS, inner))
+    archive = ARCHIVE + holder + warc_format.EMPTY_FRAME + dictionary_of(ARCHIVE)[1]
+    stretches, rows = read_in_stretches(archive, about_bytes)
+    assert inner in holder and rows == read(archive) and len(rows) == 81
+    assert max(size for _, size in stretches) <= 2 * len(holder) + 32
+
+
+@settings(deadline=None, max_examples=300)
+@given(st.integers(0, len(ARCHIVE) - 1), st.integers(1, 255), st.integers(1, 2_000))
+def test_damage_costs_no_more_records_in_stretches(at, flipped_bits, about_bytes):
+    damaged = ARCHIVE[:at] + bytes([ARCHIVE[at] ^ flipped_bits]) + ARCHIVE[at + 1 :]
+    (_, rows), whole = read_in_stretches(damaged, about_bytes), read(damaged)
+    good = [row for row in rows if "problem" not in row]
+    assert good == [row for row in whole if "problem" not in row]
+    assert (good == rows) == (good == whole)
+
+
+def test_a_large_archive_is_shared_by_tasks_and_its_records_can_be_fetched(spark, tmp_path):
+    (tmp_path / "100% large #1.warc.zst").write_bytes(ARCHIVE)
+    (tmp_path / "small.warc.zst").write_bytes(zstandard.compress(RECORDS[0]))
+    whole = warc.read_archives(spark, str(tmp_path))
+    shared = warc.read_archives(spark, f"{tmp_path}/*.zst", max_whole_bytes=len(ARCHIVE) // 4)
+    assert_same_rows(shared, whole)
+    assert shared.selectExpr("spark_partition_id()").distinct().count() > 4
+
+    some = whole.where("offset % 3 = 0")
+    index = spark.createDataFrame(some.drop("payload").toArrow())
+    unplaced = index.withColumn("offset", index["offset"] + None)
+    assert_same_rows(warc.fetch_records(index.union(unplaced)), some)
+    assert warc.fetch_records(index.limit(0)).isEmpty()
+
+
 def test_no_pages_give_no_records(spark, tmp_path):
     warc.write_archives(frame(spark, [], COLUMNS), str(tmp_path / "crawl"), CAPTURED)
     assert warc.read_archives(spark, str(tmp_path / "crawl")).isEmpty()
