@@ -6,13 +6,16 @@ what all blocks of text found into one :mod:`~gigatlas.llm.misra_gries` summary,
 than its mass divided by the threshold. Every frequent n-gram survives that; hashes that collide
 only add to a counter. The second pass counts the survivors exactly, by their words.
 
-A block of text sends each n-gram once, so even the commonest phrase burdens no task.
+Few survivors are broadcast. Beyond that, each lot of texts asks the partitions which of its hashes
+survived, so only those are ever spelled out. A block of text sends each n-gram once, so even the
+commonest phrase burdens no task.
 """
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import groupby
+from functools import partial
+from itertools import groupby, pairwise
 from operator import itemgetter
 
 import numpy as np
@@ -31,12 +34,14 @@ from gigatlas.llm.batches import (
     once_per_worker,
 )
 from gigatlas.llm.corpus import whole_text
+from gigatlas.llm.key_routing import beside_their_keys, key_index
 from gigatlas.operators import lookups
 from gigatlas.operators.ranks import top_per_group
 from gigatlas.sources.scratch import materialise
 
 UNDETERMINED = "und"
 _LISTS_MERGED_AT_ONCE = 32
+_OCCURRENCES = "group binary, phrase binary, count long"
 
 
 @dataclass(frozen=True)
@@ -69,30 +74,26 @@ def _counter_type(mining: Mining) -> np.dtype:
     return np.min_scalar_type(-mining.min_count - 1)
 
 
-def _block_summaries(texts: DataFrame, mining: Mining, n_partitions: int) -> DataFrame:
+def _summarise(batches: Batches, mining: Mining, n_partitions: int) -> Batches:
     """For every block and ``partition``: the ``mass`` of its n-grams, their names and counters."""
-
-    def summarise(batches: Batches) -> Batches:
-        for block in ngrams.blocks(batches, mining.max_words, mining.block_bytes):
-            found = [_keys(hashes, n_partitions) for *_, hashes in block.hashed(mining.max_words)]
-            keys, counts = np.unique(np.concatenate(found), return_counts=True)
-            firsts = np.flatnonzero(np.diff(keys >> 32, prepend=-1))
-            bounds = np.append(firsts, len(keys))
-            # A counter at the threshold outlasts every merge, so a higher one would prove no more.
-            counters = np.minimum(counts, mining.min_count).astype(_counter_type(mining))
-            summaries = {
-                "partition": keys[firsts] >> 32,
-                "mass": np.add.reduceat(counts, firsts),
-                "names": as_binaries(keys.astype(np.uint32), bounds),
-                "counters": as_binaries(counters, bounds),
-            }
-            yield pa.record_batch(summaries)
-
-    return map_batches(texts, summarise, "partition long, mass long, names binary, counters binary")
-
-
-def _survivors(summaries: DataFrame, mining: Mining) -> DataFrame:
-    """The ``key`` of every n-gram that the merged summary of its partition can't rule out."""
+    for block in ngrams.blocks(batches, mining.max_words, mining.block_bytes):
+        found = [_keys(hashes, n_partitions) for *_, hashes in block.hashed(mining.max_words)]
+        keys, counts = np.unique(np.concatenate(found), return_counts=True)
+        firsts = np.flatnonzero(np.diff(keys >> 32, prepend=-1))
+        bounds = np.append(firsts, len(keys))
+        # A counter at the threshold outlasts every merge, so a higher one would prove no more.
+        counters = np.minimum(counts, mining.min_count).astype(_counter_type(mining))
+        summaries = {
+            "partition": keys[firsts] >> 32,
+            "mass": np.add.reduceat(counts, firsts),
+            "names": as_binaries(keys.astype(np.uint32), bounds),
+            "counters": as_binaries(counters, bounds),
+        }
+        yield pa.record_batch(summaries)
+
+
+def _survivors(texts: DataFrame, mining: Mining, n_partitions: int) -> DataFrame:
+    """For every ``partition``, the packed ``keys`` that its merged summary can't rule out."""
 
     def arriving(batches: Batches) -> Iterator[tuple[int, int, misra_gries.Summary]]:
         for batch in batches:
@@ -108,31 +109,73 @@ def _survivors(summaries: DataFrame, mining: Mining) -> DataFrame:
         for (partition, mass), parts in groupby(arriving(batches), itemgetter(0, 1)):
             capacity = misra_gries.capacity_for(mass, mining.min_count)
             merged = misra_gries.merge_stream(map(itemgetter(2), parts), capacity)
-            names = merged.may_reach(mining.min_count).astype(np.int64)
-            yield pa.record_batch({"key": (partition << 32) + names})
+            keys = (partition << 32) + merged.may_reach(mining.min_count).astype(np.int64)
+            yield pa.record_batch({"partition": [partition], "keys": [keys.tobytes()]})
 
+    summarise = partial(_summarise, mining=mining, n_partitions=n_partitions)
+    columns = "partition long, mass long, names binary, counters binary"
     whole_mass = F.sum("mass").over(Window.partitionBy("partition"))
-    weighed = summaries.withColumn("mass", whole_mass).sortWithinPartitions("partition")
-    return map_batches(weighed, merge, "key long")
+    weighed = map_batches(texts, summarise, columns).withColumn("mass", whole_mass)
+    in_order = weighed.sortWithinPartitions("partition")
+    return map_batches(in_order, merge, "partition long, keys binary")
 
 
-def _occurrences(
-    texts: DataFrame, mining: Mining, n_partitions: int, wanted: Callable[[], pd.Index] | None
-) -> DataFrame:
-    """Every block's ``count`` of each ``phrase`` whose key is wanted, or of all its phrases."""
+def _count(batches: Batches, wanted: pd.Index, mining: Mining, n_partitions: int) -> Batches:
+    """Every block's ``count`` of each ``phrase`` whose key is wanted."""
+    for block in ngrams.blocks(batches, mining.max_words, mining.block_bytes):
+        for n_words, at, hashes in block.hashed(mining.max_words):
+            keys = _keys(hashes, n_partitions)
+            kept = wanted.get_indexer(keys) >= 0
+            yield from block.spelled(n_words, at[kept], keys[kept]).drop_columns("key").to_batches()
 
-    def count(batches: Batches) -> Batches:
-        for block in ngrams.blocks(batches, mining.max_words, mining.block_bytes):
-            for n_words, at, hashes in block.hashed(mining.max_words):
-                keys = _keys(hashes, n_partitions)
-                kept = wanted().get_indexer(keys) >= 0 if wanted else slice(None)
-                yield from block.spelled(n_words, at[kept], keys[kept]).to_batches()
 
-    return map_batches(texts, count, "key long, group binary, phrase binary, count long")
+def _in_lots(texts: DataFrame, lot_bytes: int) -> DataFrame:
+    """Store the texts in a ``lot`` with their neighbours, which a retry can then not change."""
 
+    def number(batches: Batches) -> Batches:
+        for lot in ngrams.gathered(batches, lot_bytes):
+            yield lot.set_column(0, "lot", pa.repeat(lot["lot"][0], lot.num_rows))
 
-def _key_index(keys: bytes) -> pd.Index:
-    return pd.Index(np.frombuffer(keys, np.int64))
+    numbered = texts.select(F.monotonically_increasing_id().alias("lot"), "group", "text")
+    return materialise(map_batches(numbered, number, "lot long, group binary, text string"), "lots")
+
+
+def _survivors_by_lot(
+    lots: DataFrame, survivors: DataFrame, mining: Mining, n_partitions: int
+) -> DataFrame:
+    """For every ``lot`` and partition, the packed ``keys`` of the lot's n-grams that survived."""
+
+    def ask(batches: Batches) -> Batches:
+        for batch in ngrams.gathered(batches, 8 * mining.block_bytes):
+            for first, end in pairwise([*group_starts(batch, ["lot"]), batch.num_rows]):
+                for asked in _summarise([batch.slice(first, end - first)], mining, n_partitions):
+                    lot = pa.repeat(batch["lot"][first], asked.num_rows)
+                    yield asked.select(["partition", "names"]).append_column("lot", lot)
+
+    def answer(batches: Batches, surviving: pd.Index) -> Batches:
+        for asked in batches:
+            names, bounds = flat_values(asked["names"], np.uint32)
+            keys = (asked["partition"][0].as_py() << 32) + names.astype(np.int64)
+            kept = np.flatnonzero(surviving.get_indexer(keys) >= 0)
+            ends = kept.searchsorted(bounds)
+            answers = pa.record_batch({"lot": asked["lot"], "keys": as_binaries(keys[kept], ends)})
+            yield answers.filter(np.diff(ends) > 0)
+
+    questions = map_batches(lots, ask, "partition long, names binary, lot long")
+    return beside_their_keys(questions, survivors, "partition", answer, "lot long, keys binary")
+
+
+def _occurrences(texts: DataFrame, mining: Mining, n_partitions: int) -> DataFrame:
+    """Every block's exact ``count`` of each ``phrase`` that survives the first pass."""
+    survivors = materialise(_survivors(texts, mining, n_partitions), "surviving-phrases")
+    count = partial(_count, mining=mining, n_partitions=n_partitions)
+    if lookups.can_broadcast(survivors):
+        keys = b"".join(survivors.toArrow()["keys"].to_pylist())
+        wanted = once_per_worker(texts.sparkSession, key_index, keys)
+        return map_batches(texts, lambda batches: count(batches, wanted()), _OCCURRENCES)
+    lots = _in_lots(texts, mining.block_bytes)
+    answers = _survivors_by_lot(lots, survivors, mining, n_partitions)
+    return beside_their_keys(lots, answers, "lot", count, _OCCURRENCES)
 
 
 def frequent_phrases(docs: DataFrame, mining: Mining = Mining()) -> DataFrame:
@@ -149,18 +192,10 @@ def frequent_phrases(docs: DataFrame, mining: Mining = Mining()) -> DataFrame:
     texts = docs.select(lang.alias("group"), F.concat(whole_text(), F.lit("\n")).alias("text"))
     (n_bytes,) = docs.agg(F.sum(F.octet_length(F.col("text").cast("string")))).first()
     n_partitions = (n_bytes or 0) // mining.partition_bytes + 1
-
-    summaries = _block_summaries(texts, mining, n_partitions)
-    survivors = materialise(_survivors(summaries, mining), "surviving-phrases")
-    if 8 * survivors.count() <= lookups.MAX_BROADCAST_BYTES:
-        keys = survivors.toArrow()["key"].to_numpy().tobytes()
-        wanted = once_per_worker(docs.sparkSession, _key_index, keys)
-        found = _occurrences(texts, mining, n_partitions, wanted).groupBy("group", "phrase")
-    else:
-        every = _occurrences(texts, mining, n_partitions, None)
-        found = every.join(survivors, "key", "left_semi").groupBy("key", "group", "phrase")
     return (
-        found.agg(F.sum("count").alias("count"))
+        _occurrences(texts, mining, n_partitions)
+        .groupBy("group", "phrase")
+        .agg(F.sum("count").alias("count"))
         .where(F.col("count") >= mining.min_count)
         .selectExpr("string(group) AS lang", "string(phrase) AS phrase", "count")
     )

@@ -75,7 +75,8 @@ class Block:
         )
 
 
-def _gathered(batches: Batches, n_bytes: int) -> Batches:
+def gathered(batches: Batches, n_bytes: int) -> Batches:
+    """Consecutive batches, joined for as long as they stay within this size."""
     held = []
     for batch in batches:
         if held and sum(part.nbytes for part in (*held, batch)) > n_bytes:
@@ -92,7 +93,7 @@ def blocks(batches: Batches, max_words: int, block_bytes: int) -> Iterator[Block
     A block ends with a word, and borrows as many more words as its last phrases need.
     """
     ending = re.compile(b"(%s*)(?:[%s]+%s+){0,%d}" % (_LETTER, _SPACES, _LETTER, max_words - 1))
-    for batch in _gathered(batches, block_bytes):
+    for batch in gathered(batches, block_bytes):
         (content, bounds), start = flat_values(batch["text"]), 0
         while start < len(content):
             cut = ending.match(content, min(start + block_bytes, len(content)))

@@ -1,5 +1,6 @@
 import re
 from collections import Counter
+from unittest.mock import Mock
 
 import numpy as np
 import pyarrow as pa
@@ -105,7 +106,28 @@ def test_collocations_equal_counting_everything(spark, broadcast_bytes, monkeypa
     assert {row.phrase for row in found if row.lang == "und"} == {"new york city", "Été été"}
 
 
-def test_colliding_hashes_and_odd_rows_leave_the_counts_exact(odd_docs, monkeypatch):
+def test_many_lots_learn_their_survivors_and_spell_out_no_rare_phrase(spark, monkeypatch):
+    monkeypatch.setattr(lookups, "MAX_BROADCAST_BYTES", 0)
+    session = spark.newSession()
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 3)
+    rows = [*DOCS, *(("en", prose(n, 40)) for n in range(60))]
+    docs = frame(session, rows, "lang string, text string")
+    spy = Mock(side_effect=collocations._occurrences)
+    monkeypatch.setattr(collocations, "_occurrences", spy)
+    found = collocations.frequent_phrases(docs, Mining(5, 4, 1_500, 4_000)).collect()
+    counts = count_everything(rows)
+    assert {(lang, phrase): n for lang, phrase, n in found} == {
+        key: n for key, n in counts.items() if n >= 5
+    }
+    spelled = spy.side_effect(*spy.call_args.args).select("group", "phrase").distinct()
+    assert spelled.count() < len(counts) / 5
+
+
+@pytest.mark.parametrize("broadcast_bytes", [1 << 20, 0], ids=["broadcast", "shuffle"])
+def test_colliding_hashes_and_odd_rows_leave_the_counts_exact(
+    odd_docs, broadcast_bytes, monkeypatch
+):
+    monkeypatch.setattr(lookups, "MAX_BROADCAST_BYTES", broadcast_bytes)
     monkeypatch.setattr(collocations, "_keys", lambda hashes, _: (hashes % 7).view(np.int64))
     found = keyed(collocations.frequent_phrases(odd_docs, Mining(3, 2)), "lang", "phrase")
     counts = count_everything([(lang, text) for _, text, lang, *_ in ODD_ROWS], max_words=2)
