@@ -11,8 +11,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
-from gigatlas.llm.batches import flat_values, once_per_worker
+from gigatlas.llm.batches import as_binaries, flat_values, once_per_worker
 from gigatlas.llm.fragments import FragmentMemo
 
 # A column of ``ids`` is binary: one little-endian unsigned 32-bit integer after another.
@@ -49,6 +50,15 @@ def _uncut_strings(spec: dict) -> list[bytes]:
     ]
 
 
+def _token_sizes(tokenizer: Tokenizer) -> np.ndarray | None:
+    """The bytes of text that each id stands for, or None if ids may not add up to their text."""
+    vocabulary, added = tokenizer.get_vocab(), tokenizer.get_added_tokens_decoder().values()
+    has_every_byte = vocabulary.keys() >= set(ByteLevel.alphabet())
+    if not (has_every_byte and all(token.content.isascii() for token in added)):
+        return None
+    return np.bincount([*vocabulary.values()], [*map(len, vocabulary)]).astype(np.int64)
+
+
 class Encoder:
     """Encodes batches of texts. Byte-level BPE is asked only about fragments not seen before."""
 
@@ -62,15 +72,24 @@ class Encoder:
         self._memo = None
         if _is_plain_byte_bpe(spec):
             self._memo = FragmentMemo(_uncut_strings(spec), _WHITE_SPACE, never_before="'")
+            self._sizes = _token_sizes(self._tokenizer)
 
     def _ids(self, texts: list[str]) -> Iterator[bytes]:
         for some in batched(texts, 1_000):
             for encoding in self._tokenizer.encode_batch_fast(some, add_special_tokens=False):
                 yield array("I", encoding.ids).tobytes()
 
+    def _ids_in_runs(self, fragments: list[str]) -> Iterator[bytes]:
+        """A call costs more than a short text, so encode many as one and part the ids by size."""
+        for some in batched(fragments, 20_000):
+            content, bounds = flat_values(pa.array(some, pa.large_string()))
+            ids = np.frombuffer(b"".join(self._ids(self._memo.runs(content, bounds))), ID_TYPE)
+            token_ends = self._sizes[ids].cumsum()
+            yield from as_binaries(ids, token_ends.searchsorted(bounds, "right")).to_numpy(False)
+
     def __call__(self, texts: pa.Array) -> pa.Array:
         if self._memo:
-            return self._memo.apply(self._ids, texts)
+            return self._memo.apply(self._ids if self._sizes is None else self._ids_in_runs, texts)
         return pa.array(self._ids(texts.to_pylist()), pa.binary())
 
 

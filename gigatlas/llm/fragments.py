@@ -18,6 +18,7 @@ Compute = Callable[[list[str]], Iterable[bytes]]
 MAX_REMEMBERED = 600_000
 _LONGEST_REMEMBERED = 24
 SLICE_BYTES = 2 * BATCH_BYTES
+_FRAGMENTS_PER_RUN = 200
 
 _MAY_CUT, _HOLDS_NEXT = 1, 2
 
@@ -66,6 +67,14 @@ class FragmentMemo:
             joined += part.data
         return as_binaries(np.frombuffer(joined, np.uint8), text_ends)
 
+    def runs(self, content: np.ndarray, bounds: np.ndarray) -> list[str]:
+        """Fragments joined into fewer texts, but only at joints where they would be cut again."""
+        rules, joints = np.insert(self._rules[_byte_pairs(content)], 0, 0), bounds[1:-1]
+        stays_apart = (rules[joints] != _MAY_CUT) | (rules[joints - 1] == _HOLDS_NEXT)
+        stays_apart[_FRAGMENTS_PER_RUN::_FRAGMENTS_PER_RUN] = True
+        ends = np.concatenate([bounds[:1], joints[stays_apart], bounds[-1:]])
+        return as_binaries(content, ends).cast(pa.string()).to_numpy(False).tolist()
+
     def _cuts(self, content: np.ndarray, bounds: np.ndarray) -> Iterator[np.ndarray]:
         """The bounds of the fragments that end in each slice. Slices change none of them."""
         last_cut = 0
