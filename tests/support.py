@@ -146,6 +146,12 @@ def scanned_rows(rows: DataFrame) -> int:
     return sum(_rows_out_of(rows, "Scan parquet"))
 
 
+def shuffled_rows(rows: DataFrame) -> int:
+    """Run a query, and give the rows that it wrote to shuffles."""
+    shuffles = (node for node, *_ in plan_paths(rows) if node.nodeName() == "Exchange")
+    return sum(node.longMetric("shuffleRecordsWritten").value() for node in shuffles)
+
+
 class Statements:
     """The library's SQL statements over one data folder, each computed once."""
 
