@@ -2,29 +2,53 @@
 
 from functools import partial
 
+import numpy as np
 import pyarrow as pa
 from pyspark.ml.feature import CountVectorizer
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from gigatlas.operators import sparse_ridge
 from gigatlas.operators.frames import stack
 from gigatlas.operators.keywords import KEYS, paid_tokens, without_stop_words
 from gigatlas.session import run_concurrently
 from gigatlas.sources.scratch import materialise
 
+# MLlib's normal equations are dense, so every task's share grows with the square of the keywords.
+MAX_DENSE_KEYWORDS = 1_024
 
-def _fit_track(titles: DataFrame, frequent: DataFrame, track: Row, solver: str) -> DataFrame:
-    on_track = F.col("pay_type") == track.pay_type
+# Keywords, the intercept, and the keywords' coefficients.
+_Model = tuple[pa.Array, float, np.ndarray]
+
+
+def _fit_by_mllib(titles: DataFrame, frequent: DataFrame, track: Row, solver: str) -> _Model:
     encoder = CountVectorizer(
         inputCol="tokens", outputCol="features", vocabSize=track.n_keywords
-    ).fit(frequent.where(on_track).selectExpr("array(keyword) AS tokens"))
+    ).fit(frequent.selectExpr("array(keyword) AS tokens"))
     model = LinearRegression(
         regParam=track.strength, standardization=False, solver=solver, tol=1e-14, maxIter=5_000
-    ).fit(encoder.transform(titles.where(on_track)))
-    fitted = pa.table({"keyword": encoder.vocabulary, "coefficient": model.coefficients.toArray()})
+    ).fit(encoder.transform(titles))
+    return pa.array(encoder.vocabulary), model.intercept, model.coefficients.toArray()
+
+
+def _fit_by_pair_counts(titles: DataFrame, frequent: DataFrame, penalty: float) -> _Model:
+    ranked = frequent.toArrow().sort_by([("n_postings", "descending"), ("keyword", "ascending")])
+    keywords = ranked["keyword"].combine_chunks()
+    return keywords, *sparse_ridge.fit(titles, keywords, penalty)
+
+
+def _fit_track(
+    titles: DataFrame, frequent: DataFrame, track: Row, penalty: float, solver: str
+) -> DataFrame:
+    on_track = [rows.where(F.col("pay_type") == track.pay_type) for rows in (titles, frequent)]
+    if solver == "auto" and track.n_keywords > MAX_DENSE_KEYWORDS and penalty > 0:
+        keywords, intercept, coefficients = _fit_by_pair_counts(*on_track, penalty)
+    else:
+        keywords, intercept, coefficients = _fit_by_mllib(*on_track, track, solver)
+    fitted = pa.table({"keyword": keywords, "coefficient": coefficients})
     return titles.sparkSession.createDataFrame(fitted).withColumns(
-        {"pay_type": F.lit(track.pay_type), "intercept": F.lit(model.intercept)}
+        {"pay_type": F.lit(track.pay_type), "intercept": F.lit(intercept)}
     )
 
 
@@ -38,7 +62,8 @@ def keyword_pay_model(
     """Per track, a ridge regression of log pay on the presence of each frequent keyword.
 
     It minimises the squared errors plus ``penalty`` times the squared coefficients. MLlib solves
-    that in one pass for up to 4,096 keywords, and by distributed L-BFGS for more.
+    that for few keywords and :mod:`~gigatlas.operators.sparse_ridge` for many, both in one pass
+    over the titles. Any other ``solver`` than ``auto`` is MLlib's of that name.
     """
     log_pay = paid_tokens(postings).selectExpr("pay_type", "ln(pay_value) AS label", "tokens")
     titles = materialise(log_pay, "log-pay")
@@ -56,7 +81,7 @@ def keyword_pay_model(
         .join(frequent.groupBy("pay_type").agg(F.count("*").alias("n_keywords")), "pay_type")
         .collect()
     )
-    fit = partial(_fit_track, titles, frequent, solver=solver)
+    fit = partial(_fit_track, titles, frequent, penalty=penalty, solver=solver)
     fits = {track.pay_type: partial(fit, track) for track in two_tracks}
     models = run_concurrently(postings.sparkSession, fits).values()
     no_model = frequent.limit(0).selectExpr(*KEYS, "0D AS coefficient", "0D AS intercept")
