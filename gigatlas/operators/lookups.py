@@ -6,6 +6,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gigatlas.operators.key_filters import KeyFilter
 from gigatlas.sources.scratch import materialise
 
 StopWords = tuple[str, ...] | DataFrame
@@ -37,6 +38,11 @@ def can_broadcast(stored: DataFrame) -> bool:
     return n_rows <= MAX_BROADCAST_ROWS and (n_bytes or 0) <= MAX_BROADCAST_BYTES
 
 
+def _key_hash(rows: DataFrame, keys: Sequence[str]) -> Column:
+    """A hash of the keys in the types that they have in ``rows``, for both sides of a join."""
+    return F.xxhash64(*(F.col(key).cast(rows.schema[key].dataType.simpleString()) for key in keys))
+
+
 def salted_join(
     rows: DataFrame,
     other: DataFrame,
@@ -51,8 +57,7 @@ def salted_join(
     """
     # Keys share a fixed number of slots, which bounds the broadcast however many of them are hot.
     # A cold key in a hot key's slot is spread too, which gives the same rows.
-    typed_keys = (F.col(key).cast(rows.schema[key].dataType.simpleString()) for key in keys)
-    slot = F.pmod(F.xxhash64(*typed_keys), F.lit(_KEY_SLOTS)).alias("_slot")
+    slot = F.pmod(_key_hash(rows, keys), F.lit(_KEY_SLOTS)).alias("_slot")
     hot_slots = (
         rows.groupBy(*keys)
         .agg(F.expr(f"least(ceil(count(*) / {ROWS_PER_SALT}), {_MAX_SALTS}) AS _salts"))
@@ -79,9 +84,15 @@ def join_stored(
     how: str = "inner",
     spread_by: str = "seq",
 ) -> DataFrame:
-    """Join rows to a stored table, shuffling them only if that is too large to broadcast."""
+    """Join rows to a stored table, shuffling them only if that is too large to broadcast.
+
+    An inner join then drops most rows without a partner before the shuffle.
+    """
     if can_broadcast(stored):
         return rows.join(F.broadcast(stored), list(keys), how)
+    if how == "inner":
+        key_hash = _key_hash(rows, keys)
+        rows = KeyFilter.of(stored, key_hash).passing(rows, key_hash)
     return salted_join(rows, stored, keys, how, spread_by)
 
 
