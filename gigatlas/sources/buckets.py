@@ -10,7 +10,7 @@ from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -20,8 +20,21 @@ from gigatlas.operators.skipping import among_few, findable_by
 from gigatlas.session import SHUFFLE_PARTITIONS
 from gigatlas.sources import folders
 from gigatlas.sources.exports import MARK_COMPLETE, export_parquet
+from gigatlas.sources.scratch import COMPRESSION
 
-_HASH = "_key_hash"
+HASH = "_key_hash"
+
+
+def as_probe(keys: Sequence[str]) -> list[Column]:
+    """The columns by which a row is joined to rows in buckets."""
+    return [F.xxhash64(*keys).alias("_hash"), F.struct(*keys).alias("_key")]
+
+
+def meets_probe(keys: Sequence[str]) -> Column:
+    """A condition for a join to :func:`as_probe` that leaves rows in their buckets."""
+    # Spark would shuffle by every column that is compared with "=", so only the hash is.
+    is_same_key = F.struct(*keys).between(F.col("_key"), F.col("_key"))
+    return (F.col(HASH) == F.col("_hash")) & is_same_key
 
 
 class Buckets:
@@ -41,7 +54,9 @@ class Buckets:
 
     @property
     def _count(self) -> int:
-        return self._schema[_HASH].metadata["buckets"]
+        if not folders.is_complete(self._spark, self._path):
+            return int(self._spark.conf.get(SHUFFLE_PARTITIONS))
+        return self._schema[HASH].metadata["buckets"]
 
     @contextmanager
     def _table_name(self) -> Iterator[str]:
@@ -52,37 +67,50 @@ class Buckets:
         finally:
             self._spark.sql(f"DROP TABLE IF EXISTS {name}")
 
+    def arrange(self, rows: DataFrame) -> DataFrame:
+        """Shuffle rows to their buckets, and mark them by a column so that this happens once."""
+        if HASH in rows.columns:
+            return rows
+        key_hash = F.xxhash64(*self._keys)
+        return rows.repartition(self._count, key_hash).withColumn(HASH, key_hash)
+
     def write(self, rows: DataFrame, folder: str) -> None:
         """Write rows to a folder, with one file for each bucket that has any."""
-        hashed = rows.withColumn(_HASH, F.xxhash64(*self._keys))
+        hashed = self.arrange(rows)
         if not folders.is_complete(self._spark, self._path):
-            layout = {"buckets": int(self._spark.conf.get(SHUFFLE_PARTITIONS))}
-            export_parquet(hashed.withMetadata(_HASH, layout).limit(0), self._path)
-        writer = hashed.repartition(self._count, _HASH).write.option(MARK_COMPLETE, True)
-        writer = writer.bucketBy(self._count, _HASH).sortBy(_HASH).options(**findable_by(_HASH))
+            layout = {"buckets": self._count}
+            export_parquet(hashed.withMetadata(HASH, layout).limit(0), self._path)
+        writer = hashed.write.option(MARK_COMPLETE, True).option("compression", COMPRESSION)
+        writer = writer.bucketBy(self._count, HASH).sortBy(HASH).options(**findable_by(HASH))
         with self._table_name() as name:
             location = folders.qualified(self._spark, folder)
             writer.saveAsTable(name, format="parquet", mode="overwrite", path=location)
 
     def scan(self, paths: Sequence[str]) -> DataFrame:
         """All rows of some folders."""
-        return self._files(paths).drop(_HASH)
+        return self._files(paths).drop(HASH)
 
     def matching(self, paths: Sequence[str], wanted: DataFrame, how: str) -> DataFrame:
         """A semi or anti join of some folders' rows with others' keys; nulls are equal."""
         keys = wanted.select(*self._keys)
-        key = F.struct(*self._keys)
-        probes = keys.select(F.xxhash64(*self._keys).alias("_hash"), key.alias("_key"))
-        # Spark would shuffle by every column that is compared with "=", so only the hash is.
-        is_same = (F.col(_HASH) == F.col("_hash")) & key.between(F.col("_key"), F.col("_key"))
+        probes, is_same = keys.select(*as_probe(self._keys)), meets_probe(self._keys)
         if not can_broadcast(keys):
             stored, probes = stack(map(self._bucketed, paths)), probes.distinct()
         elif how == "left_semi":
-            stored = self._files(paths).where(among_few(_HASH, probes.select("_hash")))
+            stored = self._files(paths).where(among_few(HASH, probes.select("_hash")))
             probes = F.broadcast(probes)
         else:
             stored, probes = self._files(paths), F.broadcast(probes)
-        return stored.join(probes, is_same, how).drop(_HASH)
+        return stored.join(probes, is_same, how).drop(HASH)
+
+    def candidates(self, paths: Sequence[str], wanted: DataFrame) -> DataFrame:
+        """The rows whose key has the hash of a wanted one. Only those hashes are shuffled."""
+        hashes = wanted.select(F.xxhash64(*self._keys).alias(HASH))
+        if can_broadcast(hashes):
+            stored, hashes = self._files(paths).where(among_few(HASH, hashes)), F.broadcast(hashes)
+        else:
+            stored, hashes = stack(map(self._bucketed, paths)), hashes.distinct()
+        return stored.join(hashes, HASH, "left_semi").drop(HASH)
 
     def _files(self, paths: Sequence[str]) -> DataFrame:
         return self._spark.read.schema(self._schema).parquet(*paths)
@@ -91,7 +119,7 @@ class Buckets:
         with self._table_name() as name:
             self._spark.sql(
                 f"CREATE TABLE {name} ({self._schema.toDDL()}) USING parquet "
-                f"CLUSTERED BY ({_HASH}) INTO {self._count} BUCKETS LOCATION :folder",
+                f"CLUSTERED BY ({HASH}) INTO {self._count} BUCKETS LOCATION :folder",
                 {"folder": folders.qualified(self._spark, folder)},
             )
             return self._spark.table(name)

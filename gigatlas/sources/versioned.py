@@ -117,11 +117,21 @@ class VersionedTable:
         unchanged = self._matching(originals, changes, "left_anti")
         return unchanged.drop("_commit").union(self._latest(changes))
 
-    def lookup(self, stored_keys: DataFrame) -> DataFrame:
-        """The current rows with the given keys. In buckets, no other row is ever shuffled."""
-        found = self._matching(self._current(), stored_keys, "left_semi")
+    def lookup(self, stored_keys: DataFrame, exact: bool = True) -> DataFrame:
+        """The current rows with the given keys. In buckets, no other row is ever shuffled.
+
+        A lookup that need not be ``exact`` shuffles no keys either, but may give a few more rows.
+        """
+        if self._buckets and not exact:
+            found = self._buckets.candidates(self._folders(self._current()), stored_keys)
+        else:
+            found = self._matching(self._current(), stored_keys, "left_semi")
         return self._latest(found) if self._keys else found.drop("_commit")
 
+    def arrange(self, rows: DataFrame) -> DataFrame:
+        """Rows in this table's buckets, so that columns added before a commit aren't shuffled."""
+        return self._buckets.arrange(rows) if self._buckets else rows
+
     def all_versions(self) -> DataFrame:
         """The current rows and some that they replaced: a plain scan, for when that is enough."""
         return self._scan(self._current()).drop("_commit")

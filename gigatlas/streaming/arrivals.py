@@ -5,12 +5,14 @@ Those jobs keep none: each batch is looked up in the tables that they maintain a
 :mod:`~gigatlas.streaming.recent` accept a horizon, and leave their state to Spark.
 """
 
+import math
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from gigatlas import schemas
+from gigatlas.operators import cleaning
 from gigatlas.sources import folders, scratch
 from gigatlas.sources.exports import MARK_COMPLETE
 from gigatlas.sources.versioned import VersionedTable
@@ -55,9 +57,14 @@ def replay(raw: DataFrame, folder: str, batches: int = 3) -> DataFrame:
     fresh = raw.join(spark.read.parquet(*laid_out), "seq", "left_anti") if laid_out else raw
     files_per_batch = spark.sparkContext.defaultParallelism
     if not (laid_out and fresh.isEmpty()):
-        files = fresh.select(*RAW).repartition(batches * files_per_batch, "seq")
-        writer = files.write.option("maxRecordsPerFile", _ROWS_PER_FILE).option(MARK_COMPLETE, True)
-        writer.parquet(f"{folder}/load-{len(laid_out)}", mode="overwrite")
+        files, n_files, n_rows = fresh.select(*RAW), batches * files_per_batch, fresh.count()
+        if n_rows <= cleaning.MAX_SHUFFLED_ROWS:
+            files, per_file = files.repartition(n_files, "seq"), _ROWS_PER_FILE
+        else:
+            per_file = min(math.ceil(n_rows / n_files), _ROWS_PER_FILE)
+        writer = files.write.option("maxRecordsPerFile", per_file).option(MARK_COMPLETE, True)
+        path = f"{folder}/load-{len(laid_out)}"
+        writer.parquet(path, mode="overwrite", compression=scratch.COMPRESSION)
     return read_arrivals(spark, f"{folder}/load-*", files_per_batch)
 
 
@@ -75,7 +82,8 @@ def _writer(rows: DataFrame, folder: str, every: str | None) -> DataStreamWriter
 
 def append_to(rows: DataFrame, path: str, folder: str, every: str | None = None) -> StreamingQuery:
     """Add a stream to a Parquet table, each row exactly once. Runs like :func:`start`."""
-    return _writer(rows, folder, every).start(path, format="parquet")
+    writer = _writer(rows, folder, every).option("compression", scratch.COMPRESSION)
+    return writer.start(path, format="parquet")
 
 
 def batch_number(label: str) -> int:

@@ -15,6 +15,7 @@ from gigatlas.functions import populations
 from gigatlas.operators import cleaning, dynamics
 from gigatlas.operators.taxonomy import Taxonomy, classify_titles
 from gigatlas.settings import Settings
+from gigatlas.sources import buckets
 from gigatlas.sources.scratch import materialise
 from gigatlas.sources.versioned import VersionedTable
 from gigatlas.streaming import arrivals
@@ -36,12 +37,13 @@ def _winners(batch: DataFrame, sightings: VersionedTable) -> DataFrame:
 
     Unusable rows are among them, because they too displace a stored posting.
     """
-    firsts = cleaning.first_sightings(batch)
+    firsts = sightings.arrange(cleaning.first_sightings(batch))
     if not sightings.exists():
         return firsts.withColumn("replaces", F.lit(False))
-    stored = sightings.lookup(batch).selectExpr("link AS stored_link", "seq AS stored_seq")
+    probe = buckets.as_probe(["link"])
+    stored = sightings.lookup(batch, exact=False).select(*probe, F.col("seq").alias("stored_seq"))
     return (
-        firsts.join(stored, F.expr("link <=> stored_link"), "left")
+        firsts.join(stored, buckets.meets_probe(["link"]), "left")
         .where("stored_seq IS NULL OR seq < stored_seq")
         .select(*firsts.columns, F.expr("stored_seq IS NOT NULL AS replaces"))
     )
@@ -59,7 +61,7 @@ def _store_winners(
     sightings = _sightings(batch.sparkSession, folder)
     if not sightings.has(label):
         cleaned = cleaning.derive_columns(_winners(batch, sightings), settings)
-        kept = dict.fromkeys([*columns, "seq", "link", "usable", "replaces"])
+        kept = dict.fromkeys([*columns, "seq", "link", "usable", "replaces", buckets.HASH])
         sightings.upsert(classify_titles(cleaned, taxonomy).select(*kept), label)
     return sightings
 
