@@ -115,6 +115,23 @@ def test_links_are_remembered_for_the_horizon_only_however_often_the_feed_stops(
         run(horizon=timedelta(hours=1))
 
 
+def test_a_long_history_is_kept_without_entering_the_state(session, tmp_path, monkeypatch):
+    folder, queries, append_to = str(tmp_path), [], arrivals.append_to
+    monkeypatch.setattr(
+        arrivals, "append_to", lambda *given: queries.append(append_to(*given)) or queries[-1]
+    )
+    history = [row("kept", f"day-{day}", day)[1] for day in range(1, 21)]
+    raw_postings(session, history).write.parquet(f"{folder}/arrivals/history")
+    raw = arrivals.read_deliveries(session, f"{folder}/arrivals")
+    recent.drop_recent_repeats(raw, folder).awaitTermination()
+
+    assert recent.kept_rows(session, folder).count() == 20
+    remembered = {link for (link,) in state_keys(session, f"{folder}/links").collect()} - {None}
+    assert remembered == {f"day-{day}" for day in range(17, 21)}
+    entered = sum(batch.stateOperators[0].numRowsUpdated for batch in queries[0].recentProgress)
+    assert entered <= len(remembered) + 2
+
+
 def test_a_period_is_published_once_when_the_cutoff_reaches_its_end(spark, session, tmp_path):
     folder = str(tmp_path)
 
