@@ -53,11 +53,13 @@ def reclassify(spark: SparkSession, path: str, taxonomy: Taxonomy, settings: Set
         "*", "category AS previous_category", "category_tier AS previous_tier"
     )
     with scope(spark):
-        revised = materialise(classify_titles(before, taxonomy), "revised")
+        revised = classify_titles(before, taxonomy)
         moved = revised.where("category <> previous_category OR category_tier <> previous_tier")
         log = moved.select(
             "seq", "link", "previous_category", "previous_tier", "category", "category_tier"
         )
+        # Classifying twice costs less than storing all clean columns twice.
+        log = materialise(log, "moved")
         if log.isEmpty():
             return spark.createDataFrame([], log.schema)
         logged = export_parquet(log, f"{path}_changes")
