@@ -12,7 +12,6 @@ from gigatlas.operators.skipping import findable_by
 from gigatlas.operators.tfidf import Vocabulary, choose_terms, with_terms
 from gigatlas.sources import editions, folders
 from gigatlas.sources.exports import export_parquet
-from gigatlas.sources.scratch import materialise
 
 SEARCH_INDEX = "search_index"
 FIRST_PART = "postings"
@@ -59,9 +58,12 @@ def _store_part(
 def fit_vectors(
     postings: DataFrame, stop_words: DataFrame, path: str, max_terms: int, raw: bool = False
 ) -> tuple[Vocabulary, DataFrame]:
-    """Store the vocabulary of ``title_lower``, and give it with the postings as vectors."""
+    """Store the vocabulary of ``title_lower``, and give it with the postings as vectors.
+
+    The titles are read twice, which takes no room; the other columns are computed only once.
+    """
     ignored = stop_word_list(stop_words)
-    titles = materialise(with_terms(postings, ignored), "titles")
+    titles = with_terms(postings, ignored)
     vocabulary = Vocabulary(_store_terms(titles, stop_words, path, max_terms), ignored)
     return vocabulary, vocabulary.weigh(titles, raw)
 
