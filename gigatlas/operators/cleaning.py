@@ -198,7 +198,7 @@ def bucket_rare_countries(postings: DataFrame, min_rows: int) -> DataFrame:
 
 
 def clean_postings(sightings: DataFrame, taxonomy: Taxonomy, settings: Settings) -> DataFrame:
-    """The clean table of some :func:`first_sightings`, which are read twice and so best stored."""
+    """The clean table of some :func:`first_sightings`, read twice: first only for countries."""
     usable = sightings.where("usable")
     # Counting the raw spellings first leaves only the distinct ones to be cleaned a second time.
     spellings = normalise_countries(usable.groupBy("country").count())

@@ -120,8 +120,7 @@ def _clean_rows(
     spark: SparkSession, data_dir: str, settings: Settings, taxonomy: Taxonomy | None = None
 ) -> DataFrame:
     taxonomy = taxonomy or inputs.taxonomy(spark, data_dir)
-    sightings = materialise(inputs.sightings(spark, data_dir), "sightings")
-    return cleaning.clean_postings(sightings, taxonomy, settings)
+    return cleaning.clean_postings(inputs.sightings(spark, data_dir), taxonomy, settings)
 
 
 def clean_postings(

@@ -1,10 +1,13 @@
 """What cleaning and publishing compute, shuffle and store on their way."""
 
+from pyspark.sql import DataFrameWriter
+
 from gigatlas.functions import text
 from gigatlas.operators import cleaning, tfidf
+from gigatlas.plans import preparation
 from gigatlas.settings import SPRING_2024
 from gigatlas.sources.scratch import materialise
-from tests.support import frame, raw_postings, records
+from tests.support import RULES, column, frame, input_table, raw_postings, records
 
 
 def planned(rows):
@@ -30,3 +33,17 @@ def test_terms_need_no_interpreted_functions_and_follow_the_token_pattern(spark)
     for row in records(terms):
         words = row["tokens"] and [word for word in row["tokens"] if word not in ("the", "need")]
         assert row["terms"] == (words and words + [f"{a} {b}" for a, b in zip(words, words[1:])])
+
+
+def test_the_clean_table_is_the_only_copy_that_cleaning_writes(spark, tmp_path, monkeypatch):
+    raw_postings(spark, [{}, {}, {"link": "link-1"}]).write.parquet(f"{tmp_path}/postings.parquet")
+    input_table(spark, "category_rules", RULES).write.parquet(f"{tmp_path}/category_rules.parquet")
+    written, parquet = [], DataFrameWriter.parquet
+
+    def watched_parquet(writer, *arguments, **options):
+        written.extend(writer._df.columns)
+        parquet(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", watched_parquet)
+    assert column(preparation.clean_postings(spark, str(tmp_path)), "seq") == [1, 2]
+    assert written.count("title") == 1
