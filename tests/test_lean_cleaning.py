@@ -1,13 +1,26 @@
 """What cleaning and publishing compute, shuffle and store on their way."""
 
+from unittest.mock import Mock
+
+import pytest
 from pyspark.sql import DataFrameWriter
 
 from gigatlas.functions import text
 from gigatlas.operators import cleaning, tfidf
 from gigatlas.plans import preparation
 from gigatlas.settings import SPRING_2024
+from gigatlas.sources import jobs_table
 from gigatlas.sources.scratch import materialise
-from tests.support import RULES, column, frame, input_table, raw_postings, records
+from tests.support import (
+    RULES,
+    clean_rows,
+    column,
+    frame,
+    input_table,
+    raw_postings,
+    records,
+    shuffled_rows,
+)
 
 
 def planned(rows):
@@ -47,3 +60,12 @@ def test_the_clean_table_is_the_only_copy_that_cleaning_writes(spark, tmp_path,
     monkeypatch.setattr(DataFrameWriter, "parquet", watched_parquet)
     assert column(preparation.clean_postings(spark, str(tmp_path)), "seq") == [1, 2]
     assert written.count("title") == 1
+
+
+def test_the_check_for_repeated_links_shuffles_only_suspects(spark, monkeypatch):
+    clean = clean_rows(spark, [{}] * 500).selectExpr("*", "country AS country_grouped")
+    combine = Mock(side_effect=jobs_table.side_by_side)
+    monkeypatch.setattr(jobs_table, "side_by_side", combine)
+    with pytest.raises(jobs_table.ConstraintError, match=r"repeated link \(3 times\)"):
+        jobs_table.check_constraints(clean.union(clean.where("seq <= 3")))
+    assert shuffled_rows(combine.call_args.args[1]) < 20
