@@ -9,11 +9,14 @@ from gigatlas.sources.scratch import materialise
 
 # With its number, a word of 64 bits takes 16 bytes. So a filter never exceeds 16 MB.
 MAX_WORDS = 1 << 20
+# A filter looks at the lowest five bytes of a hash. The others need not be shuffled.
+_USED_BITS = (1 << 40) - 1
 
 
 def _place(key_hash: Column) -> tuple[Column, Column]:
     """The number of a hash's word, and its three bits there. A shift uses only six bits."""
-    shifts = (F.shiftrightunsigned(key_hash, start).cast("int") for start in (40, 46, 52))
+    used = key_hash.bitwiseAND(_USED_BITS)
+    shifts = (F.shiftright(used, start).cast("int") for start in (22, 28, 34))
     one = F.lit(1).cast("bigint")
     first, second, third = (F.call_function("shiftleft", one, by) for by in shifts)
     return F.pmod(key_hash, F.lit(MAX_WORDS)), first.bitwiseOR(second).bitwiseOR(third)
@@ -38,7 +41,7 @@ class KeyFilter:
     @classmethod
     def of_repeated(cls, rows: DataFrame, key_hash: Column) -> "KeyFilter":
         """A filter of the hashes that several rows have. Nothing but hashes is shuffled."""
-        counts = rows.groupBy(key_hash.alias("_hash")).count()
+        counts = rows.groupBy(key_hash.bitwiseAND(_USED_BITS).alias("_hash")).count()
         return cls.of(counts.where("count > 1"), F.col("_hash"))
 
     def passing(self, rows: DataFrame, key_hash: Column) -> DataFrame:

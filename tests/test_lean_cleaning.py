@@ -7,6 +7,7 @@ from pyspark.sql import DataFrameWriter
 
 from gigatlas.functions import text
 from gigatlas.operators import cleaning, tfidf
+from gigatlas.operators.key_filters import KeyFilter
 from gigatlas.plans import preparation
 from gigatlas.settings import SPRING_2024
 from gigatlas.sources import jobs_table
@@ -69,3 +70,12 @@ def test_the_check_for_repeated_links_shuffles_only_suspects(spark, monkeypatch)
     with pytest.raises(jobs_table.ConstraintError, match=r"repeated link \(3 times\)"):
         jobs_table.check_constraints(clean.union(clean.where("seq <= 3")))
     assert shuffled_rows(combine.call_args.args[1]) < 20
+
+
+def test_repeats_are_all_found_from_five_bytes_of_their_hashes(spark, monkeypatch):
+    rows = spark.range(1_000).selectExpr("id AS seq", "xxhash64(id % 990) AS key_hash")
+    build = Mock(side_effect=KeyFilter.of)
+    monkeypatch.setattr(KeyFilter, "of", build)
+    suspects = KeyFilter.of_repeated(rows, rows.key_hash).passing(rows, rows.key_hash)
+    assert column(suspects, "seq") == [*range(10), *range(990, 1_000)]
+    assert all(0 <= row["_hash"] < 1 << 40 for row in records(build.call_args.args[0]))
