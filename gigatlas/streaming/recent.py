@@ -87,7 +87,7 @@ class _Feed:
         reason = F.when(~cleaning.is_sound(), "unsound").when(is_late, "late")
         judged = cleaning.parse_timestamps(delivery).withColumn("reason", reason).drop("usable")
         on_time = judged.where("reason IS NULL").drop("reason")
-        admitted = prepare(cleaning.first_of_each_link(on_time))
+        admitted = prepare(cleaning.first_of_each_link(on_time, delivery))
         now = F.lit(on_time.agg(F.greatest(F.max(posted), latest)).first()[0]).cast("bigint")
         is_history = F.lit(latest_before is None) & (posted + self.horizon <= now - self.horizon)
         marked = admitted.withColumn("_is_history", is_history)

@@ -1,10 +1,14 @@
 """What deliveries and streams shuffle and store on their way. All postings are made up."""
 
+from unittest.mock import Mock
+
 import pytest
 
+from gigatlas.operators import cleaning
+from gigatlas.operators.key_filters import KeyFilter
 from gigatlas.settings import SPRING_2024
 from gigatlas.sources.buckets import Buckets
-from gigatlas.streaming import deliveries
+from gigatlas.streaming import arrivals, deliveries, recent
 from gigatlas.streaming.deliveries import Delivery
 from tests.support import column, input_table, plan_paths, raw_postings
 
@@ -43,3 +47,15 @@ def test_a_growing_index_logs_only_links(spark, scrapes, sent_to_buckets, tmp_pa
         assert column(grown.documents, "seq") == [1, 3, 4]
     assert deliveries.sightings_log(spark, folder).read().columns == ["link", "delivery"]
     assert "link" in sent_to_buckets and "title" not in sent_to_buckets
+
+
+def test_a_feed_looks_for_repeats_without_parsing_times(spark, tmp_path, monkeypatch):
+    rows = raw_postings(spark, [{"link": "a", "title": None}, {"link": "a"}, {"link": "a"}, {}])
+    deliveries.land(rows, input_table(spark, "rescrapes", []), f"{tmp_path}/arrivals")
+    search = Mock(side_effect=KeyFilter.of)
+    monkeypatch.setattr(KeyFilter, "of", search)
+    monkeypatch.setattr(cleaning, "MAX_SHUFFLED_ROWS", 0)
+    feed = arrivals.read_deliveries(spark, f"{tmp_path}/arrivals")
+    recent.drop_recent_repeats(feed, str(tmp_path)).awaitTermination()
+    assert column(recent.kept_rows(spark, str(tmp_path)), "seq") == [2, 4]
+    assert "RLIKE" not in search.call_args.args[0]._jdf.queryExecution().optimizedPlan().toString()
