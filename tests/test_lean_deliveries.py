@@ -4,13 +4,13 @@ from unittest.mock import Mock
 
 import pytest
 
-from gigatlas.operators import cleaning
+from gigatlas.operators import cleaning, key_filters, lookups
 from gigatlas.operators.key_filters import KeyFilter
 from gigatlas.settings import SPRING_2024
 from gigatlas.sources.buckets import Buckets
 from gigatlas.streaming import arrivals, deliveries, recent
 from gigatlas.streaming.deliveries import Delivery
-from tests.support import column, input_table, plan_paths, raw_postings
+from tests.support import column, input_table, plan_paths, raw_postings, small_taxonomy
 
 
 @pytest.fixture
@@ -59,3 +59,23 @@ def test_a_feed_looks_for_repeats_without_parsing_times(spark, tmp_path, monkeyp
     recent.drop_recent_repeats(feed, str(tmp_path)).awaitTermination()
     assert column(recent.kept_rows(spark, str(tmp_path)), "seq") == [2, 4]
     assert "RLIKE" not in search.call_args.args[0]._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_a_large_merge_sends_no_postings_to_buckets(
+    spark, scrapes, sent_to_buckets, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(cleaning, "MAX_SHUFFLED_ROWS", 0)
+    monkeypatch.setattr(lookups, "MAX_BROADCAST_ROWS", 0)
+    for delivery in scrapes:
+        deliveries.merge_delivery(str(tmp_path), delivery, small_taxonomy(spark), SPRING_2024)
+    merged = deliveries.merged_table(spark, str(tmp_path)).read()
+    assert column(merged, "link") == ["kept", None, "new"]
+    assert not {"title", "country", "published_at"} & sent_to_buckets
+
+
+@pytest.mark.parametrize("words", [1 << 20, 1], ids=["sparse filter", "full filter"])
+def test_logged_links_are_left_out_exactly(spark, words, monkeypatch):
+    monkeypatch.setattr(key_filters, "MAX_WORDS", words)
+    rows = spark.range(600).selectExpr("id AS seq", "'link-' || nullif(id, 0) AS link")
+    logged = rows.where("seq < 200").selectExpr("link AS logged")
+    assert column(deliveries._unlogged(rows, logged), "seq") == [*range(200, 600)]
