@@ -32,12 +32,12 @@ def _feed(spark: SparkSession, folder: str) -> VersionedTable:
     return arrivals.stream_table(spark, f"{folder}/daily_feed")
 
 
-def _winners(batch: DataFrame, sightings: VersionedTable) -> DataFrame:
-    """The batch's rows that are first for their link, and whether one ``replaces`` a stored row.
+def _winners(batch: DataFrame, firsts: DataFrame, sightings: VersionedTable) -> DataFrame:
+    """The batch's ``firsts`` that no stored row precedes, and whether one ``replaces`` any.
 
     Unusable rows are among them, because they too displace a stored posting.
     """
-    firsts = sightings.arrange(cleaning.first_sightings(batch))
+    firsts = sightings.arrange(firsts)
     if not sightings.exists():
         return firsts.withColumn("replaces", F.lit(False))
     probe = buckets.as_probe(["link"])
@@ -49,21 +49,12 @@ def _winners(batch: DataFrame, sightings: VersionedTable) -> DataFrame:
     )
 
 
-def _store_winners(
-    batch: DataFrame,
-    label: str,
-    folder: str,
-    columns: Sequence[str],
-    taxonomy: Taxonomy,
-    settings: Settings,
-) -> VersionedTable:
-    """Commit these clean columns of the batch's :func:`_winners`, unless that has been done."""
-    sightings = _sightings(batch.sparkSession, folder)
-    if not sightings.has(label):
-        cleaned = cleaning.derive_columns(_winners(batch, sightings), settings)
-        kept = dict.fromkeys([*columns, "seq", "link", "usable", "replaces", buckets.HASH])
-        sightings.upsert(classify_titles(cleaned, taxonomy).select(*kept), label)
-    return sightings
+def _cleaned(
+    sightings: DataFrame, columns: Sequence[str], taxonomy: Taxonomy, settings: Settings
+) -> DataFrame:
+    """These clean columns of some sightings, and those by which sightings are compared."""
+    cleaned = classify_titles(cleaning.derive_columns(sightings, settings), taxonomy)
+    return cleaned.select(*dict.fromkeys([*columns, "seq", "link", "usable"]))
 
 
 def keep_clean_table(
@@ -72,7 +63,11 @@ def keep_clean_table(
     """Deduplicate, clean and classify arriving postings into the table of :func:`clean_table`."""
 
     def apply_batch(batch: DataFrame, label: str) -> None:
-        _store_winners(batch, label, folder, COLUMNS, taxonomy, settings)
+        sightings = _sightings(batch.sparkSession, folder)
+        if not sightings.has(label):
+            winners = _winners(batch, cleaning.first_sightings(batch), sightings)
+            stored = [*COLUMNS, "usable", "replaces", buckets.HASH]
+            sightings.upsert(_cleaned(winners, stored, taxonomy, settings), label)
 
     return arrivals.start(raw, folder, apply_batch, every)
 
@@ -113,7 +108,11 @@ def keep_daily_feed(
     def apply_batch(batch: DataFrame, label: str) -> None:
         spark = batch.sparkSession
         counts, feed = arrivals.stream_table(spark, f"{folder}/daily_counts"), _feed(spark, folder)
-        sightings = _store_winners(batch, label, folder, dynamics.COUNTED, taxonomy, settings)
+        sightings = _sightings(spark, folder)
+        if not sightings.has(label):
+            # What is counted is narrower than a raw row, so it is derived ahead of the shuffle.
+            firsts = _cleaned(cleaning.first_sightings(batch), dynamics.COUNTED, taxonomy, settings)
+            sightings.upsert(_winners(batch, firsts, sightings), label)
         counts.upsert(_count_changes(sightings, label), label)
         feed.replace(_refreshed_feed(feed, counts, label), label)
 

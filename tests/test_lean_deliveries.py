@@ -8,7 +8,7 @@ from gigatlas.operators import cleaning, key_filters, lookups
 from gigatlas.operators.key_filters import KeyFilter
 from gigatlas.settings import SPRING_2024
 from gigatlas.sources.buckets import Buckets
-from gigatlas.streaming import arrivals, deliveries, recent
+from gigatlas.streaming import arrivals, clean, deliveries, recent
 from gigatlas.streaming.deliveries import Delivery
 from tests.support import column, input_table, plan_paths, raw_postings, small_taxonomy
 
@@ -79,3 +79,15 @@ def test_logged_links_are_left_out_exactly(spark, words, monkeypatch):
     rows = spark.range(600).selectExpr("id AS seq", "'link-' || nullif(id, 0) AS link")
     logged = rows.where("seq < 200").selectExpr("link AS logged")
     assert column(deliveries._unlogged(rows, logged), "seq") == [*range(200, 600)]
+
+
+def test_the_daily_feed_sends_no_titles_to_its_buckets(spark, tmp_path, monkeypatch):
+    arranged, arrange = set(), Buckets.arrange
+    monkeypatch.setattr(
+        Buckets, "arrange", lambda self, rows: arranged.update(rows.columns) or arrange(self, rows)
+    )
+    rows = raw_postings(spark, [{"link": f"link-{n % 7}"} for n in range(20)])
+    raw = arrivals.replay(rows, f"{tmp_path}/arrivals", batches=2)
+    clean.keep_daily_feed(raw, str(tmp_path), small_taxonomy(spark), SPRING_2024).awaitTermination()
+    assert column(clean.daily_feed(spark, str(tmp_path)), "postings", "post_date") == [7]
+    assert "category" in arranged and "title" not in arranged
