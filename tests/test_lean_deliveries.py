@@ -91,3 +91,21 @@ def test_the_daily_feed_sends_no_titles_to_its_buckets(spark, tmp_path, monkeypa
     clean.keep_daily_feed(raw, str(tmp_path), small_taxonomy(spark), SPRING_2024).awaitTermination()
     assert column(clean.daily_feed(spark, str(tmp_path)), "postings", "post_date") == [7]
     assert "category" in arranged and "title" not in arranged
+
+
+def test_a_refresh_logs_links_unparsed_and_goes_on_after_a_stop(
+    spark, scrapes, tmp_path, monkeypatch
+):
+    plans, write, folder = [], Buckets.write, str(tmp_path)
+
+    def watched_write(self, rows, path):
+        plans.append(rows._jdf.queryExecution().analyzed().toString())
+        write(self, rows, path)
+
+    monkeypatch.setattr(Buckets, "write", watched_write)
+    for delivery in scrapes:
+        # As if a run had stopped between logging the links and counting their postings.
+        deliveries.new_postings(folder, delivery, SPRING_2024)
+        deliveries.refresh_feed(folder, delivery, small_taxonomy(spark), SPRING_2024)
+    assert column(deliveries.feed_table(spark, folder).read(), "postings", "grain") == [3, 3, 3]
+    assert len(plans) == 2 and not any("published_at" in plan for plan in plans)
